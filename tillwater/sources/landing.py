@@ -3,7 +3,7 @@
 A folder's date is the day on which its files arrived, not the day of their events.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,6 @@ from tillwater.schema import EVENT_SCHEMA
 from tillwater.sources.folders import DEFAULT_BATCH_BYTES, watch_files
 from tillwater.storage.files import SharedPath
 
-_FILE_SCHEMA = "line string, date date"
-
 
 def write_landing(lines: DataFrame, folder: str) -> None:
     """Add each `line` to the landing zone, under the date of its `landed_at`."""
@@ -27,34 +25,37 @@ def write_landing(lines: DataFrame, folder: str) -> None:
 
 
 def read_landing(
-    spark: SparkSession, folder: str, dates: Iterable[date] | None = None
+    spark: SparkSession, folder: str, dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Every `line` with its `ingest_date`, `file_name` and the `file_offset` of its split.
 
     With `dates`, no other folders are listed or read.
     """
-    if not SharedPath(spark, require_setting("source folder", folder)).exists():
+    zone = SharedPath(spark, require_setting("source folder", folder))
+    if not zone.exists():
         raise FileNotFoundError(f"there is no landing folder at {folder}")
-    paths = [folder] if dates is None else [f"{folder}/date={day}" for day in dates]
-    present = [path for path in paths if SharedPath(spark, path).exists()]
-    files = spark.read.schema(_FILE_SCHEMA).option("basePath", folder).text(present)
-    if not files.inputFiles():
-        return spark.createDataFrame(
-            [], "line string, ingest_date date, file_name string, file_offset long"
-        )
-    return files.select(
+    # A stream's folder is read through its log, which leaves out the files of failed batches.
+    paths = [folder]
+    if dates is not None and not zone.is_stream_sink():
+        wanted = [f"{folder}/date={day}" for day in dates]
+        paths = [path for path in wanted if SharedPath(spark, path).exists()]
+    files = spark.read.schema("line string").option("basePath", folder).text(paths)
+    if "date" not in files.columns and not files.inputFiles():
+        files = files.withColumn("date", F.lit(None))
+    lines = files.select(
         "line",
-        F.col("date").alias("ingest_date"),
+        F.col("date").cast("date").alias("ingest_date"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("file_offset"),
     )
+    return lines if dates is None else lines.where(F.col("ingest_date").isin(list(dates)))
 
 
 def stream_landing(
     spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Every `line` with its `ingest_date`, as files land."""
-    reader = watch_files(spark, _FILE_SCHEMA, batch_bytes)
+    reader = watch_files(spark, "line string, date date", batch_bytes)
     lines = reader.text(require_setting("source folder", folder))
     return lines.withColumnRenamed("date", "ingest_date")
 

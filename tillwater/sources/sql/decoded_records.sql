@@ -10,6 +10,5 @@ WITH compact AS (
 ), texts AS (
     SELECT *, try(decode(payload)) AS text FROM payloads
 )
-SELECT *, arrived_at::DATE AS ingest_date,
-    CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text::JSON END AS doc
+SELECT *, arrived_at::DATE AS ingest_date, {{json_object}} AS doc
 FROM texts

@@ -1,4 +1,4 @@
 -- Landing lines, with doc set where the line is one JSON object.
 SELECT *, landed_at::DATE AS ingest_date, NOT regexp_matches(line, '\S') AS is_blank,
-    CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line::JSON END AS doc
-FROM landing_lines
+    {{json_object}} AS doc
+FROM (SELECT *, line AS text FROM landing_lines)

@@ -18,6 +18,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_stream_sink(self) -> bool:
+        """Whether a stream writes to this folder and keeps a log of the files it committed."""
+        return self._system.exists(self._path.suffix("/_spark_metadata"))
+
     def size(self) -> int:
         """The bytes of all files at or under the path."""
         return self._system.getContentSummary(self._path).getLength()

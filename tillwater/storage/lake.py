@@ -79,7 +79,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that `rows` has values for, and leave the others as written."""
-        if SharedPath(self.spark, f"{self.location}/_spark_metadata").exists():
+        if SharedPath(self.spark, self.location).is_stream_sink():
             raise ValueError(f"{self.full_name} is the sink of a stream, which owns its files")
         self.ensure(rows.schema, partition_by)
         # Rebalancing merges small partitions into few files and splits a large one over tasks.

@@ -34,7 +34,7 @@ def visit_table(lake: Lake) -> Table:
 def start_visits(
     silver: DataFrame, lake: Lake, interval: timedelta | None = None
 ) -> list[StreamingQuery]:
-    """Write each visit once it is final, and forget it. A gap of exactly `VISIT_GAP` continues it."""
+    """Write each visit once it is final, and forget it. Only more than `VISIT_GAP` ends one."""
     visit = F.session_window("event_ts", interval_text(VISIT_GAP))
     sessions = (
         on_time(silver)
