@@ -6,15 +6,24 @@ for the statement of that name.
 """
 
 import re
+from collections.abc import Set
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def spec_names() -> Set[str]:
+    """The names of all statements, those that only serve as parts of others included."""
+    return _files().keys()
+
+
 def sql_spec(name: str) -> str:
     """The statement called `name`, with the statements it builds on filled in."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement is called {name}")
-    text = path.read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{sql_spec(include[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
