@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwater.analytics.sessions import SESSION_KEYS, session_rows
 from tillwater.functions.events import funnel_counts, is_cart, is_order, is_view, order_amount
-from tillwater.functions.numbers import or_zero, ratio
+from tillwater.functions.numbers import money_sum, or_zero, ratio
 from tillwater.functions.time import week_start
 from tillwater.operators.cooccurrence import frequent_sets, top_partners
 from tillwater.operators.joins import join_null_safe
@@ -43,22 +43,24 @@ def weekly_ranking(silver: DataFrame, count: int = 10) -> DataFrame:
 
 def product_funnels(silver: DataFrame) -> DataFrame:
     """Each product's funnel and revenue, ranked by revenue, with the share up to its position."""
-    products = (
+    products = materialize(
         silver.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             *funnel_counts(),
             F.count_distinct(F.when(is_order(), F.col("user_id"))).alias("buyers"),
-            or_zero(F.sum(F.when(F.col("amount") > 0, order_amount()))).alias("revenue"),
+            or_zero(money_sum(F.when(F.col("amount") > 0, order_amount()))).alias("revenue"),
         )
     )
+    # Relative to the greatest, revenues fit decimals, whose running share ends at exactly 1.
+    weight = ratio("revenue", products.agg(F.max("revenue")).scalar()).cast("decimal(38, 20)")
     ranked = along(
-        materialize(products).withColumn("shortfall", -F.col("revenue")),
+        products.withColumns({"shortfall": -F.col("revenue"), "weight": weight}),
         [],
         ["shortfall", "product_id"],
         position=SumSoFar(F.lit(1)),
-        revenue_so_far=SumSoFar("revenue"),
-        all_revenue=Total("revenue"),
+        weight_so_far=SumSoFar("weight"),
+        all_weight=Total("weight"),
     )
     return ranked.select(
         "product_id",
@@ -68,9 +70,9 @@ def product_funnels(silver: DataFrame) -> DataFrame:
         "buyers",
         ratio("carts", "views").alias("cart_rate"),
         ratio("orders", "carts").alias("order_rate"),
-        F.col("revenue").cast("double"),
+        "revenue",
         "position",
-        ratio("revenue_so_far", "all_revenue").alias("cumulative_share"),
+        ratio("weight_so_far", "all_weight").alias("cumulative_share"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import funnel_counts, is_order, is_view, order_amount
-from tillwater.functions.numbers import or_zero, ratio
+from tillwater.functions.numbers import money_sum, or_zero, ratio
 from tillwater.functions.time import SECOND, micros, micros_between
 from tillwater.operators.graphs import page_rank, propagate
 from tillwater.operators.ordered import Next, along
@@ -40,7 +40,7 @@ def summarize_sessions(silver: DataFrame) -> DataFrame:
         last["product_id"].alias("exit_product_id"),
         *funnel_counts(),
         F.count_distinct("product_id").alias("products"),
-        or_zero(F.sum(order_amount())).cast("double").alias("revenue"),
+        or_zero(money_sum(order_amount())).alias("revenue"),
         (F.count("*") == 1).alias("bounced"),
     )
 

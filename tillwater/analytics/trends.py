@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import funnel_counts, is_order, order_amount, sums
-from tillwater.functions.numbers import or_zero, ratio
+from tillwater.functions.numbers import money_sum, or_zero, ratio
 from tillwater.functions.time import utc_date, week_start
 from tillwater.sources import archive
 
@@ -21,16 +21,18 @@ def kpis_by_day(silver: DataFrame) -> DataFrame:
         .groupBy(*day, "user_id")
         .agg(
             *funnel_counts(),
-            F.sum(order_amount()).alias("revenue"),
+            money_sum(order_amount()).alias("revenue"),
             F.count_if(is_order() & F.col("amount").isNotNull()).alias("amounts"),
         )
     )
     per_day = per_user.groupBy(day).agg(
-        *sums("views", "carts", "orders", "revenue", "amounts"),
+        *sums("views", "carts", "orders", "amounts"),
+        money_sum("revenue").alias("revenue"),
         F.count("*").alias("users"),
         F.count_if(F.col("orders") > 0).alias("buyers"),
     )
-    to_date = F.sum("revenue").over(Window.partitionBy("country").orderBy("event_date"))
+    days_so_far = Window.partitionBy("country").orderBy("event_date")
+    to_date = money_sum("revenue", over=days_so_far)
     return per_day.select(
         *day,
         "views",
@@ -39,9 +41,9 @@ def kpis_by_day(silver: DataFrame) -> DataFrame:
         "users",
         "buyers",
         ratio(F.col("buyers") * 100, "users").alias("conversion_pct"),
-        or_zero("revenue").cast("double").alias("revenue"),
+        or_zero("revenue").alias("revenue"),
         ratio("revenue", "amounts").alias("avg_basket"),
-        or_zero(to_date).cast("double").alias("revenue_to_date"),
+        or_zero(to_date).alias("revenue_to_date"),
     )
 
 
@@ -58,7 +60,7 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
         .groupBy("currency", *dimensions, "user_id")
         .agg(
             F.count("*").alias("orders"),
-            F.sum(order_amount()).alias("spent"),
+            money_sum(order_amount()).alias("spent"),
             F.count("amount").alias("amounts"),
         )
     )
@@ -71,8 +73,8 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
         F.grouping_id().cast("int").alias("rolled_up"),
         *sums("orders"),
         F.count_distinct("user_id").alias("buyers"),
-        F.sum("spent").cast("double").alias("revenue"),
-        ratio(F.sum("spent"), F.sum("amounts")).alias("avg_basket"),
+        money_sum("spent").alias("revenue"),
+        ratio(money_sum("spent"), F.sum("amounts")).alias("avg_basket"),
     )
     figures = ["orders", "buyers", "revenue", "avg_basket"]
     return cube.select("currency", "rolled_up", *dimensions, *figures)
@@ -81,7 +83,7 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
 def weekly_cohorts(silver: DataFrame) -> DataFrame:
     """For the users first seen in each week: how many return, order and spend in later weeks."""
     user_weeks = silver.groupBy("user_id", week_start("event_ts").alias("week")).agg(
-        F.some(is_order()).alias("ordered"), F.sum(order_amount()).alias("spent")
+        F.some(is_order()).alias("ordered"), money_sum(order_amount()).alias("spent")
     )
     week_offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     cohorts = (
@@ -90,7 +92,7 @@ def weekly_cohorts(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("active_users"),
             F.count_if("ordered").alias("buyers"),
-            or_zero(F.sum("spent")).cast("double").alias("revenue"),
+            or_zero(money_sum("spent")).alias("revenue"),
         )
     )
     # Every member is active in the cohort's first week, so no week has more.

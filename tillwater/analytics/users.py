@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwater.analytics.sessions import EVENT_ORDER
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money, or_zero
+from tillwater.functions.numbers import money_sum, or_zero
 from tillwater.functions.time import MINUTE, floor_time, utc_date
 from tillwater.operators.graphs import connected_components
 from tillwater.operators.joins import join_aggregate
@@ -67,12 +67,11 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
         per_buyer.agg(
             F.unix_date(utc_date(F.max("event_ts"))).alias("last_day"),
             F.count("*").alias("frequency"),
-            or_zero(F.sum(money("amount"))).alias("monetary"),
+            or_zero(money_sum("amount")).alias("monetary"),
         )
     )
-    measures = [money(name).alias(name) for name in ("last_day", "frequency", "monetary")]
     ranks = {f"cut_{n}": nearest_rank(Fraction(n, RFM_GRADES)) for n in range(1, RFM_GRADES)}
-    values = buyers.unpivot([], measures, "measure", "value")
+    values = buyers.unpivot([], ["last_day", "frequency", "monetary"], "measure", "value")
     quintiles = values_at_ranks(values, ["measure"], "value", **ranks)
     cuts = {row.measure: row for row in quintiles.collect()}
 
@@ -84,7 +83,7 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
         "user_id",
         (buyers.agg(F.max("last_day")).scalar() - F.col("last_day")).alias("recency_days"),
         "frequency",
-        F.col("monetary").cast("double"),
+        "monetary",
         score("last_day").alias("r_score"),
         score("frequency").alias("f_score"),
         score("monetary").alias("m_score"),

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwater.functions.numbers import money
 from tillwater.schema import CART, ORDER, VIEW
 
 
@@ -25,8 +24,8 @@ def funnel_step() -> Column:
 
 
 def order_amount() -> Column:
-    """The exact amount of an order. Amounts that are set on other events are ignored."""
-    return F.when(is_order(), money("amount"))
+    """The amount of an order. Amounts that are set on other events are ignored."""
+    return F.when(is_order(), F.col("amount"))
 
 
 def funnel_counts(

@@ -5,6 +5,8 @@ objects. Here the text is parsed as the first item of a list that ends with a ma
 marker is found in second place only if the text was one whole object.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -61,24 +63,44 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
     return records.withColumns(fields).drop("_parsed", "_record")
 
 
-def json_field_types(text: Column) -> Column:
-    """A map from each top-level key to its JSON type. Null unless text is one JSON object.
+def json_members(text: Column) -> Column:
+    """The top-level members of a JSON object, for the functions below. Null for other text.
 
     Read as text, the string "5" and the number 5 look alike. A space after every quotation
     mark keeps the JSON valid and makes strings, and only strings, start with a space.
     """
     spaced = F.replace(text, F.lit('"'), F.lit('" '))
     items = _parse_with_marker(spaced, MapType(StringType(), StringType()))["items"]
+    return F.transform(F.array(items), _sole_object)[0]
+
+
+def member_type(members: Column, key: str) -> Column:
+    """string, number, boolean, null, array or object. Null if the key is absent."""
+    present = F.map_contains_key(members, _spaced(key))
+    return F.when(present, _type_of_spaced(members[_spaced(key)]))
 
-    def types_of(parsed: Column) -> Column:
-        values = _sole_object(parsed)
-        entries = F.transform(
-            F.array_distinct(F.map_keys(values)),
-            lambda key: F.struct(_unspaced(key), _type_of_spaced(values[key])),
-        )
-        return F.map_from_entries(entries)
 
-    return F.transform(F.array(items), types_of)[0]
+def member_is_one_of(members: Column, key: str, strings: Sequence[str]) -> Column:
+    """Whether the key's value is one of some strings. Null if it is absent or null."""
+    return members[_spaced(key)].isin([_spaced(string) for string in strings])
+
+
+def explode_member_types(rows: DataFrame, members: str) -> DataFrame:
+    """In place of each object, a row with the `field` and `json_type` of each distinct key.
+
+    One more row, in which both are null, stands for the object itself.
+    """
+    keys = F.map_keys(members)
+    entries = F.array_append(F.map_entries(members), F.lit(None))
+    listed = rows.select("*", F.posexplode(entries).alias("_at", "_entry"))
+    key = F.col("_entry.key")
+    is_first_use = F.array_position(keys, key) == F.col("_at") + 1
+    json_type = F.when(key.isNotNull(), _type_of_spaced(F.col("_entry.value")))
+    return (
+        listed.where(key.isNull() | is_first_use)
+        .withColumns({"field": _unspaced(key), "json_type": json_type})
+        .drop(members, "_at", "_entry")
+    )
 
 
 def _parse_with_marker(text: Column, item: DataType) -> Column:
@@ -99,6 +121,10 @@ def _field_value(record: Column, field: StructField) -> Column:
     return value
 
 
+def _spaced(string: str) -> str:
+    return " " + string.replace('"', '" ')
+
+
 def _unspaced(key: Column) -> Column:
     return F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"'))
 

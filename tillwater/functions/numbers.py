@@ -1,15 +1,39 @@
-"""Exact arithmetic for money and rates."""
+"""Exact arithmetic for money and rates.
 
-from pyspark.sql import Column
+Amounts are stored as doubles but added as decimals, so that totals don't depend on row order.
+A sender can put any JSON number in an amount, though. Those too large for a decimal are added
+apart as doubles, so that one absurd event can't fail a job or block a stream.
+"""
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 12)
+# A double of this size has no cents left to be exact about.
+_OUTSIZED = 1e15
 
 
 def money(amount: Column | str) -> Column:
-    """An amount as the decimal its sender wrote, so that sums don't depend on row order."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    """An amount as the decimal its sender wrote. Null if it is `outsized`."""
+    return F.when(F.abs(amount) < _OUTSIZED, _column(amount).cast(MONEY))
+
+
+def outsized(amount: Column | str) -> Column:
+    """An amount that `money` leaves out, and null for all others."""
+    return F.when(F.abs(amount) >= _OUTSIZED, _column(amount))
+
+
+def whole_amount(exact: Column | str, rest: Column | str) -> Column:
+    """A total of `money` and one of `outsized` amounts as one double. Null if both are."""
+    exact, rest = _column(exact).cast("double"), _column(rest)
+    return F.coalesce(exact + rest, exact, rest)
+
+
+def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """The aggregate that adds amounts, or totals of them, exactly. Null if all are null."""
+    totals = [F.sum(money(amount)), F.sum(outsized(amount))]
+    return whole_amount(*[total.over(over) if over else total for total in totals])
 
 
 def or_zero(number: Column | str) -> Column:
@@ -25,8 +49,7 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient as a double. Null when the denominator is 0."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in (numerator, denominator)]
-    return F.try_divide(*[part.cast("double") for part in parts])
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column | int) -> Column:
@@ -36,3 +59,7 @@ def rounded_ratio(numerator: Column, denominator: Column | int) -> Column:
     """
     quotient = F.try_divide(numerator.cast(MONEY), F.lit(denominator))
     return F.round(quotient, 2).cast("double")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwater.functions.numbers import money
+from tillwater.functions.numbers import money_sum
 from tillwater.functions.time import utc_date
 from tillwater.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tillwater.sources import archive
@@ -46,5 +46,5 @@ def bronze_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("event_ids"),
-        F.sum(money("amount")).cast("double").alias("amount_sum"),
+        money_sum("amount").alias("amount_sum"),
     )

@@ -53,7 +53,7 @@ def load_bronze(
 def bronze_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the archived files have landed and been loaded over three runs."""
     bronze = Lake.scratch(spark).table("bronze", "events")
-    for source in replay_landing(archive.landing_lines(spark, data_dir), at_least=3):
+    for source in replay_landing(archive.landing_lines(spark, data_dir), deliveries=3):
         load_bronze(source, bronze)
     return bronze.read()
 

@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.json import (
     evaluate_once,
+    explode_member_types,
     is_blank,
     is_json_object,
-    json_field_types,
-    with_json_fields,
+    json_members,
+    member_is_one_of,
+    member_type,
 )
 from tillwater.functions.time import utc_date
 from tillwater.operators.joins import join_aggregate
 from tillwater.operators.ordered import SumSoFar, along
-from tillwater.schema import (
-    DEVICE_TYPES,
-    EVENT_FIELDS,
-    EVENT_TYPES,
-    OPTIONAL_FIELDS,
-    TEXT_FIELDS,
-    event_subschema,
-)
+from tillwater.schema import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, OPTIONAL_FIELDS, TEXT_FIELDS
 from tillwater.sources import archive
 from tillwater.storage.scratch import materialize
 
@@ -60,12 +55,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per day, how many JSON objects had each top-level field with each type."""
-    objects = evaluate_once(lines, "types", json_field_types(F.col("line")))
-    # The null entry at the end of each object's fields counts the object itself.
-    entries = F.array_append(F.map_entries("types"), F.lit(None))
-    uses = objects.select(
-        utc_date("landed_at").alias("ingest_date"), F.inline(entries).alias("field", "json_type")
-    )
+    dated = lines.withColumn("ingest_date", utc_date("landed_at"))
+    objects = evaluate_once(dated, "members", json_members(F.col("line")))
+    uses = explode_member_types(objects.select("ingest_date", "members"), "members")
     counts = materialize(uses.groupBy(uses.columns).agg(F.count("*").alias("line_count")))
     is_field = F.col("field").isNotNull()
     totals = counts.where(~is_field).select("ingest_date", F.col("line_count").alias("objects"))
@@ -89,27 +81,27 @@ def record_violations(lines: DataFrame) -> DataFrame:
     The rule is not_object (for the whole line, field `$`), missing, wrong_type or not_allowed.
     """
     filled = lines.where(~is_blank(F.col("line")))
-    typed = evaluate_once(filled, "types", json_field_types(F.col("line")))
-    records = with_json_fields(typed, "line", event_subschema(*_ALLOWED_VALUES))
+    records = evaluate_once(filled, "members", json_members(F.col("line")))
 
     def finding(field: str, rule: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), rule.alias("rule"))
 
     findings = F.when(
-        F.col("types").isNull(), F.array(finding("$", F.lit("not_object")))
+        F.col("members").isNull(), F.array(finding("$", F.lit("not_object")))
     ).otherwise(F.array([finding(field, _broken_rule(field)) for field in EVENT_FIELDS]))
     checked = records.select("file_name", "line_no", F.inline(findings))
     return checked.where(F.col("rule").isNotNull())
 
 
 def _broken_rule(field: str) -> Column:
-    found = F.col("types")[field]
+    members = F.col("members")
+    found = member_type(members, field)
     expected = "string" if field in TEXT_FIELDS else "number"
     if field in OPTIONAL_FIELDS:
         return F.when(~found.isin(expected, "null"), "wrong_type")
     rule = F.when(found.isNull(), "missing").when(found != expected, "wrong_type")
     if field in _ALLOWED_VALUES:
-        return rule.when(~F.col(field).isin(*_ALLOWED_VALUES[field]), "not_allowed")
+        return rule.when(~member_is_one_of(members, field, _ALLOWED_VALUES[field]), "not_allowed")
     return rule
 
 

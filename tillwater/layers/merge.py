@@ -1,5 +1,6 @@
 """Merging new Bronze rows into a stored Silver table instead of rebuilding it."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import materialize
 from tillwater.storage.upserts import UpsertTarget
 
+log = logging.getLogger(__name__)
+
 PARTITION = "event_week"
 
 
@@ -35,23 +38,27 @@ def store_silver(silver: DataFrame, table: Table) -> None:
 def merge_into_silver(bronze: DataFrame, table: Table) -> MergeCounts:
     """Insert new events and replace those that differ. `change` says what last happened to a row.
 
-    Only weeks that gain or lose a row are rewritten. Merging the same rows again changes
-    nothing, and a merge that was interrupted is completed by the next.
+    New events are appended, and only weeks with a replaced event are rewritten. Both are found
+    by comparing with what is stored, so merging the same rows again changes nothing, and a
+    merge that was interrupted is completed by the next.
     """
-    incoming = _as_stored(mergeable_events(bronze), "inserted")
+    incoming = materialize(_as_stored(mergeable_events(bronze), "inserted"))
     target = UpsertTarget(table, incoming.schema, PARTITION)
-    changes = materialize(_changes(incoming, table.read()))
+    known = materialize(_known_events(incoming, table.read()))
 
     # An update that corrects the time moves the event, so its old week changes too.
-    inserted, updated, weeks = changes.agg(
-        F.count_if(F.col("change") == "inserted"),
-        F.count_if(F.col("change") == "updated"),
-        F.array_union(F.collect_set(PARTITION), F.collect_set("old_week")),
+    updates = known.where("differs")
+    updated, weeks = updates.agg(
+        F.count("*"), F.array_union(F.collect_set(PARTITION), F.collect_set("old_week"))
     ).first()
     if weeks:
-        replaced = changes.where(F.col("change") == "updated")
-        kept = target.stored(weeks).join(replaced, "event_id", "left_anti")
-        target.rewrite(kept.unionByName(changes.drop("old_week")), may_empty=weeks)
+        kept = target.stored(weeks).join(updates, "event_id", "left_anti")
+        target.rewrite(kept.unionByName(_as_stored(updates, "updated")), may_empty=weeks)
+
+    inserted = incoming.count() - known.count()
+    if inserted:
+        table.append(incoming.join(known, "event_id", "left_anti").hint("rebalance", PARTITION))
+    log.info("Merged into %s: %d inserted, %d updated", table.full_name, inserted, updated)
     return MergeCounts(inserted, updated)
 
 
@@ -60,13 +67,15 @@ def _as_stored(events: DataFrame, change: str) -> DataFrame:
     return events.select(*EVENT_FIELDS, F.lit(change).alias("change"), week)
 
 
-def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are new or differ, the latter with the week they were stored in."""
+def _known_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose id is stored, with their `old_week` and whether anything `differs`.
+
+    In an inner join Spark can broadcast a small increment, and then doesn't shuffle the table.
+    """
     fields = F.struct(*EVENT_FIELDS)
     old = stored.select("event_id", fields.alias("old"), F.col(PARTITION).alias("old_week"))
-    change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
-    matched = incoming.join(old, "event_id", "left")
-    return matched.where(~fields.eqNullSafe(F.col("old"))).withColumn("change", change).drop("old")
+    matched = incoming.join(old, "event_id")
+    return matched.withColumn("differs", ~fields.eqNullSafe(F.col("old"))).drop("old")
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money, or_zero
+from tillwater.functions.numbers import money_sum, or_zero
 from tillwater.functions.time import utc_date
 from tillwater.layers.merge import mergeable_events
 from tillwater.operators.joins import union_all
@@ -21,7 +21,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     """Orders and their exact revenue per UTC day and country."""
     orders = events.where(is_order()).withColumn("event_date", utc_date("event_ts"))
     return orders.groupBy(_KEYS).agg(
-        F.count("*").alias("orders"), or_zero(F.sum(money("amount"))).alias("revenue")
+        F.count("*").alias("orders"), or_zero(money_sum("amount")).alias("revenue")
     )
 
 
@@ -56,9 +56,7 @@ def restate_daily_revenue(silver: DataFrame, bronze: DataFrame, table: Table) ->
         remaining = compared.where(F.col("event_date").isin(days) & (F.col("new_orders") > 0))
         restated = remaining.select(*_KEYS, "new_orders", "new_revenue").toDF(*current.columns)
         target.rewrite(restated, may_empty=days)
-    return changed.withColumns(
-        {name: F.col(name).cast("double") for name in ("old_revenue", "new_revenue")}
-    )
+    return changed
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwater.analytics.sessions import SESSION_KEYS, session_rows
 from tillwater.functions.events import is_cart, is_order, order_amount
-from tillwater.functions.numbers import or_zero
+from tillwater.functions.numbers import money_sum, or_zero
 from tillwater.functions.time import seconds_between
 from tillwater.sources import archive
 from tillwater.storage.lake import Lake, Table
@@ -21,6 +21,7 @@ from tillwater.storage.scratch import materialize
 TRAITS = ("events", "products", "events_per_minute", "orders", "orders_without_cart", "spend")
 REVIEW_SHARE = 0.01
 _BINS_PER_DOUBLING = 4
+_MAX_DOUBLINGS = 64
 
 
 def session_traits(silver: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def session_traits(silver: DataFrame) -> DataFrame:
         (F.count("*") / F.greatest(minutes, F.lit(1))).alias("events_per_minute"),
         orders.alias("orders"),
         F.greatest(orders - F.count_if(is_cart()), F.lit(0)).alias("orders_without_cart"),
-        or_zero(F.sum(F.abs(order_amount()))).cast("double").alias("spend"),
+        or_zero(money_sum(F.abs(order_amount()))).alias("spend"),
     )
 
 
@@ -71,7 +72,8 @@ def score_sessions(sessions: DataFrame, model: Table) -> DataFrame:
 
 
 def _bin(trait: str) -> Column:
-    return F.floor(F.log2(F.col(trait) + 1) * _BINS_PER_DOUBLING).cast("int")
+    doublings = F.least(F.log2(F.col(trait) + 1), F.lit(_MAX_DOUBLINGS))
+    return F.floor(doublings * _BINS_PER_DOUBLING).cast("int")
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

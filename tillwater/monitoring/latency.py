@@ -108,7 +108,7 @@ def _record(hop: str, query: StreamingQuery, lake: Lake) -> None:
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches in which both hops work off the archived log, delivered as a backlog."""
     deliveries = 4
-    *_, source = replay_log(archive.log_records(spark, data_dir), at_least=deliveries)
+    *_, source = replay_log(archive.log_records(spark, data_dir), deliveries)
     batch_bytes = min(SharedPath(spark, source).size() // deliveries + 1, DEFAULT_BATCH_BYTES)
     lake = Lake.scratch(spark)
     landing = scratch_folder(spark, "landing")

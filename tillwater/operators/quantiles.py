@@ -38,7 +38,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: R
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, `value_count` and `median`: the mean of the middle two for an even count."""
+    """Per key: `value_count`, the `lower` and `upper` middle value, and their mean, `median`."""
     middles = values_at_ranks(
         rows,
         keys,
@@ -46,5 +46,4 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         lower=lambda n: whole_quotient(n + 1, 2),
         upper=lambda n: whole_quotient(n, 2) + 1,
     )
-    median = (F.col("lower") + F.col("upper")) / 2
-    return middles.select(*keys, "value_count", median.alias("median"))
+    return middles.withColumn("median", F.col("lower") / 2 + F.col("upper") / 2)

@@ -51,13 +51,9 @@ def batch_report(lake: Lake) -> DataFrame:
     """The dashboard's figures, with the size and the latest age of Bronze and Silver."""
     latest = F.max_by("hours_since_last_event", F.struct("checked_at", "row_count"))
     ages = history_table(lake).read().groupBy("layer").agg(latest.alias("hours"))
-    return union_all(
-        [
-            dashboard(lake),
-            row_counts({layer: lake.table(layer, "events") for layer in ("bronze", "silver")}),
-            figures("freshness", ages, "layer", "hours"),
-        ]
-    )
+    layers = {layer: lake.table(layer, "events").read() for layer in ("bronze", "silver")}
+    freshness = figures("freshness", ages, "layer", "hours")
+    return union_all([dashboard(lake), row_counts(layers), freshness])
 
 
 def batch_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:

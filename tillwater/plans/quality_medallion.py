@@ -54,7 +54,8 @@ def run_quality_medallion(source: str, lake: Lake, batch_bytes: int = DEFAULT_BA
 def quality_report(lake: Lake) -> DataFrame:
     """The dashboard's figures, the size of Bronze and Silver, and every rule's totals."""
     own = enforced_lake(lake)
-    layers = {"bronze": own.table("bronze", "events"), "silver": validated_silver_table(own)}
+    bronze, silver = own.table("bronze", "events"), validated_silver_table(own)
+    layers = {"bronze": bronze.read(), "silver": silver.read()}
     history = rule_history(own)
     totals = [_rule_totals(history, outcome) for outcome in ("passed", "failed")]
     return union_all([dashboard(own), row_counts(layers), *totals])

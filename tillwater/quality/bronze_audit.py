@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import sums
-from tillwater.functions.numbers import money, or_zero
+from tillwater.functions.numbers import money_sum, or_zero
 from tillwater.functions.time import utc_date
 from tillwater.layers.silver import COPY_ORDER, defect, with_parsed_time
-from tillwater.operators.joins import join_aggregate
 from tillwater.operators.ranking import first_per_key
 from tillwater.schema import EVENT_FIELDS, TEXT_FIELDS
 from tillwater.sources import archive
@@ -31,10 +30,10 @@ def row_accounting(bronze: DataFrame) -> DataFrame:
             "ingest_date", F.inline(F.array(booked, deducted))
         )
     )
-    amount_sum = F.when(F.col("amounts") > 0, F.col("amount_sum").cast("double"))
+    amount_sum = F.when(F.col("amounts") > 0, F.col("amount_sum"))
     return (
         ledger.groupBy("ingest_date", "outcome")
-        .agg(*sums(*_TALLIES))
+        .agg(*sums("row_count", "amounts"), money_sum("amount_sum").alias("amount_sum"))
         .where(F.col("row_count") > 0)
         .select("ingest_date", "outcome", "row_count", amount_sum.alias("amount_sum"))
     )
@@ -44,15 +43,18 @@ def _tally(rows: DataFrame, outcome: Column) -> DataFrame:
     return rows.groupBy(utc_date("ingested_at").alias("ingest_date"), outcome.alias("outcome")).agg(
         F.count("*").alias("row_count"),
         F.count("amount").alias("amounts"),
-        F.sum(money("amount")).alias("amount_sum"),
+        money_sum("amount").alias("amount_sum"),
     )
 
 
 def duplicate_events(bronze: DataFrame) -> DataFrame:
-    """Per event that was loaded more than once: its copies, and the fields they disagree on."""
-    repeated_ids = bronze.groupBy("event_id").count().where(F.col("count") > 1)
-    copies = join_aggregate(bronze, repeated_ids, ["event_id"], "left_semi")
-    versions = copies.groupBy(*EVENT_FIELDS).agg(
+    """Per event that was loaded more than once: its copies, and the fields they disagree on.
+
+    Equal copies are merged first and then the versions of each id, both before their shuffle.
+    Joining the repeated ids back to Bronze would bring all copies of an id to one task.
+    """
+    per_version = bronze.where(F.col("event_id").isNotNull()).groupBy(*EVENT_FIELDS)
+    versions = per_version.agg(
         F.count("*").alias("copies"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
@@ -63,13 +65,14 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
         return partly_null | (F.min(field) != F.max(field))
 
     differing = [F.when(varies(field), field) for field in EVENT_FIELDS if field != "event_id"]
-    return versions.groupBy("event_id").agg(
+    events = versions.groupBy("event_id").agg(
         *sums("copies"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *differing).alias("differing_fields"),
         F.min("first_ingested_at").alias("first_ingested_at"),
         F.max("last_ingested_at").alias("last_ingested_at"),
     )
+    return events.where(F.col("copies") > 1)
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:

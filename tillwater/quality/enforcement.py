@@ -1,6 +1,5 @@
 """Enforcing the quality rules on a stream, with a stored history of their results."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.functions.events import sums
 from tillwater.functions.time import utc_date
 from tillwater.layers.silver import with_parsed_time
-from tillwater.quality.rules import BRONZE_RULES, SILVER_RULES, Rule, passes_all, rule_counts
+from tillwater.quality.rules import (
+    BRONZE_RULES,
+    SILVER_RULES,
+    count_verdicts,
+    passes_all,
+    rule_counts,
+    verdicts,
+)
 from tillwater.quality.validation import ARRIVAL_ORDER
 from tillwater.schema import EVENT_FIELDS
 from tillwater.sources import archive
@@ -29,13 +35,15 @@ def start_bronze_counts(
     bronze: DataFrame, lake: Lake, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Add the results of the Bronze rules on every row, copies included, to the history."""
+    # Judged before the batch function, the stream reads only the columns that the rules name.
+    judged = verdicts(bronze, BRONZE_RULES, ingest_date=utc_date("ingested_at"))
     counts = _count_table(lake, "bronze")
-    counts.ensure_for_batches(_daily_counts(bronze, BRONZE_RULES).schema)
+    counts.ensure_for_batches(count_verdicts(judged, BRONZE_RULES).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts.append_batch(_daily_counts(batch, BRONZE_RULES), batch_id)
+        counts.append_batch(count_verdicts(batch, BRONZE_RULES), batch_id)
 
-    return start_batches(bronze, write, counts.progress, interval)
+    return start_batches(judged, write, counts.progress, interval)
 
 
 def start_validated_silver(
@@ -50,12 +58,12 @@ def start_validated_silver(
     events = events.select(*EVENT_FIELDS, "ingested_at")
     silver, counts = validated_silver_table(lake), _count_table(lake, "silver")
     silver.ensure_for_batches(events.schema)
-    counts.ensure_for_batches(_daily_counts(events, SILVER_RULES).schema)
+    counts.ensure_for_batches(_silver_counts(events).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(first_copies(batch, ["event_id"], ARRIVAL_ORDER)) as arrivals:
             silver.append_batch(arrivals.where(passes_all(SILVER_RULES)), batch_id)
-            counts.append_batch(_daily_counts(arrivals, SILVER_RULES), batch_id)
+            counts.append_batch(_silver_counts(arrivals), batch_id)
 
     return start_batches(mark_repeats(events, ["event_id"]), write, silver.progress, interval)
 
@@ -81,8 +89,8 @@ def _count_table(lake: Lake, layer: str) -> Table:
     return lake.table("quality", f"{layer}_rule_counts")
 
 
-def _daily_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return rule_counts(rows, rules, ingest_date=utc_date("ingested_at"))
+def _silver_counts(arrivals: DataFrame) -> DataFrame:
+    return rule_counts(arrivals, SILVER_RULES, ingest_date=utc_date("ingested_at"))
 
 
 def quality_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Audits of orders that pass every rule and still distort revenue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money, or_zero, ratio
+from tillwater.functions.numbers import money, or_zero, outsized, ratio, whole_amount
 from tillwater.operators.joins import join_aggregate
 from tillwater.operators.quantiles import medians
 from tillwater.sources import archive
@@ -20,13 +20,16 @@ def conflicting_orders(silver: DataFrame) -> DataFrame:
     users, amounts = F.count_distinct("user_id"), F.count("amount")
     one_amount = (amounts == 0) | ((amounts == F.count("*")) & (F.min("amount") == F.max("amount")))
     kind = F.when(users > 1, "shared").when(one_amount, "resubmitted").otherwise("changed")
-    extra = or_zero(F.sum(money("amount"))) - or_zero(money(first["amount"]))
+    extra = [
+        or_zero(F.sum(part("amount"))) - or_zero(part(first["amount"]))
+        for part in (money, outsized)
+    ]
     per_order = orders.groupBy("order_id").agg(
         F.count("*").alias("events"),
         users.alias("users"),
         first["event_id"].alias("first_event_id"),
         kind.alias("kind"),
-        extra.cast("double").alias("extra_amount"),
+        whole_amount(*extra).alias("extra_amount"),
     )
     return per_order.where(F.col("events") > 1)
 
@@ -34,17 +37,22 @@ def conflicting_orders(silver: DataFrame) -> DataFrame:
 def amount_outliers(silver: DataFrame, factor: int = 5, min_orders: int = 5) -> DataFrame:
     """Orders more than `factor` times above or below the median amount of their product."""
     priced = silver.where(is_order() & F.col("product_id").isNotNull() & (F.col("amount") > 0))
-    orders = priced.select("event_id", "product_id", "amount", money("amount").alias("exact"))
-    usual = medians(orders, ["product_id"], "exact").where(F.col("value_count") >= min_orders)
-    amount, median = F.col("exact"), F.col("median")
+    orders = priced.select("event_id", "product_id", "amount")
+    usual = medians(orders, ["product_id"], "amount").where(F.col("value_count") >= min_orders)
+
+    def is_far(amount: Column, median: Column) -> Column:
+        return (amount > median * factor) | (amount * factor < median)
+
+    # Decimals decide, except about amounts that are too large for them.
+    exact_median = (money("lower") + money("upper")) / 2
+    exactly = is_far(money("amount"), exact_median)
+    median = F.coalesce(exact_median.cast("double"), "median")
     return (
         join_aggregate(orders, usual, ["product_id"])
-        .where((amount > median * factor) | (amount * factor < median))
+        .where(F.coalesce(exactly, is_far(F.col("amount"), median)))
         .select(
-            "event_id",
-            "product_id",
-            "amount",
-            median.cast("double").alias("median_amount"),
+            *orders.columns,
+            median.alias("median_amount"),
             F.col("value_count").alias("product_orders"),
             ratio("amount", median).alias("ratio"),
         )

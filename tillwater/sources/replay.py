@@ -7,44 +7,65 @@ Rows that arrived at the same instant are never split over deliveries.
 
 import math
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime, timedelta
-from functools import reduce
-from itertools import pairwise
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.numbers import whole_quotient
+from tillwater.operators.joins import union_all
 from tillwater.sources.landing import write_landing
 from tillwater.storage.scratch import scratch_folder
 
-ROWS_PER_DELIVERY = 2_000_000_000
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# A delivery of events is one micro-batch, so a larger archive gets more of them. Landed files
+# and log records need no such bound, as their readers limit each batch by size.
+EVENTS_PER_DELIVERY = 2_000_000_000
 
 
-def delivery_periods(rows: DataFrame, arrival: str, at_least: int = 2) -> list[Column]:
-    """Conditions on `arrival` that cut rows into consecutive periods, more for more rows."""
-    first, last, count = rows.agg(
-        F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)), F.count("*")
-    ).first()
-    if count == 0:
-        return [F.lit(True)]
-    periods = max(at_least, math.ceil(count / ROWS_PER_DELIVERY))
-    edges = sorted({first + (last + 1 - first) * step // periods for step in range(periods + 1)})
-    instants = [_EPOCH + timedelta(microseconds=edge) for edge in edges]
-    return [(F.col(arrival) >= start) & (F.col(arrival) < end) for start, end in pairwise(instants)]
+@dataclass(frozen=True)
+class _Arrivals:
+    """When rows arrived, as `length` microseconds from `first`, and how many did."""
 
+    first: int
+    length: int
+    rows: int
 
-def replay_landing(lines: DataFrame, at_least: int = 2) -> Iterator[str]:
+    @classmethod
+    def of(cls, rows: DataFrame, arrival: str) -> "_Arrivals":
+        first, last, count = rows.agg(
+            F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)), F.count("*")
+        ).first()
+        return cls(first, last + 1 - first, count) if count else cls(0, 1, 0)
+
+    def period_length(self, periods: int) -> int:
+        return -(-self.length // periods)
+
+
+def delivery_periods(rows: DataFrame, arrival: str, deliveries: int = 2) -> list[Column]:
+    """Conditions on `arrival` that cut the rows into consecutive periods of equal length."""
+    arrivals = _Arrivals.of(rows, arrival)
+    length = arrivals.period_length(deliveries)
+
+    def start(period: int) -> Column:
+        return F.timestamp_micros(F.lit(arrivals.first + period * length))
+
+    at = F.col(arrival)
+    return [(at >= start(period)) & (at < start(period + 1)) for period in range(deliveries)]
+
+
+def replay_landing(lines: DataFrame, deliveries: int = 2) -> Iterator[str]:
     """Land archived lines as dated files. Yields the landing folder."""
     folder = scratch_folder(lines.sparkSession, "landing")
-    for period in delivery_periods(lines, "landed_at", at_least):
+    for period in delivery_periods(lines, "landed_at", deliveries):
         write_landing(lines.where(period), folder)
         yield folder
 
 
-def replay_log(records: DataFrame, at_least: int = 2) -> Iterator[str]:
+def replay_log(records: DataFrame, deliveries: int = 2) -> Iterator[str]:
     """Deliver archived log records. Yields the folder that holds them."""
-    for (folder,) in _deliver([records], "arrived_at", at_least):
+    folder = scratch_folder(records.sparkSession, "log")
+    for period in delivery_periods(records, "arrived_at", deliveries):
+        records.where(period).write.mode("append").parquet(folder)
         yield folder
 
 
@@ -55,19 +76,24 @@ def replay_events(events: DataFrame, at_least: int = 2) -> Iterator[DataFrame]:
 
 
 def replay_together(tables: Sequence[DataFrame], at_least: int = 2) -> Iterator[list[DataFrame]]:
-    """Deliver several tables in step by `ingested_at`. Yields a stream for each."""
+    """Deliver several tables in step by `ingested_at`. Yields a stream for each.
+
+    One pass sorts a table into a folder per delivery, and each stream sees one more of these
+    than the stream before it.
+    """
     spark = tables[0].sparkSession
-    for folders in _deliver(tables, "ingested_at", at_least):
+    times = union_all(table.select("ingested_at") for table in tables)
+    arrivals = _Arrivals.of(times, "ingested_at")
+    deliveries = max(at_least, math.ceil(arrivals.rows / EVENTS_PER_DELIVERY))
+    elapsed = F.unix_micros("ingested_at") - arrivals.first
+    delivery = whole_quotient(elapsed, arrivals.period_length(deliveries))
+
+    folders = [scratch_folder(spark, "deliveries") for _ in tables]
+    for table, folder in zip(tables, folders, strict=True):
+        table.withColumn("delivery", delivery).write.parquet(folder, "append", "delivery")
+    for made in range(1, deliveries + 1):
+        so_far = f"delivery={{{','.join(map(str, range(made)))}}}"
         yield [
-            spark.readStream.schema(table.schema).parquet(folder)
+            spark.readStream.schema(table.schema).parquet(f"{folder}/{so_far}")
             for table, folder in zip(tables, folders, strict=True)
         ]
-
-
-def _deliver(tables: Sequence[DataFrame], arrival: str, at_least: int) -> Iterator[list[str]]:
-    folders = [scratch_folder(table.sparkSession, "inbox") for table in tables]
-    arrivals = reduce(DataFrame.union, [table.select(arrival) for table in tables])
-    for period in delivery_periods(arrivals, arrival, at_least):
-        for table, folder in zip(tables, folders, strict=True):
-            table.where(period).write.mode("append").parquet(folder)
-        yield folders

@@ -28,7 +28,7 @@ def _match_carts(events: DataFrame) -> DataFrame:
     """Each addition with the first order of its user, session and product in its lifetime."""
     swept = along(
         events.withColumn("step", funnel_step()),
-        ["hour", *_MATCH_KEYS],
+        ["period", *_MATCH_KEYS],
         ["event_ts", "step", "event_id"],
         next_order=MinFromHere(F.when(is_order(), F.struct("event_ts", "event_id", "amount"))),
     )
@@ -53,6 +53,7 @@ CART_MATCHING = HoldbackJob(
         "cart_event_id string, user_id string, product_id string, carted_at timestamp, "
         "order_event_id string, ordered_at timestamp, amount double"
     ),
+    period=6 * CART_LIFETIME,
     after=CART_LIFETIME,
 )
 

@@ -29,7 +29,9 @@ def start_conversion_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_user_totals(batch), batch_id)
 
-    return start_batches(silver, write, table.progress, interval)
+    # Spark reads every column of a stream that it hands to a batch function.
+    events = silver.select("user_id", "event_type", "event_ts")
+    return start_batches(events, write, table.progress, interval)
 
 
 def live_conversion(lake: Lake) -> DataFrame:

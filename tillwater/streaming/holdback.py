@@ -2,8 +2,8 @@
 
 A stream-stream join would emit every pair of neighbours, and state kept per user would put the
 guest's events in one task. Here the state store holds each event on its own, under the clock
-hour it belongs to and any hour it is a neighbour of. When the watermark has passed an hour and
-its margins, Spark releases all their events in one batch and forgets them, and a batch
+period it belongs to and any period it is a neighbour of. When the watermark has passed a period
+and its margins, Spark releases all their events in one batch and forgets them, and a batch
 operator judges them once and for good.
 """
 
@@ -27,15 +27,17 @@ from tillwater.streaming.runner import read_state, start_batches
 class HoldbackJob:
     """A job whose result for an event depends on events from `before` it to `after` it.
 
-    `select` picks the rows and columns to hold. `judge` gets them with two more columns: `hour`,
-    which it adds to its keys, and `is_judged`, false on rows that are only there as neighbours.
-    It returns rows of `result_schema`.
+    `select` picks the rows and columns to hold. `judge` gets them with two more columns:
+    `period`, which it adds to its keys, and `is_judged`, false on rows that are only there as
+    neighbours. It returns rows of `result_schema`. A longer `period` holds fewer events twice,
+    and makes results final later.
     """
 
     name: str
     select: Callable[[DataFrame], DataFrame]
     judge: Callable[[DataFrame], DataFrame]
     result_schema: str
+    period: timedelta = HOUR
     before: timedelta = timedelta(0)
     after: timedelta = timedelta(0)
 
@@ -49,9 +51,10 @@ class HoldbackJob:
         """Judge the on-time rows of a Silver stream, and set the others aside."""
         table = self.table(lake)
         table.ensure_for_batches(StructType.fromDDL(self.result_schema))
-        span = interval_text(self.before + HOUR + self.after)
+        span = self.before + self.period + self.after
+        window = F.window("event_ts", interval_text(span), interval_text(self.period))
         events = self.select(on_time(silver)).select("event_ts", F.struct("*").alias("event"))
-        held = events.groupBy(F.window("event_ts", span, interval_text(HOUR)), "event").count()
+        held = events.groupBy(window, "event").count()
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) as released:
@@ -66,11 +69,13 @@ class HoldbackJob:
     def current(self, lake: Lake) -> DataFrame:
         """Between runs: the final results, plus provisional ones for the events still held."""
         table = self.table(lake)
-        held = materialize(read_state(table).select("key.*"))
-        return table.read().drop(MICRO_BATCH).unionByName(self._results(held))
+        final, state = table.read().drop(MICRO_BATCH), read_state(table)
+        if state is None:
+            return final
+        return final.unionByName(self._results(materialize(state.select("key.*"))))
 
     def _results(self, held: DataFrame) -> DataFrame:
-        into_hour = micros_between("window.start", "event.event_ts") - micros(self.before)
-        is_judged = (into_hour >= 0) & (into_hour < micros(HOUR))
-        hour = F.col("window.start").alias("hour")
-        return self.judge(held.select("event.*", hour, is_judged.alias("is_judged")))
+        into_period = micros_between("window.start", "event.event_ts") - micros(self.before)
+        is_judged = (into_period >= 0) & (into_period < micros(self.period))
+        period = F.col("window.start").alias("period")
+        return self.judge(held.select("event.*", period, is_judged.alias("is_judged")))

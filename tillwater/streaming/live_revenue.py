@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money
+from tillwater.functions.numbers import money_sum
 from tillwater.functions.time import floor_time, week_start
 from tillwater.layers.silver import with_parsed_time
 from tillwater.sources import archive
@@ -20,6 +20,7 @@ from tillwater.streaming.runner import finish, start_batches
 
 REVENUE_WINDOW = timedelta(minutes=5)
 _ORDER_IDENTITY = ("event_id", "event_ts", "country", "amount")
+_MERGE = {"orders": F.sum, "revenue": money_sum}
 
 
 def start_live_revenue(
@@ -30,9 +31,7 @@ def start_live_revenue(
     is_paid = is_order() & (F.col("amount") > 0)
     orders = events.where(is_paid).dropna(subset=["event_id", "event_ts"])
     table = _revenue_table(lake)
-    stored = RunningTotals(
-        table, _window_totals(orders).schema, "week", merge={"orders": F.sum, "revenue": F.sum}
-    )
+    stored = RunningTotals(table, _window_totals(orders).schema, "week", _MERGE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_window_totals(batch), batch_id)
@@ -43,7 +42,7 @@ def start_live_revenue(
 def live_revenue(lake: Lake) -> DataFrame:
     """Orders and revenue per window and country so far."""
     windows = _revenue_table(lake).read()
-    return windows.select("window_start", "country", "orders", F.col("revenue").cast("double"))
+    return windows.select("window_start", "country", "orders", "revenue")
 
 
 def _revenue_table(lake: Lake) -> Table:
@@ -54,7 +53,7 @@ def _window_totals(orders: DataFrame) -> DataFrame:
     window_start = floor_time("event_ts", REVENUE_WINDOW).alias("window_start")
     return (
         orders.groupBy(window_start, "country")
-        .agg(F.count("*").alias("orders"), F.sum(money("amount")).alias("revenue"))
+        .agg(F.count("*").alias("orders"), money_sum("amount").alias("revenue"))
         .withColumn("week", week_start("window_start"))
     )
 

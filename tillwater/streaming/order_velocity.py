@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money
+from tillwater.functions.numbers import money, outsized, whole_amount
 from tillwater.operators.lookback import look_back
 from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
@@ -26,14 +26,21 @@ def _alerts(orders: DataFrame) -> DataFrame:
     """The orders that make at least `ALERT_ORDERS` by their user within `ALERT_SPAN`."""
     recent = look_back(
         orders,
-        ["hour", "user_id"],
+        ["period", "user_id"],
         ALERT_SPAN,
         looks=F.col("is_judged"),
         counts=F.lit(True),
-        sums={"recent_orders": F.lit(1), "recent_amount": money("amount")},
+        sums={
+            "recent_orders": F.lit(1),
+            "exact": money("amount"),
+            "outsized": outsized("amount"),
+            "outsized_orders": outsized("amount").isNotNull().cast("int"),
+        },
     )
+    # A running sum of doubles need not return to 0 when all its amounts have left the span.
+    amount = whole_amount("exact", F.when(F.col("outsized_orders") > 0, F.col("outsized")))
     return recent.where(F.col("recent_orders") >= ALERT_ORDERS).select(
-        "event_id", "user_id", "event_ts", "recent_orders", F.col("recent_amount").cast("double")
+        "event_id", "user_id", "event_ts", "recent_orders", amount.alias("recent_amount")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwater.functions.time import interval_text
+from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Table
 
 # Applied to a stream as it starts, unless the session has made its own choice.
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state, which only feeds a metric, costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Session windows are merged before the shuffle, so a busy user sends sessions, not rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -74,8 +77,13 @@ def stop(queries: Sequence[StreamingQuery]) -> None:
         query.stop()
 
 
-def read_state(table: Table) -> DataFrame:
-    """What the stream that writes `table` still remembers, as `key` and `value` structs."""
+def read_state(table: Table) -> DataFrame | None:
+    """What the stream that writes `table` still remembers, as `key` and `value` structs.
+
+    None until it has finished a batch.
+    """
+    if not SharedPath(table.spark, f"{table.progress}/commits").holds("[0-9]*"):
+        return None
     return table.spark.read.format("statestore").load(table.progress)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.events import is_order, order_amount
-from tillwater.functions.numbers import MONEY, or_zero
+from tillwater.functions.numbers import MONEY, money, or_zero, outsized, whole_amount
 from tillwater.functions.time import interval_text
 from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
@@ -21,8 +21,8 @@ VISIT_GAP = timedelta(minutes=30)
 # Spark's state has the grouping columns and then the aggregates' buffers, two for a decimal sum.
 _STATE_LAYOUT = (
     "struct<user_id: string, session_window: struct<start: timestamp, end: timestamp>, "
-    f"ended_at: timestamp, events: long, orders: long, revenue: {MONEY.simpleString()}, "
-    "has_no_amount: boolean>"
+    "ended_at: timestamp, events: long, orders: long, outsized: double, "
+    f"exact: {MONEY.simpleString()}, has_no_amount: boolean>"
 )
 
 
@@ -43,7 +43,8 @@ def start_visits(
             F.max("event_ts").alias("ended_at"),
             F.count("*").alias("events"),
             F.count_if(is_order()).alias("orders"),
-            F.sum(order_amount()).alias("revenue"),
+            F.sum(outsized(order_amount())).alias("outsized"),
+            F.sum(money(order_amount())).alias("exact"),
         )
     )
     table = visit_table(lake)
@@ -53,15 +54,14 @@ def start_visits(
     ]
 
 
-def open_visits(lake: Lake) -> DataFrame:
-    """The visits that the stream still holds."""
-    state = read_state(visit_table(lake)).select(F.col("value").cast(_STATE_LAYOUT))
-    return materialize(_as_visits(state.select("value.*")))
-
-
 def current_visits(lake: Lake) -> DataFrame:
-    """Between runs: all visits, final and open."""
-    return visit_table(lake).read().unionByName(open_visits(lake))
+    """Between runs: the final visits, plus those that the stream still holds."""
+    table = visit_table(lake)
+    final, state = table.read(), read_state(table)
+    if state is None:
+        return final
+    sessions = state.select(F.col("value").cast(_STATE_LAYOUT)).select("value.*")
+    return final.unionByName(materialize(_as_visits(sessions)))
 
 
 def _as_visits(sessions: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _as_visits(sessions: DataFrame) -> DataFrame:
         "ended_at",
         "events",
         "orders",
-        or_zero("revenue").cast("double").alias("revenue"),
+        or_zero(whole_amount("exact", "outsized")).alias("revenue"),
     )
 
 
