@@ -3,9 +3,10 @@
 import base64
 import json
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -129,6 +130,31 @@ def write_archive(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
+def land(folder: str, day: date, *lines: dict | str) -> Path:
+    """Put a new file of events or raw lines into a landing folder."""
+    text = "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines)
+    hidden = _hidden_file(Path(folder, f"date={day}"))
+    hidden.write_text(text, encoding="utf-8")
+    return _reveal(hidden, "json")
+
+
+def deliver(folder: str, table: str, rows: Sequence[dict]) -> Path:
+    """Put a new Parquet file with rows of some table into a folder that a stream watches."""
+    hidden = _hidden_file(Path(folder))
+    pq.write_table(as_arrow(table, rows), hidden)
+    return _reveal(hidden, "parquet")
+
+
+def _hidden_file(folder: Path) -> Path:
+    """A name under which Spark overlooks a file while it is being written."""
+    folder.mkdir(parents=True, exist_ok=True)
+    return folder / f".{uuid4().hex}"
+
+
+def _reveal(hidden: Path, extension: str) -> Path:
+    return hidden.rename(hidden.with_name(f"{hidden.name[1:]}.{extension}"))
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables full of nulls, ties, hot keys, and times on and just beside every limit."""
     random = Random(seed)

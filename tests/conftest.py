@@ -40,3 +40,11 @@ def sample_data() -> Path:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, f"test_{uuid4().hex}", str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> str:
+    """An empty folder for a job to read."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return str(folder)

@@ -1,4 +1,4 @@
-"""The command line through which a scheduler runs the end-to-end jobs."""
+"""The command line through which a scheduler runs the jobs."""
 
 import argparse
 import logging
@@ -6,25 +6,44 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tillwater.errors import LineCountMismatch, StaleDataError
+from tillwater.errors import LineCountMismatch, StaleDataError, require_setting
 from tillwater.ingest.backfill import backfill_bronze
+from tillwater.ingest.bronze import POLL_INTERVAL, load_bronze, start_bronze_load
 from tillwater.ingest.compaction import compact_folder
+from tillwater.layers.merge import merge_into_silver
 from tillwater.monitoring.freshness import TABLE_LIMITS, Limits
-from tillwater.plans.batch_medallion import batch_report, run_batch_medallion
+from tillwater.plans.batch_medallion import batch_report, check_layers, run_batch_medallion
 from tillwater.plans.quality_medallion import quality_report, run_quality_medallion
 from tillwater.plans.realtime_ingest import (
     realtime_bronze_table,
     run_realtime_ingest,
     start_realtime_ingest,
 )
+from tillwater.queries import archive_queries
+from tillwater.schema import EVENT_SCHEMA
 from tillwater.session import build_session
+from tillwater.sources.archive import SILVER_SCHEMA
+from tillwater.sources.folders import watch_files
 from tillwater.storage.lake import Lake
+from tillwater.streaming.cart_matching import CART_MATCHING
+from tillwater.streaming.conversion import start_conversion_upsert
+from tillwater.streaming.order_velocity import VELOCITY_ALERTS
 from tillwater.streaming.runner import finish
+from tillwater.streaming.trending import start_trending
+from tillwater.streaming.visits import start_visits
 
 log = logging.getLogger("tillwater")
 
 _REPORT_ROWS = 200
+_LIVE_JOBS = {
+    "alerts": VELOCITY_ALERTS.start,
+    "carts": CART_MATCHING.start,
+    "conversion": lambda *settings: [start_conversion_upsert(*settings)],
+    "trending": start_trending,
+    "visits": start_visits,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
+        if "source" in options:
+            require_setting("source", options.source)
         options.run(options)
     except (StaleDataError, LineCountMismatch) as failure:
         log.error("%s", failure)
@@ -45,8 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _batch(options: argparse.Namespace) -> None:
     """Load new files into Bronze, rebuild Silver and Gold, and check freshness."""
-    lake, limits = _lake(options), Limits(options.ok_hours, options.warning_hours)
-    run_batch_medallion(options.source, lake, options.checked_at, limits)
+    lake = _lake(options)
+    run_batch_medallion(options.source, lake, options.checked_at, _limits(options))
     _show(batch_report(lake))
 
 
@@ -67,6 +88,17 @@ def _realtime(options: argparse.Namespace) -> None:
         log.info("Real-time Bronze holds %d rows", run_realtime_ingest(*route))
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Append the files that are new in a landing folder to a Bronze table."""
+    bronze = _lake(options).table("bronze", options.table)
+    added = StructType.fromDDL(options.add_fields) if options.add_fields else []
+    schema = StructType([*EVENT_SCHEMA, *added])
+    if options.continuous:
+        finish([start_bronze_load(options.source, bronze, schema)])
+    else:
+        log.info("%s holds %d rows", bronze.full_name, load_bronze(options.source, bronze, schema))
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Replace a range of dates in a Bronze table by what their landing folders hold."""
     table = _lake(options).table("bronze", options.table)
@@ -79,6 +111,47 @@ def _compact(options: argparse.Namespace) -> None:
     _show(compact_folder(build_session(), options.source, options.target).orderBy("ingest_date"))
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge a Parquet folder of Bronze rows into a Silver table."""
+    silver = _lake(options).table("silver", options.table)
+    merge_into_silver(silver.spark.read.parquet(options.source), silver)
+
+
+def _live(options: argparse.Namespace) -> None:
+    """Keep a live table current from a folder that receives Silver rows in load order."""
+    lake = _lake(options)
+    silver = watch_files(lake.spark, SILVER_SCHEMA).parquet(options.source)
+    interval = POLL_INTERVAL if options.continuous else None
+    finish(_LIVE_JOBS[options.name](silver.select(SILVER_SCHEMA.names), lake, interval))
+
+
+def _freshness(options: argparse.Namespace) -> None:
+    """Check and record the freshness of the batch job's Bronze and Silver, loading nothing."""
+    check_layers(_lake(options), options.checked_at, _limits(options))
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on an archive, and show its result or write it as Parquet."""
+    queries = archive_queries()
+    if options.name not in queries:
+        raise ValueError(f"there is no query called {options.name}")
+    result = queries[options.name](build_session(), options.source)
+    if options.target:
+        result.write.parquet(options.target)
+    else:
+        _show(result)
+
+
+def _queries(_options: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in archive_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _limits(options: argparse.Namespace) -> Limits:
+    return Limits(options.ok_hours, options.warning_hours)
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), options.namespace, options.root)
 
@@ -93,34 +166,48 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
+    source, lake, check, polling, table = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    source.add_argument("--source", required=True, help="the folder to read")
+    lake.add_argument("--root", required=True, help="the folder that holds the lake")
+    lake.add_argument("--namespace", required=True, help="the prefix of its databases")
+    check.add_argument("--checked-at", type=_instant, help="ISO-8601; by default, now")
+    check.add_argument("--ok-hours", type=float, default=TABLE_LIMITS.ok_hours)
+    check.add_argument("--warning-hours", type=float, default=TABLE_LIMITS.warning_hours)
+    polling.add_argument("--continuous", action="store_true", help="keep polling until stopped")
+    table.add_argument("--table", required=True, help="the name of the table within its layer")
+
     parser = argparse.ArgumentParser(prog="tillwater", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run: Callable, uses_lake: bool = True) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         command.set_defaults(run=run)
-        command.add_argument("--source", required=True, help="the folder to read")
-        if uses_lake:
-            command.add_argument("--root", required=True, help="the folder that holds the lake")
-            command.add_argument("--namespace", required=True, help="the prefix of its databases")
         return command
 
-    batch = job("batch", _batch)
-    batch.add_argument("--checked-at", type=_instant, help="ISO-8601; by default, now")
-    batch.add_argument("--ok-hours", type=float, default=TABLE_LIMITS.ok_hours)
-    batch.add_argument("--warning-hours", type=float, default=TABLE_LIMITS.warning_hours)
-
-    job("quality", _quality)
+    job("batch", _batch, source, lake, check)
+    job("quality", _quality, source, lake)
+    job("merge", _merge, source, lake, table)
+    job("freshness", _freshness, lake, check)
 
-    realtime = job("realtime", _realtime)
+    realtime = job("realtime", _realtime, source, lake, polling)
     realtime.add_argument("--landing", required=True, help="the folder for the decoded lines")
-    realtime.add_argument("--continuous", action="store_true", help="keep polling until stopped")
 
-    backfill = job("backfill", _backfill)
-    backfill.add_argument("--table", required=True, help="the name of the Bronze table")
+    load = job("load", _load, source, lake, table, polling)
+    load.add_argument("--add-fields", help='fields beyond the eleven, such as "channel string"')
+
+    backfill = job("backfill", _backfill, source, lake, table)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
 
-    compact = job("compact", _compact, uses_lake=False)
+    compact = job("compact", _compact, source)
     compact.add_argument("--target", required=True, help="the folder for the compacted files")
+
+    job("live", _live, source, lake, polling).add_argument("name", choices=_LIVE_JOBS)
+
+    query = job("query", _query, source)
+    query.add_argument("name")
+    query.add_argument("--target", help="a folder for the result, which must not exist yet")
+    job("queries", _queries)
     return parser

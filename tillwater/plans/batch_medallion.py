@@ -40,10 +40,15 @@ def run_batch_medallion(
     cleaned = refresh_silver(bronze.read(), silver)
     log.info("Bronze holds %d rows and Silver %d", loaded, cleaned)
     refresh_gold(silver.read(), lake)
-    layers = [
-        Monitored("Bronze", bronze.full_name, bronze.read()),
-        Monitored("Silver", silver.full_name, silver.read()),
-    ]
+    check_layers(lake, checked_at, limits)
+
+
+def check_layers(
+    lake: Lake, checked_at: datetime | None = None, limits: Limits = TABLE_LIMITS
+) -> None:
+    """Add the freshness of Bronze and Silver to the history, and raise if either is stale."""
+    tables = {layer: lake.table(layer.lower(), "events") for layer in ("Bronze", "Silver")}
+    layers = [Monitored(layer, table.full_name, table.read()) for layer, table in tables.items()]
     check_freshness(layers, history_table(lake), checked_at, limits)
 
 

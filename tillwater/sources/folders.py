@@ -2,11 +2,14 @@
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
-def watch_files(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+def watch_files(
+    spark: SparkSession, schema: StructType | str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataStreamReader:
     """A reader that takes each file once, and at most `batch_bytes` of files per batch."""
     return (
         spark.readStream.schema(schema)
