@@ -19,8 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many small plans once each, which the optimizing compiler only slows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
             MIN_CHUNK_ROWS_SETTING: "20",

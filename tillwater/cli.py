@@ -40,7 +40,7 @@ _REPORT_ROWS = 200
 _LIVE_JOBS = {
     "alerts": VELOCITY_ALERTS.start,
     "carts": CART_MATCHING.start,
-    "conversion": lambda *settings: [start_conversion_upsert(*settings)],
+    "conversion": start_conversion_upsert,
     "trending": start_trending,
     "visits": start_visits,
 }

@@ -21,7 +21,7 @@ _MERGE = {**dict.fromkeys(_COUNTS, F.sum), "first_order_at": F.min, "last_seen_a
 
 def start_conversion_upsert(
     silver: DataFrame, lake: Lake, interval: timedelta | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Fold each batch's users into the stored table, which is the stream's only state."""
     table = _conversion_table(lake)
     stored = RunningTotals(table, _user_totals(silver).schema, "bucket", _MERGE)
@@ -31,7 +31,7 @@ def start_conversion_upsert(
 
     # Spark reads every column of a stream that it hands to a batch function.
     events = silver.select("user_id", "event_type", "event_ts")
-    return start_batches(events, write, table.progress, interval)
+    return [start_batches(events, write, table.progress, interval)]
 
 
 def live_conversion(lake: Lake) -> DataFrame:
@@ -58,5 +58,5 @@ def gold_conversion_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion table after the archived Silver has streamed in over three runs."""
     lake = Lake.scratch(spark)
     for silver in replay_events(archive.silver_history(spark, data_dir), at_least=3):
-        finish([start_conversion_upsert(silver, lake)])
+        finish(start_conversion_upsert(silver, lake))
     return live_conversion(lake)

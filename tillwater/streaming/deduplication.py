@@ -47,7 +47,7 @@ def start_bounded_dedup(
 
 def start_unified_silver(
     file_path: DataFrame, stream_path: DataFrame, lake: Lake, interval: timedelta | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Feed one Silver table from both Bronze streams, with the first valid copy of each event.
 
     Of copies loaded at the same instant, the file path's wins. Ids are remembered for good.
@@ -57,7 +57,7 @@ def start_unified_silver(
     )
     valid = with_parsed_time(both).where(F.col("event_id").isNotNull() & defect().isNull())
     order = ["ingested_at", "source", *COPY_ORDER]
-    return _start_first_copies(valid, ["event_id"], order, unified_silver_table(lake), interval)
+    return [_start_first_copies(valid, ["event_id"], order, unified_silver_table(lake), interval)]
 
 
 def _start_first_copies(
@@ -88,5 +88,5 @@ def stream_unified_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     paths = [archive.bronze_events(spark, data_dir), archive.bronze_stream_events(spark, data_dir)]
     for file_path, stream_path in replay_together(paths):
-        finish([start_unified_silver(file_path, stream_path, lake)])
+        finish(start_unified_silver(file_path, stream_path, lake))
     return unified_silver_table(lake).read().drop(MICRO_BATCH)

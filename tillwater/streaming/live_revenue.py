@@ -25,7 +25,7 @@ _MERGE = {"orders": F.sum, "revenue": money_sum}
 
 def start_live_revenue(
     records: DataFrame, lake: Lake, interval: timedelta | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Add each order to the window of its own event time, once, however late or often it comes."""
     events = with_parsed_time(with_event_fields(records, "event_type", *_ORDER_IDENTITY))
     is_paid = is_order() & (F.col("amount") > 0)
@@ -36,7 +36,7 @@ def start_live_revenue(
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_window_totals(batch), batch_id)
 
-    return start_batches(new_keys(orders, _ORDER_IDENTITY), write, table.progress, interval)
+    return [start_batches(new_keys(orders, _ORDER_IDENTITY), write, table.progress, interval)]
 
 
 def live_revenue(lake: Lake) -> DataFrame:
@@ -62,5 +62,5 @@ def stream_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue windows of the replayed log."""
     lake = Lake.scratch(spark)
     for source in replay_log(archive.log_records(spark, data_dir)):
-        finish([start_live_revenue(stream_log(spark, source), lake)])
+        finish(start_live_revenue(stream_log(spark, source), lake))
     return live_revenue(lake)
