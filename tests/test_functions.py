@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.archives import NOT_OBJECTS, TICK, at
 from tests.comparison import tuples
 from tillwater.functions.json import (
-    explode_member_types,
+    explode_members,
     is_blank,
     is_json_object,
     json_members,
@@ -161,21 +161,22 @@ def test_a_wrong_type_spoils_no_other_field(spark):
 
 @FEW_EXAMPLES
 @given(OBJECTS)
-def test_member_types_are_those_that_python_reads(spark, objects):
+def test_members_make_the_round_trip(spark, objects):
     rows = spark.createDataFrame(list(enumerate(map(json.dumps, objects))), "at int, text string")
     members = rows.select("at", json_members(F.col("text")).alias("members"))
-    assert sorted(tuples(explode_member_types(members, "members").dropna())) == sorted(
-        (place, key, JSON_TYPES[type(value)])
-        for place, item in enumerate(objects)
-        for key, value in item.items()
-    )
+    restored = [{} for _ in objects]
+    listed = explode_members(members, "members").dropna(subset="field")
+    for place, key, json_type, text in tuples(listed):
+        restored[place][key] = text if json_type in ("string", "null") else json.loads(text)
+        assert json_type == JSON_TYPES[type(objects[place][key])]
+    assert restored == objects
 
 
 def test_a_repeated_key_counts_once_and_every_object_has_a_row(spark):
     rows = spark.createDataFrame([('{"a": 1, "a": "x"}',), ("{}",), ("5",)], "text string")
     members = rows.select(json_members(F.col("text")).alias("members"))
-    expected = [("a", "number"), (None, None), (None, None)]
-    assert tuples(explode_member_types(members, "members")) == expected
+    expected = [("a", "number", "1"), (None, None, None), (None, None, None)]
+    assert tuples(explode_members(members, "members")) == expected
 
 
 def test_members_tell_absent_from_null_and_text_from_numbers(spark):

@@ -15,6 +15,7 @@ from tillwater.ingest import compaction
 from tillwater.ingest.backfill import backfill_bronze
 from tillwater.ingest.bronze import MARKETING_SCHEMA, load_bronze, start_bronze_load
 from tillwater.ingest.compaction import compact_folder
+from tillwater.ingest.landing_audit import rescued_values
 from tillwater.ingest.log_landing import dead_letter_table, delivery_report, start_log_landing
 from tillwater.sources import replay
 from tillwater.sources.landing import read_landing
@@ -142,6 +143,18 @@ def test_compaction_never_writes_over_its_source(spark, inbox, target):
         compact_folder(spark, inbox, inbox + target)
 
 
+def test_exactly_the_values_that_a_load_loses_are_rescued(spark):
+    lost = {"amount": "12.5", "Country": " FR", 'a"b': {"tags": ["é 🎁", '" ', 2.5]}, "": False}
+    kept = event(7, amount=3, channel="mail", unset=None)
+    lines = [json.dumps(event("a") | lost), json.dumps(kept), "", '{"cut": 1']
+    rows = [{"line_no": number, "line": line} for number, line in enumerate(lines)]
+    rescued = rescued_values(as_frame(spark, "landing_lines", rows), MARKETING_SCHEMA)
+    assert [
+        (line_no, field, text if json_type == "string" else json.loads(text))
+        for _, line_no, field, json_type, text in tuples(rescued)
+    ] == [(0, field, value) for field, value in lost.items()]
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     reasons = {
         "e30=": None,

@@ -1,9 +1,13 @@
 """The quality rules, and the audits built on them."""
 
+from datetime import date
+
 from tests.archives import as_frame, at, event
 from tests.comparison import assert_same_rows, tuples
 from tillwater.layers.silver import clean_events
+from tillwater.quality.alerts import rule_alerts
 from tillwater.quality.reconcile import compare_gold
+from tillwater.quality.repair import repair_events
 from tillwater.quality.rules import Rule, rule_counts
 from tillwater.quality.validation import rejected_rows, rule_metrics, validated_events
 from tillwater.schema import CART, ORDER
@@ -55,3 +59,42 @@ def test_both_ways_of_cleaning_agree_until_a_rule_is_broken(spark):
     assert tuples(differences([*clean, refund]).where("measure = 'chiffre_affaires'")) == [
         ("ca_par_pays", "FR", "chiffre_affaires", 3.0, 5.0, "differs")
     ]
+
+
+def test_only_misspelled_events_are_repaired(spark):
+    rows = [
+        event("valid"),
+        event("case", event_type=" Page_View", device_type="MOBILE"),
+        event("day first", event_ts="04/05/2026 09:15"),
+        event("epoch", event_ts="1780308000250"),
+        event("no such day", event_ts="30/02/2026 09:15"),
+        event("unknown device", device_type="smart_tv"),
+        event("still no amount", event_type="Order_Created"),
+        event(None, device_type="Mobile"),
+    ]
+    repaired = repair_events(rejected_rows(as_bronze(spark, rows)))
+    assert_same_rows(
+        tuples(repaired.select("event_id", "event_ts", "repaired_fields")),
+        [
+            ("case", at("06-01 10:00"), "event_type,device_type"),
+            ("day first", at("05-04 09:15"), "event_ts"),
+            ("epoch", at("06-01 10:00:00.250"), "event_ts"),
+        ],
+    )
+
+
+def test_an_alert_needs_a_rise_that_is_both_large_and_unlikely(spark):
+    counts = {
+        "broken": [(9_900, 100), (9_700, 300)],
+        "quiet": [(99, 1), (97, 3)],
+        "busy": [(99_000_000, 1_000_000), (98_900_000, 1_100_000)],
+        "perfect": [(100, 0), (100, 0)],
+    }
+    rows = [
+        (date(2026, 6, day), rule, *judged)
+        for rule, days in counts.items()
+        for day, judged in zip((1, 8), days, strict=True)
+    ]
+    history = spark.createDataFrame(rows, "ingest_date date, rule string, passed long, failed long")
+    alerts = rule_alerts(history).where("alert").select("ingest_date", "rule")
+    assert tuples(alerts) == [(date(2026, 6, 8), "broken")]

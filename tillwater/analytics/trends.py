@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import funnel_counts, is_order, order_amount, sums
-from tillwater.functions.numbers import money_sum, or_zero, ratio
+from tillwater.functions.numbers import money_sum, or_zero, ratio, rounded_ratio
 from tillwater.functions.time import utc_date, week_start
+from tillwater.operators.joins import union_all
 from tillwater.sources import archive
 
 ACTIVITY_SPANS = (1, 7, 30)
@@ -141,6 +142,30 @@ def active_users(silver: DataFrame) -> DataFrame:
     return per_date.where(F.col("users_1d") > 0).withColumn("conversion_30d_pct", conversion)
 
 
+def conversion_by_load_date(silver: DataFrame) -> DataFrame:
+    """The overall conversion rate as a Gold refresh at the end of each load date would give it.
+
+    Gold is overwritten, so it keeps no such history. A user joins the count on the date that
+    brought their first event, and the converted on the one that brought their first order.
+    """
+    day = utc_date("ingested_at")
+    users = silver.groupBy("user_id").agg(
+        F.min(day).alias("users"), F.min(F.when(is_order(), day)).alias("converted_users")
+    )
+    entries = union_all(
+        [
+            users.unpivot([], ["users", "converted_users"], "joins", "ingest_date").dropna(),
+            silver.select(day.alias("ingest_date")),
+        ]
+    )
+    so_far = [
+        F.sum(F.count_if(F.col("joins") == name)).over(Window.orderBy("ingest_date")).alias(name)
+        for name in ("users", "converted_users")
+    ]
+    rate = rounded_ratio(F.col("converted_users") * 100, F.col("users"))
+    return entries.groupBy("ingest_date").agg(*so_far).withColumn("rate_rounded", rate)
+
+
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's KPIs per day and country of the archived Silver."""
     return kpis_by_day(archive.silver_history(spark, data_dir))
@@ -159,3 +184,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users of the archived Silver."""
     return active_users(archive.silver_history(spark, data_dir))
+
+
+def conversion_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's conversion rate as it stood after each load date of the archived Silver."""
+    return conversion_by_load_date(archive.silver_history(spark, data_dir))

@@ -85,20 +85,21 @@ def member_is_one_of(members: Column, key: str, strings: Sequence[str]) -> Colum
     return members[_spaced(key)].isin([_spaced(string) for string in strings])
 
 
-def explode_member_types(rows: DataFrame, members: str) -> DataFrame:
-    """In place of each object, a row with the `field` and `json_type` of each distinct key.
+def explode_members(rows: DataFrame, members: str) -> DataFrame:
+    """In place of each object, a row with the `field`, `json_type` and `value` of each key.
 
-    One more row, in which both are null, stands for the object itself.
+    The value is JSON text unless it is a string. A repeated key has its first value. One more
+    row, in which all three are null, stands for the object itself.
     """
     keys = F.map_keys(members)
     entries = F.array_append(F.map_entries(members), F.lit(None))
     listed = rows.select("*", F.posexplode(entries).alias("_at", "_entry"))
-    key = F.col("_entry.key")
+    key, value = F.col("_entry.key"), F.col("_entry.value")
     is_first_use = F.array_position(keys, key) == F.col("_at") + 1
-    json_type = F.when(key.isNotNull(), _type_of_spaced(F.col("_entry.value")))
+    json_type = F.when(key.isNotNull(), _type_of_spaced(value))
     return (
         listed.where(key.isNull() | is_first_use)
-        .withColumns({"field": _unspaced(key), "json_type": json_type})
+        .withColumns({"field": _unspaced(key), "json_type": json_type, "value": _unspaced(value)})
         .drop(members, "_at", "_entry")
     )
 
@@ -125,8 +126,9 @@ def _spaced(string: str) -> str:
     return " " + string.replace('"', '" ')
 
 
-def _unspaced(key: Column) -> Column:
-    return F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"'))
+def _unspaced(text: Column) -> Column:
+    start = F.when(text.startswith(" "), 2).otherwise(1)
+    return F.replace(F.substr(text, start), F.lit('" '), F.lit('"'))
 
 
 def _type_of_spaced(value: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from tillwater.functions.json import (
     evaluate_once,
-    explode_member_types,
+    explode_members,
     is_blank,
     is_json_object,
     json_members,
@@ -15,7 +16,14 @@ from tillwater.functions.json import (
 from tillwater.functions.time import utc_date
 from tillwater.operators.joins import join_aggregate
 from tillwater.operators.ordered import SumSoFar, along
-from tillwater.schema import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, OPTIONAL_FIELDS, TEXT_FIELDS
+from tillwater.schema import (
+    DEVICE_TYPES,
+    EVENT_FIELDS,
+    EVENT_SCHEMA,
+    EVENT_TYPES,
+    OPTIONAL_FIELDS,
+    TEXT_FIELDS,
+)
 from tillwater.sources import archive
 from tillwater.storage.scratch import materialize
 
@@ -57,7 +65,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Per day, how many JSON objects had each top-level field with each type."""
     dated = lines.withColumn("ingest_date", utc_date("landed_at"))
     objects = evaluate_once(dated, "members", json_members(F.col("line")))
-    uses = explode_member_types(objects.select("ingest_date", "members"), "members")
+    uses = explode_members(objects.select("ingest_date", "members"), "members").drop("value")
     counts = materialize(uses.groupBy(uses.columns).agg(F.count("*").alias("line_count")))
     is_field = F.col("field").isNotNull()
     totals = counts.where(~is_field).select("ingest_date", F.col("line_count").alias("objects"))
@@ -75,6 +83,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def rescued_values(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """Every value that a load under `schema` loses, with the file and line that hold it.
+
+    These are the values of undeclared fields, and those of numeric fields that aren't numbers.
+    """
+    objects = evaluate_once(lines, "members", json_members(F.col("line")))
+    members = explode_members(objects.select("file_name", "line_no", "members"), "members")
+    field = F.col("field")
+    numeric = [item.name for item in schema if isinstance(item.dataType, NumericType)]
+    is_lost = ~field.isin(schema.names) | (field.isin(numeric) & (F.col("json_type") != "number"))
+    return members.where(is_lost & F.col("value").isNotNull())
+
+
 def record_violations(lines: DataFrame) -> DataFrame:
     """One row per line and field that breaks the published form of an event.
 
@@ -115,6 +136,11 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(archive.landing_lines(spark, data_dir))
 
 
+def landing_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the archived landing files that Bronze has no place for."""
+    return rescued_values(archive.landing_lines(spark, data_dir))
+
+
 def event_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived landing lines with missing fields, wrong types or values that aren't allowed."""
     return record_violations(archive.landing_lines(spark, data_dir))

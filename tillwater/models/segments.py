@@ -1,37 +1,47 @@
 """Behaviour segments: k-means on the logarithms of each user's views, additions and orders."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwater.concurrency import side_by_side
 from tillwater.functions.events import funnel_counts
 from tillwater.sources import archive
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import cached, materialize
 
 # k-means can settle in a poor optimum, so it is started once per seed and the best fit is kept.
-SEEDS = (1, 2)
+SEEDS = (1, 2, 3)
 _COUNTS = ("views", "carts", "orders")
+_CENTRE_SCHEMA = "segment int, centre array<double>"
 
 
 def learn_segments(users: DataFrame, centres: Table, segments: int = 5) -> None:
     """Cluster the users and store the centres, numbered from the least to the most active.
 
     Users with equal counts are one weighted point, so the passes of k-means read far fewer rows
-    than there are users.
+    than there are users. With no more points than segments, each point is a centre.
     """
-    point = array_to_vector(F.array([F.log1p(name) for name in _COUNTS]))
-    distinct = materialize(users.groupBy(*_COUNTS).count())
-    found = []
-    with cached(distinct.withColumn("features", point)) as points:
-        if not points.isEmpty():
-            k_means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.002)
-            fits = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
-            best = min(fits, key=lambda fit: fit.summary.trainingCost)
-            found = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    schema = "segment int, centre array<double>"
-    centres.replace(users.sparkSession.createDataFrame(list(enumerate(found)), schema))
+    point = F.array([F.log1p(name) for name in _COUNTS]).alias("point")
+    points = materialize(users.groupBy(*_COUNTS).count().select(point, "count"))
+    found = [row.point for row in points.take(segments + 1)]
+    if len(found) > segments:
+        found = _best_centres(points, segments)
+    numbered = list(enumerate(sorted(found, key=sum)))
+    centres.replace(users.sparkSession.createDataFrame(numbered, _CENTRE_SCHEMA))
+
+
+def _best_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    with cached(points.select(array_to_vector("point").alias("features"), "count")) as weighted:
+
+        def fit(seed: int) -> KMeansModel:
+            k_means = KMeans(k=segments, weightCol="count", maxIter=60, tol=0.002, seed=seed)
+            return k_means.fit(weighted)
+
+        fits = side_by_side(points.sparkSession, fit, SEEDS)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def assign_segments(users: DataFrame, centres: Table) -> DataFrame:

@@ -1,21 +1,25 @@
 """How late and in what volume events reach Bronze."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwater.functions.events import is_order
 from tillwater.functions.numbers import or_zero
 from tillwater.functions.time import (
     DAY,
     HOUR,
+    MINUTE,
+    SECOND,
     floor_time,
     micros,
-    parse_time,
     seconds_between,
     utc_date,
 )
+from tillwater.layers.silver import with_parsed_time
 from tillwater.operators.joins import union_all
 from tillwater.operators.quantiles import nearest_rank, values_at_ranks
 from tillwater.sources import archive
@@ -23,19 +27,17 @@ from tillwater.storage.scratch import materialize
 
 PERCENTILES = (50, 95, 99)
 BASELINE_DAYS = 7
+HORIZONS = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY, 30 * DAY)
 
 
 def lateness_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and load date: unreadable, early and late rows, and exact delay percentiles."""
     keys = ["source", "ingest_date"]
     delays = materialize(
-        union_all(
-            bronze.select(
-                F.lit(source).alias("source"),
-                utc_date("ingested_at").alias("ingest_date"),
-                seconds_between(parse_time("event_ts"), "ingested_at").alias("delay"),
-            )
-            for source, bronze in sources.items()
+        _timed_rows(sources).select(
+            "source",
+            utc_date("ingested_at").alias("ingest_date"),
+            seconds_between("event_ts", "ingested_at").alias("delay"),
         )
     )
     delay = F.col("delay")
@@ -53,6 +55,40 @@ def lateness_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     return counts.join(percentiles.drop("value_count"), keys, "left")
 
 
+def horizon_costs(
+    sources: Mapping[str, DataFrame], horizons: Sequence[timedelta] = HORIZONS
+) -> DataFrame:
+    """What a stream would get wrong if it waited for events, and remembered ids, only so long.
+
+    Per source and horizon: the events and orders whose first copy came too late, and the events
+    that were sent again at least that long after their first copy.
+    """
+    readable = _timed_rows(sources).dropna(subset=["event_id", "event_ts"])
+    events = readable.groupBy("source", "event_id").agg(
+        F.some(is_order()).alias("is_order"),
+        seconds_between(F.min("event_ts"), F.min("ingested_at")).alias("delay"),
+        seconds_between(F.min("ingested_at"), F.max("ingested_at")).alias("resent_after"),
+    )
+
+    def costs(seconds: int) -> Column:
+        is_late = F.col("delay") >= seconds
+        return F.struct(
+            F.lit(seconds).cast("long").alias("horizon_seconds"),
+            F.count("*").alias("events"),
+            F.count_if(is_late).alias("late_events"),
+            F.count_if(is_late & F.col("is_order")).alias("late_orders"),
+            F.count_if(F.col("resent_after") >= seconds).alias("resent_events"),
+        )
+
+    per_horizon = F.array([costs(horizon // SECOND) for horizon in horizons]).alias("costs")
+    return events.groupBy("source").agg(per_horizon).select("source", F.inline("costs"))
+
+
+def _timed_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
+    named = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    return with_parsed_time(named)
+
+
 def volume_anomalies(bronze: DataFrame) -> DataFrame:
     """Each hour's rows, against the median of the same clock hour on the seven days before."""
     hour = F.unix_micros(floor_time("ingested_at", HOUR)).alias("hour")
@@ -81,12 +117,12 @@ def volume_anomalies(bronze: DataFrame) -> DataFrame:
 
 def ingest_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long archived events took to reach Bronze on the file path and the real-time path."""
-    return lateness_profile(
-        {
-            "file": archive.bronze_events(spark, data_dir),
-            "stream": archive.bronze_stream_events(spark, data_dir),
-        }
-    )
+    return lateness_profile(archive.bronze_by_source(spark, data_dir))
+
+
+def stream_horizon_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many archived events each choice of watermark would lose or let in twice."""
+    return horizon_costs(archive.bronze_by_source(spark, data_dir))
 
 
 def ingest_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ ORDER = "order_created"
 EVENT_TYPES = (VIEW, CART, ORDER)
 DEVICE_TYPES = ("mobile", "desktop", "tablet")
 
+# The user_id that all visitors share who aren't signed in.
+GUEST_USER = "u_guest"
+
 # The fields of an event, in table order.
 EVENT_FIELDS = (
     "event_id",

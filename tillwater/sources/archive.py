@@ -46,6 +46,11 @@ def bronze_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "bronze_stream_events")
 
 
+def bronze_by_source(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both Bronze tables, under the names of their paths."""
+    return {"file": bronze_events(spark, data_dir), "stream": bronze_stream_events(spark, data_dir)}
+
+
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver: one row per event_id, each with a type, a time and a user."""
     return _read(spark, data_dir, "silver_history")
