@@ -36,6 +36,7 @@ def test_stale_data_gives_status_1(landed, in_lake, capsys):
 
 def test_a_wrong_setting_gives_status_2(landed, in_lake):
     assert main(["quality", "--source", "", *in_lake]) == 2
+    assert main(["freshness", *in_lake]) == 2
     assert main(["query", "no_such_query", *landed]) == 2
 
 

@@ -20,7 +20,7 @@ from tillwater.ingest.log_landing import dead_letter_table, delivery_report, sta
 from tillwater.sources import replay
 from tillwater.sources.landing import read_landing
 from tillwater.sources.log import decode_records, stream_log
-from tillwater.streaming.runner import finish, start_batches, stop
+from tillwater.streaming.runner import finish, running, start_batches
 
 JUNE_1, JUNE_2, JUNE_3 = (date(2026, 6, day) for day in (1, 2, 3))
 
@@ -52,6 +52,14 @@ def test_a_file_with_an_old_modification_time_is_loaded(bronze, inbox):
     assert load_bronze(inbox, bronze) == 2
 
 
+def test_a_file_outside_dated_folders_counts_for_the_day_it_was_written(bronze, inbox):
+    loose = land(inbox, JUNE_1, event("a")).rename(f"{inbox}/events.json")
+    os.utime(loose, (0, at("06-03 00:30").timestamp()))
+    land(f"{inbox}/storefront=1", JUNE_2, event("b"))
+    load_bronze(inbox, bronze)
+    assert_same_rows(loaded(bronze), [("a", JUNE_3), ("b", JUNE_2)])
+
+
 @pytest.mark.parametrize("source", ["", "  ", None])
 def test_an_empty_source_setting_is_refused(bronze, source):
     with pytest.raises(ValueError, match="source folder"):
@@ -61,15 +69,13 @@ def test_an_empty_source_setting_is_refused(bronze, source):
 
 def test_a_scheduled_run_continues_from_a_running_load(bronze, inbox):
     load = start_bronze_load(inbox, bronze, interval=timedelta(milliseconds=100), batch_bytes=1)
-    try:
+    with running([load]):
         for event_id in "ab":
             land(inbox, JUNE_1, event(event_id))
         # The second wait covers a poll that had begun before the files landed.
         load.processAllAvailable()
         load.processAllAvailable()
         batches = [batch.numInputRows for batch in load.recentProgress if batch.numInputRows]
-    finally:
-        stop([load])
     assert batches == [1, 1]
     land(inbox, JUNE_2, event("c"))
     assert load_bronze(inbox, bronze) == 3

@@ -22,7 +22,7 @@ from tillwater.plans.realtime_ingest import (
 )
 from tillwater.quality.enforcement import validated_silver_table
 from tillwater.schema import ORDER
-from tillwater.streaming.runner import stop
+from tillwater.streaming.runner import running
 
 JUNE_1 = date(2026, 6, 1)
 
@@ -100,12 +100,9 @@ def test_both_real_time_hops_resume_after_a_crash(lake, inbox, tmp_path):
 
 def test_the_running_real_time_path_takes_up_records_that_come_later(lake, inbox, tmp_path):
     bronze = realtime_bronze_table(lake)
-    queries = start_realtime_ingest(inbox, str(tmp_path / "landing"), bronze, lake)
-    try:
+    with running(start_realtime_ingest(inbox, str(tmp_path / "landing"), bronze, lake)):
         deliver(inbox, "log_records", [log_record(1, event("a"))])
         deadline = time.monotonic() + 90
         while bronze.read().isEmpty() and time.monotonic() < deadline:
             time.sleep(0.5)
-    finally:
-        stop(queries)
     assert tuples(bronze.read().select("event_id", "ingest_date")) == [("a", date(2026, 6, 12))]

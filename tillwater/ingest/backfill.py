@@ -10,9 +10,9 @@ from tillwater.functions.numbers import money_sum
 from tillwater.functions.time import utc_date
 from tillwater.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tillwater.sources import archive
-from tillwater.sources.landing import parse_lines, read_landing, write_landing
+from tillwater.sources.landing import parse_lines, read_landing
+from tillwater.sources.replay import landed
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import scratch_folder
 from tillwater.storage.upserts import UpsertTarget
 
 
@@ -38,10 +38,9 @@ def bronze_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = loaded.select(*EVENT_FIELDS, utc_date("ingested_at").alias("ingest_date"))
     bronze.replace_partitions(dated, "ingest_date")
 
-    source = scratch_folder(spark, "landing")
-    write_landing(archive.landing_lines(spark, data_dir), source)
-    backfill_bronze(source, bronze, date(2026, 6, 1), date(2026, 6, 9))
-    backfill_bronze(source, bronze, date(2026, 6, 6), date(2026, 6, 14))
+    with landed(archive.landing_lines(spark, data_dir)) as source:
+        backfill_bronze(source, bronze, date(2026, 6, 1), date(2026, 6, 9))
+        backfill_bronze(source, bronze, date(2026, 6, 6), date(2026, 6, 14))
     per_day = bronze.read().groupBy("ingest_date")
     return per_day.agg(
         F.count("*").alias("row_count"),

@@ -13,8 +13,8 @@ from tillwater.sources.folders import DEFAULT_BATCH_BYTES
 from tillwater.sources.landing import parse_lines, stream_landing, write_landing
 from tillwater.sources.replay import delivery_periods, replay_landing
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import scratch_folder
-from tillwater.streaming.runner import finish, start_append, stop
+from tillwater.storage.scratch import temporary_folder
+from tillwater.streaming.runner import finish, running, start_append
 
 POLL_INTERVAL = timedelta(seconds=10)
 
@@ -61,17 +61,15 @@ def bronze_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ids per day and event type, from a load that runs while the files land."""
     lines = archive.landing_lines(spark, data_dir)
-    source = scratch_folder(spark, "landing")
     bronze = Lake.scratch(spark).table("bronze", "events")
-    load = start_bronze_load(source, bronze, interval=timedelta(milliseconds=250))
-    try:
-        for period in delivery_periods(lines, "landed_at"):
-            write_landing(lines.where(period), source)
-            load.processAllAvailable()
-    finally:
-        stop([load])
-    # A poll that began before the last files landed can report that nothing is left.
-    load_bronze(source, bronze)
+    with temporary_folder(spark, "landing") as source:
+        load = start_bronze_load(source, bronze, interval=timedelta(milliseconds=250))
+        with running([load]):
+            for period in delivery_periods(lines, "landed_at"):
+                write_landing(lines.where(period), source)
+                load.processAllAvailable()
+        # A poll that began before the last files landed can report that nothing is left.
+        load_bronze(source, bronze)
     per_day_and_type = bronze.read().groupBy("ingest_date", "event_type")
     return per_day_and_type.agg(
         F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_ids")
@@ -81,10 +79,10 @@ def bronze_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after its load was restarted midway with the marketing fields added."""
     lines = archive.landing_lines(spark, data_dir)
-    source = scratch_folder(spark, "landing")
     bronze = Lake.scratch(spark).table("bronze", "events")
     before = F.col("landed_at") < MARKETING_FIELDS_SINCE
-    for period, schema in ((before, EVENT_SCHEMA), (~before, MARKETING_SCHEMA)):
-        write_landing(lines.where(period), source)
-        load_bronze(source, bronze, schema)
+    with temporary_folder(spark, "landing") as source:
+        for period, schema in ((before, EVENT_SCHEMA), (~before, MARKETING_SCHEMA)):
+            write_landing(lines.where(period), source)
+            load_bronze(source, bronze, schema)
     return bronze.read()

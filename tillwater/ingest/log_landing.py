@@ -13,7 +13,7 @@ from tillwater.sources import archive
 from tillwater.sources.log import decode_records, stream_log
 from tillwater.sources.replay import replay_log
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import cached, scratch_folder
+from tillwater.storage.scratch import cached, temporary_folder
 from tillwater.streaming.runner import finish, start_batches, stream_writer
 
 LANDING_INTERVAL = timedelta(seconds=5)
@@ -108,9 +108,9 @@ def _start_accounts(records: DataFrame, lake: Lake, interval: timedelta | None)
 def log_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery report after the archived log has been landed, with a restart midway."""
     lake = Lake.scratch(spark)
-    landing = scratch_folder(spark, "landing")
-    for source in replay_log(archive.log_records(spark, data_dir)):
-        finish(start_log_landing(stream_log(spark, source), landing, lake, interval=None))
+    with temporary_folder(spark, "landing") as landing:
+        for source in replay_log(archive.log_records(spark, data_dir)):
+            finish(start_log_landing(stream_log(spark, source), landing, lake, interval=None))
     return delivery_report(lake)
 
 

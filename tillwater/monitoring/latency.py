@@ -16,8 +16,8 @@ from tillwater.sources.log import stream_log
 from tillwater.sources.replay import replay_log
 from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import scratch_folder
-from tillwater.streaming.runner import start_append, stop
+from tillwater.storage.scratch import temporary_folder
+from tillwater.streaming.runner import running, start_append
 
 _BATCH_SCHEMA = (
     "hop string, run_id string, micro_batch long, started_at timestamp, duration_ms long, "
@@ -84,12 +84,10 @@ def _observed(files: DataFrame) -> DataFrame:
 def _record(hop: str, query: StreamingQuery, lake: Lake) -> None:
     """Wait for a run and store its batches. Spark keeps only the latest, so they are polled."""
     batches, done = {}, False
-    try:
+    with running([query]):
         while not done:
             done = query.awaitTermination(1)
             batches.update({batch.batchId: batch for batch in query.recentProgress})
-    finally:
-        stop([query])
     rows = [
         (
             hop,
@@ -107,10 +105,9 @@ def _record(hop: str, query: StreamingQuery, lake: Lake) -> None:
 
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches in which both hops work off the archived log, delivered as a backlog."""
-    deliveries = 4
-    *_, source = replay_log(archive.log_records(spark, data_dir), deliveries)
-    batch_bytes = min(SharedPath(spark, source).size() // deliveries + 1, DEFAULT_BATCH_BYTES)
-    lake = Lake.scratch(spark)
-    landing = scratch_folder(spark, "landing")
-    run_measured_hops(source, landing, realtime_bronze_table(lake), lake, batch_bytes)
+    lake, batches = Lake.scratch(spark), 4
+    with temporary_folder(spark, "landing") as landing:
+        for source in replay_log(archive.log_records(spark, data_dir), deliveries=1, parts=batches):
+            batch_bytes = min(SharedPath(spark, source).size() // batches + 1, DEFAULT_BATCH_BYTES)
+            run_measured_hops(source, landing, realtime_bronze_table(lake), lake, batch_bytes)
     return latency_report(lake)

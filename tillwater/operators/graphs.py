@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import join_aggregate
-from tillwater.storage.scratch import cached, materialize
+from tillwater.storage.scratch import Stages, cached, materialize
 
 _STEPS_PER_WRITE = 5
 
@@ -16,9 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     method of Kiveris et al. (2014), which needs few passes even for long chains.
     """
     ends = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(ends.where("high != low").distinct())
+    stages = Stages()
+    edges = stages.advance(ends.where("high != low").distinct())
     while not _is_set_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stages.advance(_large_star(edges))
+        edges = stages.advance(_small_star(edges))
     return edges.toDF("node", "component")
 
 
@@ -70,10 +72,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # An edge of share 0 from each node to itself keeps nodes that nothing flows into.
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
     scores = nodes.select("node", F.lit(1 / count).alias("value"))
+    stages = Stages()
     with cached(shares.repartition("source")) as links:
         for _ in range(iterations):
             flow = Observation()
-            inflow = materialize(_step(scores, links).observe(flow, F.sum("value").alias("sum")))
+            inflow = stages.advance(_step(scores, links).observe(flow, F.sum("value").alias("sum")))
             # Scores sum to 1, so all that did not flow along edges is spread evenly.
             scores = inflow.withColumn("value", F.col("value") + (1 - flow.get["sum"]) / count)
     return nodes.join(scores.withColumnRenamed("value", "score"), "node")
@@ -84,11 +87,12 @@ def propagate(values: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
 
     Nodes that get nothing in the last step have no row.
     """
+    stages = Stages()
     with cached(shares.repartition("source")) as links:
         for step in range(1, steps + 1):
             values = _step(values, links)
             if step % _STEPS_PER_WRITE == 0 or step == steps:
-                values = materialize(values)
+                values = stages.advance(values)
     return values
 
 

@@ -20,9 +20,8 @@ from tillwater.monitoring.freshness import (
 )
 from tillwater.operators.joins import union_all
 from tillwater.sources import archive
-from tillwater.sources.landing import write_landing
+from tillwater.sources.replay import landed
 from tillwater.storage.lake import Lake
-from tillwater.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +62,8 @@ def batch_report(lake: Lake) -> DataFrame:
 
 def batch_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a run over the archived landing files, checked on 15 June 2026."""
-    source = scratch_folder(spark, "landing")
-    write_landing(archive.landing_lines(spark, data_dir), source)
     lake = Lake.scratch(spark)
     # The report shows each layer's age, so it is wanted even when the gate fails the run.
-    with suppress(StaleDataError):
+    with landed(archive.landing_lines(spark, data_dir)) as source, suppress(StaleDataError):
         run_batch_medallion(source, lake, datetime(2026, 6, 15, tzinfo=UTC))
     return batch_report(lake)

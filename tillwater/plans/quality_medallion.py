@@ -17,9 +17,9 @@ from tillwater.quality.enforcement import (
 from tillwater.quality.rules import BRONZE_RULES, SILVER_RULES, passes_all
 from tillwater.sources import archive
 from tillwater.sources.folders import DEFAULT_BATCH_BYTES
-from tillwater.sources.landing import parse_lines, stream_landing, write_landing
+from tillwater.sources.landing import parse_lines, stream_landing
+from tillwater.sources.replay import landed
 from tillwater.storage.lake import Lake
-from tillwater.storage.scratch import scratch_folder
 from tillwater.streaming.runner import finish, start_append
 
 
@@ -72,8 +72,7 @@ def _rule_totals(history: DataFrame, outcome: str) -> DataFrame:
 
 def quality_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a run over the archived landing files."""
-    source = scratch_folder(spark, "landing")
-    write_landing(archive.landing_lines(spark, data_dir), source)
     lake = Lake.scratch(spark)
-    run_quality_medallion(source, lake)
+    with landed(archive.landing_lines(spark, data_dir)) as source:
+        run_quality_medallion(source, lake)
     return quality_report(lake)

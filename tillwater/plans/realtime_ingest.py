@@ -10,7 +10,7 @@ from tillwater.sources.folders import DEFAULT_BATCH_BYTES
 from tillwater.sources.log import stream_log
 from tillwater.sources.replay import replay_log
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import scratch_folder
+from tillwater.storage.scratch import temporary_folder
 from tillwater.streaming.runner import finish
 
 
@@ -46,7 +46,7 @@ def realtime_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time Bronze after the archived log has passed both hops, with a restart midway."""
     lake = Lake.scratch(spark)
     bronze = realtime_bronze_table(lake)
-    landing = scratch_folder(spark, "landing")
-    for source in replay_log(archive.log_records(spark, data_dir)):
-        run_realtime_ingest(source, landing, bronze, lake)
+    with temporary_folder(spark, "landing") as landing:
+        for source in replay_log(archive.log_records(spark, data_dir)):
+            run_realtime_ingest(source, landing, bronze, lake)
     return bronze.read()

@@ -54,10 +54,15 @@ def read_landing(
 def stream_landing(
     spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Every `line` with its `ingest_date`, as files land."""
-    reader = watch_files(spark, "line string, date date", batch_bytes)
+    """Every `line` with its `ingest_date`, as files land.
+
+    A file that lies in no dated folder counts for the day on which it was written.
+    """
+    reader = watch_files(spark, "line string", batch_bytes).option("recursiveFileLookup", "true")
     lines = reader.text(require_setting("source folder", folder))
-    return lines.withColumnRenamed("date", "ingest_date")
+    folder_date = F.left(F.substring_index("_metadata.file_path", "/date=", -1), F.lit(10))
+    written_on = utc_date("_metadata.file_modification_time")
+    return lines.withColumn("ingest_date", F.coalesce(folder_date.try_cast("date"), written_on))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:

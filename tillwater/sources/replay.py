@@ -2,11 +2,13 @@
 
 The rows are cut into deliveries by arrival time. Each generator here makes one delivery, then
 yields so that the caller can run its job, which resumes from its progress of the last run.
-Rows that arrived at the same instant are never split over deliveries.
+Rows that arrived at the same instant are never split over deliveries. What was delivered is
+removed after the last run.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.numbers import whole_quotient
 from tillwater.operators.joins import union_all
 from tillwater.sources.landing import write_landing
-from tillwater.storage.scratch import scratch_folder
+from tillwater.storage.scratch import temporary_folder
 
 # A delivery of events is one micro-batch, so a larger archive gets more of them. Landed files
 # and log records need no such bound, as their readers limit each batch by size.
@@ -53,20 +55,30 @@ def delivery_periods(rows: DataFrame, arrival: str, deliveries: int = 2) -> list
     return [(at >= start(period)) & (at < start(period + 1)) for period in range(deliveries)]
 
 
+@contextmanager
+def landed(lines: DataFrame) -> Iterator[str]:
+    """A landing folder that holds all the archived lines at once."""
+    with temporary_folder(lines.sparkSession, "landing") as folder:
+        write_landing(lines, folder)
+        yield folder
+
+
 def replay_landing(lines: DataFrame, deliveries: int = 2) -> Iterator[str]:
     """Land archived lines as dated files. Yields the landing folder."""
-    folder = scratch_folder(lines.sparkSession, "landing")
-    for period in delivery_periods(lines, "landed_at", deliveries):
-        write_landing(lines.where(period), folder)
-        yield folder
+    with temporary_folder(lines.sparkSession, "landing") as folder:
+        for period in delivery_periods(lines, "landed_at", deliveries):
+            write_landing(lines.where(period), folder)
+            yield folder
 
 
-def replay_log(records: DataFrame, deliveries: int = 2) -> Iterator[str]:
-    """Deliver archived log records. Yields the folder that holds them."""
-    folder = scratch_folder(records.sparkSession, "log")
-    for period in delivery_periods(records, "arrived_at", deliveries):
-        records.where(period).write.mode("append").parquet(folder)
-        yield folder
+def replay_log(records: DataFrame, deliveries: int = 2, parts: int = 1) -> Iterator[str]:
+    """Deliver archived log records, each delivery in `parts`. Yields the folder that holds them."""
+    with temporary_folder(records.sparkSession, "log") as folder:
+        periods = delivery_periods(records, "arrived_at", deliveries * parts)
+        for written, period in enumerate(periods, start=1):
+            records.where(period).write.mode("append").parquet(folder)
+            if written % parts == 0:
+                yield folder
 
 
 def replay_events(events: DataFrame, at_least: int = 2) -> Iterator[DataFrame]:
@@ -88,12 +100,13 @@ def replay_together(tables: Sequence[DataFrame], at_least: int = 2) -> Iterator[
     elapsed = F.unix_micros("ingested_at") - arrivals.first
     delivery = whole_quotient(elapsed, arrivals.period_length(deliveries))
 
-    folders = [scratch_folder(spark, "deliveries") for _ in tables]
-    for table, folder in zip(tables, folders, strict=True):
-        table.withColumn("delivery", delivery).write.parquet(folder, "append", "delivery")
-    for made in range(1, deliveries + 1):
-        so_far = f"delivery={{{','.join(map(str, range(made)))}}}"
-        yield [
-            spark.readStream.schema(table.schema).parquet(f"{folder}/{so_far}")
-            for table, folder in zip(tables, folders, strict=True)
-        ]
+    with temporary_folder(spark, "deliveries") as folder:
+        for number, table in enumerate(tables):
+            writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet(f"{folder}/{number}")
+        for made in range(1, deliveries + 1):
+            so_far = f"delivery={{{','.join(map(str, range(made)))}}}"
+            yield [
+                spark.readStream.schema(table.schema).parquet(f"{folder}/{number}/{so_far}")
+                for number, table in enumerate(tables)
+            ]

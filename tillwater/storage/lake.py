@@ -39,10 +39,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, by location if this session's catalog lacks the table."""
-        if not self.exists():
-            return self.spark.read.option("mergeSchema", "true").parquet(self.location)
-        self.spark.catalog.refreshTable(self.full_name)
-        return self.spark.table(self.full_name)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.full_name)
+            return self.spark.table(self.full_name)
+        if not SharedPath(self.spark, self.location).exists():
+            raise FileNotFoundError(f"nothing has been written to {self.full_name}")
+        return self.spark.read.option("mergeSchema", "true").parquet(self.location)
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream, for a table that is only appended to."""

@@ -11,9 +11,17 @@ from tillwater.storage.files import OwnFolder
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = OwnFolder(spark, _scratch_root(spark), f"tillwater-{label}")
-    folder.remove_at_exit()
-    return str(folder)
+    return str(_new_folder(spark, label))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under `spark.checkpoint.dir` that lasts until the end of the block."""
+    folder = _new_folder(spark, label)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,10 +30,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a result that is used more than once, and gives the planner its
     true size when it decides what is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Stages().advance(rows)
+
+
+class Stages:
+    """Materializes the stages of an iteration, and keeps only the latest in scratch space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next stage. It may be computed from the one before, which is then removed."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "stage")
+        rows.write.mode("append").parquet(str(folder))
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager
@@ -38,6 +60,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, _scratch_root(spark), f"tillwater-{label}")
+    folder.remove_at_exit()
+    return folder
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

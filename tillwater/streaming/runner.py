@@ -63,18 +63,20 @@ def start_batches(
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        stop(queries)
+    with running(queries):
+        active = list(queries)
+        while active:
+            active = [query for query in active if not query.awaitTermination(1)]
 
 
-def stop(queries: Sequence[StreamingQuery]) -> None:
-    """Stop queries. A batch that is cut short is run again by the next start."""
-    for query in queries:
-        query.stop()
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[None]:
+    """Stop the queries when the block ends. The next start runs a batch that was cut short."""
+    try:
+        yield
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def read_state(table: Table) -> DataFrame | None:
