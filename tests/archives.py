@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
@@ -75,6 +76,11 @@ _PRODUCTS = ("p_1",) * 5 + (None, "", "P_1", "p_2", "p_3", "～", "🎁", *"abcd
 _AMOUNTS = (None, 0.0, -1.005, 0.1, 0.2, 1.005, 2.01, 10.0, 10.0, 10.0, 50.0, 50.01, 2.0, 4999.99)
 
 
+def sample_archive(scale: str) -> str:
+    """The folder of one of the sample archives: sf0.001, sf0.01 or sf0.1."""
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def at(text: str) -> datetime:
     """A UTC instant in 2026, from `MM-DD` and an optional time."""
     return datetime.fromisoformat(f"2026-{text}").replace(tzinfo=UTC)
@@ -126,7 +132,8 @@ def write_archive(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Write an archive in which the tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)
     for name in COLUMNS:
-        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = as_arrow(name, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=10_000)
     return str(folder)
 
 

@@ -1,11 +1,10 @@
-import os
 from collections.abc import Iterator
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.cases import new_lake
 from tillwater.operators.ordered import MIN_CHUNK_ROWS_SETTING
 from tillwater.session import build_session
 from tillwater.storage.lake import Lake
@@ -34,15 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, f"test_{uuid4().hex}", str(tmp_path / "lake"))
+    return new_lake(spark, tmp_path)
 
 
 @pytest.fixture

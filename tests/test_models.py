@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import as_frame, at, awkward_tables, silver_event, write_archive
+from tests.archives import as_frame, at, awkward_tables, sample_archive, silver_event, write_archive
+from tests.cases import concurrent_cases
 from tests.comparison import assert_same_rows, tuples
 from tillwater.models.anomalies import session_anomaly_scores
 from tillwater.models.forecast import forecast_orders, order_volume_forecast
@@ -19,15 +20,17 @@ from tillwater.models.imputation import impute_amounts, order_amount_imputation
 from tillwater.models.propensity import purchase_propensity
 from tillwater.models.recommendations import product_recommendations, recommend
 from tillwater.models.segments import user_segments
+from tillwater.queries import archive_queries
 from tillwater.schema import CART, EVENT_TYPES, ORDER, VIEW
 
+MODELS = {name: run for name, run in archive_queries().items() if ".models." in run.__module__}
 ODD_ROWS = awkward_tables(seed=4)["silver_history"]
 PAST_ROWS = [row for row in ODD_ROWS if row["event_ts"] < CUTOFF]
 
 
 @pytest.fixture(scope="module")
-def sample(sample_data):
-    return str(sample_data / "sf0.1")
+def sample():
+    return sample_archive("sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -44,21 +47,11 @@ def as_pandas(result):
     return result.toArrow().to_pandas()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        purchase_propensity,
-        product_recommendations,
-        user_segments,
-        order_volume_forecast,
-        order_amount_imputation,
-        session_anomaly_scores,
-    ],
-)
-def test_no_events_give_no_rows_and_one_event_no_error(spark, archive_of, query):
-    assert query(spark, archive_of([])).isEmpty()
-    only_event = silver_event("a", at("03-01"), event_type=ORDER)
-    assert len(tuples(query(spark, archive_of([only_event])))) <= HORIZON.days
+@concurrent_cases(MODELS)
+def test_no_events_give_no_rows_and_one_event_no_error(name, spark, folder):
+    assert MODELS[name](spark, write_archive(folder / "none", {})).isEmpty()
+    tables = {"silver_history": [silver_event("a", at("03-01"), event_type=ORDER)]}
+    assert len(tuples(MODELS[name](spark, write_archive(folder / "one", tables)))) <= HORIZON.days
 
 
 def test_propensity_ranks_buyers_first_and_is_calibrated(spark, sample):
@@ -118,8 +111,8 @@ def test_every_user_gets_a_full_list_of_unseen_products(spark, count):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_five_segments_explain_most_of_the_spread(spark, sample_data, scale):
-    users = as_pandas(user_segments(spark, str(sample_data / scale)))
+def test_five_segments_explain_most_of_the_spread(spark, scale):
+    users = as_pandas(user_segments(spark, sample_archive(scale)))
     points = np.log1p(users[["views", "carts", "orders"]])
     means = points.groupby(users.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.archives import sample_archive
 from tillwater.analytics.journeys import attribute_orders
 from tillwater.layers import gold
 from tillwater.layers.silver import clean_events, refresh_silver
@@ -23,8 +24,8 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def read(spark, sample_data):
-    return lambda table: table(spark, str(sample_data / "sf0.001"))
+def read(spark):
+    return lambda table: table(spark, sample_archive("sf0.001"))
 
 
 def operators(plan):

@@ -46,6 +46,15 @@ def archive(request, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp(request.param), tables), tables
 
 
+@pytest.fixture
+def spark(spark, monkeypatch):
+    """A session in which a small file takes several tasks, whose sketches pass both merges."""
+    monkeypatch.setattr(sketches, "_TASKS_PER_GROUP", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    return session
+
+
 def test_active_users_are_within_five_percent(spark, archive):
     folder, tables = archive
     users = defaultdict(list)

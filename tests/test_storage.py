@@ -68,7 +68,8 @@ def test_a_rewrite_leaves_other_partitions_as_written(spark, table):
     table.replace_partitions(rows, "part")
     untouched = data_files(table, "part=1")
     target = UpsertTarget(table, rows.schema, "part")
-    target.rewrite(target.stored([2]).withColumn("total", F.col("total") * 10), may_empty=[2, 3])
+    tenfold = target.stored(["2"]).withColumn("total", F.col("total") * 10)
+    target.rewrite(tenfold, may_empty=["2", "3"])
     assert_same_rows(tuples(table.read()), [("a", 1, 1), ("b", 20, 2)])
     assert data_files(table, "part=1") == untouched
 
@@ -81,7 +82,7 @@ def test_a_rewrite_that_died_after_deleting_is_finished_by_the_next_writer(
     target = UpsertTarget(table, rows.schema, "part")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "replace_partitions", crash)
-        target.rewrite(target.stored([2]).union(spark.createDataFrame([("c", 3, 2)], COLUMNS)))
+        target.rewrite(target.stored(["2"]).union(spark.createDataFrame([("c", 3, 2)], COLUMNS)))
     for file in data_files(table, "part=2"):
         file.unlink()
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import DataFrame
 
 from tests.archives import TICK, at, awkward_tables, deliver, event, silver_event, write_archive
+from tests.cases import concurrent_cases, new_lake
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.failures import lose_last_commits
 from tillwater.quality.enforcement import rule_history, start_enforcement, validated_silver_table
@@ -38,12 +38,13 @@ class Job:
     result: Callable[[Lake], DataFrame]
     reads: tuple[str, ...] = ("silver_history",)
 
-    def run(self, lake: Lake, inbox: str, *deliveries: list[dict]) -> None:
+    def run(self, lake: Lake, *deliveries: list[dict]) -> None:
         """Deliver some rows of each table, and let the job take them."""
         streams = []
         for table, rows in zip(self.reads, deliveries, strict=True):
-            deliver(f"{inbox}/{table}", table, rows)
-            streams.append(lake.spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}"))
+            inbox = f"{lake.root}/inbox/{table}"
+            deliver(inbox, table, rows)
+            streams.append(lake.spark.readStream.schema(SCHEMAS[table]).parquet(inbox))
         finish(self.start(*streams, lake))
 
 
@@ -81,9 +82,9 @@ def arrival(row):
     return row.get("ingested_at") or row["arrived_at"]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batch_boundaries_and_a_crash_change_nothing(name, lake, inbox, tmp_path):
-    job, tables = JOBS[name], awkward_tables(seed=2)
+@concurrent_cases(JOBS)
+def test_batch_boundaries_and_a_crash_change_nothing(name, spark, folder):
+    job, lake, tables = JOBS[name], new_lake(spark, folder), awkward_tables(seed=2)
     times = sorted(map(arrival, tables[job.reads[0]]))
     # Cutting by rank puts the boundaries where rows are dense, amid visits and copies.
     edges = [at("01-01"), times[len(times) // 10], times[len(times) // 5], at("12-31")]
@@ -91,26 +92,27 @@ def test_batch_boundaries_and_a_crash_change_nothing(name, lake, inbox, tmp_path
         if run == 2:
             lose_last_commits(lake)
         due = [[row for row in tables[read] if start <= arrival(row) < end] for read in job.reads]
-        job.run(lake, inbox, *due)
+        job.run(lake, *due)
 
-    expected = run_sql(sql_spec(name), write_archive(tmp_path / "archive", tables))
+    expected = run_sql(sql_spec(name), write_archive(folder / "archive", tables))
     assert expected.num_rows
     assert_same_rows(tuples(job.result(lake).select(expected.column_names)), tuples(expected))
 
 
-@pytest.mark.parametrize("name", FORGETFUL)
-def test_old_state_is_dropped_and_untimely_rows_are_set_aside(name, lake, inbox):
+@concurrent_cases(FORGETFUL)
+def test_old_state_is_dropped_and_untimely_rows_are_set_aside(name, spark, folder):
     def burst(moment):
         kinds = enumerate((CART, ORDER, ORDER, ORDER))
         return [silver_event(f"{moment} {n}", moment, event_type=kind) for n, kind in kinds]
 
     late = silver_event("late", at("03-01"), ingested_at=at("03-02"))
     ahead = silver_event("ahead", at("12-31"), event_type=ORDER, ingested_at=at("03-02"))
+    lake = new_lake(spark, folder)
     table = FORGETFUL[name](lake)
     assert read_state(table) is None
-    JOBS[name].run(lake, inbox, [*burst(at("03-02")), late, ahead])
+    JOBS[name].run(lake, [*burst(at("03-02")), late, ahead])
     remembered = read_state(table).count()
-    JOBS[name].run(lake, inbox, burst(at("03-09")))
+    JOBS[name].run(lake, burst(at("03-09")))
 
     assert read_state(table).count() == remembered > 0
     assert not table.read().isEmpty()
@@ -118,24 +120,24 @@ def test_old_state_is_dropped_and_untimely_rows_are_set_aside(name, lake, inbox)
     assert_same_rows(tuples(set_aside), [("late",), ("ahead",)])
 
 
-def test_a_forgotten_event_is_not_written_again(lake, inbox):
+def test_a_forgotten_event_is_not_written_again(lake):
     job, table = JOBS["stream_dedup_bounded"], recent_events_table(lake)
     wrong_clock = event("ahead", event_ts="2036-01-01", ingested_at=at("06-01 10:00"))
-    job.run(lake, inbox, [event("a", ingested_at=at("06-01 10:00")), wrong_clock])
-    job.run(lake, inbox, [event("b", event_ts="2026-06-03", ingested_at=at("06-03"))])
+    job.run(lake, [event("a", ingested_at=at("06-01 10:00")), wrong_clock])
+    job.run(lake, [event("b", event_ts="2026-06-03", ingested_at=at("06-03"))])
     assert tuples(read_state(table).select("key.event_id")) == [("b",)]
-    job.run(lake, inbox, [event("a", ingested_at=at("06-04"))])
+    job.run(lake, [event("a", ingested_at=at("06-04"))])
 
     assert_same_rows(tuples(table.read().select("event_id")), [("a",), ("b",)])
     set_aside = set_aside_table(lake, table.name).read().select("event_id")
     assert_same_rows(tuples(set_aside), [("ahead",), ("a",)])
 
 
-def test_an_event_at_the_edge_of_lateness_joins_two_visits(lake, inbox):
+def test_an_event_at_the_edge_of_lateness_joins_two_visits(lake):
     job, last_moment = JOBS["stream_user_visits"], at("03-02 10:30") - TICK
     first = [silver_event("a", at("03-01 10:00")), silver_event("c", at("03-01 11:00"))]
     just_apart = silver_event("d", at("03-01 11:00") + timedelta(minutes=30) + TICK)
-    job.run(lake, inbox, [*first, just_apart, silver_event("x", last_moment - TICK, user_id="x")])
-    job.run(lake, inbox, [silver_event("b", at("03-01 10:30"), ingested_at=last_moment)])
+    job.run(lake, [*first, just_apart, silver_event("x", last_moment - TICK, user_id="x")])
+    job.run(lake, [silver_event("b", at("03-01 10:30"), ingested_at=last_moment)])
     visits = current_visits(lake).where("user_id = 'u_1'").select("started_at", "events")
     assert_same_rows(tuples(visits), [(at("03-01 10:00"), 3), (just_apart["event_ts"], 1)])

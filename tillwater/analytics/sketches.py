@@ -1,4 +1,8 @@
-"""Estimates from summaries of fixed size, which tasks build apart and Spark then merges."""
+"""Estimates from summaries of fixed size, which tasks build apart and Spark then merges.
+
+A large scan has a million tasks, whose sketches are too much for one task to merge. So they are
+merged in two levels: first per `_task_group`, and then over the groups.
+"""
 
 import math
 
@@ -6,22 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import is_order, is_view, sums
+from tillwater.functions.numbers import whole_quotient
 from tillwater.functions.time import utc_date
 from tillwater.sources import archive
 from tillwater.storage.lake import Lake
+from tillwater.storage.scratch import materialize
 
 # Sketches of 2^14 slots estimate distinct users with a standard error of 0.8%.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 2_000
+# Quantile sketches of this size are off by less than 0.15% in rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2_000
 BASKET_PERCENTILES = (50, 90, 99)
 TRAFFIC_FIELDS = ("user_id", "session_id", "product_id")
+_TASKS_PER_GROUP = 1_000
 
 
 def daily_user_sketches(silver: DataFrame) -> DataFrame:
     """Per day and country: the number of events and a HyperLogLog sketch of the users."""
-    return silver.groupBy(utc_date("event_ts").alias("day"), "country").agg(
+    parts = silver.groupBy(utc_date("event_ts").alias("day"), "country", _task_group()).agg(
         F.count("*").alias("events"), F.hll_sketch_agg(_user(), SKETCH_BITS).alias("users")
     )
+    return parts.groupBy("day", "country").agg(
+        *sums("events"), F.hll_union_agg("users").alias("users")
+    )
 
 
 def users_by_period(sketches: DataFrame) -> DataFrame:
@@ -41,14 +52,19 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def basket_quantiles(silver: DataFrame) -> DataFrame:
-    """Percentiles of order amounts per country and device, off by at most 0.05% in rank."""
-    shares = [percent / 100 for percent in BASKET_PERCENTILES]
-    estimates = F.percentile_approx("amount", shares, QUANTILE_ACCURACY)
+    """Percentiles of order amounts per country and device, from KLL sketches."""
+    keys = ["country", "device_type"]
     orders = silver.where(is_order() & F.col("amount").isNotNull())
-    return orders.groupBy("country", "device_type").agg(
+    parts = orders.groupBy(*keys, _task_group()).agg(
         F.count("*").alias("orders"),
-        *[estimates[at].alias(f"p{percent}") for at, percent in enumerate(BASKET_PERCENTILES)],
+        F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("amounts"),
     )
+    amounts = F.kll_merge_agg_double("amounts", QUANTILE_SKETCH_SIZE)
+    estimates = [
+        F.kll_sketch_get_quantile_double(amounts, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in BASKET_PERCENTILES
+    ]
+    return parts.groupBy(keys).agg(*sums("orders"), *estimates)
 
 
 def heavy_hitters(bronze: DataFrame, share: float = 0.001) -> DataFrame:
@@ -58,19 +74,17 @@ def heavy_hitters(bronze: DataFrame, share: float = 0.001) -> DataFrame:
     are off by less than a quarter of the share, so the line is drawn at three quarters.
     """
     counters, reported = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-    sketches = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.call_function("approx_top_k", F.col(field), reported, counters).alias("top"),
-            F.count(field).alias("total_rows"),
-        )
-        for field in TRAFFIC_FIELDS
-    ]
+    cells = bronze.unpivot([], list(TRAFFIC_FIELDS), "field", "value").dropna()
+    parts = cells.groupBy("field", _task_group()).agg(
+        F.count("*").alias("total_rows"),
+        F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
     return (
-        bronze.agg(F.array(sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        parts.groupBy("field")
+        .agg(top.alias("top"), *sums("total_rows"))
         .select("field", F.inline("top").alias("value", "estimated_rows"), "total_rows")
-        .where(F.col("value").isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)
     )
 
@@ -80,10 +94,12 @@ def audience_overlap(silver: DataFrame, count: int = 50) -> DataFrame:
     views = silver.where(is_view() & F.col("product_id").isNotNull())
     most_viewed = views.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
     chosen = [row.product_id for row in most_viewed.limit(count).collect()]
-    audiences = (
+    audiences = materialize(
         views.where(F.col("product_id").isin(chosen))
+        .groupBy("product_id", _task_group())
+        .agg(F.theta_sketch_agg(_user(), SKETCH_BITS).alias("users"))
         .groupBy("product_id")
-        .agg(F.theta_sketch_agg(_user(), SKETCH_BITS))
+        .agg(F.theta_union_agg("users", SKETCH_BITS).alias("users"))
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
@@ -101,6 +117,10 @@ def audience_overlap(silver: DataFrame, count: int = 50) -> DataFrame:
     )
 
 
+def _task_group() -> Column:
+    return whole_quotient(F.spark_partition_id(), _TASKS_PER_GROUP).alias("task_group")
+
+
 def _user() -> Column:
     """The user as a number, because sketches skip the empty string and that is a user too."""
     return F.xxhash64("user_id")

@@ -85,7 +85,7 @@ def _realtime(options: argparse.Namespace) -> None:
     if options.continuous:
         finish(start_realtime_ingest(*route))
     else:
-        log.info("Real-time Bronze holds %d rows", run_realtime_ingest(*route))
+        run_realtime_ingest(*route)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -96,7 +96,7 @@ def _load(options: argparse.Namespace) -> None:
     if options.continuous:
         finish([start_bronze_load(options.source, bronze, schema)])
     else:
-        log.info("%s holds %d rows", bronze.full_name, load_bronze(options.source, bronze, schema))
+        load_bronze(options.source, bronze, schema)
 
 
 def _backfill(options: argparse.Namespace) -> None:

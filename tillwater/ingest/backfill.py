@@ -28,7 +28,8 @@ def backfill_bronze(
         raise ValueError(f"the range from {first} to {last} holds no date")
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     events = parse_lines(read_landing(bronze.spark, source, dates), schema)
-    UpsertTarget(bronze, events.schema, "ingest_date").rewrite(events, may_empty=dates)
+    target = UpsertTarget(bronze, events.schema, "ingest_date")
+    target.rewrite(events, may_empty=[day.isoformat() for day in dates])
 
 
 def bronze_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading landed JSON files into Bronze, each file exactly once."""
 
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import temporary_folder
 from tillwater.streaming.runner import finish, running, start_append
 
+log = logging.getLogger(__name__)
+
 POLL_INTERVAL = timedelta(seconds=10)
 
 # Senders added these two fields to the event, and Bronze follows from the given time.
@@ -47,7 +50,9 @@ def load_bronze(
 ) -> int:
     """Append the files that are new since the last run, stop, and return the table's row count."""
     finish([start_bronze_load(source, bronze, schema, interval=None, batch_bytes=batch_bytes)])
-    return bronze.read().count()
+    rows = bronze.read().count()
+    log.info("%s holds %d rows", bronze.full_name, rows)
+    return rows
 
 
 def bronze_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,14 @@ def merge_into_silver(bronze: DataFrame, table: Table) -> MergeCounts:
 
     # An update that corrects the time moves the event, so its old week changes too.
     updates = known.where("differs")
-    updated, weeks = updates.agg(
-        F.count("*"), F.array_union(F.collect_set(PARTITION), F.collect_set("old_week"))
-    ).first()
+    touched = updates.select(F.explode(F.array(PARTITION, "old_week")).alias(PARTITION))
+    weeks = target.partitions_of(touched)
     if weeks:
         kept = target.stored(weeks).join(updates, "event_id", "left_anti")
         target.rewrite(kept.unionByName(_as_stored(updates, "updated")), may_empty=weeks)
 
-    inserted = incoming.count() - known.count()
+    matched, updated = known.agg(F.count("*"), F.count_if("differs")).first()
+    inserted = incoming.count() - matched
     if inserted:
         table.append(incoming.join(known, "event_id", "left_anti").hint("rebalance", PARTITION))
     log.info("Merged into %s: %d inserted, %d updated", table.full_name, inserted, updated)

@@ -53,7 +53,7 @@ def restate_daily_revenue(silver: DataFrame, bronze: DataFrame, table: Table) ->
 
     days = target.partitions_of(changed)
     if days:
-        remaining = compared.where(F.col("event_date").isin(days) & (F.col("new_orders") > 0))
+        remaining = compared.where(target.is_in(days) & (F.col("new_orders") > 0))
         restated = remaining.select(*_KEYS, "new_orders", "new_revenue").toDF(*current.columns)
         target.rewrite(restated, may_empty=days)
     return changed

@@ -1,5 +1,7 @@
 """Silver: one typed, valid row per event."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillwater.schema import EVENT_FIELDS, EVENT_TYPES
 from tillwater.sources import archive
 from tillwater.storage.lake import Lake, Table
 
+log = logging.getLogger(__name__)
+
 # Which copy of an event wins: the earliest, and among those the least by the other fields.
 COPY_ORDER = ("event_ts", *(name for name in EVENT_FIELDS if name not in ("event_id", "event_ts")))
 
@@ -43,7 +47,9 @@ def refresh_silver(bronze: DataFrame, silver: Table) -> int:
     Partitioning by type costs no shuffle and spares order and cart reports the page views.
     """
     silver.replace(clean_events(bronze), partition_by="event_type")
-    return silver.read().count()
+    rows = silver.read().count()
+    log.info("%s holds %d rows", silver.full_name, rows)
+    return rows
 
 
 def silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

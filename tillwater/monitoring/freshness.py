@@ -76,7 +76,7 @@ def check_freshness(
     measured = union_all(_measure(table) for table in tables)
     with cached(with_status(measured.withColumn("checked_at", F.lit(moment)), limits)) as check:
         history.append(check)
-        stale = [row.layer for row in check.collect() if row.status == STALE]
+        stale = [layer for (layer,) in check.where(check.status == STALE).select("layer").collect()]
     if stale:
         raise StaleDataError(stale)
 

@@ -73,7 +73,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
     scores = nodes.select("node", F.lit(1 / count).alias("value"))
     stages = Stages()
-    with cached(shares.repartition("source")) as links:
+    with cached(_by_source(shares)) as links:
         for _ in range(iterations):
             flow = Observation()
             inflow = stages.advance(_step(scores, links).observe(flow, F.sum("value").alias("sum")))
@@ -88,7 +88,7 @@ def propagate(values: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     Nodes that get nothing in the last step have no row.
     """
     stages = Stages()
-    with cached(shares.repartition("source")) as links:
+    with cached(_by_source(shares)) as links:
         for step in range(1, steps + 1):
             values = _step(values, links)
             if step % _STEPS_PER_WRITE == 0 or step == steps:
@@ -96,6 +96,11 @@ def propagate(values: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     return values
 
 
+def _by_source(shares: DataFrame) -> DataFrame:
+    """Links laid out so that each step has to shuffle and sort only the values."""
+    return shares.repartition("source").sortWithinPartitions("source")
+
+
 def _step(values: DataFrame, links: DataFrame) -> DataFrame:
     flows = links.join(values.withColumnRenamed("node", "source"), "source")
     inflow = F.sum(F.col("value") * F.col("share")).alias("value")

@@ -1,6 +1,5 @@
 """The scheduled batch job: landed files to Bronze, Silver, Gold and the freshness check."""
 
-import logging
 from contextlib import suppress
 from datetime import UTC, datetime
 
@@ -23,8 +22,6 @@ from tillwater.sources import archive
 from tillwater.sources.replay import landed
 from tillwater.storage.lake import Lake
 
-log = logging.getLogger(__name__)
-
 
 def run_batch_medallion(
     source: str, lake: Lake, checked_at: datetime | None = None, limits: Limits = TABLE_LIMITS
@@ -35,9 +32,8 @@ def run_batch_medallion(
     comes last, so a `StaleDataError` leaves Gold and the history written.
     """
     bronze, silver = lake.table("bronze", "events"), lake.table("silver", "events")
-    loaded = load_bronze(source, bronze)
-    cleaned = refresh_silver(bronze.read(), silver)
-    log.info("Bronze holds %d rows and Silver %d", loaded, cleaned)
+    load_bronze(source, bronze)
+    refresh_silver(bronze.read(), silver)
     refresh_gold(silver.read(), lake)
     check_layers(lake, checked_at, limits)
 

@@ -33,20 +33,26 @@ class UpsertTarget:
         if unfinished:
             self._publish(**json.loads(unfinished))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in `rows`."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition values in `rows`, as text: a wrong clock can exceed Python's dates."""
+        values = rows.select(self.partition_by).distinct()
+        return [text for (text,) in values.select(values[0].cast("string")).collect()]
 
-    def stored(self, partitions: Sequence) -> DataFrame:
+    def is_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        value_type = self._schema[self.partition_by].dataType
+        return F.col(self.partition_by).isin([F.lit(text).cast(value_type) for text in partitions])
+
+    def stored(self, partitions: Sequence[str]) -> DataFrame:
         """The stored rows of some partitions. No other files are read."""
-        return self.table.read().where(F.col(self.partition_by).isin(list(partitions)))
+        return self.table.read().where(self.is_in(partitions))
 
-    def rewrite(self, rows: DataFrame, may_empty: Sequence = ()) -> None:
+    def rewrite(self, rows: DataFrame, may_empty: Sequence[str] = ()) -> None:
         """Make `rows` the contents of their partitions, and empty the rest of `may_empty`."""
         staged = OwnFolder(self.table.spark, f"{self.table.progress}-rewrites", "staged")
         rows.write.mode("append").parquet(str(staged))
         filled = self.partitions_of(self._read_staged(str(staged))) if may_empty else []
-        emptied = [str(value) for value in may_empty if value not in filled]
+        emptied = [value for value in may_empty if value not in filled]
         plan = {"staged": str(staged), "emptied": emptied}
         self._note.write_text(json.dumps(plan))
         self._publish(**plan)
