@@ -16,9 +16,8 @@ from tillwater.functions.json import (
     is_blank,
     is_json_object,
     json_members,
-    member_is_one_of,
-    member_type,
     with_json_fields,
+    with_member,
 )
 from tillwater.functions.numbers import money, money_sum, rounded_ratio, whole_quotient
 from tillwater.functions.time import HOUR, floor_time, parse_time, utc_date, week_start
@@ -180,6 +179,12 @@ def test_a_repeated_key_counts_once_and_every_object_has_a_row(spark):
 
 
 def test_members_tell_absent_from_null_and_text_from_numbers(spark):
-    members, texts = json_members(F.col("value")), ["{}", '{"a": null}', '{"a": 5}', '{"a": "5"}']
-    assert evaluate(spark, member_type(members, "a"), texts) == [None, "null", "number", "string"]
-    assert evaluate(spark, member_is_one_of(members, "a", ["5"]), texts)[2:] == [False, True]
+    expected = {
+        "{}": (None, None),
+        '{"a": null}': ("null", None),
+        '{"b": 1, "a": 5}': ("number", "5"),
+        '{"a": "5"}': ("string", "5"),
+    }
+    rows = spark.createDataFrame([(text, "a") for text in expected], "text string, key string")
+    members = with_member(rows.withColumn("members", json_members(rows.text)), "members", "key")
+    assert tuples(members.select("json_type", "value")) == list(expected.values())

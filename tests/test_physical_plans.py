@@ -63,7 +63,7 @@ def test_attribution_pairs_no_views_with_orders(plan_of, read):
     assert {"SortMergeJoin", "BroadcastNestedLoopJoin", "CartesianProduct"}.isdisjoint(steps)
 
 
-def test_the_duplicate_audit_only_aggregates(plan_of, read):
+def test_the_duplicate_audit_compares_fields_apart_from_its_join(plan_of, read):
     steps = operators(plan_of(duplicate_events(read(archive.bronze_events))))
     assert steps.count("Scan") == 1
     assert not [step for step in steps if "Join" in step or "Window" in step]

@@ -5,8 +5,6 @@ objects. Here the text is parsed as the first item of a list that ends with a ma
 marker is found in second place only if the text was one whole object.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +17,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tillwater.functions.evaluation import evaluate_once
+
 _MARKER = StructField("__end_of_text__", StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -32,15 +32,6 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"(?U)\S")
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters will read rather than compute again.
-
-    Catalyst copies a projected expression into each filter that it pushes down. It pushes no
-    filter through a generator, so the value is exploded from a list of one.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object. Never null."""
     items = _parse_with_marker(text, StructType([_MARKER]))["items"]
@@ -69,37 +60,37 @@ def json_members(text: Column) -> Column:
     Read as text, the string "5" and the number 5 look alike. A space after every quotation
     mark keeps the JSON valid and makes strings, and only strings, start with a space.
     """
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    items = _parse_with_marker(spaced, MapType(StringType(), StringType()))["items"]
+    items = _parse_with_marker(_spaced(text), MapType(StringType(), StringType()))["items"]
     return F.transform(F.array(items), _sole_object)[0]
 
 
-def member_type(members: Column, key: str) -> Column:
-    """string, number, boolean, null, array or object. Null if the key is absent."""
-    present = F.map_contains_key(members, _spaced(key))
-    return F.when(present, _type_of_spaced(members[_spaced(key)]))
-
+def with_member(rows: DataFrame, members: str, key: str) -> DataFrame:
+    """Add the `json_type` and `value` of the member that the column `key` names, if it is there.
 
-def member_is_one_of(members: Column, key: str, strings: Sequence[str]) -> Column:
-    """Whether the key's value is one of some strings. Null if it is absent or null."""
-    return members[_spaced(key)].isin([_spaced(string) for string in strings])
+    The type is string, number, boolean, null, array or object. The value is JSON text unless it
+    is a string.
+    """
+    spaced_key = F.concat(F.lit(" "), _spaced(F.col(key)))
+    place = F.array_position(F.map_keys(members), spaced_key).cast("int")
+    found = rows.withColumn("_at", place - 1)
+    found = found.withColumn("_value", F.get(F.map_values(members), "_at"))
+    return found.withColumns(_described(F.col("_at") >= 0, F.col("_value"))).drop("_at", "_value")
 
 
 def explode_members(rows: DataFrame, members: str) -> DataFrame:
     """In place of each object, a row with the `field`, `json_type` and `value` of each key.
 
-    The value is JSON text unless it is a string. A repeated key has its first value. One more
-    row, in which all three are null, stands for the object itself.
+    A repeated key has its first value. One more row, in which all three are null, stands
+    for the object itself.
     """
     keys = F.map_keys(members)
     entries = F.array_append(F.map_entries(members), F.lit(None))
     listed = rows.select("*", F.posexplode(entries).alias("_at", "_entry"))
     key, value = F.col("_entry.key"), F.col("_entry.value")
     is_first_use = F.array_position(keys, key) == F.col("_at") + 1
-    json_type = F.when(key.isNotNull(), _type_of_spaced(value))
     return (
         listed.where(key.isNull() | is_first_use)
-        .withColumns({"field": _unspaced(key), "json_type": json_type, "value": _unspaced(value)})
+        .withColumns({"field": _unspaced(key), **_described(key.isNotNull(), value)})
         .drop(members, "_at", "_entry")
     )
 
@@ -122,8 +113,12 @@ def _field_value(record: Column, field: StructField) -> Column:
     return value
 
 
-def _spaced(string: str) -> str:
-    return " " + string.replace('"', '" ')
+def _described(is_present: Column, spaced: Column) -> dict[str, Column]:
+    return {"json_type": F.when(is_present, _type_of_spaced(spaced)), "value": _unspaced(spaced)}
+
+
+def _spaced(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
 def _unspaced(text: Column) -> Column:

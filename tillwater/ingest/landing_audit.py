@@ -1,17 +1,16 @@
 """Audits of landed files: damage, repeated uploads, drifting fields and broken records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tillwater.functions.evaluation import evaluate_once
 from tillwater.functions.json import (
-    evaluate_once,
     explode_members,
     is_blank,
     is_json_object,
     json_members,
-    member_is_one_of,
-    member_type,
+    with_member,
 )
 from tillwater.functions.time import utc_date
 from tillwater.operators.joins import join_aggregate
@@ -103,29 +102,25 @@ def record_violations(lines: DataFrame) -> DataFrame:
     """
     filled = lines.where(~is_blank(F.col("line")))
     records = evaluate_once(filled, "members", json_members(F.col("line")))
-
-    def finding(field: str, rule: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), rule.alias("rule"))
-
-    findings = F.when(
-        F.col("members").isNull(), F.array(finding("$", F.lit("not_object")))
-    ).otherwise(F.array([finding(field, _broken_rule(field)) for field in EVENT_FIELDS]))
-    checked = records.select("file_name", "line_no", F.inline(findings))
+    is_object = F.col("members").isNotNull()
+    fields = F.when(is_object, F.lit(list(EVENT_FIELDS))).otherwise(F.lit(["$"]))
+    members = with_member(records.withColumn("field", F.explode(fields)), "members", "field")
+
+    field, found = F.col("field"), F.col("json_type")
+    is_unset = found.isNull() | (found == "null")
+    expected = F.when(field.isin(*TEXT_FIELDS), "string").otherwise("number")
+    rule = (
+        F.when(~is_object, "not_object")
+        .when(is_unset & field.isin(*OPTIONAL_FIELDS), None)
+        .when(found.isNull(), "missing")
+        .when(found != expected, "wrong_type")
+    )
+    for name, allowed in _ALLOWED_VALUES.items():
+        rule = rule.when((field == name) & ~F.col("value").isin(*allowed), "not_allowed")
+    checked = evaluate_once(members, "rule", rule).select("file_name", "line_no", "field", "rule")
     return checked.where(F.col("rule").isNotNull())
 
 
-def _broken_rule(field: str) -> Column:
-    members = F.col("members")
-    found = member_type(members, field)
-    expected = "string" if field in TEXT_FIELDS else "number"
-    if field in OPTIONAL_FIELDS:
-        return F.when(~found.isin(expected, "null"), "wrong_type")
-    rule = F.when(found.isNull(), "missing").when(found != expected, "wrong_type")
-    if field in _ALLOWED_VALUES:
-        return rule.when(~member_is_one_of(members, field, _ALLOWED_VALUES[field]), "not_allowed")
-    return rule
-
-
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived landing files that are damaged or repeat an earlier upload."""
     return audit_files(archive.landing_lines(spark, data_dir))

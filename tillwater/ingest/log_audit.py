@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import sums
-from tillwater.functions.time import HOUR, SECOND, floor_time, parse_time, seconds_between
+from tillwater.functions.time import HOUR, SECOND, floor_time, seconds_between
+from tillwater.layers.silver import with_parsed_time
 from tillwater.operators.ordered import MaxSoFar, along
 from tillwater.sources import archive
 from tillwater.sources.log import with_event_fields
@@ -50,12 +51,13 @@ def shard_load(deliveries: DataFrame) -> DataFrame:
 def user_order_audit(deliveries: DataFrame) -> DataFrame:
     """Per shard and key: how many records came after a later event, and by how much at most."""
     keys = ["shard_id", "partition_key"]
-    events = with_event_fields(deliveries, "event_ts").withColumn("at", parse_time("event_ts"))
-    records = distinct_records(events.where(F.col("at").isNotNull()), F.col("at"))
+    events = with_parsed_time(with_event_fields(deliveries, "event_ts"))
+    records = distinct_records(events.where(F.col("event_ts").isNotNull()), F.col("event_ts"))
     # Records that share a sequence number go by time, so that neither makes the other late.
-    order = ["sequence_number", "at"]
-    swept = along(materialize(records.select(*keys, *order)), keys, order, newest=MaxSoFar("at"))
-    lag = seconds_between("at", "newest")
+    order = ["sequence_number", "event_ts"]
+    timeline = materialize(records.select(*keys, *order))
+    swept = along(timeline, keys, order, newest=MaxSoFar("event_ts"))
+    lag = seconds_between("event_ts", "newest")
     return swept.groupBy(keys).agg(
         F.count("*").alias("records"),
         F.count_if(lag > 0).alias("out_of_order"),

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwater.functions.evaluation import evaluate_once
 from tillwater.functions.time import parse_time
 from tillwater.operators.ranking import first_per_key
 from tillwater.schema import EVENT_FIELDS, EVENT_TYPES
@@ -19,7 +20,7 @@ COPY_ORDER = ("event_ts", *(name for name in EVENT_FIELDS if name not in ("event
 
 def with_parsed_time(bronze: DataFrame) -> DataFrame:
     """Turn `event_ts` from text into a timestamp, null where it is unreadable."""
-    return bronze.withColumn("event_ts", parse_time("event_ts"))
+    return evaluate_once(bronze, "event_ts", parse_time("event_ts"))
 
 
 def defect() -> Column:

@@ -10,6 +10,7 @@ from tillwater.layers.silver import COPY_ORDER, defect, with_parsed_time
 from tillwater.operators.ranking import first_per_key
 from tillwater.schema import EVENT_FIELDS, TEXT_FIELDS
 from tillwater.sources import archive
+from tillwater.storage.scratch import materialize
 
 _TALLIES = ("row_count", "amounts", "amount_sum")
 
@@ -50,11 +51,12 @@ def _tally(rows: DataFrame, outcome: Column) -> DataFrame:
 def duplicate_events(bronze: DataFrame) -> DataFrame:
     """Per event that was loaded more than once: its copies, and the fields they disagree on.
 
-    Equal copies are merged first and then the versions of each id, both before their shuffle.
-    Joining the repeated ids back to Bronze would bring all copies of an id to one task.
+    Only the few repeated ids have their fields compared. Their rows are written out first,
+    because Spark splits a hot id in the join only if no later step relies on its partitioning.
     """
-    per_version = bronze.where(F.col("event_id").isNotNull()).groupBy(*EVENT_FIELDS)
-    versions = per_version.agg(
+    repeated_ids = bronze.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    copies = materialize(bronze.join(materialize(repeated_ids), "event_id", "left_semi"))
+    versions = copies.groupBy(*EVENT_FIELDS).agg(
         F.count("*").alias("copies"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.errors import require_setting
-from tillwater.functions.json import evaluate_once, is_json_object, with_json_fields
+from tillwater.functions.evaluation import evaluate_once
+from tillwater.functions.json import is_json_object, with_json_fields
 from tillwater.schema import event_subschema
 from tillwater.sources.folders import DEFAULT_BATCH_BYTES, watch_files
 
