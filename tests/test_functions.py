@@ -13,13 +13,13 @@ from tests.archives import NOT_OBJECTS, TICK, at
 from tests.comparison import tuples
 from tillwater.functions.json import (
     explode_members,
-    is_blank,
     is_json_object,
     json_members,
     with_json_fields,
     with_member,
 )
 from tillwater.functions.numbers import money, money_sum, rounded_ratio, whole_quotient
+from tillwater.functions.text import is_blank
 from tillwater.functions.time import HOUR, floor_time, parse_time, utc_date, week_start
 from tillwater.schema import event_subschema
 

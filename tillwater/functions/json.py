@@ -27,11 +27,6 @@ _STRICT = {
 }
 
 
-def is_blank(text: Column) -> Column:
-    """Whether text is empty or only white space."""
-    return ~text.rlike(r"(?U)\S")
-
-
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object. Never null."""
     items = _parse_with_marker(text, StructType([_MARKER]))["items"]

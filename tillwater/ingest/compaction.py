@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.errors import LineCountMismatch, require_setting
+from tillwater.functions.text import digest
 from tillwater.functions.time import utc_date
 from tillwater.sources import archive
 from tillwater.sources.landing import read_landing
 from tillwater.storage.files import SharedPath
-from tillwater.storage.scratch import scratch_folder
+from tillwater.storage.scratch import materialize, scratch_folder
 
 # Lines are dealt to files by hash, so aiming here leaves room to stay under 128 MB.
 FILE_BYTES = 120_000_000
@@ -35,26 +36,29 @@ def compact_lines(lines: DataFrame, target: str, file_bytes: int = FILE_BYTES) -
     row per date with the files before and after, and the lines and bytes that they hold.
     """
     spark = lines.sparkSession
-    sizes = lines.groupBy("ingest_date").agg(
-        F.count_distinct("file_name").alias("source_files"),
-        F.count("*").alias("source_lines"),
-        F.sum(F.octet_length("line") + 1).alias("source_bytes"),
+    sizes = materialize(
+        lines.groupBy("ingest_date").agg(
+            F.count_distinct("file_name").alias("source_files"),
+            F.count("*").alias("source_lines"),
+            F.sum(F.octet_length("line") + 1).alias("source_bytes"),
+        )
     )
     dates = sizes.collect()
     _write_files(lines, dates, require_setting("target folder", target), file_bytes)
 
     written = read_landing(spark, target, [day.ingest_date for day in dates])
-    counted = dict(written.groupBy("ingest_date").count().collect())
-    wrong = [str(day.ingest_date) for day in dates if counted.get(day[0]) != day.source_lines]
-    if wrong:
-        raise LineCountMismatch(f"line counts differ from the source on {', '.join(wrong)}")
-
-    figures = written.groupBy("ingest_date").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("line").alias("distinct_lines"),
-        F.sum(F.octet_length("line")).alias("line_bytes"),
-        F.count_distinct("file_name").alias("output_files"),
+    figures = materialize(
+        written.groupBy("ingest_date").agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(digest("line")).alias("distinct_lines"),
+            F.sum(F.octet_length("line")).alias("line_bytes"),
+            F.count_distinct("file_name").alias("output_files"),
+        )
     )
+    counted = dict(figures.select("ingest_date", "line_count").collect())
+    for day in dates:
+        if counted.get(day.ingest_date) != day.source_lines:
+            raise LineCountMismatch(f"the line count differs from the source on {day.ingest_date}")
     return sizes.select("ingest_date", "source_files").join(figures, "ingest_date")
 
 

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tillwater.functions.evaluation import evaluate_once
-from tillwater.functions.json import (
-    explode_members,
-    is_blank,
-    is_json_object,
-    json_members,
-    with_member,
-)
+from tillwater.functions.json import explode_members, is_json_object, json_members, with_member
+from tillwater.functions.text import digest, is_blank
 from tillwater.functions.time import utc_date
 from tillwater.operators.joins import join_aggregate
 from tillwater.operators.ordered import SumSoFar, along
@@ -38,8 +33,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
     can be built in any order, so no task has to hold a whole file.
     """
     line = F.col("line")
-    placed = along(lines, ["file_name"], ["line_no"], place=SumSoFar(F.lit(1)))
-    hashed = placed.withColumn("digest", F.sha2(F.concat_ws(":", "place", line), 256))
+    fault = F.when(is_blank(line), "blank").when(~is_json_object(line), "malformed")
+    judged = lines.withColumns({"fault": fault, "digest": digest(line)}).drop("line")
+    placed = along(judged, ["file_name"], ["line_no"], place=SumSoFar(F.lit(1)))
+    hashed = placed.withColumn("digest", F.sha2(F.concat(F.hex("digest"), F.hex("place")), 256))
     words = [
         F.conv(F.substring("digest", start + 1, _HEX_DIGITS_PER_WORD), 16, 10).cast("long")
         for start in range(0, _FINGERPRINT_WORDS * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD)
@@ -48,8 +45,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
         hashed.groupBy("file_name").agg(
             F.min("landed_at").alias("landed_at"),
             F.count("*").alias("line_count"),
-            F.count_if(is_blank(line)).alias("blank_lines"),
-            F.count_if(~is_blank(line) & ~is_json_object(line)).alias("malformed_lines"),
+            F.count_if(F.col("fault") == "blank").alias("blank_lines"),
+            F.count_if(F.col("fault") == "malformed").alias("malformed_lines"),
             F.concat_ws("-", F.count("*"), *map(F.bit_xor, words)).alias("fingerprint"),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import sums
+from tillwater.functions.text import digest
 from tillwater.functions.time import HOUR, SECOND, floor_time, seconds_between
 from tillwater.layers.silver import with_parsed_time
 from tillwater.operators.ordered import MaxSoFar, along
@@ -15,13 +16,12 @@ from tillwater.storage.scratch import materialize
 def distinct_records(deliveries: DataFrame, *derived: Column) -> DataFrame:
     """One row per record with its number of `deliveries`, and values `derived` from it.
 
-    A record that is delivered again differs only in `batch_id`. Payloads are compared by their
-    SHA-256, which keeps them out of the shuffle.
+    A record that is delivered again differs only in `batch_id`.
     """
-    digest = F.unhex(F.sha2("data", 256)).alias("digest")
-    identity = ["shard_id", "partition_key", "sequence_number", "arrived_at", digest]
+    payload = digest("data").alias("payload")
+    identity = ["shard_id", "partition_key", "sequence_number", "arrived_at", payload]
     records = deliveries.groupBy(*identity, *derived).agg(F.count("*").alias("deliveries"))
-    return records.drop("digest")
+    return records.drop("payload")
 
 
 def shard_load(deliveries: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwater.errors import require_setting
-from tillwater.functions.json import is_blank, with_json_fields
+from tillwater.functions.json import with_json_fields
+from tillwater.functions.text import is_blank
 from tillwater.functions.time import utc_date
 from tillwater.schema import EVENT_SCHEMA
 from tillwater.sources.folders import DEFAULT_BATCH_BYTES, watch_files
