@@ -282,7 +282,7 @@ def _log_records(random: Random) -> list[dict]:
             arrived_at=arrived_at,
         )
         data = record["data"]
-        spellings = [data] * 9 + [data.rstrip("="), f"{data[:8]}\n {data[8:]}", f"!{data}", "e"]
+        spellings = [data] * 9 + [data.rstrip("="), f"{data[:8]} {data[8:]}\n", f"!{data}", "e"]
         rows.append(record | {"data": random.choice(spellings)})
     return rows + [record | {"batch_id": record["batch_id"] + 100} for record in rows[:60]]
 

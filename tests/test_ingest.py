@@ -165,6 +165,7 @@ def test_the_first_reason_that_applies_is_given(spark):
     reasons = {
         "e30=": None,
         " e3\n0": None,
+        "e30=\r\n": None,
         "e30!": "bad_base64",
         "e": "bad_base64",
         "/3t9": "bad_utf8",

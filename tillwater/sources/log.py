@@ -43,5 +43,8 @@ def with_event_fields(records: DataFrame, *fields: str) -> DataFrame:
 
 
 def _with_text(records: DataFrame) -> DataFrame:
-    decoded = evaluate_once(records, "payload", F.try_to_binary("data", F.lit("base64")))
+    # Spark skips white space only before the padding, so a record that fails is tried without.
+    spellings = [F.col("data"), F.regexp_replace("data", r"(?U)\s", "")]
+    payload = F.coalesce(*[F.try_to_binary(data, F.lit("base64")) for data in spellings])
+    decoded = evaluate_once(records, "payload", payload)
     return decoded.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
