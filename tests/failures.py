@@ -26,6 +26,18 @@ def lose_last_commits(lake: Lake) -> None:
             (log / f".{max(batches)}.crc").unlink(missing_ok=True)
 
 
+def forget_tables(lake: Lake) -> None:
+    """Leave the catalog as a new process without a metastore finds it. The files stay."""
+    for database in lake.spark.catalog.listDatabases(f"{lake.namespace}_*"):
+        for table in lake.spark.catalog.listTables(database.name):
+            lake.spark.sql(f"DROP TABLE {database.name}.{table.name}")
+
+
+def restart_after_crash(lake: Lake) -> None:
+    lose_last_commits(lake)
+    forget_tables(lake)
+
+
 def crash(*_arguments: object, **_options: object) -> None:
     """A stand-in for a step during which the job dies."""
     raise ConnectionError("made-up failure")

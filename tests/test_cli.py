@@ -27,11 +27,11 @@ def landed(inbox):
     return ["--source", inbox]
 
 
-def test_stale_data_gives_status_1(landed, in_lake, capsys):
+def test_stale_data_gives_status_3(landed, in_lake, capsys):
     assert main(["batch", *landed, *in_lake, "--checked-at", "2026-06-02"]) == 0
     assert "conversion" in capsys.readouterr().out
     limits = ["--ok-hours", "1", "--warning-hours", "2"]
-    assert main(["freshness", *in_lake, "--checked-at", "2026-06-02", *limits]) == 1
+    assert main(["freshness", *in_lake, "--checked-at", "2026-06-02", *limits]) == 3
 
 
 def test_a_wrong_setting_gives_status_2(landed, in_lake):

@@ -9,7 +9,7 @@ import pytest
 
 from tests.archives import as_frame, at, deliver, event, land, log_record
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import data_files, lose_last_commits
+from tests.failures import data_files, forget_tables, restart_after_crash
 from tillwater.errors import LineCountMismatch
 from tillwater.ingest import compaction
 from tillwater.ingest.backfill import backfill_bronze
@@ -40,7 +40,7 @@ def test_each_file_is_loaded_once_also_after_a_crash(lake, bronze, inbox):
     assert load_bronze(inbox, bronze) == 2
     land(inbox, JUNE_2, event("a"))
     assert load_bronze(inbox, bronze) == 3
-    lose_last_commits(lake)
+    restart_after_crash(lake)
     load_bronze(inbox, bronze)
     assert_same_rows(loaded(bronze), [("a", JUNE_1), (None, JUNE_1), ("a", JUNE_2)])
 
@@ -81,10 +81,13 @@ def test_a_scheduled_run_continues_from_a_running_load(bronze, inbox):
     assert load_bronze(inbox, bronze) == 3
 
 
-def test_new_fields_are_added_without_reloading_old_rows(spark, bronze, inbox):
+@pytest.mark.parametrize("new_process", [False, True])
+def test_new_fields_are_added_without_reloading_old_rows(spark, lake, bronze, inbox, new_process):
     land(inbox, JUNE_1, event("a", channel="mail", discount=1))
     load_bronze(inbox, bronze)
     old_files = data_files(bronze)
+    if new_process:
+        forget_tables(lake)
     land(inbox, JUNE_1, event("b", channel="ads", discount=2.5))
     load_bronze(inbox, bronze, MARKETING_SCHEMA)
     stored = spark.table(bronze.full_name).select("event_id", "channel", "discount")
@@ -191,7 +194,7 @@ def test_every_record_is_landed_or_kept_once_also_after_a_crash(spark, lake, inb
     next_day = log_record(4, event("a"), batch_id=2, arrived_at=at("06-13"))
     deliver(inbox, "log_records", [spread_over_lines, next_day, log_record(5, b"", batch_id=2)])
     run()
-    lose_last_commits(lake)
+    restart_after_crash(lake)
     run()
 
     lines = tuples(read_landing(spark, landing).select("ingest_date", "line"))

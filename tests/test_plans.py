@@ -7,7 +7,7 @@ import pytest
 
 from tests.archives import at, deliver, event, land, log_record
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import crash, lose_last_commits
+from tests.failures import crash, forget_tables, restart_after_crash
 from tillwater.errors import StaleDataError
 from tillwater.ingest.log_landing import dead_letter_table
 from tillwater.layers.gold import KPIS
@@ -34,6 +34,7 @@ def by_label(report):
 def test_a_stale_run_fails_with_gold_and_the_history_written(lake, inbox):
     land(inbox, JUNE_1, event("a"), event("a"), "{cut")
     run_batch_medallion(inbox, lake, at("06-02 10:00"))
+    forget_tables(lake)
     land(inbox, JUNE_1, event("b", event_type=ORDER, amount=12.5, user_id="u_2"))
     with pytest.raises(StaleDataError, match="Bronze, Silver"):
         run_batch_medallion(inbox, lake, at("07-02 10:00"))
@@ -65,7 +66,7 @@ def test_the_rule_enforcing_job_counts_each_row_once_over_runs_and_a_crash(spark
     land(inbox, JUNE_1, event("a"), event("bad", device_type="tv", user_id=None), "{cut")
     run_quality_medallion(inbox, lake)
     land(inbox, JUNE_1, event("a"), event("bad"), event("old", event_ts="1970-01-01"), event(None))
-    lose_last_commits(own)
+    restart_after_crash(own)
     run_quality_medallion(inbox, lake)
 
     figures = by_label(quality_report(lake))
@@ -88,7 +89,7 @@ def test_both_real_time_hops_resume_after_a_crash(lake, inbox, tmp_path):
     assert run_realtime_ingest(*route) == 0
     deliver(inbox, "log_records", [log_record(2, event("a"))])
     assert run_realtime_ingest(*route) == 1
-    lose_last_commits(lake)
+    restart_after_crash(lake)
     deliver(inbox, "log_records", [log_record(2, event("a"), batch_id=2, arrived_at=at("06-13"))])
     assert run_realtime_ingest(*route) == 2
     assert_same_rows(

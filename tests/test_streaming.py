@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tests.archives import TICK, at, awkward_tables, deliver, event, silver_event, write_archive
 from tests.cases import concurrent_cases, new_lake
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.failures import lose_last_commits
+from tests.failures import restart_after_crash
 from tillwater.quality.enforcement import rule_history, start_enforcement, validated_silver_table
 from tillwater.schema import CART, ORDER
 from tillwater.sources.archive import SCHEMAS
@@ -90,7 +90,7 @@ def test_batch_boundaries_and_a_crash_change_nothing(name, spark, folder):
     edges = [at("01-01"), times[len(times) // 10], times[len(times) // 5], at("12-31")]
     for run, (start, end) in enumerate(pairwise(edges)):
         if run == 2:
-            lose_last_commits(lake)
+            restart_after_crash(lake)
         due = [[row for row in tables[read] if start <= arrival(row) < end] for read in job.reads]
         job.run(lake, *due)
 

@@ -47,7 +47,7 @@ _LIVE_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Exits with 1 if the data fails a check, and with 2 if a setting is wrong."""
+    """Run one job. Exits with 2 if a setting is wrong, and with 3 if the data fails a check."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.run(options)
     except (StaleDataError, LineCountMismatch) as failure:
         log.error("%s", failure)
-        return 1
+        return 3
     except (ValueError, FileNotFoundError) as mistake:
         log.error("%s", mistake)
         return 2

@@ -18,6 +18,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def holds(self, pattern: str) -> bool:
         """Whether this is a folder with an entry whose name matches a glob pattern."""
         return bool(self._system.globStatus(self._path.suffix(f"/{pattern}")))
@@ -55,7 +58,7 @@ class OwnFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

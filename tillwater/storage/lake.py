@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillwater.errors import require_setting
 from tillwater.storage.files import SharedPath
-from tillwater.storage.scratch import scratch_folder
+from tillwater.storage.scratch import scratch_folder, temporary_folder
 
 MICRO_BATCH = "micro_batch"
 
@@ -58,7 +58,7 @@ class Table:
         known = self.spark.table(self.full_name).columns
         added = [field for field in schema if field.name not in known]
         if added:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({_column_list(added)})")
+            self._alter(f"ADD COLUMNS ({_column_list(added)})")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table, rows and schema."""
@@ -100,23 +100,36 @@ class Table:
     def describe(self, comment: str, quality: str) -> None:
         """Give the table a comment and a `quality` property, for catalog browsers."""
         properties = f"'comment' = {_quoted(comment)}, 'quality' = {_quoted(quality)}"
-        self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({properties})")
+        self._alter(f"SET TBLPROPERTIES ({properties})")
 
     def _create_database(self) -> None:
         folder = _quoted(self.location.rpartition("/")[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
 
     def _create(self, schema: StructType, partition_by: str | None) -> None:
-        has_files = SharedPath(self.spark, self.location).exists()
+        folder = SharedPath(self.spark, self.location)
         self._create_database()
+        if folder.is_stream_sink():
+            # Declared directly over a stream's files, a table would lose its partitioning.
+            with temporary_folder(self.spark, "empty") as empty:
+                self._declare(schema, partition_by, empty)
+                self._alter(f"SET LOCATION {_quoted(self.location)}")
+            return
+        folder.make_folder()
+        self._declare(schema, partition_by, self.location)
+        if partition_by and folder.holds(f"{partition_by}=*"):
+            self.spark.catalog.recoverPartitions(self.full_name)
+
+    def _declare(self, schema: StructType, partition_by: str | None, location: str) -> None:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_column_list(schema.fields)}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"LOCATION {_quoted(self.location)}"
+            f"LOCATION {_quoted(location)}"
         )
-        if partition_by and has_files:
-            self.spark.catalog.recoverPartitions(self.full_name)
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         columns = self.spark.table(self.full_name).columns
