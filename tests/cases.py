@@ -14,7 +14,7 @@ _CASES_AT_ONCE = 6
 
 
 def new_lake(spark: SparkSession, folder: Path) -> Lake:
-    return Lake(spark, f"test_{uuid4().hex}", str(folder / "lake"))
+    return Lake(spark, f"test_{uuid4().hex}", str(folder / "the lake"))
 
 
 def concurrent_cases(names: Iterable[str]) -> Callable:

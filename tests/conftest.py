@@ -41,6 +41,6 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 @pytest.fixture
 def inbox(tmp_path: Path) -> str:
     """An empty folder for a job to read."""
-    folder = tmp_path / "inbox"
+    folder = tmp_path / "the inbox"
     folder.mkdir()
     return str(folder)

@@ -1,13 +1,13 @@
 """Ways to leave a job as a crash would."""
 
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from tillwater.storage.lake import Lake, Table
 
 
 def local_path(location: str) -> Path:
-    return Path(urlparse(location).path)
+    return Path(unquote(urlparse(location).path))
 
 
 def data_files(table: Table, partition: str = "") -> set[Path]:

@@ -3,13 +3,14 @@
 import json
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from tests.archives import as_frame, at, deliver, event, land, log_record
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import data_files, forget_tables, restart_after_crash
+from tests.failures import data_files, forget_tables, local_path, restart_after_crash
 from tillwater.errors import LineCountMismatch
 from tillwater.ingest import compaction
 from tillwater.ingest.backfill import backfill_bronze
@@ -67,6 +68,22 @@ def test_an_empty_source_setting_is_refused(bronze, source):
     assert not bronze.exists()
 
 
+def test_a_load_refuses_a_table_that_was_written_with_other_progress(bronze, inbox):
+    land(inbox, JUNE_1, event("a"))
+    load_bronze(inbox, bronze)
+    land(inbox, JUNE_1, event("b"))
+    with pytest.raises(ValueError, match="did not write"):
+        load_bronze(inbox, replace(bronze, progress=f"{bronze.progress}-lost"))
+
+
+def test_a_load_refuses_a_table_whose_rows_it_would_hide(bronze, inbox):
+    backfilled = land(inbox, JUNE_1, event("a"))
+    backfill_bronze(inbox, bronze, JUNE_1, JUNE_1)
+    backfilled.unlink()
+    with pytest.raises(ValueError, match="did not write"):
+        load_bronze(inbox, bronze)
+
+
 def test_a_scheduled_run_continues_from_a_running_load(bronze, inbox):
     load = start_bronze_load(inbox, bronze, interval=timedelta(milliseconds=100), batch_bytes=1)
     with running([load]):
@@ -110,7 +127,8 @@ def test_a_backfill_replaces_just_its_dates(bronze, inbox):
 
 def test_only_the_folders_of_the_dates_are_read(spark, inbox):
     wanted, _ = land(inbox, JUNE_1, event("a")), land(inbox, JUNE_2, event("b"))
-    assert read_landing(spark, inbox, [JUNE_1, JUNE_3]).inputFiles() == [f"file://{wanted}"]
+    files = read_landing(spark, inbox, [JUNE_1, JUNE_3]).inputFiles()
+    assert [local_path(file) for file in files] == [wanted]
 
 
 def test_a_backfill_refuses_settings_that_would_lose_rows(bronze, inbox):
@@ -217,5 +235,5 @@ def test_a_replay_delivers_every_row_once_and_in_load_order(spark, lake, monkeyp
         batches.append(sorted(int(row.event_id) for row in batch.collect()))
 
     for stream in replay.replay_events(as_frame(spark, "bronze_events", rows)):
-        finish([start_batches(stream, record, lake.progress("replay"), interval=None)])
+        finish([start_batches(stream, record, lake.table("bronze", "unused"), interval=None)])
     assert batches == [[1, 1, 1, 2], [9, 10, 11], [30]]

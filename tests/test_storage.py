@@ -34,6 +34,15 @@ def test_a_blank_root_is_refused(spark):
         Lake(spark, "shop", " ")
 
 
+def test_replace_drops_old_partitions_whatever_the_session_says(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = replace(lake, spark=session).table("gold", "totals")
+    for row in (("a", 1, 1), ("b", 2, 2)):
+        table.replace(session.createDataFrame([row], COLUMNS), "part")
+    assert tuples(table.read()) == [("b", 2, 2)]
+
+
 def test_replace_changes_rows_and_schema(spark, table):
     table.replace(spark.createDataFrame([("a", 1, 1)], COLUMNS), partition_by="part")
     table.replace(spark.createDataFrame([(2.5,)], "other double"))
@@ -47,6 +56,31 @@ def test_append_matches_columns_by_name_and_adds_new_ones(spark, table):
     assert_same_rows(tuples(table.read()), [("a", 1, None), ("b", None, True)])
 
 
+def test_an_append_leaves_out_what_a_killed_one_had_not_yet_published(spark, table):
+    table.append(spark.createDataFrame([("killed",)], "key string").coalesce(1))
+    unpublished = local_path(table.location) / "_temporary/0/task_202606011000_0001_m_000000"
+    unpublished.mkdir(parents=True)
+    for file in data_files(table):
+        file.rename(unpublished / file.name)
+    table.append(spark.createDataFrame([("rerun",)], "key string"))
+    assert tuples(table.read()) == [("rerun",)]
+
+
+def test_a_table_that_is_partitioned_otherwise_is_refused(spark, table):
+    rows = spark.createDataFrame([("a", 1, 1)], COLUMNS)
+    table.replace(rows, partition_by="key")
+    with pytest.raises(ValueError, match="not partitioned by part"):
+        table.replace_partitions(rows, "part")
+
+
+def test_whole_and_partial_replacements_can_follow_each_other(spark, table):
+    table.replace(spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], COLUMNS), "part")
+    table.replace_partitions(spark.createDataFrame([("c", 3, 2)], COLUMNS), "part")
+    assert_same_rows(tuples(table.read()), [("a", 1, 1), ("c", 3, 2)])
+    table.replace(spark.createDataFrame([("d", 4, 3)], COLUMNS), "part")
+    assert tuples(table.read()) == [("d", 4, 3)]
+
+
 def test_a_batch_that_comes_again_replaces_itself(spark, table):
     rows = spark.createDataFrame([("a",)], "key string")
     table.ensure_for_batches(rows.schema)

@@ -14,7 +14,7 @@ from tillwater.sources.log import decode_records, stream_log
 from tillwater.sources.replay import replay_log
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import cached, temporary_folder
-from tillwater.streaming.runner import finish, start_batches, stream_writer
+from tillwater.streaming.runner import file_writer, finish, start_batches
 
 LANDING_INTERVAL = timedelta(seconds=5)
 PREVIEW_BYTES = 200
@@ -33,21 +33,22 @@ def start_log_landing(
     exactly once, which the Bronze load that reads them relies on.
     """
     return [
-        start_landing_lines(records, landing, lake.progress("log/landing"), interval),
+        start_landing_lines(records, landing, lake, interval),
         _start_accounts(records, lake, interval),
     ]
 
 
 def start_landing_lines(
-    records: DataFrame, landing: str, progress: str, interval: timedelta | None
+    records: DataFrame, landing: str, lake: Lake, interval: timedelta | None
 ) -> StreamingQuery:
     """Write each good record as one line under its arrival date. No good record, no file."""
     # In valid JSON a raw line break can only be spacing between tokens.
     line = F.regexp_replace("text", r"[\r\n]", " ")
     good = decode_records(records).where(F.col("reason").isNull())
     lines = good.select(line.alias("line"), utc_date("arrived_at").alias("date"))
-    writer = stream_writer(lines, progress, interval).format("text").partitionBy("date")
-    return writer.start(require_setting("landing folder", landing))
+    progress = lake.progress("log/landing")
+    writer = file_writer(lines, require_setting("landing folder", landing), progress, interval)
+    return writer.format("text").partitionBy("date").start(landing)
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def _start_accounts(records: DataFrame, lake: Lake, interval: timedelta | None)
             for table, build in outputs.items():
                 table.append_batch(build(batch).hint("rebalance"), batch_id)
 
-    return start_batches(decoded, write, lake.progress("log/accounts"), interval)
+    return start_batches(decoded, write, _delivery_table(lake), interval)
 
 
 def log_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:

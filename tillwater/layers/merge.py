@@ -57,7 +57,8 @@ def merge_into_silver(bronze: DataFrame, table: Table) -> MergeCounts:
     matched, updated = known.agg(F.count("*"), F.count_if("differs")).first()
     inserted = incoming.count() - matched
     if inserted:
-        table.append(incoming.join(known, "event_id", "left_anti").hint("rebalance", PARTITION))
+        new_events = incoming.join(known, "event_id", "left_anti")
+        table.append(new_events.hint("rebalance", PARTITION), PARTITION)
     log.info("Merged into %s: %d inserted, %d updated", table.full_name, inserted, updated)
     return MergeCounts(inserted, updated)
 

@@ -30,8 +30,7 @@ def run_measured_hops(
 ) -> None:
     """Take both hops up to date, from the progress of the real-time job, and record each batch."""
     records = _observed(stream_log(lake.spark, source, batch_bytes))
-    progress = lake.progress("log/landing")
-    _record("log_to_folder", start_landing_lines(records, landing, progress, interval=None), lake)
+    _record("log_to_folder", start_landing_lines(records, landing, lake, interval=None), lake)
 
     events = parse_lines(_observed(stream_landing(lake.spark, landing, batch_bytes)))
     load = start_append(events, bronze, interval=None, partition_by="ingest_date")

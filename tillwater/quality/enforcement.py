@@ -43,7 +43,7 @@ def start_bronze_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         counts.append_batch(count_verdicts(batch, BRONZE_RULES), batch_id)
 
-    return start_batches(judged, write, counts.progress, interval)
+    return start_batches(judged, write, counts, interval)
 
 
 def start_validated_silver(
@@ -65,7 +65,7 @@ def start_validated_silver(
             silver.append_batch(arrivals.where(passes_all(SILVER_RULES)), batch_id)
             counts.append_batch(_silver_counts(arrivals), batch_id)
 
-    return start_batches(mark_repeats(events, ["event_id"]), write, silver.progress, interval)
+    return start_batches(mark_repeats(events, ["event_id"]), write, silver, interval)
 
 
 def start_enforcement(

@@ -25,6 +25,10 @@ class SharedPath:
         """Whether this is a folder with an entry whose name matches a glob pattern."""
         return bool(self._system.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def holds_data(self) -> bool:
+        """Whether this is a folder with an entry that Spark doesn't treat as hidden."""
+        return self.holds("[^._]*")
+
     def is_stream_sink(self) -> bool:
         """Whether a stream writes to this folder and keeps a log of the files it committed."""
         return self._system.exists(self._path.suffix("/_spark_metadata"))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from secrets import randbits
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillwater.storage.files import SharedPath
 from tillwater.storage.scratch import scratch_folder, temporary_folder
 
 MICRO_BATCH = "micro_batch"
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Table:
         if self.exists():
             self.spark.catalog.refreshTable(self.full_name)
             return self.spark.table(self.full_name)
-        if not SharedPath(self.spark, self.location).exists():
+        if not SharedPath(self.spark, self.location).holds_data():
             raise FileNotFoundError(f"nothing has been written to {self.full_name}")
         return self.spark.read.option("mergeSchema", "true").parquet(self.location)
 
@@ -52,6 +54,9 @@ class Table:
 
     def ensure(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table, or add the columns it lacks. Earlier rows read null in those."""
+        folder = SharedPath(self.spark, self.location)
+        if partition_by and folder.holds_data() and not folder.holds(f"{partition_by}=*"):
+            raise ValueError(f"{self.full_name} is not partitioned by {partition_by}")
         if not self.exists():
             self._create(schema, partition_by)
             return
@@ -60,16 +65,28 @@ class Table:
         if added:
             self._alter(f"ADD COLUMNS ({_column_list(added)})")
 
+    def ensure_for_changes(self, schema: StructType, partition_by: str | None) -> None:
+        """`ensure`, for a batch writer. Readers of a stream's sink would not see its changes."""
+        if SharedPath(self.spark, self.location).is_stream_sink():
+            raise ValueError(f"{self.full_name} is the sink of a stream, which owns its files")
+        self.ensure(schema, partition_by)
+
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table, rows and schema."""
-        self._create_database()
-        rows.write.option("path", self.location).saveAsTable(
-            self.full_name, format="parquet", mode="overwrite", partitionBy=partition_by
-        )
-
-    def append(self, rows: DataFrame) -> None:
-        self.ensure(rows.schema)
-        self._insert(rows, overwrite=False)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.location, mode="overwrite", partitionBy=partition_by)
+        self._create(rows.schema, partition_by)
+
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows. A write that is interrupted may have added some of them."""
+        self.ensure_for_changes(rows.schema, partition_by)
+        # Hadoop publishes all finished tasks under a write's attempt number, by default 0.
+        # With a number of its own, a write doesn't publish those of one that was killed.
+        writer = rows.write.option(_ATTEMPT_NUMBER, randbits(31))
+        writer.parquet(self.location, mode="append", partitionBy=partition_by)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def ensure_for_batches(self, schema: StructType) -> None:
         """Create the table for `append_batch`, so that it can be read before any batch came."""
@@ -77,15 +94,13 @@ class Table:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch as a partition of its own. A batch that runs again replaces it."""
-        self._insert(rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("long")), overwrite=True)
+        self._overwrite_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("long")))
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that `rows` has values for, and leave the others as written."""
-        if SharedPath(self.spark, self.location).is_stream_sink():
-            raise ValueError(f"{self.full_name} is the sink of a stream, which owns its files")
-        self.ensure(rows.schema, partition_by)
+        self.ensure_for_changes(rows.schema, partition_by)
         # Rebalancing merges small partitions into few files and splits a large one over tasks.
-        self._insert(rows.hint("rebalance", partition_by), overwrite=True)
+        self._overwrite_partitions(rows.hint("rebalance", partition_by))
 
     def empty_partitions(self, partition_by: str, values: Collection[str]) -> None:
         """Replace the named partitions by no rows."""
@@ -102,13 +117,10 @@ class Table:
         properties = f"'comment' = {_quoted(comment)}, 'quality' = {_quoted(quality)}"
         self._alter(f"SET TBLPROPERTIES ({properties})")
 
-    def _create_database(self) -> None:
-        folder = _quoted(self.location.rpartition("/")[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
-
     def _create(self, schema: StructType, partition_by: str | None) -> None:
+        parent = _quoted(self.location.rpartition("/")[0])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {parent}")
         folder = SharedPath(self.spark, self.location)
-        self._create_database()
         if folder.is_stream_sink():
             # Declared directly over a stream's files, a table would lose its partitioning.
             with temporary_folder(self.spark, "empty") as empty:
@@ -131,10 +143,10 @@ class Table:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
         columns = self.spark.table(self.full_name).columns
         by_position = [F.col(name) if name in rows.columns else F.lit(None) for name in columns]
-        rows.select(by_position).write.insertInto(self.full_name, overwrite=overwrite)
+        rows.select(by_position).write.insertInto(self.full_name, overwrite=True)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ class UpsertTarget:
         self.partition_by = partition_by
         self._schema = schema
         self._note = SharedPath(table.spark, f"{table.progress}-rewrites/unfinished.json")
-        table.ensure(schema, partition_by)
+        table.ensure_for_changes(schema, partition_by)
         unfinished = self._note.read_text() if self._note.exists() else ""
         if unfinished:
             self._publish(**json.loads(unfinished))

@@ -31,7 +31,7 @@ def start_conversion_upsert(
 
     # Spark reads every column of a stream that it hands to a batch function.
     events = silver.select("user_id", "event_type", "event_ts")
-    return [start_batches(events, write, table.progress, interval)]
+    return [start_batches(events, write, table, interval)]
 
 
 def live_conversion(lake: Lake) -> DataFrame:

@@ -72,7 +72,7 @@ def _start_first_copies(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append_batch(first_copies(batch, keys, order), batch_id)
 
-    return start_batches(mark_repeats(events, keys), write, table.progress, interval)
+    return start_batches(mark_repeats(events, keys), write, table, interval)
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ class HoldbackJob:
                     table.append_batch(self._results(released), batch_id)
 
         return [
-            start_batches(held, write, table.progress, interval, output_mode="append"),
+            start_batches(held, write, table, interval, output_mode="append"),
             start_set_aside(silver, lake, self.name, interval),
         ]
 

@@ -36,7 +36,7 @@ def start_live_revenue(
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_window_totals(batch), batch_id)
 
-    return [start_batches(new_keys(orders, _ORDER_IDENTITY), write, table.progress, interval)]
+    return [start_batches(new_keys(orders, _ORDER_IDENTITY), write, table, interval)]
 
 
 def live_revenue(lake: Lake) -> DataFrame:

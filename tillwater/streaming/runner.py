@@ -30,20 +30,20 @@ STATE_SETTINGS = {
 }
 
 
-def stream_writer(rows: DataFrame, progress: str, interval: timedelta | None) -> DataStreamWriter:
-    """A writer that keeps its place in the folder `progress`."""
-    writer = rows.writeStream.option("checkpointLocation", progress)
-    if interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval_text(interval))
+def file_writer(
+    rows: DataFrame, folder: str, progress: str, interval: timedelta | None
+) -> DataStreamWriter:
+    """A writer for a file sink in `folder` that keeps its place in `progress`."""
+    _require_own_output(rows.sparkSession, folder, progress)
+    return _stream_writer(rows, progress, interval)
 
 
 def start_append(
     rows: DataFrame, table: Table, interval: timedelta | None, partition_by: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink commits each batch exactly once."""
+    writer = file_writer(rows, table.location, table.progress, interval)
     table.ensure(rows.schema, partition_by)
-    writer = stream_writer(rows, table.progress, interval)
     with _state_settings(rows.sparkSession):
         return writer.toTable(table.full_name, format="parquet", partitionBy=partition_by)
 
@@ -51,14 +51,15 @@ def start_append(
 def start_batches(
     rows: DataFrame,
     write: Callable[[DataFrame, int], None],
-    progress: str,
+    table: Table,
     interval: timedelta | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Hand each micro-batch to `write`, which must cope with getting the last one again."""
-    writer = stream_writer(rows, progress, interval).outputMode(output_mode).foreachBatch(write)
+    """Hand each micro-batch to `write`, which fills `table` and may get the last batch again."""
+    _require_own_output(rows.sparkSession, table.location, table.progress)
+    writer = _stream_writer(rows, table.progress, interval).outputMode(output_mode)
     with _state_settings(rows.sparkSession):
-        return writer.start()
+        return writer.foreachBatch(write).start()
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
@@ -84,11 +85,26 @@ def read_state(table: Table) -> DataFrame | None:
 
     None until it has finished a batch.
     """
-    if not SharedPath(table.spark, f"{table.progress}/commits").holds("[0-9]*"):
+    if not SharedPath(table.spark, table.progress).holds("commits/[0-9]*"):
         return None
     return table.spark.read.format("statestore").load(table.progress)
 
 
+def _require_own_output(spark: SparkSession, folder: str, progress: str) -> None:
+    """Refuse to start afresh on existing output: that would silently hide, skip or repeat rows."""
+    output = SharedPath(spark, folder)
+    is_new = not SharedPath(spark, progress).holds("offsets/[0-9]*")
+    if is_new and (output.holds_data() or output.holds("_spark_metadata/[0-9]*")):
+        raise ValueError(f"{folder} holds files that the stream of {progress} did not write")
+
+
+def _stream_writer(rows: DataFrame, progress: str, interval: timedelta | None) -> DataStreamWriter:
+    writer = rows.writeStream.option("checkpointLocation", progress)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval_text(interval))
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]

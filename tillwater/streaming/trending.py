@@ -51,7 +51,7 @@ def start_trending(
                 target.rewrite(_top(per_product.agg(F.max("carts").alias("carts"))))
 
     return [
-        start_batches(counts, write, table.progress, interval),
+        start_batches(counts, write, table, interval),
         start_set_aside(silver, lake, table.name, interval),
     ]
 
