@@ -1,6 +1,8 @@
 """The command line: that each job is wired up, and what its exit status says."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,7 @@ from tests.archives import at, deliver, event, land, log_record, silver_event, w
 from tests.comparison import tuples
 from tillwater.cli import main
 from tillwater.plans.realtime_ingest import realtime_bronze_table
+from tillwater.queries import archive_queries
 from tillwater.streaming.conversion import live_conversion
 
 
@@ -75,3 +78,10 @@ def test_a_listed_query_can_be_written_out(spark, tmp_path, capsys):
     target = str(tmp_path / "out")
     assert main(["query", "gold_conversion_overall", "--source", archive, "--target", target]) == 0
     assert tuples(spark.read.parquet(target)) == [(1, 0, 0.0, 0.0)]
+
+
+def test_the_guide_lists_every_query_with_its_module():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| `(\w+)` \|", guide, re.MULTILINE))
+    queries = archive_queries()
+    assert listed == {name: query.__module__.rpartition(".")[2] for name, query in queries.items()}

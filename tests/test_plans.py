@@ -44,6 +44,7 @@ def test_a_stale_run_fails_with_gold_and_the_history_written(lake, inbox):
     assert (figures["conversion", "overall"], figures["revenue", "FR"]) == (50, 12.5)
     assert figures["freshness", "Silver"] == 31 * 24
     assert history_table(lake).read().count() == 4
+    assert lake.spark.sql(f"SELECT * FROM {lake.namespace}_bronze.events").count() == 4
 
 
 def test_a_failed_stage_ends_the_batch_run(lake, inbox, monkeypatch):

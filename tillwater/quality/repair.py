@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwater.functions.evaluation import evaluate_once
 from tillwater.functions.time import parse_time
+from tillwater.layers.silver import with_parsed_time
 from tillwater.quality.rules import BRONZE_RULES, SILVER_RULES, passes_all
 from tillwater.quality.validation import rejected_rows
 from tillwater.schema import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES
@@ -22,22 +24,28 @@ def repair_events(quarantined: DataFrame) -> DataFrame:
     Types and devices may differ from a known one in case and surrounding spaces. Times may be
     epoch milliseconds or day first, which is taken as UTC. No missing value is guessed.
     """
-    time = F.col("event_ts")
-    other_time = F.coalesce(
-        F.timestamp_millis(F.regexp_extract(time, _EPOCH_MILLIS, 1).try_cast("long")),
-        parse_time(F.regexp_replace(time, _DAY_FIRST, "$3-$2-$1T$4:00Z")),
-    )
-    values = {
-        "event_type": (F.col("event_type"), _respelled("event_type", EVENT_TYPES)),
-        "event_ts": (parse_time(time), F.when(parse_time(time).isNull(), other_time)),
-        "device_type": (F.col("device_type"), _respelled("device_type", DEVICE_TYPES)),
+    parsed = with_parsed_time(quarantined.withColumn("sent_ts", F.col("event_ts")))
+    repairs = {
+        "event_type": _respelled("event_type", EVENT_TYPES),
+        "event_ts": F.when(F.col("event_ts").isNull(), _other_time("sent_ts")),
+        "device_type": _respelled("device_type", DEVICE_TYPES),
     }
-    names = [F.when(repair.isNotNull(), field) for field, (_, repair) in values.items()]
-    repaired = quarantined.withColumn("repaired_fields", F.concat_ws(",", *names)).withColumns(
-        {field: F.coalesce(repair, sent) for field, (sent, repair) in values.items()}
+    proposal = F.struct([value.alias(field) for field, value in repairs.items()])
+    repair = F.col("repair")
+    names = [F.when(repair[field].isNotNull(), field) for field in repairs]
+    return (
+        evaluate_once(parsed, "repair", proposal)
+        .withColumns({field: F.coalesce(repair[field], field) for field in repairs})
+        .where(passes_all([*BRONZE_RULES, *SILVER_RULES]))
+        .select(*EVENT_FIELDS, F.concat_ws(",", *names).alias("repaired_fields"))
+    )
+
+
+def _other_time(text: str) -> Column:
+    return F.coalesce(
+        F.timestamp_millis(F.regexp_extract(text, _EPOCH_MILLIS, 1).try_cast("long")),
+        parse_time(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1T$4:00Z")),
     )
-    valid = repaired.where(passes_all([*BRONZE_RULES, *SILVER_RULES]))
-    return valid.select(*EVENT_FIELDS, "repaired_fields")
 
 
 def _respelled(field: str, known: Sequence[str]) -> Column:
