@@ -229,6 +229,8 @@ def _silver_rows(random: Random) -> list[dict]:
         return _fields(random, None) | times | changes
 
     rows = [row() for _ in range(1200)]
+    rows += [row(event_type=random.choice(("", "wishlist_add"))) for _ in range(40)]
+    rows.append(row(days=[0], event_type="wishlist_add", user_id="wisher", product_id="p_1"))
     rows += [row(user_id=f"once_{number % 25}", session_id=None) for number in range(60)]
     rows.append(row(event_ts=datetime(1970, 1, 1, tzinfo=UTC) - TICK, ingested_at=at("03-02")))
     chain = random.sample(range(30), 30)

@@ -21,6 +21,7 @@ PREVIEW_BYTES = 200
 
 
 def dead_letter_table(lake: Lake) -> Table:
+    """The log records that could not be decoded."""
     return lake.table("log", "dead_letters")
 
 

@@ -21,6 +21,8 @@ PARTITION = "event_week"
 
 @dataclass(frozen=True)
 class MergeCounts:
+    """How many events a merge added, and how many it replaced."""
+
     inserted: int
     updated: int
 

@@ -26,6 +26,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
 
 
 def store_daily_revenue(silver: DataFrame, table: Table) -> None:
+    """Write the daily revenue with a partition per day, so that days can be restated singly."""
     table.replace_partitions(daily_revenue(silver), "event_date")
 
 

@@ -27,7 +27,8 @@ def recommend(silver: DataFrame, count: int = 10) -> DataFrame:
     with too few such products get the most popular ones they haven't seen, with score 0.
     """
     events = silver.where(F.col("product_id").isNotNull())
-    interest = F.log1p(F.sum(funnel_step())).alias("interest")
+    # An event of an unknown type shows as much interest as a view.
+    interest = F.log1p(F.sum(F.coalesce(funnel_step(), F.lit(1)))).alias("interest")
     interests = materialize(events.groupBy(_PAIR).agg(interest))
     audiences = materialize(interests.groupBy("product_id").agg(F.count("*").alias("users")))
 

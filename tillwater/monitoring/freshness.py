@@ -55,6 +55,7 @@ class Monitored:
 
 
 def history_table(lake: Lake) -> Table:
+    """One row per check and layer, never overwritten."""
     return lake.table("monitoring", "data_freshness")
 
 

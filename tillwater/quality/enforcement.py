@@ -28,6 +28,7 @@ from tillwater.streaming.runner import finish, start_batches
 
 
 def validated_silver_table(lake: Lake) -> Table:
+    """The events whose first arrival passed every rule."""
     return lake.table("silver", "validated_events")
 
 

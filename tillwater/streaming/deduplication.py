@@ -18,10 +18,12 @@ from tillwater.streaming.runner import finish, start_append, start_batches
 
 
 def recent_events_table(lake: Lake) -> Table:
+    """The on-time events of the real-time path, each once."""
     return lake.table("live", "events")
 
 
 def unified_silver_table(lake: Lake) -> Table:
+    """The valid events of both paths, each once, with the `source` that brought it first."""
     return lake.table("silver", "unified_events")
 
 

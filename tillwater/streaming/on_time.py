@@ -29,6 +29,7 @@ def on_time(events: DataFrame) -> DataFrame:
 
 
 def set_aside_table(lake: Lake, job: str) -> Table:
+    """The rows that a job left out, so that none is lost without a trace."""
     return lake.table("live", f"{job}_set_aside")
 
 

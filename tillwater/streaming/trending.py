@@ -21,6 +21,7 @@ TOP_COUNT = 10
 
 
 def trending_table(lake: Lake) -> Table:
+    """The top products of every window so far, final or not."""
     return lake.table("live", "trending_products")
 
 
