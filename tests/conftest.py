@@ -35,7 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return new_lake(spark, tmp_path)
+    """An empty lake. The space in its path shows up any step that fails to quote it."""
+    return new_lake(spark, tmp_path / "the shop")
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.archives import TICK, at, awkward_tables, deliver, event, silver_event, write_archive
@@ -120,7 +121,13 @@ def test_old_state_is_dropped_and_untimely_rows_are_set_aside(name, spark, folde
     assert_same_rows(tuples(set_aside), [("late",), ("ahead",)])
 
 
-def test_a_forgotten_event_is_not_written_again(lake):
+def test_a_path_under_which_spark_cannot_read_state_is_refused(lake):
+    with pytest.raises(ValueError, match="needs escaping"):
+        read_state(visit_table(lake))
+
+
+def test_a_forgotten_event_is_not_written_again(spark, tmp_path):
+    lake = new_lake(spark, tmp_path)
     job, table = JOBS["stream_dedup_bounded"], recent_events_table(lake)
     wrong_clock = event("ahead", event_ts="2036-01-01", ingested_at=at("06-01 10:00"))
     job.run(lake, [event("a", ingested_at=at("06-01 10:00")), wrong_clock])
@@ -133,7 +140,8 @@ def test_a_forgotten_event_is_not_written_again(lake):
     assert_same_rows(tuples(set_aside), [("ahead",), ("a",)])
 
 
-def test_an_event_at_the_edge_of_lateness_joins_two_visits(lake):
+def test_an_event_at_the_edge_of_lateness_joins_two_visits(spark, tmp_path):
+    lake = new_lake(spark, tmp_path)
     job, last_moment = JOBS["stream_user_visits"], at("03-02 10:30") - TICK
     first = [silver_event("a", at("03-01 10:00")), silver_event("c", at("03-01 11:00"))]
     just_apart = silver_event("d", at("03-01 11:00") + timedelta(minutes=30) + TICK)

@@ -15,6 +15,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The path with spaces and the like escaped."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

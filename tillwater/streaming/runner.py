@@ -85,7 +85,11 @@ def read_state(table: Table) -> DataFrame | None:
 
     None until it has finished a batch.
     """
-    if not SharedPath(table.spark, table.progress).holds("commits/[0-9]*"):
+    progress = SharedPath(table.spark, table.progress)
+    # Spark's state reader escapes the path as a URI, and then takes that for the folder's name.
+    if progress.uri() != str(progress):
+        raise ValueError(f"Spark can't read state under a path that needs escaping: {progress}")
+    if not progress.holds("commits/[0-9]*"):
         return None
     return table.spark.read.format("statestore").load(table.progress)
 
