@@ -111,9 +111,13 @@ def _stream_writer(rows: DataFrame, progress: str, interval: timedelta | None) -
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings, context = dict(STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition commits a store of its own, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
