@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of `(spark, data_dir)` in the library.
+"""The ready-made queries on shop events: their packages' functions of `(spark, data_dir)`.
 
 Each runs one job or report from start to end on an archive, and returns its result.
 """
@@ -10,23 +10,22 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillwater
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "analytics ingest layers models monitoring plans quality streaming".split()
+
 
 def archive_queries() -> dict[str, Query]:
     """The queries by name, in the order of their modules."""
-    found = pkgutil.walk_packages(tillwater.__path__, f"{tillwater.__name__}.")
+    packages = [import_module(f"tillwater.{name}") for name in _PACKAGES]
     return {
         name: function
-        for module in found
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and _is_query(function)
     }
 
 
 def _is_query(function: Callable) -> bool:
-    only_reads_a_table = function.__module__ == "tillwater.sources.archive"
-    parameters = list(inspect.signature(function).parameters)
-    return parameters == ["spark", "data_dir"] and not only_reads_a_table
+    return list(inspect.signature(function).parameters) == ["spark", "data_dir"]
