@@ -17,6 +17,10 @@ class Ragged(NamedTuple):
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, strings: pa.Array) -> "Ragged":
         """The bytes of Arrow strings or binaries, without a copy."""
