@@ -28,6 +28,7 @@ from tillwater.llm.text import window_hashes, xxh64
 from tillwater.storage.scratch import scratch_folder
 
 WINDOW_BYTES = 100
+CORPUS_BYTES_PER_SHARD = 8 << 20
 CROWDED_SEGMENTS = 4096
 
 _SEEN_IN_PROBE = 16
@@ -78,7 +79,7 @@ class _ByteWindows:
             segments[n_distinct : n_distinct + len(distinct)] = distinct
             n_distinct += len(distinct)
             yield copies
-        yield from self._later_windows(segments[:n_distinct])
+        yield from self._later_windows(self._with_company(segments[:n_distinct]))
 
     def cut(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         data = Ragged.of_bytes(docs["text"])
@@ -130,8 +131,7 @@ class _ByteWindows:
         anchors = _least_ahead(data, self.minimizer_width, self.width)[starts]
         heads = run_heads(anchors, starts - np.arange(len(starts)))
         keys = _hash_rows(sliding_window_view(data, self.minimizer_width)[anchors[heads]])
-        crowded = self.crowded.value if self.crowded else keys[:0]
-        is_crowded = np.searchsorted(crowded, keys, "right") > np.searchsorted(crowded, keys)
+        is_crowded = _occurrences(keys, self.crowded.value if self.crowded else keys[:0]) > 0
         if not is_crowded.any():
             return np.flatnonzero(heads), keys
 
@@ -143,6 +143,13 @@ class _ByteWindows:
         keys[is_piece] = _hash_rows(sliding_window_view(data, core_width)[cores[firsts[is_piece]]])
         return firsts, keys
 
+    def _with_company(self, segments: np.ndarray) -> np.ndarray:
+        """Without segments that are alone under their key: windows of one segment all differ."""
+        keys = self.space.concatenate(self.space.blocks(segments["key"]), np.empty(0, np.uint64))
+        keys.sort()
+        parts = (x.compress(_occurrences(x["key"], keys) > 1) for x in self.space.blocks(segments))
+        return self.space.concatenate(parts, segments[:0])
+
     def _later_windows(self, segments: np.ndarray) -> Iterator[np.ndarray]:
         """Sort the suffixes of segments laid end to end, and mark all but the first of each run."""
         offsets = self.space.zeros(len(segments) + 1)
@@ -175,7 +182,7 @@ class _ByteWindows:
 def remove_repeated_bytes(
     docs: DataFrame,
     width: int = WINDOW_BYTES,
-    bucket_bytes: int = marks.BUCKET_BYTES,
+    bucket_bytes: int = CORPUS_BYTES_PER_SHARD,
     space: Workspace | None = None,
     crowded_segments: int = CROWDED_SEGMENTS,
 ) -> DataFrame:
@@ -250,5 +257,9 @@ def _least_ahead(data: np.ndarray, gram_width: int, width: int) -> np.ndarray:
     return least & 0x7FFFFFFF
 
 
+def _occurrences(keys: np.ndarray, among_sorted: np.ndarray) -> np.ndarray:
+    return np.searchsorted(among_sorted, keys, "right") - np.searchsorted(among_sorted, keys)
+
+
 def _hash_rows(matrix: np.ndarray) -> np.ndarray:
     return xxh64(Ragged.of_matrix(matrix).to_binary(), seed=0)
