@@ -9,21 +9,23 @@ import pyarrow.compute as pc
 from tillwater.llm.arrays import Ragged, numbered
 from tillwater.llm.text import Words, is_space
 
-MEMO_WORDS = 400_000
-PORTION_BYTES = 4 << 20
+MEMO_WORDS = 600_000
+PORTION_BYTES = 5 << 20
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-_MAY_END_SPACE = is_space(np.arange(256))
-_MAY_END_SPACE[[chr(code).encode()[-1] for code in _WIDE_SPACES]] = True
+# Whether two bytes can be the last of a text that ends in white space.
+_MAY_END_SPACE = is_space(np.arange(1 << 16) & 0xFF)
+_MAY_END_SPACE[[int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]] = True
 
 
 def cut_at_word_ends(texts: pa.Array) -> Words:
     """Cut texts, losing nothing, where ASCII white space follows what is surely none."""
     data, offsets = Ragged.of_bytes(texts)
     spaces = np.flatnonzero(is_space(data))
+    before = data.take(spaces - 2, mode="clip").astype(np.uint16) << 8 | data[spaces - 1]
     cut = np.zeros(len(data) + 1, bool)
-    cut[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
+    cut[spaces[~_MAY_END_SPACE[before]]] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return Words(Ragged(data, cuts).to_binary(), np.searchsorted(cuts, offsets))

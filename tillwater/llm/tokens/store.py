@@ -9,8 +9,9 @@ coding. A store is a folder of three Parquet tables, which Spark commits on any
 - `shards`: the `start` of each `shard` among all tokens. Written last, it marks a whole store.
 """
 
+import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -21,16 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwater.llm.arrays import Ragged, offsets_of
-from tillwater.llm.batches import arrow_function, map_batches, text_portions, whole_text
+from tillwater.llm.arrays import Ragged, offsets_of, portions
+from tillwater.llm.batches import arrow_function, map_batches, over_texts, whole_text
 from tillwater.llm.tables import read_documents
 from tillwater.llm.tokens import varbyte
 from tillwater.llm.tokens.byte_bpe import packed_ids
 from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
 from tillwater.llm.tokens.vocabulary import vocabulary_path
-from tillwater.storage.scratch import scratch_folder
+from tillwater.storage.scratch import cached, scratch_folder
 
 END_ID = 2
+
+_TEXTS_PER_CALL = 256
+_TOKENS_AT_ONCE = 1 << 20
 _DOCUMENTS = "shard int, doc_id long, offset long, n_tokens long, control binary, data binary"
 _SHARDS = "shard int, start long"
 
@@ -47,6 +51,11 @@ class DocumentEncoder:
         self._end_id = end_id
         self._by_words = by_words
 
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(max(self._end_id, *self._tokenizer.get_vocab().values()))
+
     def encode(self, texts: pa.Array) -> Ragged:
         ids = self._memo.token_ids(texts) if self._by_words else self._encode(texts.to_pylist())
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
@@ -54,6 +63,8 @@ class DocumentEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so threads of the library's own would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -64,8 +75,9 @@ class DocumentEncoder:
         return WordMemo(lambda words: self._encode(words).to_lists())
 
     def _encode(self, texts: list[str]) -> Ragged:
-        encode = self._tokenizer.encode
-        lists = [encode(text, add_special_tokens=False).ids for text in texts]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        lists = [encoding.ids for some in calls for encoding in encode(some)]
         ids = np.fromiter(chain.from_iterable(lists), np.int32)
         return Ragged.of_lengths(ids, np.fromiter(map(len, lists), np.int64))
 
@@ -75,22 +87,21 @@ def write_token_store(docs: DataFrame, encoder: DocumentEncoder, folder: str) ->
 
     A null or empty text is stored as the end id alone. Every row is stored: rows without an id
     come last, and rows that share one follow the hash of their text. No rows make an empty store.
-    Texts are encoded twice, to count and to write, which spares a copy of all ids on disk.
+    Texts are encoded once. Their ids wait, compressed, in Spark's cache until the ranks are known.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     shared_encoder = spark.sparkContext.broadcast(encoder)
-
-    ranks = _rank_by_frequency(texts, shared_encoder)
-    spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
-    token_ids = ranks["token_id"].to_numpy()
-    rank_of_id = np.zeros(token_ids.max(initial=0) + 1, np.uint32)
-    rank_of_id[token_ids] = ranks["rank"].to_numpy()
-
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    coded = _code_shards(shards, shared_encoder, spark.sparkContext.broadcast(rank_of_id))
-    coded.write.parquet(f"{folder}/documents", compression="none")
+    with cached(_encode_documents(docs, shared_encoder)) as encoded:
+        ranks = _rank_by_frequency(encoded, shared_encoder)
+        spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
+        token_ids = ranks["token_id"].to_numpy()
+        rank_of_id = np.zeros(token_ids.max(initial=0) + 1, np.uint32)
+        rank_of_id[token_ids] = ranks["rank"].to_numpy()
+
+        order = [F.asc_nulls_last("doc_id"), "digest"]
+        shards = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+        coded = _code_shards(shards, shared_encoder, spark.sparkContext.broadcast(rank_of_id))
+        coded.write.parquet(f"{folder}/documents", compression="none")
 
     written = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
     sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("size")).toArrow().sort_by("shard")
@@ -126,21 +137,46 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
-def _rank_by_frequency(texts: DataFrame, encoder: Broadcast) -> pa.Table:
+def _encode_documents(docs: DataFrame, encoder: Broadcast) -> DataFrame:
+    def compress(texts: pa.Array) -> dict:
+        ids = encoder.value.encode(texts)
+        rows = Ragged(ids.values.astype(encoder.value.id_type), ids.offsets).to_binary()
+        codec = pa.Codec("zstd")
+        packs = [codec.compress(row.as_buffer(), asbytes=True) for row in rows]
+        return {"n_tokens": ids.lengths, "ids": pa.array(packs, pa.binary())}
+
+    found = over_texts(compress, "n_tokens long, ids binary", PORTION_BYTES).alias("found")
+    keys = F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("digest")
+    return docs.select(*keys, found).select("doc_id", "digest", "found.*")
+
+
+def _decompressed(
+    batches: Iterator[pa.RecordBatch], id_type: np.dtype
+) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """Portions of encoded documents, with their ids."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        counts = batch["n_tokens"].to_numpy()
+        for first, end in portions(offsets_of(counts), _TOKENS_AT_ONCE):
+            sizes = (counts[first:end] * id_type.itemsize).tolist()
+            data = b"".join(map(codec.decompress, batch["ids"][first:end].to_pylist(), sizes))
+            ids = Ragged.of_lengths(np.frombuffer(data, id_type), counts[first:end])
+            yield batch[first:end], ids
+
+
+def _rank_by_frequency(encoded: DataFrame, encoder: Broadcast) -> pa.Table:
     """At most a row per id of the vocabulary. Equally frequent ids rank in their own order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for batch in batches:
-            for rows in text_portions(batch["text"], PORTION_BYTES):
-                ids = encoder.value.encode(batch["text"][rows]).values
-                counts = np.bincount(ids, minlength=len(totals))
-                counts[: len(totals)] += totals
-                totals = counts
+        for _, ids in _decompressed(batches, encoder.value.id_type):
+            counts = np.bincount(ids.values, minlength=len(totals))
+            counts[: len(totals)] += totals
+            totals = counts
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"token_id": seen.astype(np.int32), "frequency": totals[seen]})
 
-    counts = map_batches(texts.select("text"), count, "token_id int, frequency long")
+    counts = map_batches(encoded, count, "token_id int, frequency long")
     totals = counts.groupBy("token_id").agg(F.sum("frequency").alias("frequency")).toArrow()
     ranked = totals.sort_by([("frequency", "descending"), ("token_id", "ascending")])
     return ranked.append_column("rank", pa.array(np.arange(len(ranked), dtype=np.int32)))
@@ -149,20 +185,18 @@ def _rank_by_frequency(texts: DataFrame, encoder: Broadcast) -> pa.Table:
 def _code_shards(shards: DataFrame, encoder: Broadcast, rank_of_id: Broadcast) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for rows in text_portions(batch["text"], PORTION_BYTES):
-                ids = encoder.value.encode(batch["text"][rows])
-                control, data = varbyte.encode(Ragged(rank_of_id.value[ids.values], ids.offsets))
-                yield pa.record_batch(
-                    {
-                        "shard": np.full(len(ids.lengths), shard, np.int32),
-                        "doc_id": batch["doc_id"][rows],
-                        "offset": offset + ids.offsets[:-1],
-                        "n_tokens": ids.lengths,
-                        "control": control.to_binary().cast(pa.binary()),
-                        "data": data.to_binary().cast(pa.binary()),
-                    }
-                )
-                offset += len(ids.values)
+        for rows, ids in _decompressed(batches, encoder.value.id_type):
+            control, data = varbyte.encode(Ragged(rank_of_id.value.take(ids.values), ids.offsets))
+            yield pa.record_batch(
+                {
+                    "shard": np.full(len(rows), shard, np.int32),
+                    "doc_id": rows["doc_id"],
+                    "offset": offset + ids.offsets[:-1],
+                    "n_tokens": ids.lengths,
+                    "control": control.to_binary().cast(pa.binary()),
+                    "data": data.to_binary().cast(pa.binary()),
+                }
+            )
+            offset += len(ids.values)
 
     return map_batches(shards, code, _DOCUMENTS)
