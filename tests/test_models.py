@@ -14,7 +14,7 @@ from tests.archives import as_frame, at, awkward_tables, sample_archive, silver_
 from tests.cases import concurrent_cases
 from tests.comparison import assert_same_rows, tuples
 from tillwater.models.anomalies import session_anomaly_scores
-from tillwater.models.forecast import forecast_orders, order_volume_forecast
+from tillwater.models.forecast import HALF_LIFE_DAYS, forecast_orders, order_volume_forecast
 from tillwater.models.holdout import CUTOFF, HORIZON
 from tillwater.models.imputation import impute_amounts, order_amount_imputation
 from tillwater.models.propensity import purchase_propensity
@@ -154,6 +154,16 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert_same_rows(tuples(forecast), expected)
 
 
+def test_old_orders_count_in_the_forecast_by_their_age(spark):
+    rows = [
+        silver_event("e", CUTOFF - timedelta(days=age), event_type=ORDER, country=country)
+        for country, age in (("recent", 1), ("old", 1 + 5 * HALF_LIFE_DAYS))
+    ]
+    forecast = forecast_orders(as_frame(spark, "silver_history", rows), CUTOFF.date())
+    totals = dict(tuples(forecast.groupBy("country").sum("forecast_orders")))
+    assert totals["recent"] > 0 and totals["old"] == pytest.approx(totals["recent"] / 32)
+
+
 def test_imputed_amounts_halve_the_error_of_one_median(spark, sample, sample_events):
     training = sample_events.query("event_type == @ORDER and amount > 0 and event_ts < @CUTOFF")
     holdout = as_pandas(order_amount_imputation(spark, sample)).query("role == 'holdout'")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import is_order
@@ -12,58 +12,64 @@ from tillwater.models.holdout import CUTOFF, HORIZON
 from tillwater.sources import archive
 from tillwater.storage.scratch import materialize
 
-TRAINING_WEEKS = 8
+HALF_LIFE_DAYS = 14
 WEEK = 7
 
 
 def forecast_orders(silver: DataFrame, first_day: date, days: int = HORIZON.days) -> DataFrame:
     """Forecast orders per country for some days, beside the actual and last week's counts.
 
-    The forecast is the country's mean weekly orders times the share of a week's orders that
-    falls on that weekday. The shares are pooled over all countries, because a small country's
-    own would be mostly noise. Nothing from `first_day` on is used.
+    The forecast is the mean orders on that weekday times the country's share of all orders.
+    Weekdays are pooled over all countries, because a small country's own would be mostly noise.
+    Every order before `first_day` counts, with a weight that halves every `HALF_LIFE_DAYS`.
     """
     ahead = F.datediff(utc_date("event_ts"), F.lit(first_day)).alias("ahead")
     daily = materialize(silver.where(is_order()).groupBy("country", ahead).count())
     ahead, orders = F.col("ahead"), F.col("count")
 
-    in_training = ahead.between(-TRAINING_WEEKS * WEEK, -1)
-    pooled = dict(daily.where(in_training).groupBy(ahead).agg(F.sum(orders)).collect())
+    pooled = dict(daily.where(ahead < 0).groupBy(ahead).agg(F.sum(orders)).collect())
     shares = F.lit(_weekday_shares(pooled))
+    weighted = F.when(ahead < 0, orders * _weight(max(pooled, default=0) - ahead))
 
     near = F.when(ahead.between(-WEEK, days - 1), F.struct(ahead, orders))
     countries = daily.groupBy("country").agg(
-        F.min(ahead).alias("first_order"),
-        or_zero(F.sum(F.when(in_training, orders))).alias("training_orders"),
+        F.sum(weighted).alias("weighted_orders"),
         F.map_from_entries(F.collect_list(near)).alias("orders_on"),
     )
     return (
-        countries.where(F.col("first_order") < 0)
+        countries.where(F.col("weighted_orders").isNotNull())
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "country",
             F.date_add(F.lit(first_day), ahead).alias("forecast_date"),
-            (F.col("training_orders") * shares[ahead % WEEK]).alias("forecast_orders"),
+            (F.col("weighted_orders") * shares[ahead % WEEK]).alias("forecast_orders"),
             or_zero(F.col("orders_on")[ahead % WEEK - WEEK]).alias("naive_orders"),
             or_zero(F.col("orders_on")[ahead]).alias("actual_orders"),
         )
     )
 
 
+def _weight(age_in_days: Column | int) -> Column | float:
+    return 0.5 ** (age_in_days / HALF_LIFE_DAYS)
+
+
 def _weekday_shares(orders_by_day: dict[int, int]) -> list[float]:
-    """For each of the next seven days, its weekday's mean orders as a share of all in training.
+    """For each of the next seven days, its weekday's mean orders as a share of all, by weight.
 
-    Days count back from -1. Those before the first order are no part of the history, and a
-    weekday that the history lacks gets the mean of all days.
+    Days count back from -1. Those before the first order and in weeks without any are no part
+    of the history, and a weekday that the history lacks gets the mean of all days.
     """
     if not orders_by_day:
         return [0.0] * WEEK
-    history = range(min(orders_by_day), 0)
-    total = sum(orders_by_day.values())
+    first, latest = min(orders_by_day), max(orders_by_day)
+    in_busy_weeks = {day - day % WEEK + step for day in orders_by_day for step in range(WEEK)}
+    weights = {day: _weight(latest - day) for day in in_busy_weeks if day >= first}
+    weighted = {day: orders_by_day.get(day, 0) * weight for day, weight in weights.items()}
     shares = []
     for weekday in range(WEEK):
-        alike = [day for day in history if day % WEEK == weekday] or history
-        shares.append(sum(orders_by_day.get(day, 0) for day in alike) / len(alike) / total)
+        alike = [day for day in weights if day % WEEK == weekday] or weights
+        mean = sum(map(weighted.get, alike)) / sum(map(weights.get, alike))
+        shares.append(mean / sum(weighted.values()))
     return shares
 
 

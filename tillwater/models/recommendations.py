@@ -9,11 +9,11 @@ from tillwater.models.holdout import CUTOFF, happened_before
 from tillwater.operators.joins import union_all
 from tillwater.operators.ordered import Next, SumSoFar, along
 from tillwater.operators.ranking import top_per_key
+from tillwater.operators.top_scores import best_new_targets
 from tillwater.sources import archive
 from tillwater.storage.lake import Lake
 from tillwater.storage.scratch import materialize
 
-NEIGHBOURS = 25
 # How much a neighbour is marked down for being popular with everyone, as a power of its users.
 POPULARITY_DISCOUNT = 0.25
 _PAIR = ["user_id", "product_id"]
@@ -22,9 +22,9 @@ _PAIR = ["user_id", "product_id"]
 def recommend(silver: DataFrame, count: int = 10) -> DataFrame:
     """For each user, the `count` best products that they have no event with.
 
-    This is an item-to-item nearest-neighbour model. A product scores the sum, over the user's
-    own products that have it as a neighbour, of their interest times the similarity. Users
-    with too few such products get the most popular ones they haven't seen, with score 0.
+    This is an item-to-item model. A product scores the sum, over all the user's own products
+    that have it as a neighbour, of their interest times the similarity. Users with too few
+    such products get the most popular ones they haven't seen, with score 0.
     """
     events = silver.where(F.col("product_id").isNotNull())
     # An event of an unknown type shows as much interest as a view.
@@ -32,13 +32,9 @@ def recommend(silver: DataFrame, count: int = 10) -> DataFrame:
     interests = materialize(events.groupBy(_PAIR).agg(interest))
     audiences = materialize(interests.groupBy("product_id").agg(F.count("*").alias("users")))
 
-    scored = (
-        interests.join(materialize(_neighbours(events, audiences)), "product_id")
-        .groupBy("user_id", F.col("neighbour").alias("product_id"))
-        .agg(F.sum(F.col("interest") * F.col("similarity")).alias("score"))
-        .join(interests, _PAIR, "left_anti")
-    )
-    learned = materialize(top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count))
+    choices = interests.toDF("chooser", "source", "interest")
+    best = best_new_targets(choices, _similarities(events, audiences), count)
+    learned = materialize(best.withColumnsRenamed({"chooser": "user_id", "target": "product_id"}))
     both = union_all([learned, _popular_unseen(interests, learned, audiences, count)])
     order = [F.asc_nulls_last("position"), "popularity"]
     return top_per_key(both, ["user_id"], order, count).select(
@@ -46,22 +42,20 @@ def recommend(silver: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _neighbours(events: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each product's most similar products. Using consecutive events keeps the cost linear."""
+def _similarities(events: DataFrame, audiences: DataFrame) -> DataFrame:
+    """How similar each neighbour is to a product. Consecutive events keep the cost linear."""
     moves = along(events, ["user_id"], EVENT_ORDER, next=Next("product_id"))
     both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
     discount = F.pow("neighbour_users", POPULARITY_DISCOUNT)
-    similar = (
+    return (
         moves.where(F.col("next") != F.col("product_id"))
         .select(both_ways.alias("product_id", "neighbour"))
         .groupBy("product_id", "neighbour")
         .count()
         .join(audiences.toDF("neighbour", "neighbour_users"), "neighbour")
-        .select("product_id", "neighbour", (F.col("count") / discount).alias("strength"))
-    )
-    nearest = top_per_key(similar, ["product_id"], [F.desc("strength"), "neighbour"], NEIGHBOURS)
-    return nearest.join(audiences, "product_id").select(
-        "product_id", "neighbour", (F.col("strength") / F.col("users")).alias("similarity")
+        .join(audiences, "product_id")
+        .select("product_id", "neighbour", F.col("count") / discount / F.col("users"))
+        .toDF("source", "target", "strength")
     )
 
 
