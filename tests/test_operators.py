@@ -3,12 +3,14 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tests.archives import at
 from tests.comparison import assert_same_rows, tuples
 from tillwater.operators import cooccurrence
 from tillwater.operators.cooccurrence import frequent_sets, top_partners
-from tillwater.operators.graphs import connected_components, page_rank, propagate
+from tillwater.operators.graphs import connected_components, page_rank, propagate, spread_links
 from tillwater.operators.joins import join_aggregate, join_null_safe
 from tillwater.operators.lookback import look_back
 from tillwater.operators.ordered import (
@@ -31,6 +33,8 @@ from tillwater.operators.ordered import (
 )
 from tillwater.operators.quantiles import medians, nearest_rank, values_at_ranks
 from tillwater.operators.ranking import first_per_key
+from tillwater.operators.top_scores import best_new_targets
+from tillwater.storage.scratch import cached
 
 KEYS = ("hot", "hot", "hot", None, None, "", "a", "b")
 
@@ -206,6 +210,55 @@ def test_frequent_sets_count_large_baskets_in_full(spark, baskets):
     assert_same_rows(tuples(frequent_sets(as_members(spark, baskets), 4, at_least=4)), expected)
 
 
+def test_pairs_that_no_large_basket_holds_stay_out_of_the_tiles(spark, monkeypatch):
+    def count_nothing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return iter([])
+
+    monkeypatch.setattr(cooccurrence, "SMALL_BASKET", 2)
+    monkeypatch.setattr(cooccurrence, "_tile_counter", lambda *_, **__: count_nothing)
+    outside = top_partners(as_members(spark, ["abc", "ab", "ax", "xy"]), 5, at_least=1)
+    assert {item + partner for item, partner, *_ in tuples(outside)} == {"ax", "xa", "xy", "yx"}
+
+
+@pytest.mark.parametrize("depth", [1, 8, 32])
+def test_best_targets_equal_a_ranking_over_all_links(spark, depth):
+    random = Random(3)
+    links = [(a, b, random.random() ** 9) for a in range(70) for b in random.sample(range(70), 60)]
+    interests = [
+        (chooser, source, random.random())
+        for chooser, size in enumerate([1, 2, 3, 5, 8] * 4 + [40, 68, 70])
+        for source in random.sample(range(70), size)
+    ]
+    scores = Counter()
+    for chooser, source, interest in interests:
+        scores.update({(chooser, b): interest * link for a, b, link in links if a == source})
+    own = {(chooser, source) for chooser, source, _ in interests}
+    ranking = sorted((a, -score, b) for (a, b), score in scores.items() if (a, b) not in own)
+    expected = [
+        (chooser, target, -negated, position)
+        for group in grouped(ranking).values()
+        for position, (chooser, negated, target) in enumerate(group[:4], start=1)
+    ]
+    best = best_new_targets(
+        spark.createDataFrame(interests, "chooser int, source int, interest double"),
+        spark.createDataFrame(links, "source int, target int, strength double"),
+        count=4,
+        depth=depth,
+    )
+    assert_same_rows(tuples(best), expected)
+
+
+def test_no_task_holds_all_links_of_a_hub(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 8})
+    source = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    shares = session.range(900).select(source, "id", F.lit(0.5)).toDF("source", "target", "share")
+    with cached(spread_links(shares)[0]) as links:
+        per_task = links.where("source = -1").groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in tuples(per_task)) < 150
+    reached = propagate(session.createDataFrame([(-1, 1.0)], "node long, value double"), shares, 1)
+    assert_same_rows(tuples(reached), [(node, 0.5) for node in range(0, 900, 3)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = Random(7).sample(range(100), 100)
     links = [*pairwise(chain), *[(250, spoke) for spoke in range(200, 240)], (300, 300), (250, 200)]

@@ -77,8 +77,8 @@ def navigation_rank(silver: DataFrame, iterations: int = 20, damping: float = 0.
 def order_probabilities(silver: DataFrame, steps: int = 20) -> DataFrame:
     """For viewing or carting each product, the chance of any order within `steps` events.
 
-    Sessions are taken as a Markov chain in which all orders are one state that is never left.
-    Its value of 1 is passed backward along the observed transitions.
+    Sessions are taken as a Markov chain. A state's chance is that of an order coming next, plus
+    the chances of the states that may come instead, passed backward along the transitions.
     """
     product = F.when(~is_order(), F.col("product_id")).alias("product_id")
     states = silver.withColumn("state", F.struct("event_type", product))
@@ -86,15 +86,11 @@ def order_probabilities(silver: DataFrame, steps: int = 20) -> DataFrame:
     transitions = materialize(moves.groupBy("state", "next").count())
     visits = materialize(transitions.groupBy("state").agg(F.sum("count").alias("visits")))
 
-    ordered = transitions.where(F.col("next.event_type") == ORDER).select("next").distinct()
-    backward = (
-        transitions.where(F.col("next").isNotNull())
-        .join(visits, "state")
-        .select("next", "state", ratio("count", "visits"))
-        .union(ordered.select("next", "next", F.lit(1.0)))
-        .toDF("source", "target", "share")
-    )
-    chances = propagate(ordered.select("next", F.lit(1.0)).toDF("node", "value"), backward, steps)
+    backward = transitions.join(visits, "state").select("next", "state", ratio("count", "visits"))
+    backward = backward.toDF("source", "target", "share")
+    to_order = F.col("source.event_type") == ORDER
+    at_once = materialize(backward.where(to_order).select("target", "share").toDF("node", "value"))
+    chances = propagate(at_once, backward.where(~to_order), steps - 1, renewed=at_once)
     return visits.join(chances.toDF("state", "value"), "state", "left").select(
         "state.*", "visits", F.least(or_zero("value"), F.lit(1.0)).alias("order_probability")
     )

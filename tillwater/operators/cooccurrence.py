@@ -4,7 +4,8 @@ Listing the pairs of a basket is quadratic, and a crawler's session can hold the
 So only baskets of at most `SMALL_BASKET` items list theirs, which bounds the rows per item.
 Larger baskets never become pairs: the matrix of counts is cut into tiles by hashing both items,
 each tile is sent the slices of those baskets that fall into it, and a task adds them to an
-array of fixed size. Only the cells that the caller wants leave the task.
+array of fixed size. Only the cells that the caller wants leave the task. A pair from small
+baskets joins its tile only if some large basket could hold both its items.
 """
 
 import math
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.numbers import or_zero
 from tillwater.operators.joins import union_all
 from tillwater.operators.ranking import top_per_key
 from tillwater.storage.scratch import materialize
@@ -66,7 +68,7 @@ def frequent_sets(members: DataFrame, max_size: int, at_least: int) -> DataFrame
     in_small = _grown(_next_items(baskets.small.select(no_items, F.col("items").alias("rest"))))
     in_large = baskets.large and baskets.large.select("basket", F.array("item").alias("left"))
     levels = [singles]
-    for _ in range(max_size - 1):
+    for size in range(2, max_size + 1):
         candidates = _next_items(in_small)
         pairs = _count(candidates)
         if in_large is not None:
@@ -74,11 +76,13 @@ def frequent_sets(members: DataFrame, max_size: int, at_least: int) -> DataFrame
             pairs = _add_large_sets(pairs, in_large, baskets.large, sizes, at_least)
         frequent = materialize(pairs.where(F.col("together") >= at_least))
         levels.append(frequent)
-        in_small = _grown(candidates.join(frequent, ["left", "right"], "left_semi"))
+        if size == max_size:
+            break
+        in_small = materialize(_grown(candidates.join(frequent, ["left", "right"], "left_semi")))
         if in_large is not None:
             held = baskets.large.toDF("basket", "right")
             extended = in_large.join(frequent.drop("together"), "left")
-            in_large = _grown(extended.join(held, ["basket", "right"], "left_semi"))
+            in_large = materialize(_grown(extended.join(held, ["basket", "right"], "left_semi")))
     return _grown(union_all(levels[1:])).withColumnRenamed("left", "items")
 
 
@@ -136,6 +140,11 @@ def _add_large(
     def slices(side: str, members: DataFrame) -> DataFrame:
         return members.groupBy("basket", band(side, "item")).agg(F.collect_list("item").alias(side))
 
+    def signatures(side: str, members: DataFrame) -> DataFrame:
+        """A bit for each large basket of an item. Items without a common bit share none."""
+        bit = F.expr("shiftleft(1L, int(pmod(xxhash64(basket), 64)))")
+        return members.groupBy("item").agg(F.bit_or(bit)).toDF(side, f"{side}_signature")
+
     right_slices = slices("right", rights)
     reached = right_slices.groupBy("basket").agg(F.collect_list("right_band").alias("reached"))
     from_large = (
@@ -146,11 +155,17 @@ def _add_large(
         .join(right_slices, ["basket", "right_band"])
         .select("left_band", "right_band", "left", "right", F.lit(1).alias("together"))
     )
-    from_small = pairs.select(
+    signed = pairs.join(signatures("left", lefts), "left", "left")
+    signed = signed.join(signatures("right", rights), "right", "left")
+    shared_bits = F.col("left_signature").bitwiseAND(F.col("right_signature"))
+    may_meet = (or_zero(shared_bits) != 0).alias("may_meet")
+    pairs = materialize(signed.select("left", "right", "together", may_meet))
+    from_small = pairs.where("may_meet").select(
         band("left", "left"), band("right", "right"), F.array("left"), F.array("right"), "together"
     )
     tiles = from_large.union(from_small).groupBy("left_band", "right_band")
-    return tiles.applyInArrow(keep, "left string, right string, together long")
+    counted = tiles.applyInArrow(keep, "left string, right string, together long")
+    return counted.union(pairs.where(~F.col("may_meet")).drop("may_meet"))
 
 
 def _tile_counter(at_least: int, top: int | None = None) -> Callable:
@@ -166,6 +181,12 @@ def _tile_counter(at_least: int, top: int | None = None) -> Callable:
         offsets = lists.offsets.to_numpy()
         return known[coded.indices.to_numpy()], offsets - offsets[0]
 
+    def membership(slots: np.ndarray, at: np.ndarray, chosen: np.ndarray, width: int) -> np.ndarray:
+        """A row of ones and zeros for each chosen list. Such lists each stand for one basket."""
+        matrix, lengths = np.zeros((chosen.sum(), width), np.float32), np.diff(at)
+        matrix[np.arange(len(matrix)).repeat(lengths[chosen]), slots[chosen.repeat(lengths)]] = 1
+        return matrix
+
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_slots, column_slots = {}, {}
         tile = np.zeros((0, 0), dtype=np.int64)
@@ -178,10 +199,10 @@ def _tile_counter(at_least: int, top: int | None = None) -> Callable:
             single = (np.diff(row_at) == 1) & (np.diff(column_at) == 1)
             cells = rows[row_at[:-1][single]], columns[column_at[:-1][single]]
             np.add.at(tile, cells, weights[single])
-            for at in np.flatnonzero(~single):
-                some_rows = rows[row_at[at] : row_at[at + 1]]
-                some_columns = columns[column_at[at] : column_at[at + 1]]
-                tile[np.ix_(some_rows, some_columns)] += weights[at]
+            if not single.all():
+                in_rows = membership(rows, row_at, ~single, len(row_slots))
+                in_columns = membership(columns, column_at, ~single, len(column_slots))
+                tile += (in_rows.T @ in_columns).astype(np.int64)
 
         row_items, column_items = pa.array(list(row_slots)), pa.array(sorted(column_slots))
         tile = tile[:, [column_slots[item] for item in sorted(column_slots)]]

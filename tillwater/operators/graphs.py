@@ -1,5 +1,8 @@
 """Iterative graph operators. Steps are written to scratch space, so lineage stays short."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tillwater.operators.joins import join_aggregate
 from tillwater.storage.scratch import Stages, cached, materialize
 
 _STEPS_PER_WRITE = 5
+_SALTS_PER_SHARE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,35 +77,66 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
     scores = nodes.select("node", F.lit(1 / count).alias("value"))
     stages = Stages()
-    with cached(_by_source(shares)) as links:
+    with _laid_out(shares) as flows_from:
         for _ in range(iterations):
             flow = Observation()
-            inflow = stages.advance(_step(scores, links).observe(flow, F.sum("value").alias("sum")))
+            observed = _inflow(flows_from(scores)).observe(flow, F.sum("value").alias("sum"))
+            inflow = stages.advance(observed)
             # Scores sum to 1, so all that did not flow along edges is spread evenly.
             scores = inflow.withColumn("value", F.col("value") + (1 - flow.get["sum"]) / count)
     return nodes.join(scores.withColumnRenamed("value", "score"), "node")
 
 
-def propagate(values: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+def propagate(
+    values: DataFrame, shares: DataFrame, steps: int, renewed: DataFrame | None = None
+) -> DataFrame:
     """Pass each `node`'s `value` from `source` to `target`, times `share`, for some steps.
 
-    Nodes that get nothing in the last step have no row.
+    The values in `renewed` are added after every step. Nodes that get nothing have no row.
     """
     stages = Stages()
-    with cached(_by_source(shares)) as links:
+    with _laid_out(shares) as flows_from:
         for step in range(1, steps + 1):
-            values = _step(values, links)
+            values = _inflow(flows_from(values), renewed)
             if step % _STEPS_PER_WRITE == 0 or step == steps:
                 values = stages.advance(values)
     return values
 
 
-def _by_source(shares: DataFrame) -> DataFrame:
-    """Links laid out so that each step has to shuffle and sort only the values."""
-    return shares.repartition("source").sortWithinPartitions("source")
-
+def spread_links(shares: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links partitioned by `source` and `salt`, and the hubs with their number of `salts`.
 
-def _step(values: DataFrame, links: DataFrame) -> DataFrame:
-    flows = links.join(values.withColumnRenamed("node", "source"), "source")
-    inflow = F.sum(F.col("value") * F.col("share")).alias("value")
-    return flows.groupBy(F.col("target").alias("node")).agg(inflow)
+    A hub has more than a partition's share of the links, so there are fewer hubs than partitions.
+    """
+    partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = shares.count() // partitions + 1
+    crowded = shares.groupBy("source").count().where(F.col("count") > fair_share)
+    salts = F.ceil(_SALTS_PER_SHARE * F.col("count") / fair_share).alias("salts")
+    hubs = materialize(crowded.select("source", salts))
+    salt = F.pmod(F.xxhash64("target"), F.coalesce("salts", F.lit(1))).alias("salt")
+    salted = shares.join(F.broadcast(hubs), "source", "left").select(*shares.columns, salt)
+    return salted.repartition("source", "salt").sortWithinPartitions("source", "salt"), hubs
+
+
+@contextmanager
+def _laid_out(shares: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """What flows from given values, over links that need not be shuffled or sorted again."""
+    links, hubs = spread_links(materialize(shares))
+    has_hubs = not hubs.isEmpty()
+
+    def flows_from(values: DataFrame) -> DataFrame:
+        senders, salts = values.withColumnRenamed("node", "source"), F.lit(1).cast("long")
+        if has_hubs:
+            senders = senders.join(F.broadcast(hubs), "source", "left")
+            salts = F.coalesce("salts", salts)
+        salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        flows = links.join(senders.withColumn("salt", salt), ["source", "salt"])
+        return flows.select("target", F.col("value") * F.col("share")).toDF("node", "value")
+
+    with cached(links):
+        yield flows_from
+
+
+def _inflow(flows: DataFrame, renewed: DataFrame | None = None) -> DataFrame:
+    arriving = flows if renewed is None else flows.unionByName(renewed)
+    return arriving.groupBy("node").agg(F.sum("value").alias("value"))
