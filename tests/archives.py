@@ -56,6 +56,8 @@ NOT_OBJECTS = (
     '{"event_id": "a"}{"event_id": "b"}',
     '{"event_id": "a"},{"event_id": "b"}',
     '{"event_id": "a"}]}',
+    '{"event_id":"a"}],"items":[{"event_id":"b"}',
+    '{"event_id":"x"},{"__end_of_text__":1}]} junk',
     '[{"event_id": "a"}]',
     "{'event_id': 'a'}",
     '{"amount": NaN}',

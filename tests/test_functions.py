@@ -18,7 +18,15 @@ from tillwater.functions.json import (
     with_json_fields,
     with_member,
 )
-from tillwater.functions.numbers import money, money_sum, rounded_ratio, whole_quotient
+from tillwater.functions.numbers import (
+    add_subtotals,
+    as_amount,
+    money,
+    money_sum,
+    rounded_ratio,
+    subtotal,
+    whole_quotient,
+)
 from tillwater.functions.text import is_blank
 from tillwater.functions.time import HOUR, floor_time, parse_time, utc_date, week_start
 from tillwater.schema import event_subschema
@@ -109,6 +117,13 @@ def test_sums_of_cents_are_exact(spark, cents):
     assert total == [float(Decimal(sum(cents)) / 100)]
 
 
+def test_subtotals_keep_their_cents_however_large_they_grow(spark):
+    rows = [(1, 9e14), (1, 9e14), (1, 0.01), (2, -9e14), (2, -9e14)]
+    days = spark.createDataFrame(rows, "day int, amount double").groupBy("day")
+    total = days.agg(subtotal("amount").alias("sum")).agg(as_amount(add_subtotals("sum")))
+    assert tuples(total) == [(0.01,)]
+
+
 def test_blank_text(spark):
     texts = ["", " \t", "\u2003", " x "]
     assert evaluate(spark, is_blank(F.col("value")), texts) == [True, True, True, False]

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import funnel_counts, is_order, order_amount, sums
-from tillwater.functions.numbers import money_sum, or_zero, ratio, rounded_ratio
+from tillwater.functions.numbers import (
+    add_subtotals,
+    as_amount,
+    or_zero,
+    ratio,
+    rounded_ratio,
+    subtotal,
+)
 from tillwater.functions.time import utc_date, week_start
 from tillwater.operators.joins import union_all
 from tillwater.sources import archive
@@ -22,18 +29,18 @@ def kpis_by_day(silver: DataFrame) -> DataFrame:
         .groupBy(*day, "user_id")
         .agg(
             *funnel_counts(),
-            money_sum(order_amount()).alias("revenue"),
+            subtotal(order_amount()).alias("revenue"),
             F.count_if(is_order() & F.col("amount").isNotNull()).alias("amounts"),
         )
     )
     per_day = per_user.groupBy(day).agg(
         *sums("views", "carts", "orders", "amounts"),
-        money_sum("revenue").alias("revenue"),
+        add_subtotals("revenue").alias("revenue"),
         F.count("*").alias("users"),
         F.count_if(F.col("orders") > 0).alias("buyers"),
     )
     days_so_far = Window.partitionBy("country").orderBy("event_date")
-    to_date = money_sum("revenue", over=days_so_far)
+    to_date = as_amount(add_subtotals("revenue", over=days_so_far))
     return per_day.select(
         *day,
         "views",
@@ -42,8 +49,8 @@ def kpis_by_day(silver: DataFrame) -> DataFrame:
         "users",
         "buyers",
         ratio(F.col("buyers") * 100, "users").alias("conversion_pct"),
-        or_zero("revenue").alias("revenue"),
-        ratio("revenue", "amounts").alias("avg_basket"),
+        or_zero(as_amount("revenue")).alias("revenue"),
+        ratio(as_amount("revenue"), "amounts").alias("avg_basket"),
         or_zero(to_date).alias("revenue_to_date"),
     )
 
@@ -61,7 +68,7 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
         .groupBy("currency", *dimensions, "user_id")
         .agg(
             F.count("*").alias("orders"),
-            money_sum(order_amount()).alias("spent"),
+            subtotal(order_amount()).alias("spent"),
             F.count("amount").alias("amounts"),
         )
     )
@@ -74,8 +81,8 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
         F.grouping_id().cast("int").alias("rolled_up"),
         *sums("orders"),
         F.count_distinct("user_id").alias("buyers"),
-        money_sum("spent").alias("revenue"),
-        ratio(money_sum("spent"), F.sum("amounts")).alias("avg_basket"),
+        as_amount(add_subtotals("spent")).alias("revenue"),
+        ratio(as_amount(add_subtotals("spent")), F.sum("amounts")).alias("avg_basket"),
     )
     figures = ["orders", "buyers", "revenue", "avg_basket"]
     return cube.select("currency", "rolled_up", *dimensions, *figures)
@@ -84,7 +91,7 @@ def revenue_subtotals(silver: DataFrame) -> DataFrame:
 def weekly_cohorts(silver: DataFrame) -> DataFrame:
     """For the users first seen in each week: how many return, order and spend in later weeks."""
     user_weeks = silver.groupBy("user_id", week_start("event_ts").alias("week")).agg(
-        F.some(is_order()).alias("ordered"), money_sum(order_amount()).alias("spent")
+        F.some(is_order()).alias("ordered"), subtotal(order_amount()).alias("spent")
     )
     week_offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     cohorts = (
@@ -93,7 +100,7 @@ def weekly_cohorts(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("active_users"),
             F.count_if("ordered").alias("buyers"),
-            or_zero(money_sum("spent")).alias("revenue"),
+            or_zero(as_amount(add_subtotals("spent"))).alias("revenue"),
         )
     )
     # Every member is active in the cohort's first week, so no week has more.

@@ -2,9 +2,12 @@
 
 `from_json` stops after the first value, so it takes `{"a": 1} junk` and `[{"a": 1}]` for
 objects. Here the text is parsed as the first item of a list that ends with a marker: the
-marker is found in second place only if the text was one whole object.
+marker is found in second place only if the text was one whole object. The names of the list and
+of the marker are drawn at random by each process, so a sender can imitate neither.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,7 +22,8 @@ from pyspark.sql.types import (
 
 from tillwater.functions.evaluation import evaluate_once
 
-_MARKER = StructField("__end_of_text__", StringType())
+_ITEMS = f"items_{token_hex(8)}"
+_MARKER = StructField(f"end_{token_hex(8)}", StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,7 +33,7 @@ _STRICT = {
 
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object. Never null."""
-    items = _parse_with_marker(text, StructType([_MARKER]))["items"]
+    items = _parse_with_marker(text, StructType([_MARKER]))[_ITEMS]
     return F.exists(F.array(items), lambda parsed: _sole_object(parsed).isNotNull())
 
 
@@ -43,7 +47,7 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
     # A complaint is about a wrong type or about broken syntax. Only then is it worth a second
     # parse to find out which.
     well_formed = F.col("_parsed.complaint").isNull() | is_json_object(F.col(text))
-    record = F.when(well_formed, _sole_object(F.col("_parsed.items")))
+    record = F.when(well_formed, _sole_object(F.col("_parsed")[_ITEMS]))
     records = evaluate_once(evaluate_once(rows, "_parsed", parsed), "_record", record)
     fields = {field.name: _field_value(F.col("_record"), field) for field in schema}
     return records.withColumns(fields).drop("_parsed", "_record")
@@ -55,7 +59,7 @@ def json_members(text: Column) -> Column:
     Read as text, the string "5" and the number 5 look alike. A space after every quotation
     mark keeps the JSON valid and makes strings, and only strings, start with a space.
     """
-    items = _parse_with_marker(_spaced(text), MapType(StringType(), StringType()))["items"]
+    items = _parse_with_marker(_spaced(text), MapType(StringType(), StringType()))[_ITEMS]
     return F.transform(F.array(items), _sole_object)[0]
 
 
@@ -91,8 +95,8 @@ def explode_members(rows: DataFrame, members: str) -> DataFrame:
 
 
 def _parse_with_marker(text: Column, item: DataType) -> Column:
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER.name}":true}}]}}'))
-    schema = StructType().add("items", ArrayType(item)).add("complaint", StringType())
+    listed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_MARKER.name}":true}}]}}'))
+    schema = StructType().add(_ITEMS, ArrayType(item)).add("complaint", StringType())
     return F.from_json(listed, schema, _STRICT)
 
 

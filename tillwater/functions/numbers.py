@@ -30,10 +30,25 @@ def whole_amount(exact: Column | str, rest: Column | str) -> Column:
     return F.coalesce(exact + rest, exact, rest)
 
 
-def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """The aggregate that adds amounts, or totals of them, exactly. Null if all are null."""
-    totals = [F.sum(money(amount)), F.sum(outsized(amount))]
-    return whole_amount(*[total.over(over) if over else total for total in totals])
+def money_sum(amount: Column | str) -> Column:
+    """The aggregate that adds amounts exactly, as a double. Null if all are null."""
+    return as_amount(subtotal(amount))
+
+
+def subtotal(amount: Column | str) -> Column:
+    """The aggregate that adds amounts to a total that can be added to others without rounding."""
+    return F.struct(F.sum(money(amount)).alias("exact"), F.sum(outsized(amount)).alias("rest"))
+
+
+def add_subtotals(total: Column | str, over: WindowSpec | None = None) -> Column:
+    """The aggregate that adds subtotals to a further one."""
+    sums = {part: F.sum(_column(total)[part]) for part in ("exact", "rest")}
+    return F.struct([(x.over(over) if over else x).alias(part) for part, x in sums.items()])
+
+
+def as_amount(total: Column | str) -> Column:
+    """A subtotal as a double, for a final result."""
+    return whole_amount(_column(total)["exact"], _column(total)["rest"])
 
 
 def or_zero(number: Column | str) -> Column:

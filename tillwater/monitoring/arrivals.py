@@ -61,13 +61,16 @@ def horizon_costs(
     """What a stream would get wrong if it waited for events, and remembered ids, only so long.
 
     Per source and horizon: the events and orders whose first copy came too late, and the events
-    that were sent again at least that long after their first copy.
+    that were sent again at least that long after their first copy. Of the readable copies in one
+    load, the first is the one with the earliest time, and then an order.
     """
     readable = _timed_rows(sources).dropna(subset=["event_id", "event_ts"])
+    is_other = (~is_order().eqNullSafe(True)).alias("is_other")
+    first = F.min(F.struct("ingested_at", "event_ts", is_other))
     events = readable.groupBy("source", "event_id").agg(
-        F.some(is_order()).alias("is_order"),
-        seconds_between(F.min("event_ts"), F.min("ingested_at")).alias("delay"),
-        seconds_between(F.min("ingested_at"), F.max("ingested_at")).alias("resent_after"),
+        (~first["is_other"]).alias("is_order"),
+        seconds_between(first["event_ts"], first["ingested_at"]).alias("delay"),
+        seconds_between(first["ingested_at"], F.max("ingested_at")).alias("resent_after"),
     )
 
     def costs(seconds: int) -> Column:

@@ -1,11 +1,15 @@
-WITH events AS (
-    SELECT source, bool_or(event_type = 'order_created') AS is_order,
-        epoch_us(min(ingested_at)) - epoch_us(min(ts)) AS delay,
-        epoch_us(max(ingested_at)) - epoch_us(min(ingested_at)) AS resent_after,
-        unnest([60, 600, 3600, 21600, 86400, 259200, 604800, 2592000])::BIGINT AS horizon_seconds
+WITH firsts AS (
+    SELECT source, (event_type = 'order_created') IS TRUE AS is_order,
+        epoch_us(ingested_at) - epoch_us(ts) AS delay,
+        epoch_us(max(ingested_at) OVER copies) - epoch_us(ingested_at) AS resent_after
     FROM {{both_bronze_paths}}
     WHERE event_id IS NOT NULL AND ts IS NOT NULL
-    GROUP BY source, event_id
+    WINDOW copies AS (PARTITION BY source, event_id)
+    QUALIFY row_number() OVER (copies ORDER BY ingested_at, ts, is_order DESC) = 1
+), events AS (
+    SELECT *,
+        unnest([60, 600, 3600, 21600, 86400, 259200, 604800, 2592000])::BIGINT AS horizon_seconds
+    FROM firsts
 )
 SELECT source, horizon_seconds, count(*) AS events,
     count(*) FILTER (delay >= horizon_seconds * 1000000) AS late_events,

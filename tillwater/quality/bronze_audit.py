@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.events import sums
-from tillwater.functions.numbers import money_sum, or_zero
+from tillwater.functions.numbers import money, or_zero, outsized, whole_amount
 from tillwater.functions.time import utc_date
 from tillwater.layers.silver import COPY_ORDER, defect, with_parsed_time
 from tillwater.operators.ranking import first_per_key
@@ -12,7 +12,7 @@ from tillwater.schema import EVENT_FIELDS, TEXT_FIELDS
 from tillwater.sources import archive
 from tillwater.storage.scratch import materialize
 
-_TALLIES = ("row_count", "amounts", "amount_sum")
+_TALLIES = ("row_count", "amounts", "exact")
 
 
 def row_accounting(bronze: DataFrame) -> DataFrame:
@@ -28,23 +28,25 @@ def row_accounting(bronze: DataFrame) -> DataFrame:
     )
     ledger = _tally(bronze, F.lit("duplicate")).union(
         _tally(chosen, F.coalesce(defect(), F.lit("kept"))).select(
-            "ingest_date", F.inline(F.array(booked, deducted))
+            "ingest_date", "outsized", F.inline(F.array(booked, deducted))
         )
     )
-    amount_sum = F.when(F.col("amounts") > 0, F.col("amount_sum"))
+    # Outsized amounts cancel by their count. As doubles they would swallow the others.
+    net = ledger.groupBy("ingest_date", "outsized", "outcome").agg(*sums(*_TALLIES))
+    total = whole_amount(F.sum("exact"), F.sum(F.col("outsized") * F.col("row_count")))
     return (
-        ledger.groupBy("ingest_date", "outcome")
-        .agg(*sums("row_count", "amounts"), money_sum("amount_sum").alias("amount_sum"))
-        .where(F.col("row_count") > 0)
-        .select("ingest_date", "outcome", "row_count", amount_sum.alias("amount_sum"))
+        net.where(F.col("row_count") > 0)
+        .groupBy("ingest_date", "outcome")
+        .agg(*sums("row_count"), F.when(F.sum("amounts") > 0, total).alias("amount_sum"))
     )
 
 
 def _tally(rows: DataFrame, outcome: Column) -> DataFrame:
-    return rows.groupBy(utc_date("ingested_at").alias("ingest_date"), outcome.alias("outcome")).agg(
+    day, rest = utc_date("ingested_at").alias("ingest_date"), outsized("amount").alias("outsized")
+    return rows.groupBy(day, rest, outcome.alias("outcome")).agg(
         F.count("*").alias("row_count"),
         F.count("amount").alias("amounts"),
-        money_sum("amount").alias("amount_sum"),
+        F.sum(money("amount")).alias("exact"),
     )
 
 
