@@ -9,8 +9,11 @@ import pytest
 from tests.archives import at, deliver, event, land, log_record, silver_event, write_archive
 from tests.comparison import tuples
 from tillwater.cli import main
+from tillwater.plans.quality_medallion import enforced_lake
 from tillwater.plans.realtime_ingest import realtime_bronze_table
+from tillwater.quality.enforcement import validated_silver_table
 from tillwater.queries import archive_queries
+from tillwater.schema import ORDER
 from tillwater.streaming.conversion import live_conversion
 
 
@@ -59,10 +62,44 @@ def test_compact_then_backfill_then_merge(lake, landed, in_lake, tmp_path):
     assert tuples(merged.select("event_id", "change")) == [("a", "inserted")]
 
 
+def test_the_jobs_work_on_one_anothers_tables(lake, inbox, landed, in_lake):
+    bronze, silver = lake.table("bronze", "events"), lake.table("silver", "events")
+    corrected = land(inbox, date(2026, 6, 2), event("b", user_id="u_2", country="ZZ"))
+    assert main(["batch", *landed, *in_lake, "--checked-at", "2026-06-02"]) == 0
+    corrected.write_text(corrected.read_text().replace("ZZ", "DE"))
+    dates = ["--first", "2026-06-02", "--last", "2026-06-02"]
+    assert main(["backfill", *landed, *in_lake, *dates]) == 0
+    assert main(["merge", "--source", bronze.location, *in_lake, "--fold"]) == 0
+    assert dict(tuples(silver.read().select("event_id", "country"))) == {"a": "FR", "b": "DE"}
+
+    assert main(["live", "conversion", "--source", silver.location, *in_lake]) == 2
+    assert main(["quality", *landed, *in_lake, "--rule", "german=country = 'DE'"]) == 0
+    validated = validated_silver_table(enforced_lake(lake)).location
+    assert main(["live", "conversion", "--source", validated, *in_lake]) == 0
+    assert tuples(live_conversion(lake).select("user_id")) == [("u_2",)]
+
+    assert main(["erase", *in_lake, "--inactive-since", "2026-06-02"]) == 0
+    assert tuples(silver.read().select("user_id")) == [("u_2",)]
+    assert main(["recall", *in_lake, str(corrected)]) == 0
+    assert bronze.read().isEmpty() and silver.read().isEmpty()
+
+
+def test_a_long_report_is_stored_and_printed_whole(lake, inbox, in_lake, capsys):
+    countries = [f"{n:080}" for n in range(250)]
+    land(inbox, date(2026, 6, 1), *[event(x, event_type=ORDER, country=x) for x in countries])
+    assert main(["batch", "--source", inbox, *in_lake, "--checked-at", "2026-06-02"]) == 0
+    printed = capsys.readouterr().out
+    assert all(label in printed for label in [*countries, "rows\tsilver\t250"])
+    assert lake.table("reports", "batch").read().count() == len(printed.splitlines()) - 1
+
+
 def test_realtime(lake, inbox, in_lake, tmp_path):
     deliver(inbox, "log_records", [log_record(1, event("a"))])
-    assert main(["realtime", "--source", inbox, "--landing", f"{tmp_path}/lines", *in_lake]) == 0
+    route = ["--source", inbox, "--landing", f"{tmp_path}/lines", *in_lake]
+    assert main(["realtime", *route]) == 0
     assert realtime_bronze_table(lake).read().count() == 1
+    assert main(["latency", *in_lake]) == 0
+    assert main(["dashboard", *route, "--batch-bytes", "1", "--checked-at", "2026-06-02"]) == 0
 
 
 def test_live(lake, inbox, in_lake):

@@ -19,9 +19,9 @@ from tillwater.ingest.compaction import compact_folder
 from tillwater.ingest.landing_audit import rescued_values
 from tillwater.ingest.log_landing import dead_letter_table, delivery_report, start_log_landing
 from tillwater.sources import replay
-from tillwater.sources.landing import read_landing
+from tillwater.sources.landing import parse_lines, read_landing, stream_landing
 from tillwater.sources.log import decode_records, stream_log
-from tillwater.streaming.runner import finish, running, start_batches
+from tillwater.streaming.runner import finish, running, start_append, start_batches
 
 JUNE_1, JUNE_2, JUNE_3 = (date(2026, 6, day) for day in (1, 2, 3))
 
@@ -76,7 +76,7 @@ def test_a_load_refuses_a_table_that_was_written_with_other_progress(bronze, inb
         load_bronze(inbox, replace(bronze, progress=f"{bronze.progress}-lost"))
 
 
-def test_a_load_refuses_a_table_whose_rows_it_would_hide(bronze, inbox):
+def test_a_load_refuses_a_table_whose_rows_it_would_repeat(bronze, inbox):
     backfilled = land(inbox, JUNE_1, event("a"))
     backfill_bronze(inbox, bronze, JUNE_1, JUNE_1)
     backfilled.unlink()
@@ -137,7 +137,7 @@ def test_a_backfill_refuses_settings_that_would_lose_rows(bronze, inbox):
         backfill_bronze(inbox, bronze, JUNE_2, JUNE_1)
     with pytest.raises(FileNotFoundError):
         backfill_bronze(f"{inbox}-mistyped", bronze, JUNE_1, JUNE_1)
-    load_bronze(inbox, bronze)
+    finish([start_append(parse_lines(stream_landing(bronze.spark, inbox)), bronze, None)])
     with pytest.raises(ValueError, match="sink of a stream"):
         backfill_bronze(inbox, bronze, JUNE_1, JUNE_1)
     assert loaded(bronze) == [("a", JUNE_1)]

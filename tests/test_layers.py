@@ -2,17 +2,24 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.archives import as_frame, at, event, silver_event
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import crash, data_files
+from tests.failures import crash, data_files, forget_tables
 from tillwater.layers import gold
-from tillwater.layers.merge import MergeCounts, merge_into_silver, store_silver
+from tillwater.layers.merge import (
+    MergeCounts,
+    fold_corrections,
+    merge_into_silver,
+    read_silver,
+    store_silver,
+)
 from tillwater.layers.restatement import restate_daily_revenue, store_daily_revenue
 from tillwater.layers.silver import clean_events, refresh_silver
 from tillwater.schema import CART, ORDER
-from tillwater.storage.lake import Table
 
 
 def order(event_id, amount, day="06-01", **changes):
@@ -107,25 +114,59 @@ def merge(spark, lake):
     return table, as_frame(spark, "bronze_events", [respelled, *map(as_sent, sent)]), expected
 
 
-def test_a_merge_rewrites_only_what_it_must_and_a_second_nothing(merge):
+def changes(table):
+    return tuples(read_silver(table).select("event_id", "amount", "change"))
+
+
+def test_a_second_merge_of_the_same_rows_writes_nothing(merge):
     table, bronze, expected = merge
-    only_added_to = data_files(table, "event_week=2026-05-04")
     assert merge_into_silver(bronze, table) == MergeCounts(inserted=1, updated=2)
-    assert_same_rows(tuples(table.read().select("event_id", "amount", "change")), expected)
+    assert_same_rows(changes(table), expected)
     files = data_files(table)
-    assert only_added_to < files
     assert merge_into_silver(bronze, table) == MergeCounts(inserted=0, updated=0)
     assert data_files(table) == files
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "empty_partitions", "append"])
+def test_a_small_merge_writes_only_its_own_rows(spark, lake):
+    table = lake.table("silver", "events")
+    store_silver(as_frame(spark, "silver_history", [order(str(n), 1.0) for n in range(500)]), table)
+    stored = data_files(table)
+    for sent in ([order("7", 2.0), order("new", 2.0)], [order("7", 3.0)]):
+        merge_into_silver(as_frame(spark, "bronze_events", [*map(as_sent, sent)]), table)
+    assert stored < data_files(table)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(table) - stored) == 3
+
+    merged = changes(table)
+    assert len(merged) == 501 and {("7", 3.0, "updated"), ("new", 2.0, "inserted")} < set(merged)
+    fold_corrections(table)
+    assert_same_rows(tuples(table.read().select("event_id", "amount", "change")), merged)
+
+
+@pytest.mark.parametrize("step", ["Table.append", "append_files", "Table.replace"])
 def test_an_interrupted_merge_is_completed_by_the_next(merge, monkeypatch, step):
     table, bronze, expected = merge
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, step, crash)
+        patch.setattr(f"tillwater.layers.merge.{step}", crash)
         merge_into_silver(bronze, table)
     merge_into_silver(bronze, table)
-    assert_same_rows(tuples(table.read().select("event_id", "amount", "change")), expected)
+    assert_same_rows(changes(table), expected)
+
+
+def test_a_rebuild_that_fails_midway_leaves_the_old_rows(spark, lake):
+    silver = lake.table("silver", "events")
+    refresh_silver(as_frame(spark, "bronze_events", [as_sent(order("a", 5.0))]), silver)
+    gold.refresh_gold(silver.read(), lake)
+    figures = tuples(gold.dashboard(lake))
+
+    failing = silver.read().where(F.assert_true(F.col("amount") < 0).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        refresh_silver(failing.withColumn("event_ts", F.lit("2026-06-01")), silver)
+    with pytest.raises(Exception, match="is not true"):
+        gold.refresh_gold(failing, lake)
+    for _ in ("by the catalog", "by the files"):
+        assert tuples(silver.read().select("event_id")) == [("a",)]
+        assert_same_rows(tuples(gold.dashboard(lake)), figures)
+        forget_tables(lake)
 
 
 def test_a_restatement_corrects_changed_days_and_removes_emptied_ones(spark, lake):

@@ -7,6 +7,7 @@ import pytest
 
 from tests.archives import as_frame, at, deliver, event, log_record, silver_event
 from tests.comparison import assert_same_rows, tuples
+from tests.failures import restart_after_crash
 from tillwater.errors import StaleDataError
 from tillwater.monitoring.arrivals import volume_anomalies
 from tillwater.monitoring.freshness import (
@@ -16,8 +17,8 @@ from tillwater.monitoring.freshness import (
     history_table,
     with_status,
 )
-from tillwater.monitoring.latency import latency_report, run_measured_hops
-from tillwater.plans.realtime_ingest import realtime_bronze_table
+from tillwater.monitoring.latency import latency_report
+from tillwater.plans.realtime_ingest import Pace, realtime_bronze_table, run_realtime_ingest
 
 
 def test_limits_include_their_bound_and_apply_after_rounding(spark):
@@ -71,7 +72,10 @@ def test_the_latency_report_accounts_for_every_row_of_both_hops(lake, inbox, tmp
     time.sleep(0.05)
     deliver(inbox, "log_records", [log_record(number, event("b")) for number in (3, 4, 5)])
     bronze = realtime_bronze_table(lake)
-    run_measured_hops(inbox, str(tmp_path / "landing"), bronze, lake, batch_bytes=1)
+    route = (inbox, str(tmp_path / "landing"), bronze, lake, Pace(landing_bytes=1, load_bytes=1))
+    run_realtime_ingest(*route)
+    restart_after_crash(lake)
+    run_realtime_ingest(*route)
     elapsed = time.time() - started
 
     report = latency_report(lake)

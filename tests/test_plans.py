@@ -7,11 +7,12 @@ import pytest
 
 from tests.archives import at, deliver, event, land, log_record
 from tests.comparison import assert_same_rows, tuples
-from tests.failures import crash, forget_tables, restart_after_crash
+from tests.failures import crash, data_files, forget_tables, restart_after_crash
 from tillwater.errors import StaleDataError
 from tillwater.ingest.log_landing import dead_letter_table
 from tillwater.layers.gold import KPIS
 from tillwater.monitoring.freshness import history_table
+from tillwater.monitoring.latency import latency_report
 from tillwater.plans import batch_medallion
 from tillwater.plans.batch_medallion import batch_report, run_batch_medallion
 from tillwater.plans.quality_medallion import enforced_lake, quality_report, run_quality_medallion
@@ -21,6 +22,7 @@ from tillwater.plans.realtime_ingest import (
     start_realtime_ingest,
 )
 from tillwater.quality.enforcement import validated_silver_table
+from tillwater.quality.rules import Rule
 from tillwater.schema import ORDER
 from tillwater.streaming.runner import running
 
@@ -83,6 +85,24 @@ def test_the_rule_enforcing_job_counts_each_row_once_over_runs_and_a_crash(spark
         assert properties["quality"] == quality
 
 
+def test_small_batches_and_ones_own_rules_in_the_rule_enforcing_job(lake, inbox):
+    for lines in ([event("a"), event("")], [event("a"), event("b", country="ZZ")], [event("c")]):
+        land(inbox, JUNE_1, *lines)
+    rules = [Rule("bronze", "has an id.", "event_id != ''"), Rule("silver", "fr", "country = 'FR'")]
+    run_quality_medallion(inbox, lake, batch_bytes=1, rules=rules)
+
+    silver = validated_silver_table(enforced_lake(lake))
+    assert {file.name.split("-")[1] for file in data_files(silver)} == {"0", "1", "2"}
+    assert_same_rows(tuples(silver.read().select("event_id")), [("a",), ("c",)])
+    counts = quality_report(lake, rules).where("section IN ('passed', 'failed')")
+    assert by_label(counts) == {
+        ("passed", "has an id."): 4,
+        ("failed", "has an id."): 1,
+        ("passed", "fr"): 2,
+        ("failed", "fr"): 1,
+    }
+
+
 def test_both_real_time_hops_resume_after_a_crash(lake, inbox, tmp_path):
     bronze = realtime_bronze_table(lake)
     route = (inbox, str(tmp_path / "landing"), bronze, lake)
@@ -105,6 +125,8 @@ def test_the_running_real_time_path_takes_up_records_that_come_later(lake, inbox
     with running(start_realtime_ingest(inbox, str(tmp_path / "landing"), bronze, lake)):
         deliver(inbox, "log_records", [log_record(1, event("a"))])
         deadline = time.monotonic() + 90
-        while bronze.read().isEmpty() and time.monotonic() < deadline:
+        while latency_report(lake).count() < 2 and time.monotonic() < deadline:
             time.sleep(0.5)
     assert tuples(bronze.read().select("event_id", "ingest_date")) == [("a", date(2026, 6, 12))]
+    hops = latency_report(lake).select("hop", "input_rows")
+    assert_same_rows(tuples(hops), [("log_to_folder", 1), ("folder_to_bronze", 1)])

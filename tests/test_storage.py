@@ -1,6 +1,7 @@
 """Tables, upserts and scratch space."""
 
 from dataclasses import replace
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, tuples
 from tests.failures import crash, data_files, local_path
 from tillwater.concurrency import side_by_side
+from tillwater.storage import upserts
+from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.scratch import materialize, scratch_folder
-from tillwater.storage.upserts import RunningTotals, UpsertTarget
+from tillwater.storage.scratch import materialize, scratch_folder, scratch_scope
+from tillwater.storage.upserts import Journal, RunningTotals, UpsertTarget, merge_totals
 
 COLUMNS = "key string, total long, part int"
 
@@ -81,12 +84,36 @@ def test_whole_and_partial_replacements_can_follow_each_other(spark, table):
     assert tuples(table.read()) == [("d", 4, 3)]
 
 
-def test_a_batch_that_comes_again_replaces_itself(spark, table):
-    rows = spark.createDataFrame([("a",)], "key string")
-    table.ensure_for_batches(rows.schema)
+def test_a_batch_is_added_once_even_if_it_died_halfway_in(spark, table, monkeypatch):
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], COLUMNS)
+    table.ensure(rows.schema, "part")
+    steps = iter([SharedPath.move_files, crash])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SharedPath, "move_files", lambda *x, **y: next(steps)(*x, **y))
+        table.append_batch(rows, 0, "part")
     for batch_id in (0, 1, 1):
-        table.append_batch(rows, batch_id)
-    assert_same_rows(tuples(table.read()), [("a", 0), ("a", 1)])
+        table.append_batch(rows, batch_id, "part")
+    assert_same_rows(tuples(table.read()), tuples(rows) * 2)
+    assert spark.sql(f"SHOW PARTITIONS {table.full_name}").count() == 2
+
+
+def test_a_journal_compacts_earlier_days(spark, table):
+    rows = spark.range(1).coalesce(1)
+    journal = Journal(table, rows.schema)
+    for batch_id, day in enumerate([1, 1, 1, 2, 2]):
+        journal.add(rows, batch_id, today=date(2026, 6, day))
+    assert [len(data_files(table, f"logged_on=2026-06-0{day}")) for day in (1, 2)] == [1, 2]
+    assert table.read().count() == 5
+
+
+def test_a_reader_finishes_on_the_version_it_began_with(spark, table):
+    table.replace(spark.range(3))
+    begun = table.read()
+    assert begun.count() == 3
+    table.replace(table.read().where("id > 0"))
+    assert (begun.count(), table.read().count()) == (3, 2)
+    spark.sql(f"DROP TABLE {table.full_name}")
+    assert table.read().count() == 2
 
 
 def test_a_catalog_that_lacks_the_table_picks_up_its_files(spark, table):
@@ -124,13 +151,29 @@ def test_a_rewrite_that_died_after_deleting_is_finished_by_the_next_writer(
     assert_same_rows(tuples(table.read()), [("a", 1, 1), ("b", 2, 2), ("c", 3, 2)])
 
 
-def test_running_totals_count_a_repeated_batch_once(spark, table):
-    first = spark.createDataFrame([("a", 1, 1), (None, 5, 2)], COLUMNS)
-    second = spark.createDataFrame([("a", 10, 1), (None, 1, 2), ("b", 7, 1)], COLUMNS)
-    totals = RunningTotals(table, first.schema, "part", {"total": F.sum})
-    for batch_id, batch in [(0, first), (1, second), (1, second), (2, first.limit(0))]:
+def test_running_totals_write_only_a_batchs_keys_until_they_fold(spark, table, monkeypatch):
+    monkeypatch.setattr(upserts, "FOLD_FILES", 3)
+    everyone = spark.range(0, 1000, 1, 1).select(F.nullif("id", F.lit(0)), F.lit(1).cast("long"))
+    everyone, merge = everyone.toDF("key", "total"), {"total": F.sum}
+    few = everyone.where("key IS NULL OR key = 1")
+    totals, stored = RunningTotals(table, everyone.schema, merge), []
+    for batch_id, batch in [(0, everyone), (1, few), (1, few), (2, few), (2, few), (3, few)]:
         totals.add(batch, batch_id)
-    assert_same_rows(tuples(table.read().select("key", "total")), [("a", 11), (None, 6), ("b", 7)])
+        stored.append(table.read().count())
+    assert stored == [1000, 1002, 1002, 1000, 1000, 1002]
+    repeated = merge_totals(table.read(), merge).where("total > 1")
+    assert_same_rows(tuples(repeated), [(None, 4), (1, 4)])
+
+
+def test_a_scope_frees_its_scratch_files_and_databases(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        lake = Lake.scratch(spark)
+        lake.table("gold", "trial").replace(spark.range(1))
+        files = [*materialize(spark.range(1)).inputFiles(), lake.root]
+    assert not any(local_path(file).exists() for file in files)
+    assert not spark.catalog.databaseExists(f"{lake.namespace}_gold")
+    assert kept.count() == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

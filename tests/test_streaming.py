@@ -46,7 +46,7 @@ class Job:
             inbox = f"{lake.root}/inbox/{table}"
             deliver(inbox, table, rows)
             streams.append(lake.spark.readStream.schema(SCHEMAS[table]).parquet(inbox))
-        finish(self.start(*streams, lake))
+        finish(self.start(*streams, lake) or [])
 
 
 JOBS = {
@@ -68,8 +68,8 @@ JOBS = {
     "gold_conversion_upsert": Job(start_conversion_upsert, live_conversion),
     "stream_trending_products": Job(start_trending, lambda lake: trending_table(lake).read()),
     "stream_user_visits": Job(start_visits, current_visits),
-    "stream_cart_to_order": Job(CART_MATCHING.start, CART_MATCHING.current),
-    "stream_order_velocity_alerts": Job(VELOCITY_ALERTS.start, VELOCITY_ALERTS.current),
+    "stream_cart_to_order": Job(CART_MATCHING.run, CART_MATCHING.current),
+    "stream_order_velocity_alerts": Job(VELOCITY_ALERTS.run, VELOCITY_ALERTS.current),
 }
 FORGETFUL = {
     "stream_trending_products": trending_table,
@@ -121,6 +121,17 @@ def test_old_state_is_dropped_and_untimely_rows_are_set_aside(name, spark, folde
     assert_same_rows(tuples(set_aside), [("late",), ("ahead",)])
 
 
+def test_an_alert_is_stored_at_once_and_stays_single_when_it_becomes_final(spark, tmp_path):
+    lake, job = new_lake(spark, tmp_path), JOBS["stream_order_velocity_alerts"]
+    alerts = f"SELECT event_id, standing FROM {VELOCITY_ALERTS.table(lake).full_name}"
+    job.run(lake, [silver_event(str(n), at(f"03-01 10:0{n}"), event_type=ORDER) for n in range(3)])
+    assert tuples(spark.sql(alerts)) == [("2", "provisional")]
+    job.run(lake, [silver_event("later", at("03-09"), event_type=ORDER)])
+    restart_after_crash(lake)
+    job.run(lake, [])
+    assert tuples(spark.sql(alerts)) == [("2", "final")]
+
+
 def test_a_path_under_which_spark_cannot_read_state_is_refused(lake):
     with pytest.raises(ValueError, match="needs escaping"):
         read_state(visit_table(lake))

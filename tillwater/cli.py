@@ -2,31 +2,42 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwater.errors import LineCountMismatch, StaleDataError, require_setting
+from tillwater.errors import ErasureIncomplete, LineCountMismatch, StaleDataError, require_setting
 from tillwater.ingest.backfill import backfill_bronze
 from tillwater.ingest.bronze import POLL_INTERVAL, load_bronze, start_bronze_load
 from tillwater.ingest.compaction import compact_folder
-from tillwater.layers.merge import merge_into_silver
+from tillwater.ingest.log_landing import LANDING_INTERVAL
+from tillwater.layers.merge import fold_corrections, merge_into_silver
 from tillwater.monitoring.freshness import TABLE_LIMITS, Limits
+from tillwater.monitoring.latency import latency_report
 from tillwater.plans.batch_medallion import batch_report, check_layers, run_batch_medallion
+from tillwater.plans.file_recall import recall_files
 from tillwater.plans.quality_medallion import quality_report, run_quality_medallion
+from tillwater.plans.realtime_dashboard import REALTIME_LIMITS, REFRESH_INTERVAL, RealtimeDashboard
 from tillwater.plans.realtime_ingest import (
+    Pace,
     realtime_bronze_table,
     run_realtime_ingest,
     start_realtime_ingest,
 )
+from tillwater.plans.user_erasure import erase_inactive_users
+from tillwater.quality.rules import DEFAULT_RULES, Rule
 from tillwater.queries import archive_queries
 from tillwater.schema import EVENT_SCHEMA
 from tillwater.session import build_session
 from tillwater.sources.archive import SILVER_SCHEMA
 from tillwater.sources.folders import watch_files
+from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Lake
+from tillwater.storage.scratch import scratch_scope
 from tillwater.streaming.cart_matching import CART_MATCHING
 from tillwater.streaming.conversion import start_conversion_upsert
 from tillwater.streaming.order_velocity import VELOCITY_ALERTS
@@ -36,10 +47,8 @@ from tillwater.streaming.visits import start_visits
 
 log = logging.getLogger("tillwater")
 
-_REPORT_ROWS = 200
-_LIVE_JOBS = {
-    "alerts": VELOCITY_ALERTS.start,
-    "carts": CART_MATCHING.start,
+_HOLDBACK_JOBS = {"alerts": VELOCITY_ALERTS, "carts": CART_MATCHING}
+_POLLING_JOBS = {
     "conversion": start_conversion_upsert,
     "trending": start_trending,
     "visits": start_visits,
@@ -54,8 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if "source" in options:
             require_setting("source", options.source)
-        options.run(options)
-    except (StaleDataError, LineCountMismatch) as failure:
+        with scratch_scope():
+            options.run(options)
+    except (StaleDataError, LineCountMismatch, ErasureIncomplete) as failure:
         log.error("%s", failure)
         return 3
     except (ValueError, FileNotFoundError) as mistake:
@@ -66,46 +76,74 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _batch(options: argparse.Namespace) -> None:
     """Load new files into Bronze, rebuild Silver and Gold, and check freshness."""
-    lake = _lake(options)
-    run_batch_medallion(options.source, lake, options.checked_at, _limits(options))
-    _show(batch_report(lake))
+    lake, limits = _lake(options), _limits(options, TABLE_LIMITS)
+    run_batch_medallion(options.source, lake, options.checked_at, limits, options.batch_bytes)
+    _publish(batch_report(lake), lake, "batch")
 
 
 def _quality(options: argparse.Namespace) -> None:
     """Stream new files through the quality rules, and rebuild Gold."""
-    lake = _lake(options)
-    run_quality_medallion(options.source, lake)
-    _show(quality_report(lake))
+    lake, rules = _lake(options), (*DEFAULT_RULES, *options.rule)
+    run_quality_medallion(options.source, lake, options.batch_bytes, rules)
+    _publish(quality_report(lake, rules), lake, "quality")
 
 
 def _realtime(options: argparse.Namespace) -> None:
     """Decode log records into a landing folder, and load that into its own Bronze table."""
     lake = _lake(options)
-    route = (options.source, options.landing, realtime_bronze_table(lake), lake)
+    route = (options.source, options.landing, realtime_bronze_table(lake), lake, _pace(options))
     if options.continuous:
         finish(start_realtime_ingest(*route))
     else:
         run_realtime_ingest(*route)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """As realtime, and keep Silver, Gold and the freshness check of that path current."""
+    lake, limits = _lake(options), _limits(options, REALTIME_LIMITS)
+    route = (options.source, options.landing, lake)
+    job = RealtimeDashboard(*route, _pace(options), options.refresh_interval, limits)
+    job.run(options.continuous, options.checked_at)
+    _publish(job.report(), lake, "dashboard")
+
+
+def _latency(options: argparse.Namespace) -> None:
+    """Show the throughput, backlog and latency of every batch of the real-time path."""
+    _show(latency_report(_lake(options)).orderBy("started_at"))
+
+
 def _load(options: argparse.Namespace) -> None:
     """Append the files that are new in a landing folder to a Bronze table."""
-    bronze = _lake(options).table("bronze", options.table)
-    added = StructType.fromDDL(options.add_fields) if options.add_fields else []
-    schema = StructType([*EVENT_SCHEMA, *added])
+    load = (options.source, _lake(options).table("bronze", options.table), _schema(options))
     if options.continuous:
-        finish([start_bronze_load(options.source, bronze, schema)])
+        finish([start_bronze_load(*load, options.interval, options.batch_bytes)])
     else:
-        load_bronze(options.source, bronze, schema)
+        load_bronze(*load, options.batch_bytes)
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Replace a range of dates in a Bronze table by what their landing folders hold."""
     table = _lake(options).table("bronze", options.table)
-    backfill_bronze(options.source, table, options.first, options.last)
+    backfill_bronze(options.source, table, options.first, options.last, _schema(options))
     log.info("%s holds %d rows", table.full_name, table.read().count())
 
 
+def _recall(options: argparse.Namespace) -> None:
+    """Withdraw landed files from the batch job's Bronze, and correct Silver and Gold."""
+    lake = _lake(options)
+    files = [(SharedPath(lake.spark, path).uri(),) for path in options.file]
+    recall_files(lake.spark.createDataFrame(files, "source_file string"), lake)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase inactive users from both Bronze tables and from the batch job's Silver and Gold."""
+    lake = _lake(options)
+    paths = (lake.table("bronze", "events"), realtime_bronze_table(lake))
+    bronze, silver = [table for table in paths if table.has_files()], lake.table("silver", "events")
+    erased = erase_inactive_users(bronze, silver, lake, options.inactive_since)
+    _show(erased.orderBy("table_name", "ingest_date"))
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the small files of a landing folder as few large ones in another."""
     _show(compact_folder(build_session(), options.source, options.target).orderBy("ingest_date"))
@@ -115,23 +153,33 @@ def _merge(options: argparse.Namespace) -> None:
     """Merge a Parquet folder of Bronze rows into a Silver table."""
     silver = _lake(options).table("silver", options.table)
     merge_into_silver(silver.spark.read.parquet(options.source), silver)
+    if options.fold:
+        fold_corrections(silver)
 
 
 def _live(options: argparse.Namespace) -> None:
     """Keep a live table current from a folder that receives Silver rows in load order."""
     lake = _lake(options)
-    silver = watch_files(lake.spark, SILVER_SCHEMA).parquet(options.source)
-    interval = POLL_INTERVAL if options.continuous else None
-    finish(_LIVE_JOBS[options.name](silver.select(SILVER_SCHEMA.names), lake, interval))
+    silver = _silver_stream(lake.spark, options.source, options.batch_bytes)
+    if options.name in _POLLING_JOBS:
+        interval = options.interval if options.continuous else None
+        finish(_POLLING_JOBS[options.name](silver, lake, interval))
+        return
+    while True:
+        with scratch_scope():
+            _HOLDBACK_JOBS[options.name].run(silver, lake)
+        if not options.continuous:
+            return
+        time.sleep(options.interval.total_seconds())
 
 
 def _freshness(options: argparse.Namespace) -> None:
     """Check and record the freshness of the batch job's Bronze and Silver, loading nothing."""
-    check_layers(_lake(options), options.checked_at, _limits(options))
+    check_layers(_lake(options), options.checked_at, _limits(options, TABLE_LIMITS))
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on an archive, and show its result or write it as Parquet."""
+    """Run a ready-made query on an archive, and print its result or write it as Parquet."""
     queries = archive_queries()
     if options.name not in queries:
         raise ValueError(f"there is no query called {options.name}")
@@ -148,16 +196,46 @@ def _queries(_options: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _limits(options: argparse.Namespace) -> Limits:
-    return Limits(options.ok_hours, options.warning_hours)
+def _silver_stream(spark: SparkSession, folder: str, batch_bytes: int | None) -> DataFrame:
+    """Without load times every row would be set aside as untimely, so such a source is refused."""
+    is_filled = SharedPath(spark, folder).holds_data()
+    if is_filled and "ingested_at" not in spark.read.parquet(folder).columns:
+        raise ValueError(f"{folder} has no ingested_at: use the Silver that the quality job writes")
+    rows = watch_files(spark, SILVER_SCHEMA, batch_bytes).parquet(folder)
+    return rows.select(SILVER_SCHEMA.names)
+
+
+def _limits(options: argparse.Namespace, usual: Limits) -> Limits:
+    given = {name: getattr(options, name) for name in ("ok_hours", "warning_hours")}
+    return replace(usual, **{name: hours for name, hours in given.items() if hours is not None})
+
+
+def _pace(options: argparse.Namespace) -> Pace:
+    intervals = options.landing_interval, options.interval
+    return Pace(*intervals, options.landing_batch_bytes, options.batch_bytes)
+
+
+def _schema(options: argparse.Namespace) -> StructType:
+    added = StructType.fromDDL(options.add_fields) if options.add_fields else []
+    return StructType([*EVENT_SCHEMA, *added])
 
 
 def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), options.namespace, options.root)
 
 
-def _show(report: DataFrame) -> None:
-    report.show(_REPORT_ROWS, truncate=60)
+def _publish(report: DataFrame, lake: Lake, job: str) -> None:
+    """Keep a job's report as a table, and print it."""
+    table = lake.table("reports", job)
+    table.replace(report)
+    _show(table.read().orderBy("section", "label"))
+
+
+def _show(rows: DataFrame) -> None:
+    """Print all rows in full, with tabs between their values, a partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _instant(text: str) -> datetime:
@@ -165,18 +243,33 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _rule(text: str) -> Rule:
+    name, condition = text.split("=", 1)
+    return Rule("silver", name.strip(), condition)
+
+
 def _parser() -> argparse.ArgumentParser:
-    source, lake, check, polling, table = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    source, lake, check, sized, polling, hops, table, fields = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     source.add_argument("--source", required=True, help="the folder to read")
     lake.add_argument("--root", required=True, help="the folder that holds the lake")
     lake.add_argument("--namespace", required=True, help="the prefix of its databases")
     check.add_argument("--checked-at", type=_instant, help="ISO-8601; by default, now")
-    check.add_argument("--ok-hours", type=float, default=TABLE_LIMITS.ok_hours)
-    check.add_argument("--warning-hours", type=float, default=TABLE_LIMITS.warning_hours)
+    check.add_argument("--ok-hours", type=float, help="the greatest age that is OK")
+    check.add_argument("--warning-hours", type=float, help="the greatest age that isn't stale")
+    sized.add_argument("--batch-bytes", type=int, help="input per batch; by default, what fits")
     polling.add_argument("--continuous", action="store_true", help="keep polling until stopped")
-    table.add_argument("--table", required=True, help="the name of the table within its layer")
+    polling.add_argument("--interval", type=_seconds, default=POLL_INTERVAL, help="in seconds")
+    hops.add_argument("--landing", required=True, help="the folder for the decoded lines")
+    hops.add_argument("--landing-interval", type=_seconds, default=LANDING_INTERVAL)
+    hops.add_argument("--landing-batch-bytes", type=int, help="bytes of the log per batch")
+    table.add_argument("--table", default="events", help="the name of the table within its layer")
+    fields.add_argument("--add-fields", help='fields beyond the eleven, such as "channel string"')
 
     parser = argparse.ArgumentParser(prog="tillwater", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -186,25 +279,33 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    job("batch", _batch, source, lake, check)
-    job("quality", _quality, source, lake)
-    job("merge", _merge, source, lake, table)
+    job("batch", _batch, source, lake, check, sized)
+    job("realtime", _realtime, source, lake, hops, sized, polling)
+    job("load", _load, source, lake, table, fields, sized, polling)
     job("freshness", _freshness, lake, check)
+    job("latency", _latency, lake)
+
+    quality = job("quality", _quality, source, lake, sized)
+    quality.add_argument("--rule", type=_rule, action="append", default=[], metavar="NAME=SQL")
 
-    realtime = job("realtime", _realtime, source, lake, polling)
-    realtime.add_argument("--landing", required=True, help="the folder for the decoded lines")
+    dashboard = job("dashboard", _dashboard, source, lake, hops, check, sized, polling)
+    dashboard.add_argument("--refresh-interval", type=_seconds, default=REFRESH_INTERVAL)
 
-    load = job("load", _load, source, lake, table, polling)
-    load.add_argument("--add-fields", help='fields beyond the eleven, such as "channel string"')
+    merge = job("merge", _merge, source, lake, table)
+    merge.add_argument("--fold", action="store_true", help="also show corrections to plain SQL")
 
-    backfill = job("backfill", _backfill, source, lake, table)
+    backfill = job("backfill", _backfill, source, lake, table, fields)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
 
+    job("recall", _recall, lake).add_argument("file", nargs="+", help="the path of a landed file")
+    job("erase", _erase, lake).add_argument("--inactive-since", type=_instant, required=True)
+
     compact = job("compact", _compact, source)
     compact.add_argument("--target", required=True, help="the folder for the compacted files")
 
-    job("live", _live, source, lake, polling).add_argument("name", choices=_LIVE_JOBS)
+    live = job("live", _live, source, lake, sized, polling)
+    live.add_argument("name", choices=[*_HOLDBACK_JOBS, *_POLLING_JOBS])
 
     query = job("query", _query, source)
     query.add_argument("name")

@@ -15,6 +15,10 @@ class LineCountMismatch(RuntimeError):
     """Rewritten files do not hold as many lines as their source."""
 
 
+class ErasureIncomplete(RuntimeError):
+    """A user who had to be erased is still in some table."""
+
+
 def require_setting(name: str, value: str | None) -> str:
     """Return `value`, or refuse it if blank: a blank path would mean the working directory."""
     if value is None or not value.strip():

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillwater.functions.numbers import money_sum
 from tillwater.functions.time import utc_date
+from tillwater.ingest.recalls import without_recalled
 from tillwater.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tillwater.sources import archive
 from tillwater.sources.landing import parse_lines, read_landing
@@ -22,12 +23,14 @@ def backfill_bronze(
     """Replace the dates from `first` to `last` by what their landing folders hold now.
 
     Only those folders are read and only those partitions written. A date without lines ends up
-    empty. A table that a stream appends to is refused, since the stream's log lists its files.
+    empty, and recalled files stay out. A load of the table should have caught up first, or it
+    will add the files that it has not yet seen a second time.
     """
     if last < first:
         raise ValueError(f"the range from {first} to {last} holds no date")
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    events = parse_lines(read_landing(bronze.spark, source, dates), schema)
+    lines = read_landing(bronze.spark, source, dates).select("line", "source_file", "ingest_date")
+    events = parse_lines(without_recalled(lines, bronze), schema)
     target = UpsertTarget(bronze, events.schema, "ingest_date")
     target.rewrite(events, may_empty=[day.isoformat() for day in dates])
 

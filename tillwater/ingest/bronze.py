@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwater.monitoring.hop_times import timed
 from tillwater.schema import EVENT_SCHEMA
 from tillwater.sources import archive
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES
+from tillwater.sources.folders import fitting_batch_bytes
 from tillwater.sources.landing import parse_lines, stream_landing, write_landing
 from tillwater.sources.replay import delivery_periods, replay_landing
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import temporary_folder
-from tillwater.streaming.runner import finish, running, start_append
+from tillwater.streaming.runner import finish, running, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +32,34 @@ def start_bronze_load(
     bronze: Table,
     schema: StructType = EVENT_SCHEMA,
     interval: timedelta | None = POLL_INTERVAL,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: int | None = None,
+    times: Table | None = None,
 ) -> StreamingQuery:
     """Keep appending the files that land in `source`, read under `schema`.
 
     To add event fields, start again with a wider schema. The table gains the columns, earlier
-    rows read null in them, and files that were loaded are not read again.
+    rows read null in them, and files that were loaded are not read again. Each row keeps its
+    `source_file`, and each batch is recorded in `times`, if that is given.
     """
-    events = parse_lines(stream_landing(bronze.spark, source, batch_bytes), schema)
-    return start_append(events, bronze, interval, partition_by="ingest_date")
+    spark = bronze.spark
+    lines = stream_landing(spark, source, batch_bytes or fitting_batch_bytes(spark, interval))
+    bronze.ensure_for_changes(parse_lines(lines.drop("written_at"), schema).schema, "ingest_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bronze.append_batch(parse_lines(batch.drop("written_at"), schema), batch_id, "ingest_date")
+
+    return start_batches(lines, timed(write, times) if times else write, bronze, interval)
 
 
 def load_bronze(
     source: str,
     bronze: Table,
     schema: StructType = EVENT_SCHEMA,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: int | None = None,
+    times: Table | None = None,
 ) -> int:
     """Append the files that are new since the last run, stop, and return the table's row count."""
-    finish([start_bronze_load(source, bronze, schema, interval=None, batch_bytes=batch_bytes)])
+    finish([start_bronze_load(source, bronze, schema, None, batch_bytes, times)])
     rows = bronze.read().count()
     log.info("%s holds %d rows", bronze.full_name, rows)
     return rows
@@ -60,7 +70,7 @@ def bronze_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Lake.scratch(spark).table("bronze", "events")
     for source in replay_landing(archive.landing_lines(spark, data_dir), deliveries=3):
         load_bronze(source, bronze)
-    return bronze.read()
+    return bronze.read().drop("source_file")
 
 
 def bronze_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +100,4 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         for period, schema in ((before, EVENT_SCHEMA), (~before, MARKETING_SCHEMA)):
             write_landing(lines.where(period), source)
             load_bronze(source, bronze, schema)
-    return bronze.read()
+    return bronze.read().drop("source_file")

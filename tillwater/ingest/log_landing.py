@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwater.concurrency import side_by_side
 from tillwater.errors import require_setting
 from tillwater.functions.events import sums
 from tillwater.functions.time import utc_date
+from tillwater.monitoring.hop_times import LOG_TO_FOLDER, hop_table, timed
 from tillwater.sources import archive
 from tillwater.sources.log import decode_records, stream_log
 from tillwater.sources.replay import replay_log
+from tillwater.storage.batches import add_once
+from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import cached, temporary_folder
-from tillwater.streaming.runner import file_writer, finish, start_batches
+from tillwater.storage.upserts import Journal
+from tillwater.streaming.runner import finish, require_own_output, start_batches
 
 LANDING_INTERVAL = timedelta(seconds=5)
 PREVIEW_BYTES = 200
@@ -28,28 +33,31 @@ def dead_letter_table(lake: Lake) -> Table:
 def start_log_landing(
     records: DataFrame, landing: str, lake: Lake, interval: timedelta | None = LANDING_INTERVAL
 ) -> list[StreamingQuery]:
-    """Land good records as JSON lines; keep the others, and counts of both, in the lake.
+    """Land good records as JSON lines; keep the others, counts and batch times in the lake.
 
-    The lines have a stream of their own because only Spark's file sink publishes files
-    exactly once, which the Bronze load that reads them relies on.
+    Each record is decoded once. A batch without a good record lands no file.
     """
-    return [
-        start_landing_lines(records, landing, lake, interval),
-        _start_accounts(records, lake, interval),
-    ]
+    spark, deliveries = lake.spark, _delivery_table(lake)
+    require_own_output(spark, require_setting("landing folder", landing), deliveries.progress)
+    SharedPath(spark, landing).make_folder()
+    decoded = _decode_for_landing(records)
+    refused = Journal(dead_letter_table(lake), dead_letters(decoded).schema)
+    counts = Journal(deliveries, _delivery_counts(decoded).schema)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = _landing_lines(batch).write.mode("append").partitionBy("date")
+        # Lines wait within the landing folder, which may lie on another file system than the lake.
+        add_once(spark, lines.text, landing, f"{landing}/_landing", batch_id)
+        rows = {refused: dead_letters(batch).hint("rebalance"), counts: _delivery_counts(batch)}
+        side_by_side(spark, lambda journal: journal.add(rows[journal], batch_id), list(rows))
 
-def start_landing_lines(
-    records: DataFrame, landing: str, lake: Lake, interval: timedelta | None
-) -> StreamingQuery:
-    """Write each good record as one line under its arrival date. No good record, no file."""
-    # In valid JSON a raw line break can only be spacing between tokens.
-    line = F.regexp_replace("text", r"[\r\n]", " ")
-    good = decode_records(records).where(F.col("reason").isNull())
-    lines = good.select(line.alias("line"), utc_date("arrived_at").alias("date"))
-    progress = lake.progress("log/landing")
-    writer = file_writer(lines, require_setting("landing folder", landing), progress, interval)
-    return writer.format("text").partitionBy("date").start(landing)
+    write_and_record = timed(write, hop_table(lake, LOG_TO_FOLDER))
+
+    def write_from_cache(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_and_record(batch, batch_id)
+
+    return [start_batches(decoded, write_from_cache, deliveries, interval)]
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
@@ -90,21 +98,17 @@ def _delivery_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _start_accounts(records: DataFrame, lake: Lake, interval: timedelta | None) -> StreamingQuery:
-    # Good records are only counted here, so their payloads need not be cached.
+def _decode_for_landing(records: DataFrame) -> DataFrame:
+    """Good records are needed only as text, so their raw forms need not be cached."""
     is_bad = F.col("reason").isNotNull()
-    payloads = {name: F.when(is_bad, F.col(name)) for name in ("data", "payload")}
-    decoded = decode_records(records).withColumns(payloads).drop("text")
-    outputs = {dead_letter_table(lake): dead_letters, _delivery_table(lake): _delivery_counts}
-    for table, build in outputs.items():
-        table.ensure_for_batches(build(decoded).schema)
+    raw = {name: F.when(is_bad, F.col(name)) for name in ("data", "payload")}
+    return decode_records(records).withColumns(raw)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for table, build in outputs.items():
-                table.append_batch(build(batch).hint("rebalance"), batch_id)
 
-    return start_batches(decoded, write, _delivery_table(lake), interval)
+def _landing_lines(decoded: DataFrame) -> DataFrame:
+    # In valid JSON a raw line break can only be spacing between tokens.
+    line = F.regexp_replace("text", r"[\r\n]", " ").alias("line")
+    return decoded.where("reason IS NULL").select(line, utc_date("arrived_at").alias("date"))
 
 
 def log_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Merging new Bronze rows into a stored Silver table instead of rebuilding it."""
+"""Merging new Bronze rows into a stored Silver table instead of rebuilding it.
+
+A merge writes only what changes. New events are appended to the table. A row that replaces or
+withdraws a stored one goes to the table's *corrections*, which `read_silver` applies. They are
+folded into the table once they have grown to a share of it, so that cost is spread thin as well.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -6,25 +11,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.time import week_start
-from tillwater.layers.silver import clean_events
+from tillwater.layers.silver import PARTITION, clean_events
+from tillwater.operators.joins import join_null_safe, union_all
+from tillwater.operators.ranking import top_per_key
 from tillwater.schema import EVENT_FIELDS
 from tillwater.sources import archive
-from tillwater.storage.lake import Lake, Table
+from tillwater.storage.files import SharedPath
+from tillwater.storage.lake import Lake, Table, append_files
 from tillwater.storage.scratch import materialize
-from tillwater.storage.upserts import UpsertTarget
 
 log = logging.getLogger(__name__)
 
-PARTITION = "event_week"
+FOLD_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """How many events a merge added, and how many it replaced."""
+    """How many events a merge added, replaced and withdrew."""
 
-    inserted: int
-    updated: int
+    inserted: int = 0
+    updated: int = 0
+    removed: int = 0
 
 
 def mergeable_events(bronze: DataFrame) -> DataFrame:
@@ -33,57 +40,99 @@ def mergeable_events(bronze: DataFrame) -> DataFrame:
 
 
 def store_silver(silver: DataFrame, table: Table) -> None:
-    """Copy Silver rows into a table that can be merged into."""
-    table.replace_partitions(_as_stored(silver, "unchanged"), PARTITION)
+    """Make a table of Silver rows that come from elsewhere."""
+    table.replace(silver.select(*EVENT_FIELDS))
+
+
+def read_silver(table: Table) -> DataFrame:
+    """The table with its corrections applied. `change` says what last happened to each row."""
+    stored = table.read()
+    change = F.col("change") if "change" in stored.columns else F.lit(None)
+    stored = stored.select(*EVENT_FIELDS, *stored.drop(*EVENT_FIELDS).columns)
+    stored = stored.withColumn("change", F.coalesce(change, F.lit("unchanged")))
+    corrections = _read_corrections(table)
+    if corrections is None:
+        return stored
+    latest = top_per_key(corrections, ["event_id"], [F.desc("version")], 1).drop("version")
+    standing = join_null_safe(stored, corrections.select("event_id"), ["event_id"], "left_anti")
+    return union_all([standing, latest.where(F.col("change") != "removed")])
 
 
 def merge_into_silver(bronze: DataFrame, table: Table) -> MergeCounts:
-    """Insert new events and replace those that differ. `change` says what last happened to a row.
+    """Insert new events and replace those that differ.
 
-    New events are appended, and only weeks with a replaced event are rewritten. Both are found
-    by comparing with what is stored, so merging the same rows again changes nothing, and a
-    merge that was interrupted is completed by the next.
+    Both are found by comparing with what is stored, so merging the same rows again changes
+    nothing, and a merge that was interrupted is completed by the next.
     """
-    incoming = materialize(_as_stored(mergeable_events(bronze), "inserted"))
-    target = UpsertTarget(table, incoming.schema, PARTITION)
-    known = materialize(_known_events(incoming, table.read()))
+    return _apply(mergeable_events(bronze), table)
 
-    # An update that corrects the time moves the event, so its old week changes too.
-    updates = known.where("differs")
-    touched = updates.select(F.explode(F.array(PARTITION, "old_week")).alias(PARTITION))
-    weeks = target.partitions_of(touched)
-    if weeks:
-        kept = target.stored(weeks).join(updates, "event_id", "left_anti")
-        target.rewrite(kept.unionByName(_as_stored(updates, "updated")), may_empty=weeks)
 
-    matched, updated = known.agg(F.count("*"), F.count_if("differs")).first()
-    inserted = incoming.count() - matched
-    if inserted:
-        new_events = incoming.join(known, "event_id", "left_anti")
-        table.append(new_events.hint("rebalance", PARTITION), PARTITION)
-    log.info("Merged into %s: %d inserted, %d updated", table.full_name, inserted, updated)
-    return MergeCounts(inserted, updated)
+def recompute_events(ids: DataFrame, bronze: DataFrame, table: Table) -> MergeCounts:
+    """Make the events with these ids what a rebuild from all of `bronze` would make them.
 
+    That withdraws an event if it has no copy left, or if an invalid copy now hides the others.
+    """
+    ids = materialize(ids.select("event_id").distinct())
+    events = clean_events(join_null_safe(bronze, ids, ["event_id"], "left_semi"))
+    return _apply(join_null_safe(ids, events, ["event_id"], "left"), table)
 
-def _as_stored(events: DataFrame, change: str) -> DataFrame:
-    week = week_start("event_ts").alias(PARTITION)
-    return events.select(*EVENT_FIELDS, F.lit(change).alias("change"), week)
 
+def fold_corrections(table: Table) -> None:
+    """Rewrite the table with its corrections, so that plain SQL sees them too."""
+    if _read_corrections(table) is not None:
+        table.replace(read_silver(table), table.partitioned_by())
 
-def _known_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose id is stored, with their `old_week` and whether anything `differs`.
 
-    In an inner join Spark can broadcast a small increment, and then doesn't shuffle the table.
-    """
-    fields = F.struct(*EVENT_FIELDS)
-    old = stored.select("event_id", fields.alias("old"), F.col(PARTITION).alias("old_week"))
-    matched = incoming.join(old, "event_id")
-    return matched.withColumn("differs", ~fields.eqNullSafe(F.col("old"))).drop("old")
+def _apply(events: DataFrame, table: Table) -> MergeCounts:
+    """Store what differs. An event without a type stands for one that must not be in Silver."""
+    events = materialize(events.withColumn("change", F.lit(None).cast("string")))
+    partition_by = table.partitioned_by() if table.has_files() else PARTITION
+    table.ensure_for_changes(events.schema, partition_by)
+
+    # In an inner join Spark can broadcast a small increment, and then doesn't shuffle the table.
+    fields, wanted = F.struct(*EVENT_FIELDS), F.col("event_type").isNotNull()
+    stored = read_silver(table).select("event_id", fields.alias("old"))
+    known = join_null_safe(events, stored, ["event_id"])
+    known = materialize(known.select("event_id", fields.eqNullSafe(F.col("old")).alias("same")))
+    change = (
+        F.when(F.col("same").isNull() & wanted, "inserted")
+        .when(~F.col("same") & wanted, "updated")
+        .when(~F.col("same"), "removed")
+    )
+    changes = join_null_safe(events, known, ["event_id"], "left").withColumn("change", change)
+    changes = materialize(changes.drop("same").where(F.col("change").isNotNull()))
+
+    counts = MergeCounts(**dict(changes.groupBy("change").count().collect()))
+    is_new = F.col("change") == "inserted"
+    if counts.inserted:
+        table.append(changes.where(is_new), partition_by)
+    if counts.updated or counts.removed:
+        _add_corrections(changes.where(~is_new), table)
+    log.info("Merged into %s: %s", table.full_name, counts)
+    return counts
+
+
+def _add_corrections(rows: DataFrame, table: Table) -> None:
+    earlier = _read_corrections(table)
+    version = F.lit(0 if earlier is None else earlier.count()).cast("long")
+    append_files(rows.withColumn("version", version).hint("rebalance"), _corrections_folder(table))
+    if _read_corrections(table).count() >= FOLD_SHARE * table.read().count():
+        fold_corrections(table)
+
+
+def _corrections_folder(table: Table) -> str:
+    """Hidden within the table's files, so that they end with the version that they correct."""
+    return f"{table.location}/_corrections/rows"
+
+
+def _read_corrections(table: Table) -> DataFrame | None:
+    spark, folder = table.spark, _corrections_folder(table)
+    return spark.read.parquet(folder) if SharedPath(spark, folder).holds_data() else None
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archived Silver with the archived Bronze merged in, and each row's change."""
-    table = Lake.scratch(spark).table("silver", "merged_events")
+    table = Lake.scratch(spark).table("silver", "events")
     store_silver(archive.silver_history(spark, data_dir), table)
     merge_into_silver(archive.bronze_events(spark, data_dir), table)
-    return table.read().drop(PARTITION)
+    return read_silver(table)

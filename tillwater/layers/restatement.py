@@ -19,7 +19,7 @@ _FIGURES = ["old_orders", "new_orders", "old_revenue", "new_revenue"]
 
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Orders and their exact revenue per UTC day and country."""
-    orders = events.where(is_order()).withColumn("event_date", utc_date("event_ts"))
+    orders = _dated_orders(events)
     return orders.groupBy(_KEYS).agg(
         F.count("*").alias("orders"), or_zero(money_sum("amount")).alias("revenue")
     )
@@ -33,19 +33,21 @@ def store_daily_revenue(silver: DataFrame, table: Table) -> None:
 def restate_daily_revenue(silver: DataFrame, bronze: DataFrame, table: Table) -> DataFrame:
     """Bring the table in line with Silver as the Bronze rows change it. Returns what changed.
 
-    Figures are compared with the stored ones rather than added to them, so applying the same
-    rows twice changes nothing more. Days without a change are not written.
+    Only the days that an arrival enters or leaves are summed again. Their figures are compared
+    with the stored ones rather than added to them, so applying the same rows twice changes
+    nothing more. Days without a change are not written.
     """
     arrivals = materialize(
         mergeable_events(bronze).select("event_id", "event_type", "event_ts", "country", "amount")
     )
-    standing = silver.where(is_order()).join(arrivals, "event_id", "left_anti")
-    current = daily_revenue(standing.select(arrivals.columns).union(arrivals))
+    target = UpsertTarget(table, daily_revenue(arrivals).schema, "event_date")
+    old, new = (_dated_orders(rows.select(arrivals.columns)) for rows in (silver, arrivals))
+    touched = target.is_in(target.partitions_of(old.join(arrivals, "event_id", "semi").union(new)))
+    current = daily_revenue(old.where(touched).join(arrivals, "event_id", "anti").union(new))
 
-    target = UpsertTarget(table, current.schema, "event_date")
     sides = union_all(
         rows.withColumnsRenamed({"orders": f"{side}_orders", "revenue": f"{side}_revenue"})
-        for side, rows in (("old", table.read()), ("new", current))
+        for side, rows in (("old", table.read().where(touched)), ("new", current))
     )
     compared = materialize(
         sides.groupBy(_KEYS).agg(*[or_zero(F.sum(name)).alias(name) for name in _FIGURES])
@@ -60,6 +62,10 @@ def restate_daily_revenue(silver: DataFrame, bronze: DataFrame, table: Table) ->
     return changed
 
 
+def _dated_orders(events: DataFrame) -> DataFrame:
+    return events.where(is_order()).withColumn("event_date", utc_date("event_ts"))
+
+
 def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and countries whose reported revenue the archived Bronze changes."""
     silver = archive.silver_history(spark, data_dir)

@@ -14,6 +14,8 @@ from tillwater.storage.lake import Lake, Table
 
 log = logging.getLogger(__name__)
 
+PARTITION = "event_type"
+
 # Which copy of an event wins: the earliest, and among those the least by the other fields.
 COPY_ORDER = ("event_ts", *(name for name in EVENT_FIELDS if name not in ("event_id", "event_ts")))
 
@@ -47,7 +49,7 @@ def refresh_silver(bronze: DataFrame, silver: Table) -> int:
 
     Partitioning by type costs no shuffle and spares order and cart reports the page views.
     """
-    silver.replace(clean_events(bronze), partition_by="event_type")
+    silver.replace(clean_events(bronze), PARTITION)
     rows = silver.read().count()
     log.info("%s holds %d rows", silver.full_name, rows)
     return rows

@@ -1,105 +1,49 @@
 """Throughput, backlog and wall-clock latency of the two hops of the real-time path."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillwater.functions.numbers import or_zero, ratio
-from tillwater.ingest.log_landing import start_landing_lines
-from tillwater.plans.realtime_ingest import realtime_bronze_table
+from tillwater.functions.numbers import ratio
+from tillwater.functions.time import seconds_between
+from tillwater.monitoring.hop_times import FOLDER_TO_BRONZE, LOG_TO_FOLDER, hop_table
+from tillwater.operators.joins import union_all
+from tillwater.operators.ordered import SumSoFar, along
+from tillwater.plans.realtime_ingest import Pace, realtime_bronze_table, run_realtime_ingest
 from tillwater.sources import archive
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES
-from tillwater.sources.landing import parse_lines, stream_landing
-from tillwater.sources.log import stream_log
+from tillwater.sources.folders import fitting_batch_bytes
 from tillwater.sources.replay import replay_log
 from tillwater.storage.files import SharedPath
-from tillwater.storage.lake import Lake, Table
+from tillwater.storage.lake import Lake
 from tillwater.storage.scratch import temporary_folder
-from tillwater.streaming.runner import running, start_append
-
-_BATCH_SCHEMA = (
-    "hop string, run_id string, micro_batch long, started_at timestamp, duration_ms long, "
-    "input_rows long, oldest_input_ms long, mean_input_ms double"
-)
-
-
-def run_measured_hops(
-    source: str, landing: str, bronze: Table, lake: Lake, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> None:
-    """Take both hops up to date, from the progress of the real-time job, and record each batch."""
-    records = _observed(stream_log(lake.spark, source, batch_bytes))
-    _record("log_to_folder", start_landing_lines(records, landing, lake, interval=None), lake)
-
-    events = parse_lines(_observed(stream_landing(lake.spark, landing, batch_bytes)))
-    load = start_append(events, bronze, interval=None, partition_by="ingest_date")
-    _record("folder_to_bronze", load, lake)
 
 
 def latency_report(lake: Lake) -> DataFrame:
-    """One row per hop and batch.
+    """One row per hop and batch of the real-time job, whether it was scheduled or kept running.
 
-    Latency runs from when a row's input file was written until its batch had finished. The
-    backlog is the rows that had been waiting when the run began and still were after the batch.
+    Latency runs from when a row's input file was written until its batch had been stored. The
+    backlog is the rows that were waiting then and have been taken by a later batch.
     """
-    finished_ms = F.unix_millis("started_at") + F.col("duration_ms")
-    duration = F.col("duration_ms") / 1000
-    later_batches = (
-        Window.partitionBy("run_id")
-        .orderBy(F.desc("micro_batch"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = union_all(
+        hop_table(lake, hop).read().withColumn("hop", F.lit(hop))
+        for hop in (LOG_TO_FOLDER, FOLDER_TO_BRONZE)
     )
-    batches = _batch_table(lake).read()
-    return batches.select(
-        "hop",
-        "micro_batch",
-        "started_at",
-        F.timestamp_millis(finished_ms).alias("finished_at"),
-        "input_rows",
+    rows, waited = F.sum("rows"), seconds_between("written_at", "finished_at")
+    duration = seconds_between("started_at", "finished_at")
+    batches = arrivals.groupBy("hop", "micro_batch", "started_at", "finished_at").agg(
+        rows.alias("input_rows"),
         duration.alias("duration_seconds"),
-        ratio("input_rows", duration).alias("rows_per_second"),
-        or_zero(F.sum("input_rows").over(later_batches)).alias("backlog_rows"),
-        ((finished_ms - F.col("mean_input_ms")) / 1000).alias("mean_latency_seconds"),
-        ((finished_ms - F.col("oldest_input_ms")) / 1000).alias("max_latency_seconds"),
+        ratio(rows, duration).alias("rows_per_second"),
+        ratio(F.sum(waited * F.col("rows")), rows).alias("mean_latency_seconds"),
+        F.max(waited).alias("max_latency_seconds"),
     )
-
-
-def _batch_table(lake: Lake) -> Table:
-    return lake.table("monitoring", "stream_batches")
-
-
-def _observed(files: DataFrame) -> DataFrame:
-    """Have each batch of a file stream report its rows and when their files were written."""
-    written = F.unix_millis("_metadata.file_modification_time")
-    return files.withColumn("written_ms", written).observe(
-        "input",
-        F.count("*").alias("rows"),
-        F.min("written_ms").alias("oldest"),
-        F.avg("written_ms").alias("mean"),
+    queue = union_all(
+        [
+            batches.withColumns({"at": F.col("finished_at"), "rows": -F.col("input_rows")}),
+            arrivals.select("hop", F.col("written_at").alias("at"), "rows"),
+        ]
     )
-
-
-def _record(hop: str, query: StreamingQuery, lake: Lake) -> None:
-    """Wait for a run and store its batches. Spark keeps only the latest, so they are polled."""
-    batches, done = {}, False
-    with running([query]):
-        while not done:
-            done = query.awaitTermination(1)
-            batches.update({batch.batchId: batch for batch in query.recentProgress})
-    rows = [
-        (
-            hop,
-            str(batch.runId),
-            batch.batchId,
-            datetime.fromisoformat(batch.timestamp),
-            batch.batchDuration,
-            *batch.observedMetrics["input"],
-        )
-        for batch in batches.values()
-        if batch.numInputRows
-    ]
-    _batch_table(lake).append(lake.spark.createDataFrame(rows, _BATCH_SCHEMA))
+    waiting = along(queue, ["hop"], ["at", "micro_batch"], backlog_rows=SumSoFar("rows"))
+    return waiting.where(F.col("micro_batch").isNotNull()).drop("at", "rows")
 
 
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +51,7 @@ def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, batches = Lake.scratch(spark), 4
     with temporary_folder(spark, "landing") as landing:
         for source in replay_log(archive.log_records(spark, data_dir), deliveries=1, parts=batches):
-            batch_bytes = min(SharedPath(spark, source).size() // batches + 1, DEFAULT_BATCH_BYTES)
-            run_measured_hops(source, landing, realtime_bronze_table(lake), lake, batch_bytes)
+            size = min(SharedPath(spark, source).size() // batches + 1, fitting_batch_bytes(spark))
+            pace = Pace(landing_bytes=size, load_bytes=size)
+            run_realtime_ingest(source, landing, realtime_bronze_table(lake), lake, pace)
     return latency_report(lake)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwater.errors import StaleDataError
 from tillwater.ingest.bronze import load_bronze
 from tillwater.layers.gold import dashboard, figures, refresh_gold, row_counts
+from tillwater.layers.merge import read_silver
 from tillwater.layers.silver import refresh_silver
 from tillwater.monitoring.freshness import (
     TABLE_LIMITS,
@@ -24,7 +25,11 @@ from tillwater.storage.lake import Lake
 
 
 def run_batch_medallion(
-    source: str, lake: Lake, checked_at: datetime | None = None, limits: Limits = TABLE_LIMITS
+    source: str,
+    lake: Lake,
+    checked_at: datetime | None = None,
+    limits: Limits = TABLE_LIMITS,
+    batch_bytes: int | None = None,
 ) -> None:
     """Load the new files of `source`, rebuild Silver and Gold, and check freshness.
 
@@ -32,7 +37,7 @@ def run_batch_medallion(
     comes last, so a `StaleDataError` leaves Gold and the history written.
     """
     bronze, silver = lake.table("bronze", "events"), lake.table("silver", "events")
-    load_bronze(source, bronze)
+    load_bronze(source, bronze, batch_bytes=batch_bytes)
     refresh_silver(bronze.read(), silver)
     refresh_gold(silver.read(), lake)
     check_layers(lake, checked_at, limits)
@@ -42,8 +47,11 @@ def check_layers(
     lake: Lake, checked_at: datetime | None = None, limits: Limits = TABLE_LIMITS
 ) -> None:
     """Add the freshness of Bronze and Silver to the history, and raise if either is stale."""
-    tables = {layer: lake.table(layer.lower(), "events") for layer in ("Bronze", "Silver")}
-    layers = [Monitored(layer, table.full_name, table.read()) for layer, table in tables.items()]
+    bronze, silver = lake.table("bronze", "events"), lake.table("silver", "events")
+    layers = [
+        Monitored("Bronze", bronze.full_name, bronze.read()),
+        Monitored("Silver", silver.full_name, read_silver(silver)),
+    ]
     check_freshness(layers, history_table(lake), checked_at, limits)
 
 

@@ -1,26 +1,26 @@
 """The rule-enforcing job: Bronze and Silver as streams with counted rules, then Gold."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.numbers import or_zero
-from tillwater.layers.gold import KPIS, dashboard, figures, refresh_gold, row_counts
+from tillwater.layers.gold import KPIS, dashboard, refresh_gold, row_counts
 from tillwater.operators.joins import union_all
 from tillwater.quality.enforcement import (
-    rule_history,
-    start_bronze_counts,
+    Gate,
+    rule_totals,
     start_validated_silver,
     validated_silver_table,
 )
-from tillwater.quality.rules import BRONZE_RULES, SILVER_RULES, passes_all
+from tillwater.quality.rules import DEFAULT_RULES, Rule, rules_of
 from tillwater.sources import archive
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES
 from tillwater.sources.landing import parse_lines, stream_landing
 from tillwater.sources.replay import landed
 from tillwater.storage.lake import Lake
-from tillwater.streaming.runner import finish, start_append
+from tillwater.streaming.runner import finish, start_batches
 
 
 def enforced_lake(lake: Lake) -> Lake:
@@ -28,21 +28,26 @@ def enforced_lake(lake: Lake) -> Lake:
     return replace(lake, namespace=f"{lake.namespace}_enforced")
 
 
-def run_quality_medallion(source: str, lake: Lake, batch_bytes: int = DEFAULT_BATCH_BYTES) -> None:
+def run_quality_medallion(
+    source: str, lake: Lake, batch_bytes: int | None = None, rules: Sequence[Rule] = DEFAULT_RULES
+) -> None:
     """Stream the new files of `source` through the rules, and rebuild Gold once Silver has them.
 
-    Rows and rule counts are both kept per micro-batch, so a run that is stopped anywhere can
-    be started again without repeating either.
+    Both streams take at most `batch_bytes` at a time, and each line is parsed once. Rows and
+    rule counts are kept per micro-batch, so a run that is stopped anywhere can be started again
+    without repeating either.
     """
     own = enforced_lake(lake)
     bronze, silver = own.table("bronze", "events"), validated_silver_table(own)
-    lines = stream_landing(lake.spark, source, batch_bytes)
+    lines = stream_landing(lake.spark, source, batch_bytes).drop("written_at")
     events = parse_lines(lines).withColumn("ingested_at", F.current_timestamp())
-    admitted = events.where(passes_all(BRONZE_RULES))
+    bronze.ensure_for_changes(events.schema, "ingest_date")
+    gate = Gate(own, "bronze", rules, events)
 
-    load = start_append(admitted, bronze, interval=None, partition_by="ingest_date")
-    finish([load, start_bronze_counts(events, own)])
-    finish([start_validated_silver(bronze.read_stream(), own)])
+    admit = partial(gate.admit, table=bronze, partition_by="ingest_date")
+    finish([start_batches(events, admit, bronze, interval=None)])
+    admitted = bronze.read_stream(batch_bytes)
+    finish([start_validated_silver(admitted, own, rules=rules_of("silver", rules))])
     refresh_gold(silver.read(), own)
 
     bronze.describe("Events as they were sent, if they have an id", quality="bronze")
@@ -51,23 +56,12 @@ def run_quality_medallion(source: str, lake: Lake, batch_bytes: int = DEFAULT_BA
         kpi.table(own).describe(kpi.comment, quality="gold")
 
 
-def quality_report(lake: Lake) -> DataFrame:
+def quality_report(lake: Lake, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The dashboard's figures, the size of Bronze and Silver, and every rule's totals."""
     own = enforced_lake(lake)
     bronze, silver = own.table("bronze", "events"), validated_silver_table(own)
     layers = {"bronze": bronze.read(), "silver": silver.read()}
-    history = rule_history(own)
-    totals = [_rule_totals(history, outcome) for outcome in ("passed", "failed")]
-    return union_all([dashboard(own), row_counts(layers), *totals])
-
-
-def _rule_totals(history: DataFrame, outcome: str) -> DataFrame:
-    """One figure per rule, 0 for a rule that no row has reached."""
-    names = [rule.name for rule in (*BRONZE_RULES, *SILVER_RULES)]
-    totals = [
-        or_zero(F.sum(F.when(F.col("rule") == name, F.col(outcome)))).alias(name) for name in names
-    ]
-    return figures(outcome, history.agg(*totals).unpivot([], names, "rule", "rows"), "rule", "rows")
+    return union_all([dashboard(own), row_counts(layers), rule_totals(own, rules)])
 
 
 def quality_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:

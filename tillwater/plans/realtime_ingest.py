@@ -1,12 +1,17 @@
 """The real-time path: log records to a landing folder, and from there to their own Bronze."""
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwater.ingest.bronze import load_bronze, start_bronze_load
-from tillwater.ingest.log_landing import start_log_landing
+from tillwater.ingest.bronze import POLL_INTERVAL, load_bronze, start_bronze_load
+from tillwater.ingest.log_landing import LANDING_INTERVAL, start_log_landing
+from tillwater.monitoring.hop_times import FOLDER_TO_BRONZE, hop_table
+from tillwater.schema import EVENT_SCHEMA
 from tillwater.sources import archive
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES
+from tillwater.sources.folders import fitting_batch_bytes
 from tillwater.sources.log import stream_log
 from tillwater.sources.replay import replay_log
 from tillwater.storage.lake import Lake, Table
@@ -14,32 +19,45 @@ from tillwater.storage.scratch import temporary_folder
 from tillwater.streaming.runner import finish
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How often each hop polls while it runs, and its bytes per batch: by default, what fits."""
+
+    landing_interval: timedelta = LANDING_INTERVAL
+    load_interval: timedelta = POLL_INTERVAL
+    landing_bytes: int | None = None
+    load_bytes: int | None = None
+
+
 def realtime_bronze_table(lake: Lake) -> Table:
     """Kept apart from the file path's Bronze, with its own progress, so both can be compared."""
     return lake.table("bronze", "stream_events")
 
 
 def run_realtime_ingest(
-    source: str, landing: str, bronze: Table, lake: Lake, batch_bytes: int = DEFAULT_BATCH_BYTES
+    source: str, landing: str, bronze: Table, lake: Lake, pace: Pace = Pace()
 ) -> int:
     """Take both hops up to date, stop, and return the row count of Bronze.
 
-    Records that can't be decoded go to the dead-letter table of `lake`.
+    Records that can't be decoded go to the dead-letter table of `lake`, and the times of every
+    batch to its monitoring tables.
     """
-    records = stream_log(lake.spark, source, batch_bytes)
+    records = stream_log(lake.spark, source, pace.landing_bytes)
     finish(start_log_landing(records, landing, lake, interval=None))
-    return load_bronze(landing, bronze, batch_bytes=batch_bytes)
+    times = hop_table(lake, FOLDER_TO_BRONZE)
+    return load_bronze(landing, bronze, batch_bytes=pace.load_bytes, times=times)
 
 
 def start_realtime_ingest(
-    source: str, landing: str, bronze: Table, lake: Lake, batch_bytes: int = DEFAULT_BATCH_BYTES
+    source: str, landing: str, bronze: Table, lake: Lake, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
-    """Keep both hops running: landing every five seconds, and loading every ten."""
-    records = stream_log(lake.spark, source, batch_bytes)
-    return [
-        *start_log_landing(records, landing, lake),
-        start_bronze_load(landing, bronze, batch_bytes=batch_bytes),
-    ]
+    """Keep both hops running: by default landing every five seconds, and loading every ten."""
+    landing_bytes = pace.landing_bytes or fitting_batch_bytes(lake.spark, pace.landing_interval)
+    records = stream_log(lake.spark, source, landing_bytes)
+    times = hop_table(lake, FOLDER_TO_BRONZE)
+    first = start_log_landing(records, landing, lake, pace.landing_interval)
+    load = (landing, bronze, EVENT_SCHEMA, pace.load_interval, pace.load_bytes, times)
+    return [*first, start_bronze_load(*load)]
 
 
 def realtime_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +67,4 @@ def realtime_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "landing") as landing:
         for source in replay_log(archive.log_records(spark, data_dir)):
             run_realtime_ingest(source, landing, bronze, lake)
-    return bronze.read()
+    return bronze.read().drop("source_file")

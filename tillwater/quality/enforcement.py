@@ -1,5 +1,6 @@
 """Enforcing the quality rules on a stream, with a stored history of their results."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.events import sums
 from tillwater.functions.time import utc_date
+from tillwater.layers.gold import figures
 from tillwater.layers.silver import with_parsed_time
+from tillwater.operators.joins import union_all
 from tillwater.quality.rules import (
-    BRONZE_RULES,
-    SILVER_RULES,
+    DEFAULT_RULES,
+    Rule,
     count_verdicts,
     passes_all,
-    rule_counts,
+    rules_of,
     verdicts,
 )
 from tillwater.quality.validation import ARRIVAL_ORDER
@@ -23,6 +26,7 @@ from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import cached
+from tillwater.storage.upserts import Journal
 from tillwater.streaming.first_arrivals import first_copies, mark_repeats
 from tillwater.streaming.runner import finish, start_batches
 
@@ -32,66 +36,89 @@ def validated_silver_table(lake: Lake) -> Table:
     return lake.table("silver", "validated_events")
 
 
-def start_bronze_counts(
-    bronze: DataFrame, lake: Lake, interval: timedelta | None = None
-) -> StreamingQuery:
-    """Add the results of the Bronze rules on every row, copies included, to the history."""
-    # Judged before the batch function, the stream reads only the columns that the rules name.
-    judged = verdicts(bronze, BRONZE_RULES, ingest_date=utc_date("ingested_at"))
-    counts = _count_table(lake, "bronze")
-    counts.ensure_for_batches(count_verdicts(judged, BRONZE_RULES).schema)
+class Gate:
+    """The rules of one layer, and the table that counts what they pass and fail.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts.append_batch(count_verdicts(batch, BRONZE_RULES), batch_id)
+    `rows` is the stream to be judged. A rule that doesn't fit it fails here, before any batch.
+    """
+
+    def __init__(self, lake: Lake, layer: str, rules: Sequence[Rule], rows: DataFrame):
+        self.rules = rules_of(layer, rules)
+        self.counts = _count_table(lake, layer)
+        self._journal = Journal(self.counts, count_verdicts(self.judge(rows), self.rules).schema)
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        return verdicts(rows, self.rules, ingest_date=utc_date("ingested_at"))
 
-    return start_batches(judged, write, counts, interval)
+    def count(self, judged: DataFrame, batch_id: int) -> None:
+        self._journal.add(count_verdicts(judged, self.rules), batch_id)
+
+    def admit(
+        self, batch: DataFrame, batch_id: int, table: Table, partition_by: str | None = None
+    ) -> None:
+        """Append the rows that pass every rule, and count all. The batch is computed once."""
+        with cached(batch):
+            table.append_batch(batch.where(passes_all(self.rules)), batch_id, partition_by)
+            self.count(self.judge(batch), batch_id)
 
 
 def start_validated_silver(
-    bronze: DataFrame, lake: Lake, interval: timedelta | None = None
+    bronze: DataFrame,
+    lake: Lake,
+    interval: timedelta | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each event's first arrival to Silver if it passes the rules, and count the results.
 
     Ids are remembered for good, so no copy gets in however late it comes, not even in place of
     a first arrival that failed. Rows must come in `ingested_at` order, whole loads at a time.
+    The rules may change between runs: new ones judge what arrives from then on.
     """
-    events = with_parsed_time(bronze.where(passes_all(BRONZE_RULES)))
+    events = with_parsed_time(bronze.where(passes_all(rules_of("bronze", rules))))
     events = events.select(*EVENT_FIELDS, "ingested_at")
-    silver, counts = validated_silver_table(lake), _count_table(lake, "silver")
-    silver.ensure_for_batches(events.schema)
-    counts.ensure_for_batches(_silver_counts(events).schema)
+    silver, gate = validated_silver_table(lake), Gate(lake, "silver", rules, events)
+    silver.ensure(events.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(first_copies(batch, ["event_id"], ARRIVAL_ORDER)) as arrivals:
-            silver.append_batch(arrivals.where(passes_all(SILVER_RULES)), batch_id)
-            counts.append_batch(_silver_counts(arrivals), batch_id)
+        gate.admit(first_copies(batch, ["event_id"], ARRIVAL_ORDER), batch_id, silver)
 
     return start_batches(mark_repeats(events, ["event_id"]), write, silver, interval)
 
 
 def start_enforcement(
-    bronze: DataFrame, lake: Lake, interval: timedelta | None = None
+    bronze: DataFrame,
+    lake: Lake,
+    interval: timedelta | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
-    """Stream unchecked Bronze rows into validated Silver, counting all seven rules."""
+    """Stream unchecked Bronze rows into validated Silver, counting the rules of both layers."""
+    gate = Gate(lake, "bronze", rules, bronze)
     return [
-        start_bronze_counts(bronze, lake, interval),
-        start_validated_silver(bronze, lake, interval),
+        start_validated_silver(bronze, lake, interval, rules),
+        # Judged before the batch function, the stream reads only the columns that the rules name.
+        start_batches(gate.judge(bronze), gate.count, gate.counts, interval),
     ]
 
 
 def rule_history(lake: Lake) -> DataFrame:
     """Per load date and rule, over all runs: rows passed, rows failed and the failure rate."""
-    batches = _count_table(lake, "bronze").read().union(_count_table(lake, "silver").read())
+    batches = union_all(_count_table(lake, layer).read() for layer in ("bronze", "silver"))
     days = batches.groupBy("ingest_date", "rule").agg(*sums("passed", "failed"))
     return days.withColumn("fail_rate", F.col("failed") / (F.col("passed") + F.col("failed")))
 
 
-def _count_table(lake: Lake, layer: str) -> Table:
-    return lake.table("quality", f"{layer}_rule_counts")
+def rule_totals(lake: Lake, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Dashboard figures `passed` and `failed` for the rules, and for any that applied before."""
+    outcomes = ("passed", "failed")
+    names = F.lit([rule.name for rule in rules]).cast("array<string>")
+    zeros = lake.spark.range(1).select(F.explode(names), F.lit(0), F.lit(0))
+    counts = rule_history(lake).select("rule", *outcomes).union(zeros)
+    totals = counts.groupBy("rule").agg(*sums(*outcomes))
+    return union_all(figures(outcome, totals, "rule", outcome) for outcome in outcomes)
 
 
-def _silver_counts(arrivals: DataFrame) -> DataFrame:
-    return rule_counts(arrivals, SILVER_RULES, ingest_date=utc_date("ingested_at"))
+def _count_table(lake: Lake, layer: str) -> Table:
+    return lake.table("quality", f"{layer}_rule_counts")
 
 
 def quality_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,40 @@
 """Settings shared by the streams that watch a folder for new files."""
 
-from pyspark.sql import SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-DEFAULT_BATCH_BYTES = 64 * 2**30
+# A cautious figure for how fast a core parses and writes events.
+_BYTES_PER_CORE_SECOND = 2 * 2**20
+_SCHEDULED_BATCH = timedelta(minutes=1)
 
 
-def watch_files(
-    spark: SparkSession, schema: StructType | str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataStreamReader:
-    """A reader that takes each file once, and at most `batch_bytes` of files per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxBytesPerTrigger", batch_bytes)
+def fitting_batch_bytes(spark: SparkSession, interval: timedelta | None = None) -> int:
+    """What the cluster can take within a polling interval, or within a minute if there is none."""
+    seconds = max((interval or _SCHEDULED_BATCH).total_seconds(), 1)
+    return int(seconds * spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_SECOND)
+
+
+def watch_options(spark: SparkSession, batch_bytes: int | None = None) -> dict[str, str]:
+    """Options by which a stream takes each file once, and at most `batch_bytes` per batch."""
+    return {
+        "maxBytesPerTrigger": str(batch_bytes or fitting_batch_bytes(spark)),
         # By default Spark silently skips files that are a week older than the newest it knows,
         # such as those copied in with their modification time preserved.
-        .option("maxFileAge", "36500d")
-    )
+        "maxFileAge": "36500d",
+    }
+
+
+def watch_files(
+    spark: SparkSession, schema: StructType | str, batch_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader with the `watch_options`."""
+    return spark.readStream.schema(schema).options(**watch_options(spark, batch_bytes))
+
+
+def written_at() -> Column:
+    """When the file of a row was written."""
+    return F.col("_metadata.file_modification_time").alias("written_at")

@@ -6,7 +6,7 @@ A folder's date is the day on which its files arrived, not the day of their even
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,20 +15,30 @@ from tillwater.functions.json import with_json_fields
 from tillwater.functions.text import is_blank
 from tillwater.functions.time import utc_date
 from tillwater.schema import EVENT_SCHEMA
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES, watch_files
+from tillwater.sources.folders import watch_files, written_at
 from tillwater.storage.files import SharedPath
 
 
-def write_landing(lines: DataFrame, folder: str) -> None:
-    """Add each `line` to the landing zone, under the date of its `landed_at`."""
-    dated = lines.select("line", utc_date("landed_at").alias("date"))
-    dated.write.mode("append").partitionBy("date").text(require_setting("landing folder", folder))
+def write_landing(lines: DataFrame, folder: str, name: Column | None = None) -> None:
+    """Add each `line` to the landing zone, under the date of its `landed_at`.
+
+    With a `name` of letters and digits, lines of different names get files of their own.
+    """
+    folders = {"date": utc_date("landed_at")} | ({} if name is None else {"name": name})
+    placed = lines.select("line", *[value.alias(level) for level, value in folders.items()])
+    writer = placed.write.mode("append").partitionBy(*folders)
+    writer.text(require_setting("landing folder", folder))
+
+
+def landed_name(source_file: Column | str) -> Column:
+    """The `name` under which `write_landing` wrote a file."""
+    return F.regexp_extract(source_file, r"/name=(\w+)/[^/]+$", 1)
 
 
 def read_landing(
     spark: SparkSession, folder: str, dates: Sequence[date] | None = None
 ) -> DataFrame:
-    """Every `line` with its `ingest_date`, `file_name` and the `file_offset` of its split.
+    """Every `line` with its `ingest_date`, `source_file`, `file_name` and split's `file_offset`.
 
     With `dates`, no other folders are listed or read.
     """
@@ -46,31 +56,35 @@ def read_landing(
     lines = files.select(
         "line",
         F.col("date").cast("date").alias("ingest_date"),
+        _source_file(),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("file_offset"),
     )
     return lines if dates is None else lines.where(F.col("ingest_date").isin(list(dates)))
 
 
-def stream_landing(
-    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """Every `line` with its `ingest_date`, as files land.
+def stream_landing(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """Every `line` with its `source_file`, `written_at` and `ingest_date`, as files land.
 
     A file that lies in no dated folder counts for the day on which it was written.
     """
     reader = watch_files(spark, "line string", batch_bytes).option("recursiveFileLookup", "true")
-    lines = reader.text(require_setting("source folder", folder))
-    folder_date = F.left(F.substring_index("_metadata.file_path", "/date=", -1), F.lit(10))
-    written_on = utc_date("_metadata.file_modification_time")
-    return lines.withColumn("ingest_date", F.coalesce(folder_date.try_cast("date"), written_on))
+    files = reader.text(require_setting("source folder", folder))
+    lines = files.select("line", _source_file(), written_at())
+    folder_date = F.left(F.substring_index("source_file", "/date=", -1), F.lit(10)).try_cast("date")
+    return lines.withColumn("ingest_date", F.coalesce(folder_date, utc_date("written_at")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
-    """One row per line that isn't blank: the declared fields and `ingest_date`.
+    """One row per line that isn't blank, with the declared fields in place of the `line`.
 
     Nothing is validated, and a line that isn't a JSON object gives a row of nulls, so that
     Bronze accounts for everything that was sent.
     """
     filled = lines.where(~is_blank(F.col("line")))
-    return with_json_fields(filled, "line", schema).select(*schema.names, "ingest_date")
+    others = lines.drop("line").columns
+    return with_json_fields(filled, "line", schema).select(*schema.names, *others)
+
+
+def _source_file() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")

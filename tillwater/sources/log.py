@@ -7,7 +7,7 @@ from tillwater.errors import require_setting
 from tillwater.functions.evaluation import evaluate_once
 from tillwater.functions.json import is_json_object, with_json_fields
 from tillwater.schema import event_subschema
-from tillwater.sources.folders import DEFAULT_BATCH_BYTES, watch_files
+from tillwater.sources.folders import watch_files, written_at
 
 RECORD_SCHEMA = (
     "sequence_number long, batch_id long, shard_id string, partition_key string, "
@@ -15,12 +15,10 @@ RECORD_SCHEMA = (
 )
 
 
-def stream_log(
-    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """The records that the log's consumer drops into `folder` as Parquet files."""
+def stream_log(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The records that the log's consumer drops into `folder` as Parquet, with `written_at`."""
     reader = watch_files(spark, RECORD_SCHEMA, batch_bytes)
-    return reader.parquet(require_setting("log source", folder))
+    return reader.parquet(require_setting("log source", folder)).select("*", written_at())
 
 
 def decode_records(records: DataFrame) -> DataFrame:

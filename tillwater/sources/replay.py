@@ -10,18 +10,20 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.numbers import whole_quotient
+from tillwater.functions.time import micros
 from tillwater.operators.joins import union_all
 from tillwater.sources.landing import write_landing
 from tillwater.storage.scratch import temporary_folder
 
 # A delivery of events is one micro-batch, so a larger archive gets more of them. Landed files
 # and log records need no such bound, as their readers limit each batch by size.
-EVENTS_PER_DELIVERY = 2_000_000_000
+EVENTS_PER_DELIVERY = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,12 @@ class _Arrivals:
     def period_length(self, periods: int) -> int:
         return -(-self.length // periods)
 
+    def period_of(self, instant: Column | str, periods: int) -> Column:
+        return whole_quotient(F.unix_micros(instant) - self.first, self.period_length(periods))
+
+    def deliveries(self, at_least: int) -> int:
+        return max(at_least, math.ceil(self.rows / EVENTS_PER_DELIVERY))
+
 
 def delivery_periods(rows: DataFrame, arrival: str, deliveries: int = 2) -> list[Column]:
     """Conditions on `arrival` that cut the rows into consecutive periods of equal length."""
@@ -87,19 +95,31 @@ def replay_events(events: DataFrame, at_least: int = 2) -> Iterator[DataFrame]:
         yield stream
 
 
-def replay_together(tables: Sequence[DataFrame], at_least: int = 2) -> Iterator[list[DataFrame]]:
-    """Deliver several tables in step by `ingested_at`. Yields a stream for each.
+def replay_around(events: DataFrame, moment: datetime) -> Iterator[tuple[DataFrame, bool]]:
+    """`replay_events` with a pause at `moment`. Also yields whether a delivery lies after it."""
+    arrivals = _Arrivals.of(events, "ingested_at")
+    periods = arrivals.deliveries(at_least=1)
+    elapsed = micros(moment - datetime.fromtimestamp(0, UTC)) - arrivals.first
+    last_before = min(elapsed // arrivals.period_length(periods), periods - 1)
+    is_after = (F.col("ingested_at") >= moment).cast("int")
+    delivery = arrivals.period_of("ingested_at", periods) + is_after
+    for number, (stream,) in enumerate(_deliver([events], delivery, periods + 1)):
+        yield stream, number > last_before
 
-    One pass sorts a table into a folder per delivery, and each stream sees one more of these
-    than the stream before it.
-    """
-    spark = tables[0].sparkSession
+
+def replay_together(tables: Sequence[DataFrame], at_least: int = 2) -> Iterator[list[DataFrame]]:
+    """Deliver several tables in step by `ingested_at`. Yields a stream for each."""
     times = union_all(table.select("ingested_at") for table in tables)
     arrivals = _Arrivals.of(times, "ingested_at")
-    deliveries = max(at_least, math.ceil(arrivals.rows / EVENTS_PER_DELIVERY))
-    elapsed = F.unix_micros("ingested_at") - arrivals.first
-    delivery = whole_quotient(elapsed, arrivals.period_length(deliveries))
+    deliveries = arrivals.deliveries(at_least)
+    return _deliver(tables, arrivals.period_of("ingested_at", deliveries), deliveries)
 
+
+def _deliver(
+    tables: Sequence[DataFrame], delivery: Column, deliveries: int
+) -> Iterator[list[DataFrame]]:
+    """One pass sorts a table into a folder per delivery. Each stream sees one more of these."""
+    spark = tables[0].sparkSession
     with temporary_folder(spark, "deliveries") as folder:
         for number, table in enumerate(tables):
             writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")

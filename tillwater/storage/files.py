@@ -29,6 +29,22 @@ class SharedPath:
         """Whether this is a folder with an entry whose name matches a glob pattern."""
         return bool(self._system.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def entries(self, pattern: str) -> dict[str, int]:
+        """The size of each entry that matches a glob pattern, by its path within this folder."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return {"/".join(x.getPath().toString().split("/")[-depth:]): x.getLen() for x in found}
+
+    def move_files(self, pattern: str, target: "SharedPath", prefix: str) -> None:
+        """Publish matching files in another folder, with a prefix before their names."""
+        target.make_folder()
+        for name in self.entries(pattern):
+            published = target._path.suffix(f"/{prefix}{name}")
+            # An object store copies and then deletes, so an earlier attempt may have left both.
+            if not self._system.exists(published):
+                if not self._system.rename(self._path.suffix(f"/{name}"), published):
+                    raise OSError(f"could not move {name} from {self} to {target}")
+
     def holds_data(self) -> bool:
         """Whether this is a folder with an entry that Spark doesn't treat as hidden."""
         return self.holds("[^._]*")
@@ -70,6 +86,7 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -2,20 +2,25 @@
 
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from secrets import randbits
+from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillwater.errors import require_setting
+from tillwater.sources.folders import watch_options
+from tillwater.storage.batches import add_once
 from tillwater.storage.files import SharedPath
-from tillwater.storage.scratch import scratch_folder, temporary_folder
+from tillwater.storage.scratch import release_with_scratch, scratch_folder
 
-MICRO_BATCH = "micro_batch"
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+_VERSION_MARK = "_version-"
 
 
 @dataclass(frozen=True)
@@ -23,34 +28,54 @@ class Table:
     """An external Parquet table. `progress` is the folder where its writer keeps its place.
 
     Every write creates the database and the table if the catalog lacks them, and picks up the
-    files that are already at `location`.
+    files that are already at its `location`.
     """
 
     spark: SparkSession
     database: str
     name: str
-    location: str
+    folder: str
     progress: str
 
     @property
     def full_name(self) -> str:
         return f"{self.database}.{self.name}"
 
+    @property
+    def location(self) -> str:
+        """Where the files are now: in `folder`, or after a `replace` in one of two beside it."""
+        return self._location_of(self._version())
+
+    def companion(self, purpose: str) -> "Table":
+        """A table beside this one, named after it."""
+        name, folder, progress = (f"{x}_{purpose}" for x in (self.name, self.folder, self.progress))
+        return replace(self, name=name, folder=folder, progress=progress)
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.full_name)
 
+    def has_files(self) -> bool:
+        return SharedPath(self.spark, self.location).holds_data()
+
+    def partitioned_by(self) -> str | None:
+        partitions = SharedPath(self.spark, self.location).entries("*=*")
+        return next((name.partition("=")[0] for name in partitions), None)
+
     def read(self) -> DataFrame:
         """The rows as they are now, by location if this session's catalog lacks the table."""
         if self.exists():
-            self.spark.catalog.refreshTable(self.full_name)
-            return self.spark.table(self.full_name)
-        if not SharedPath(self.spark, self.location).holds_data():
+            # The catalog lacks it for a moment whenever another job replaces it.
+            with suppress(AnalysisException):
+                self.spark.catalog.refreshTable(self.full_name)
+                return self.spark.table(self.full_name)
+        if not self.has_files():
             raise FileNotFoundError(f"nothing has been written to {self.full_name}")
         return self.spark.read.option("mergeSchema", "true").parquet(self.location)
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream, for a table that is only appended to."""
-        return self.spark.readStream.table(self.full_name)
+    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a stream of bounded batches, for a table that is only appended to."""
+        options = watch_options(self.spark, batch_bytes)
+        return self.spark.readStream.options(**options).table(self.full_name)
 
     def ensure(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table, or add the columns it lacks. Earlier rows read null in those."""
@@ -72,29 +97,46 @@ class Table:
         self.ensure(schema, partition_by)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the table, rows and schema."""
+        """Replace the table, rows and schema. The rows may be computed from the table itself.
+
+        Two folders take turns. The table moves to the other only once that is complete, so a
+        failure leaves the last good rows in place, and readers that have begun can finish.
+        """
+        version = self._version() + 1
+        location = self._location_of(version)
+        _overwrite_files(rows, location, partition_by)
+        successor = replace(self, name=f"{self.name}_{uuid4().hex}", folder=location)
+        successor._create(rows.schema, partition_by)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.location, mode="overwrite", partitionBy=partition_by)
-        self._create(rows.schema, partition_by)
+        SharedPath(self.spark, f"{location}/{_VERSION_MARK}{version}").write_text("")
+        successor._alter(f"RENAME TO {self.full_name}")
+
+    def clear_earlier_versions(self) -> None:
+        """Replace by no rows what `replace` has left behind, for data that must not be kept."""
+        nothing = self.spark.createDataFrame([], self.read().schema)
+        for location in {self._location_of(version) for version in range(3)} - {self.location}:
+            if SharedPath(self.spark, location).holds_data():
+                _overwrite_files(nothing, location, None)
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. A write that is interrupted may have added some of them."""
         self.ensure_for_changes(rows.schema, partition_by)
-        # Hadoop publishes all finished tasks under a write's attempt number, by default 0.
-        # With a number of its own, a write doesn't publish those of one that was killed.
-        writer = rows.write.option(_ATTEMPT_NUMBER, randbits(31))
-        writer.parquet(self.location, mode="append", partitionBy=partition_by)
+        append_files(rows, self.location, partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.full_name)
 
-    def ensure_for_batches(self, schema: StructType) -> None:
-        """Create the table for `append_batch`, so that it can be read before any batch came."""
-        self.ensure(StructType(list(schema)).add(MICRO_BATCH, "long"), MICRO_BATCH)
+    def append_batch(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        """Add a micro-batch to a table that exists. A batch that runs again is added once."""
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch as a partition of its own. A batch that runs again replaces it."""
-        self._overwrite_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("long")))
+        def write(folder: str) -> None:
+            rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+
+        folders = add_once(self.spark, write, self.location, self.progress, batch_id)
+        values = [_quoted(unquote(folder.partition("=")[2])) for folder in folders]
+        if values:
+            partitions = " ".join(f"PARTITION ({partition_by} = {value})" for value in values)
+            self._alter(f"ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.full_name)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that `rows` has values for, and leave the others as written."""
@@ -117,28 +159,28 @@ class Table:
         properties = f"'comment' = {_quoted(comment)}, 'quality' = {_quoted(quality)}"
         self._alter(f"SET TBLPROPERTIES ({properties})")
 
+    def _version(self) -> int:
+        """How often the table has been replaced. A version's mark is the last thing written."""
+        parent, _, name = self.folder.rpartition("/")
+        marks = SharedPath(self.spark, parent).entries(f"{name}.{{0,1}}/{_VERSION_MARK}*")
+        return max((int(mark.rpartition("-")[2]) for mark in marks), default=0)
+
+    def _location_of(self, version: int) -> str:
+        return f"{self.folder}.{version % 2}" if version else self.folder
+
     def _create(self, schema: StructType, partition_by: str | None) -> None:
-        parent = _quoted(self.location.rpartition("/")[0])
+        parent = _quoted(self.folder.rpartition("/")[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {parent}")
         folder = SharedPath(self.spark, self.location)
-        if folder.is_stream_sink():
-            # Declared directly over a stream's files, a table would lose its partitioning.
-            with temporary_folder(self.spark, "empty") as empty:
-                self._declare(schema, partition_by, empty)
-                self._alter(f"SET LOCATION {_quoted(self.location)}")
-            return
         folder.make_folder()
-        self._declare(schema, partition_by, self.location)
-        if partition_by and folder.holds(f"{partition_by}=*"):
-            self.spark.catalog.recoverPartitions(self.full_name)
-
-    def _declare(self, schema: StructType, partition_by: str | None, location: str) -> None:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_column_list(schema.fields)}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"LOCATION {_quoted(location)}"
+            f"LOCATION {_quoted(str(folder))}"
         )
+        if partition_by and folder.holds(f"{partition_by}=*"):
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
@@ -163,8 +205,16 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """An empty lake that lasts until the application ends, for replays and trial runs."""
-        return cls(spark, f"scratch_{uuid4().hex}", scratch_folder(spark, "lake"))
+        """An empty lake for replays and trial runs. Its databases go when its files do."""
+        namespace = f"scratch_{uuid4().hex}"
+
+        def drop_databases() -> None:
+            for (database,) in spark.sql(f"SHOW DATABASES LIKE '{namespace}_*'").collect():
+                spark.sql(f"DROP DATABASE {database} CASCADE")
+
+        root = scratch_folder(spark, "lake")
+        release_with_scratch(spark, drop_databases)
+        return cls(spark, namespace, root)
 
     def table(self, layer: str, name: str) -> Table:
         _require_identifier(layer)
@@ -182,6 +232,19 @@ class Lake:
         return str(SharedPath(self.spark, f"{self.root}/{self.namespace}"))
 
 
+def append_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Add rows to a folder of Parquet files."""
+    # Hadoop publishes all finished tasks under a write's attempt number, by default 0.
+    # With a number of its own, a write doesn't publish those of one that was killed.
+    writer = rows.write.option(_ATTEMPT_NUMBER, randbits(31))
+    writer.parquet(folder, mode="append", partitionBy=partition_by)
+
+
+def _overwrite_files(rows: DataFrame, folder: str, partition_by: str | None) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
+
+
 def _require_identifier(name: str) -> None:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
         raise ValueError(f"{name!r} must be a name of lower-case letters, digits and underscores")

@@ -1,16 +1,40 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
+import atexit
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.storage.files import OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block, once it ends.
+
+    Outside any scope, scratch space lasts until the application ends. Results that were computed
+    within one must have been stored or collected by its end.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def release_with_scratch(spark: SparkSession, release: Callable[[], None]) -> None:
+    """Call `release` at the end of the current scope, or else at exit if Spark still runs."""
+    if scope := _scope.get():
+        scope.callback(release)
+    else:
+        atexit.register(lambda: spark.sparkContext._jsc and release())
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the `scratch_scope`."""
     return str(_new_folder(spark, label))
 
 
@@ -63,6 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, _scratch_root(spark), f"tillwater-{label}")
     folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder
 
 

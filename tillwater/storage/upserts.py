@@ -1,4 +1,4 @@
-"""Upserts into a partitioned Parquet table, by rewriting only the partitions that change.
+"""Changing a stored Parquet table in part: by partitions, or by additions that are folded later.
 
 Spark replaces a partition by deleting it and moving new files in, so a failure in between
 would lose rows that exist nowhere else. New contents are therefore staged first and named in a
@@ -8,16 +8,21 @@ has one writer at a time.
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwater.storage.batches import BATCH_FILES
 from tillwater.storage.files import OwnFolder, SharedPath
 from tillwater.storage.lake import Table
-from tillwater.storage.scratch import cached
 
-LAST_BATCH = "last_batch"
+FOLD_SHARE = 0.25
+FOLD_FILES = 64
+MOST_FILES = 4096
+
+_DAY = "logged_on"
 
 
 class UpsertTarget:
@@ -68,28 +73,51 @@ class UpsertTarget:
 
 
 class RunningTotals:
-    """A table of totals per key, to which micro-batches add their own totals exactly once.
+    """Totals per key, to which micro-batches add their own totals exactly once.
 
     `merge` names each total with the aggregate that joins two of its values, such as `F.sum`.
-    Rows record the last batch that changed them, which tells when a batch comes again.
+    A batch writes only its own keys, and reading joins the rows of a key. The table is folded
+    to one row per key once the additions weigh enough to pay for that, or are very many files.
     """
 
     def __init__(
-        self,
-        table: Table,
-        schema: StructType,
-        partition_by: str,
-        merge: Mapping[str, Callable[[str], Column]],
+        self, table: Table, schema: StructType, merge: Mapping[str, Callable[[str], Column]]
     ):
-        stamped = StructType(list(schema)).add(LAST_BATCH, "long")
-        self._target = UpsertTarget(table, stamped, partition_by)
-        self._keys = [name for name in schema.names if name not in merge]
-        self._merge = {**merge, LAST_BATCH: F.max}
+        self._table = table
+        self._merge = merge
+        table.ensure_for_changes(schema, None)
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
-        with cached(totals.withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))) as additions:
-            partitions = self._target.partitions_of(additions)
-            stored = self._target.stored(partitions)
-            if partitions and stored.where(F.col(LAST_BATCH) == batch_id).isEmpty():
-                merged = [merge(name).alias(name) for name, merge in self._merge.items()]
-                self._target.rewrite(stored.unionByName(additions).groupBy(self._keys).agg(*merged))
+        self._table.append_batch(totals, batch_id)
+        folder = SharedPath(self._table.spark, self._table.location)
+        additions = folder.entries(BATCH_FILES)
+        are_heavy = sum(additions.values()) >= FOLD_SHARE * folder.size()
+        if len(additions) >= (FOLD_FILES if are_heavy else MOST_FILES):
+            self._table.replace(merge_totals(self._table.read(), self._merge))
+
+
+def merge_totals(rows: DataFrame, merge: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per key of a table of `RunningTotals`."""
+    keys = [name for name in rows.columns if name not in merge]
+    return rows.groupBy(keys).agg(*[join(name).alias(name) for name, join in merge.items()])
+
+
+class Journal:
+    """A table to which every micro-batch adds a few rows, under the day it was `logged_on`.
+
+    The first batch of a day compacts the many small files of the days before.
+    """
+
+    def __init__(self, table: Table, schema: StructType):
+        self._target = UpsertTarget(table, StructType(list(schema)).add(_DAY, "date"), _DAY)
+        self._compacted_on: date | None = None
+
+    def add(self, rows: DataFrame, batch_id: int, today: date | None = None) -> None:
+        table, today = self._target.table, today or datetime.now(UTC).date()
+        table.append_batch(rows.withColumn(_DAY, F.lit(today)), batch_id, _DAY)
+        if today != self._compacted_on:
+            files = SharedPath(table.spark, table.location).entries(f"{_DAY}=*/{BATCH_FILES}")
+            days = {file.partition("/")[0].removeprefix(f"{_DAY}=") for file in files}
+            if earlier := [day for day in days if day < today.isoformat()]:
+                self._target.rewrite(self._target.stored(earlier))
+            self._compacted_on = today

@@ -12,7 +12,6 @@ from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
 from tillwater.storage.lake import Lake
 from tillwater.streaming.holdback import HoldbackJob
-from tillwater.streaming.runner import finish
 
 CART_LIFETIME = timedelta(minutes=60)
 _MATCH_KEYS = ("user_id", "session_id", "product_id")
@@ -62,5 +61,5 @@ def stream_cart_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every on-time cart addition of the replayed Silver: matched, expired or still waiting."""
     lake = Lake.scratch(spark)
     for silver in replay_events(archive.silver_history(spark, data_dir)):
-        finish(CART_MATCHING.start(silver, lake))
+        CART_MATCHING.run(silver, lake)
     return CART_MATCHING.current(lake)

@@ -10,11 +10,9 @@ from tillwater.functions.events import funnel_counts, is_order
 from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.upserts import RunningTotals
+from tillwater.storage.upserts import RunningTotals, merge_totals
 from tillwater.streaming.runner import finish, start_batches
 
-# Part of the table's layout: changing it means rebuilding the table.
-USER_BUCKETS = 16
 _COUNTS = ("nb_page_views", "nb_add_to_cart", "nb_orders")
 _MERGE = {**dict.fromkeys(_COUNTS, F.sum), "first_order_at": F.min, "last_seen_at": F.max}
 
@@ -22,9 +20,9 @@ _MERGE = {**dict.fromkeys(_COUNTS, F.sum), "first_order_at": F.min, "last_seen_a
 def start_conversion_upsert(
     silver: DataFrame, lake: Lake, interval: timedelta | None = None
 ) -> list[StreamingQuery]:
-    """Fold each batch's users into the stored table, which is the stream's only state."""
-    table = _conversion_table(lake)
-    stored = RunningTotals(table, _user_totals(silver).schema, "bucket", _MERGE)
+    """Add each batch's users to the stored table, which is the stream's only state."""
+    table = conversion_table(lake)
+    stored = RunningTotals(table, _user_totals(silver).schema, _MERGE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_user_totals(batch), batch_id)
@@ -37,11 +35,12 @@ def start_conversion_upsert(
 def live_conversion(lake: Lake) -> DataFrame:
     """Each user's funnel counts so far, whether and when they first ordered, and when last seen."""
     converted = (F.col("nb_orders") > 0).alias("a_converti")
-    users = _conversion_table(lake).read()
+    users = merge_totals(conversion_table(lake).read(), _MERGE)
     return users.select("user_id", *_COUNTS, converted, "first_order_at", "last_seen_at")
 
 
-def _conversion_table(lake: Lake) -> Table:
+def conversion_table(lake: Lake) -> Table:
+    """The stored totals. A user has a row for each batch since the table was last folded."""
     return lake.table("gold", "live_conversion")
 
 
@@ -50,7 +49,6 @@ def _user_totals(events: DataFrame) -> DataFrame:
         *funnel_counts(*_COUNTS),
         F.min(F.when(is_order(), F.col("event_ts"))).alias("first_order_at"),
         F.max("event_ts").alias("last_seen_at"),
-        F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).alias("bucket"),
     )
 
 

@@ -11,7 +11,7 @@ from tillwater.layers.silver import COPY_ORDER, defect, with_parsed_time
 from tillwater.schema import EVENT_FIELDS
 from tillwater.sources import archive
 from tillwater.sources.replay import replay_events, replay_together
-from tillwater.storage.lake import MICRO_BATCH, Lake, Table
+from tillwater.storage.lake import Lake, Table
 from tillwater.streaming.first_arrivals import first_copies, mark_repeats
 from tillwater.streaming.on_time import is_on_time, on_time, set_aside_table
 from tillwater.streaming.runner import finish, start_append, start_batches
@@ -69,7 +69,7 @@ def _start_first_copies(
     table: Table,
     interval: timedelta | None,
 ) -> StreamingQuery:
-    table.ensure_for_batches(events.schema)
+    table.ensure(events.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append_batch(first_copies(batch, keys, order), batch_id)
@@ -91,4 +91,4 @@ def stream_unified_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [archive.bronze_events(spark, data_dir), archive.bronze_stream_events(spark, data_dir)]
     for file_path, stream_path in replay_together(paths):
         finish(start_unified_silver(file_path, stream_path, lake))
-    return unified_silver_table(lake).read().drop(MICRO_BATCH)
+    return unified_silver_table(lake).read()

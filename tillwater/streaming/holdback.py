@@ -13,14 +13,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwater.functions.time import HOUR, interval_text, micros, micros_between
-from tillwater.storage.lake import MICRO_BATCH, Lake, Table
+from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import cached, materialize
+from tillwater.storage.upserts import UpsertTarget
 from tillwater.streaming.on_time import on_time, start_set_aside
-from tillwater.streaming.runner import read_state, start_batches
+from tillwater.streaming.runner import finish, read_state, start_batches
+
+STANDING, FINAL, PROVISIONAL = "standing", "final", "provisional"
 
 
 @dataclass(frozen=True)
@@ -29,8 +31,8 @@ class HoldbackJob:
 
     `select` picks the rows and columns to hold. `judge` gets them with two more columns:
     `period`, which it adds to its keys, and `is_judged`, false on rows that are only there as
-    neighbours. It returns rows of `result_schema`. A longer `period` holds fewer events twice,
-    and makes results final later.
+    neighbours. It returns rows of `result_schema`, whose first column is their key. A longer
+    `period` holds fewer events twice, and makes results final later.
     """
 
     name: str
@@ -42,15 +44,17 @@ class HoldbackJob:
     after: timedelta = timedelta(0)
 
     def table(self, lake: Lake) -> Table:
-        """The final results, each written once."""
+        """Every result once, partitioned by whether it is `final` or `provisional`."""
         return lake.table("live", self.name)
 
-    def start(
-        self, silver: DataFrame, lake: Lake, interval: timedelta | None = None
-    ) -> list[StreamingQuery]:
-        """Judge the on-time rows of a Silver stream, and set the others aside."""
-        table = self.table(lake)
-        table.ensure_for_batches(StructType.fromDDL(self.result_schema))
+    def run(self, silver: DataFrame, lake: Lake) -> None:
+        """Judge the new on-time rows of a Silver stream, set the others aside, and stop.
+
+        Final results are appended. The events still held are then judged as they stand, and
+        their results replace the provisional ones, so a feed that goes quiet withholds none.
+        """
+        schema = StructType.fromDDL(self.result_schema).add(STANDING, "string")
+        target = UpsertTarget(self.table(lake), schema, STANDING)
         span = self.before + self.period + self.after
         window = F.window("event_ts", interval_text(span), interval_text(self.period))
         events = self.select(on_time(silver)).select("event_ts", F.struct("*").alias("event"))
@@ -59,23 +63,29 @@ class HoldbackJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) as released:
                 if released.count():
-                    table.append_batch(self._results(released), batch_id)
+                    self._make_final(materialize(self._results(released, FINAL)), target, batch_id)
 
-        return [
-            start_batches(held, write, table, interval, output_mode="append"),
-            start_set_aside(silver, lake, self.name, interval),
-        ]
+        judging = start_batches(held, write, target.table, None, output_mode="append")
+        finish([judging, start_set_aside(silver, lake, self.name, None)])
+        if (state := read_state(target.table)) is not None:
+            provisional = self._results(materialize(state.select("key.*")), PROVISIONAL)
+            target.rewrite(provisional, may_empty=[PROVISIONAL])
 
     def current(self, lake: Lake) -> DataFrame:
-        """Between runs: the final results, plus provisional ones for the events still held."""
-        table = self.table(lake)
-        final, state = table.read().drop(MICRO_BATCH), read_state(table)
-        if state is None:
-            return final
-        return final.unionByName(self._results(materialize(state.select("key.*"))))
-
-    def _results(self, held: DataFrame) -> DataFrame:
+        """The stored results, final or not."""
+        return self.table(lake).read().drop(STANDING)
+
+    def _make_final(self, results: DataFrame, target: UpsertTarget, batch_id: int) -> None:
+        """Their provisional rows go first, so that a stop in between shows no result twice."""
+        provisional = target.stored([PROVISIONAL])
+        if not provisional.isEmpty():
+            still_open = provisional.join(results, results.columns[0], "left_anti")
+            target.rewrite(still_open, may_empty=[PROVISIONAL])
+        target.table.append_batch(results, batch_id, STANDING)
+
+    def _results(self, held: DataFrame, standing: str) -> DataFrame:
         into_period = micros_between("window.start", "event.event_ts") - micros(self.before)
         is_judged = (into_period >= 0) & (into_period < micros(self.period))
         period = F.col("window.start").alias("period")
-        return self.judge(held.select("event.*", period, is_judged.alias("is_judged")))
+        results = self.judge(held.select("event.*", period, is_judged.alias("is_judged")))
+        return results.withColumn(STANDING, F.lit(standing))

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.events import is_order
-from tillwater.functions.numbers import money_sum
-from tillwater.functions.time import floor_time, week_start
+from tillwater.functions.numbers import add_subtotals, as_amount, subtotal
+from tillwater.functions.time import floor_time
 from tillwater.layers.silver import with_parsed_time
 from tillwater.sources import archive
 from tillwater.sources.log import stream_log, with_event_fields
 from tillwater.sources.replay import replay_log
 from tillwater.storage.lake import Lake, Table
-from tillwater.storage.upserts import RunningTotals
+from tillwater.storage.upserts import RunningTotals, merge_totals
 from tillwater.streaming.first_arrivals import new_keys
 from tillwater.streaming.runner import finish, start_batches
 
 REVENUE_WINDOW = timedelta(minutes=5)
 _ORDER_IDENTITY = ("event_id", "event_ts", "country", "amount")
-_MERGE = {"orders": F.sum, "revenue": money_sum}
+_MERGE = {"orders": F.sum, "revenue": add_subtotals}
 
 
 def start_live_revenue(
@@ -31,7 +31,7 @@ def start_live_revenue(
     is_paid = is_order() & (F.col("amount") > 0)
     orders = events.where(is_paid).dropna(subset=["event_id", "event_ts"])
     table = _revenue_table(lake)
-    stored = RunningTotals(table, _window_totals(orders).schema, "week", _MERGE)
+    stored = RunningTotals(table, _window_totals(orders).schema, _MERGE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored.add(_window_totals(batch), batch_id)
@@ -41,8 +41,8 @@ def start_live_revenue(
 
 def live_revenue(lake: Lake) -> DataFrame:
     """Orders and revenue per window and country so far."""
-    windows = _revenue_table(lake).read()
-    return windows.select("window_start", "country", "orders", "revenue")
+    windows = merge_totals(_revenue_table(lake).read(), _MERGE)
+    return windows.withColumn("revenue", as_amount("revenue"))
 
 
 def _revenue_table(lake: Lake) -> Table:
@@ -51,11 +51,8 @@ def _revenue_table(lake: Lake) -> Table:
 
 def _window_totals(orders: DataFrame) -> DataFrame:
     window_start = floor_time("event_ts", REVENUE_WINDOW).alias("window_start")
-    return (
-        orders.groupBy(window_start, "country")
-        .agg(F.count("*").alias("orders"), money_sum("amount").alias("revenue"))
-        .withColumn("week", week_start("window_start"))
-    )
+    totals = F.count("*").alias("orders"), subtotal("amount").alias("revenue")
+    return orders.groupBy(window_start, "country").agg(*totals)
 
 
 def stream_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from tillwater.sources import archive
 from tillwater.sources.replay import replay_events
 from tillwater.storage.lake import Lake
 from tillwater.streaming.holdback import HoldbackJob
-from tillwater.streaming.runner import finish
 
 ALERT_SPAN = timedelta(minutes=10)
 ALERT_ORDERS = 3
@@ -57,8 +56,8 @@ VELOCITY_ALERTS = HoldbackJob(
 
 
 def stream_order_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the replayed Silver raises, final and provisional."""
+    """The alert table after the archived Silver has streamed in."""
     lake = Lake.scratch(spark)
     for silver in replay_events(archive.silver_history(spark, data_dir)):
-        finish(VELOCITY_ALERTS.start(silver, lake))
+        VELOCITY_ALERTS.run(silver, lake)
     return VELOCITY_ALERTS.current(lake)

@@ -5,6 +5,7 @@ they take what is available and stop; with one they poll until stopped. Both way
 progress, so either can continue where the other left off.
 """
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwater.functions.time import interval_text
 from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Table
+from tillwater.storage.scratch import scratch_scope
 
 # Applied to a stream as it starts, unless the session has made its own choice.
 STATE_SETTINGS = {
@@ -30,22 +32,12 @@ STATE_SETTINGS = {
 }
 
 
-def file_writer(
-    rows: DataFrame, folder: str, progress: str, interval: timedelta | None
-) -> DataStreamWriter:
-    """A writer for a file sink in `folder` that keeps its place in `progress`."""
-    _require_own_output(rows.sparkSession, folder, progress)
-    return _stream_writer(rows, progress, interval)
-
-
-def start_append(
-    rows: DataFrame, table: Table, interval: timedelta | None, partition_by: str | None = None
-) -> StreamingQuery:
+def start_append(rows: DataFrame, table: Table, interval: timedelta | None) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink commits each batch exactly once."""
-    writer = file_writer(rows, table.location, table.progress, interval)
-    table.ensure(rows.schema, partition_by)
+    require_own_output(rows.sparkSession, table.location, table.progress)
+    table.ensure(rows.schema)
     with _state_settings(rows.sparkSession):
-        return writer.toTable(table.full_name, format="parquet", partitionBy=partition_by)
+        return _stream_writer(rows, table.progress, interval).toTable(table.full_name, "parquet")
 
 
 def start_batches(
@@ -56,10 +48,15 @@ def start_batches(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`, which fills `table` and may get the last batch again."""
-    _require_own_output(rows.sparkSession, table.location, table.progress)
+    require_own_output(rows.sparkSession, table.location, table.progress)
     writer = _stream_writer(rows, table.progress, interval).outputMode(output_mode)
+
+    def write_and_free_scratch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+
     with _state_settings(rows.sparkSession):
-        return writer.foreachBatch(write).start()
+        return writer.foreachBatch(write_and_free_scratch).start()
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
@@ -70,6 +67,16 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             active = [query for query in active if not query.awaitTermination(1)]
 
 
+def watch(queries: Sequence[StreamingQuery], check: Callable[[], None], every: timedelta) -> None:
+    """`finish`, with a check now and then whether or not data comes. If it fails, all stop."""
+    with running(queries):
+        active, checked = list(queries), time.monotonic()
+        while active := [query for query in active if not query.awaitTermination(1)]:
+            if time.monotonic() - checked >= every.total_seconds():
+                check()
+                checked = time.monotonic()
+
+
 @contextmanager
 def running(queries: Sequence[StreamingQuery]) -> Iterator[None]:
     """Stop the queries when the block ends. The next start runs a batch that was cut short."""
@@ -94,7 +101,7 @@ def read_state(table: Table) -> DataFrame | None:
     return table.spark.read.format("statestore").load(table.progress)
 
 
-def _require_own_output(spark: SparkSession, folder: str, progress: str) -> None:
+def require_own_output(spark: SparkSession, folder: str, progress: str) -> None:
     """Refuse to start afresh on existing output: that would silently hide, skip or repeat rows."""
     output = SharedPath(spark, folder)
     is_new = not SharedPath(spark, progress).holds("offsets/[0-9]*")
