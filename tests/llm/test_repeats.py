@@ -13,6 +13,7 @@ from tests.cases import concurrent_cases
 from tests.comparison import assert_same_table
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows, with_clashes
 from tillwater.llm.dedup import byte_runs, word_runs
+from tillwater.llm.dedup.marks import Layout
 from tillwater.llm.dedup.spill import Workspace
 from tillwater.llm.tables import document_key
 
@@ -68,6 +69,11 @@ def expected_words(docs, width: int) -> list[tuple]:
     return expected_rows(docs, lambda x: tuple(x.split()), lambda x: b" ".join(x).decode(), width)
 
 
+def layout_of(case: str) -> Layout:
+    """Six buckets, which take three hops to reach in all but the default case."""
+    return Layout(40_000) if case == "default" else Layout(40_000, fan_out=2)
+
+
 WORD_WINDOWS = {
     "default": word_runs.WordWindows(),
     "single_word_anchors": word_runs.WordWindows(7, 7, (1, 2, 4)),
@@ -82,7 +88,7 @@ BYTE_SETTINGS = {
 @concurrent_cases(WORD_WINDOWS)
 def test_repeated_words_equal_brute_force(name, spark, _folder):
     docs, windows = with_clashes(documents(spark, repetitive_rows()), "marks"), WORD_WINDOWS[name]
-    result = word_runs.remove_repeated_words(docs, windows, bucket_bytes=40_000)
+    result = word_runs.remove_repeated_words(docs, windows, layout_of(name))
     assert bag(as_tuples(result)) == bag(expected_words(docs, windows.width))
 
 
@@ -90,7 +96,7 @@ def test_repeated_words_equal_brute_force(name, spark, _folder):
 def test_repeated_bytes_equal_brute_force(name, spark, folder):
     docs, settings = with_clashes(documents(spark, repetitive_rows()), "marks"), BYTE_SETTINGS[name]
     space = Workspace(str(folder), 50_000) if "width" in settings else None
-    result = byte_runs.remove_repeated_bytes(docs, bucket_bytes=70_000, space=space, **settings)
+    result = byte_runs.remove_repeated_bytes(docs, layout=layout_of(name), space=space, **settings)
     expected = expected_rows(docs, bytes, bytes, settings.get("width", 100))
     assert bag(as_tuples(result)) == bag(expected)
 

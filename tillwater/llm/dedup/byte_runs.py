@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import Ragged, gathered, offsets_of, row_at, row_sums, run_heads
+from tillwater.llm.arrays import Ragged, gathered, row_at, row_sums, run_heads
 from tillwater.llm.batches import map_batches, text_portions
 from tillwater.llm.dedup import marks
 from tillwater.llm.dedup.spill import Workspace
@@ -28,7 +28,7 @@ from tillwater.llm.text import window_hashes, xxh64
 from tillwater.storage.scratch import scratch_folder
 
 WINDOW_BYTES = 100
-CORPUS_BYTES_PER_SHARD = 8 << 20
+SHARD_LAYOUT = marks.Layout(bucket_bytes=8 << 20)
 CROWDED_SEGMENTS = 4096
 
 _SEEN_IN_PROBE = 16
@@ -182,7 +182,7 @@ class _ByteWindows:
 def remove_repeated_bytes(
     docs: DataFrame,
     width: int = WINDOW_BYTES,
-    bucket_bytes: int = CORPUS_BYTES_PER_SHARD,
+    layout: marks.Layout = SHARD_LAYOUT,
     space: Workspace | None = None,
     crowded_segments: int = CROWDED_SEGMENTS,
 ) -> DataFrame:
@@ -198,7 +198,7 @@ def remove_repeated_bytes(
     """
     if width < _WINDOWS_PER_PIECE:
         raise ValueError(f"a window needs at least {_WINDOWS_PER_PIECE} bytes")
-    corpus = marks.Corpus(docs, bucket_bytes)
+    corpus = marks.Corpus(docs, layout)
     plain = _ByteWindows(width, space or _shared_workspace(docs.sparkSession))
     windows = replace(plain, crowded=_find_crowded(corpus.rows, plain, crowded_segments))
 

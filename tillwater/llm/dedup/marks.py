@@ -7,10 +7,13 @@ shuffled as compressed arrays, one row per task and bucket, and not as rows of t
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwater.llm.arrays import Ragged, gathered, numbered, row_at, run_heads
@@ -18,7 +21,6 @@ from tillwater.llm.batches import map_batches, text_portions, whole_text
 from tillwater.llm.tables import document_key
 from tillwater.llm.text import combine_hashes
 
-BUCKET_BYTES = 16 << 20
 MARK = np.dtype([("rank", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("count", "<i4")])
 ANCHOR = np.dtype([*MARK.descr, ("key", "<u8")])
 
@@ -46,49 +48,88 @@ class Comparison:
     conclude: Callable[[Iterator[np.ndarray]], Iterator[np.ndarray]] | None = None
 
 
+@dataclass(frozen=True)
+class Layout:
+    """There is a bucket for every `bucket_bytes` of text, and a task sends to `fan_out` at most.
+
+    Where there are more buckets, records travel in several hops, so packs stay large.
+    """
+
+    bucket_bytes: int = 16 << 20
+    fan_out: int = 4096
+
+
 class Corpus:
-    """Documents under their `document_key`, with a bucket for every `bucket_bytes` of text."""
+    """Documents under their `document_key`, and the buckets in which their records meet."""
 
-    def __init__(self, docs: DataFrame, bucket_bytes: int = BUCKET_BYTES):
+    def __init__(self, docs: DataFrame, layout: Layout):
         self.rows = docs.select(*document_key(), "doc_id", whole_text().alias("text"))
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._n_buckets = max(n_bytes // bucket_bytes, n_partitions)
+        n_buckets = max(n_bytes // layout.bucket_bytes, n_partitions)
+        self._hops = [_Hop(n_buckets, stride=1)]
+        while (stride := self._hops[0].stride * layout.fan_out) < n_buckets:
+            self._hops.insert(0, _Hop(n_buckets, stride))
 
     def marked(self, comparison: Comparison, among: DataFrame, how: str) -> DataFrame:
         """The documents joined with the `marks` that comparing some of them gives.
 
         Marks are a flat list of starts and counts. Every such join shuffles the documents in
-        the same way, so Spark moves their texts once per query.
+        the same way, so Spark moves their texts once per query. They come in a fixed order, so
+        that a task which is run again after a loss folds and sends just what it did before.
         """
-        n_buckets = self._n_buckets
+        hop = self._hops[0]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             portions = (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
             proposed = (part for portion in portions for part in comparison.propose(portion))
             for records, marks in map(comparison.fold, gathered(proposed, _HELD_BYTES)):
-                yield _pack(records, records["key"] % n_buckets, settled=False)
-                yield _pack_marks(marks, n_buckets)
+                yield hop.pack_records(records)
+                yield hop.pack_marks(marks)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            certain = []
+            certain: list[np.ndarray] = []
+            parts = gathered(_records_of(batches, comparison.record, certain), _HELD_BYTES)
+            conclude = comparison.conclude or partial(_fold_all, fold=comparison.fold)
+            return map(hop.pack_marks, gathered(chain(conclude(parts), certain), _HELD_BYTES))
+
+        sent = self._deliver(map_batches(among, send, _PACKS), comparison.record)
+        verdicts = self._deliver(sent.applyInArrow(compare, _PACKS), MARK)
+        marks = verdicts.applyInArrow(_marks_by_document, "rank long, tag int, marks array<int>")
+        return self.rows.join(marks, ["rank", "tag"], how).sortWithinPartitions("rank", "tag")
+
+    def _deliver(self, packs: DataFrame, record: np.dtype) -> GroupedData:
+        for hop in self._hops[1:]:
+            packs = packs.groupBy("bucket").applyInArrow(hop.relay(record), _PACKS)
+        return packs.groupBy("bucket")
 
-            def records() -> Iterator[np.ndarray]:
-                for batch in batches:
-                    certain.append(batch.filter(batch["settled"]))
-                    yield from _unpack(batch, comparison.record, False)
 
-            parts = gathered(records(), _HELD_BYTES)
-            conclude = comparison.conclude or (lambda parts: _fold_all(parts, comparison.fold))
-            for marks in gathered(conclude(parts), _HELD_BYTES):
-                yield _pack_marks(marks, n_buckets)
-            yield from certain
+@dataclass(frozen=True)
+class _Hop:
+    """A shuffle that takes records to within `stride` of their bucket."""
+
+    n_buckets: int
+    stride: int
+
+    def pack_records(self, records: np.ndarray) -> pa.RecordBatch:
+        return _pack(records, self._next_stop(records["key"]), settled=False)
+
+    def pack_marks(self, marks: np.ndarray) -> pa.RecordBatch:
+        marks = merge_marks(marks)
+        documents = combine_hashes(marks["rank"].astype(np.uint64), marks["tag"].astype(np.uint64))
+        return _pack(marks, self._next_stop(documents >> 32), settled=True)
 
-        verdicts = map_batches(among, send, _PACKS).groupBy("bucket").applyInArrow(compare, _PACKS)
-        marks = verdicts.groupBy("bucket").applyInArrow(
-            _marks_by_document, "rank long, tag int, marks array<int>"
-        )
-        return self.rows.join(marks, ["rank", "tag"], how)
+    def relay(self, record: np.dtype) -> Callable:
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from map(self.pack_records, gathered(_unpack(batch, record), _HELD_BYTES))
+                yield from map(self.pack_marks, gathered(_unpack_marks(batch), _HELD_BYTES))
+
+        return pass_on
+
+    def _next_stop(self, hashes: np.ndarray) -> np.ndarray:
+        lane = TaskContext.get().partitionId() % self.stride
+        return hashes % self.n_buckets // self.stride * self.stride + lane
 
 
 def place(
@@ -194,7 +235,7 @@ def _fold_all(parts: Iterable[np.ndarray], fold: Fold) -> Iterator[np.ndarray]:
 
 def _marks_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     marks = np.empty(0, MARK)
-    arriving = (part for batch in batches for part in _unpack(batch, MARK, True))
+    arriving = (part for batch in batches for part in _unpack_marks(batch))
     for part in gathered(arriving, _HELD_BYTES):
         marks = merge_marks(np.concatenate([marks, part]))
     firsts = np.flatnonzero(run_heads(marks["rank"], marks["tag"]))
@@ -204,10 +245,13 @@ def _marks_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"rank": ranks, "tag": tags, "marks": lists})
 
 
-def _pack_marks(marks: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    marks = merge_marks(marks)
-    documents = combine_hashes(marks["rank"].astype(np.uint64), marks["tag"].astype(np.uint64))
-    return _pack(marks, (documents >> 32) % n_buckets, settled=True)
+def _records_of(
+    batches: Iterable[pa.RecordBatch], record: np.dtype, marks: list[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """The records in some packs. The marks among them are put into the list."""
+    for batch in batches:
+        marks += _unpack_marks(batch)
+        yield from _unpack(batch, record)
 
 
 def _pack(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
@@ -230,7 +274,11 @@ def _pack(records: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordB
     )
 
 
-def _unpack(batch: pa.RecordBatch, record: np.dtype, settled: bool) -> Iterator[np.ndarray]:
+def _unpack_marks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return _unpack(batch, MARK, settled=True)
+
+
+def _unpack(batch: pa.RecordBatch, record: np.dtype, settled: bool = False) -> Iterator[np.ndarray]:
     n_planes = min(record.itemsize, ANCHOR.itemsize)
     for row in batch.to_pylist():
         if row["settled"] == settled:

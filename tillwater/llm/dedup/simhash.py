@@ -74,8 +74,9 @@ def link_fingerprints(
             unfinished = rows[:, starts[-1] :]
             yield _spanning_links(rows[2], np.append(starts, rows.shape[1]), max_distance)
 
-    buckets = union_all([*small, entries]).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
-    return map_batches(buckets.select(*_BUCKET, "fingerprint"), verify, "a long, b long")
+    # In a full order, a task that is run again after a loss gives the same forest as before.
+    members = union_all([*small, entries]).select(*_BUCKET, "fingerprint").repartition(*_BUCKET)
+    return map_batches(members.sortWithinPartitions(members.columns), verify, "a long, b long")
 
 
 def near_duplicate_groups(

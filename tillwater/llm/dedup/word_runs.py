@@ -108,7 +108,7 @@ class WordWindows:
 
 
 def remove_repeated_words(
-    docs: DataFrame, windows: WordWindows = WordWindows(), bucket_bytes: int = marks.BUCKET_BYTES
+    docs: DataFrame, windows: WordWindows = WordWindows(), layout: marks.Layout = marks.Layout()
 ) -> DataFrame:
     """Remove each word in a window whose words also start earlier in the corpus.
 
@@ -117,7 +117,7 @@ def remove_repeated_words(
     their earlier copy. A null or empty text has no words. Documents are ordered by
     `document_key`, so repeated rows are one document and get the same result.
     """
-    corpus = marks.Corpus(docs, bucket_bytes)
+    corpus = marks.Corpus(docs, layout)
     anchors = marks.Comparison(marks.ANCHOR, windows.anchors, marks.mark_shared)
     extensions = marks.Comparison(_WINDOW, windows.extensions, marks.mark_later)
     suspects = corpus.marked(anchors, among=corpus.rows, how="inner")
