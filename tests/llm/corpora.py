@@ -21,10 +21,10 @@ ODD_TEXTS = [
     "two words",
     "  Leading, and trailing  \n\n",
     "it's we'll THEY'RE 'tis 12345 3.14",
-    "no break   　 wide  \x85 \x1c\x1f x",
-    "à \n\n é́ ́ İstanbul ΟΔΟΣ ß ﬁ",
-    "日本語のテキスト、中文。🙂🙂 👩‍👩‍👧",
-    "nul\x00byte � \U0010ffff ▁piece",
+    "no\u00a0break \u00a0 \u3000 wide\u2028 \x85 \x1c\x1f x",
+    "à \n\n é\u0301 \u0301 İstanbul ΟΔΟΣ ß ﬁ",
+    "日本語のテキスト、中文。🙂🙂 👩\u200d👩\u200d👧",
+    "nul\x00byte \ufffd \U0010ffff ▁piece",
     "a <|endoftext|> b<|endoftext|><|endoftext|>  <|startoftext|>c <|endoftext",
     "a" * 700,
     "=" * 333 + " " * 257 + "ab" * 150,

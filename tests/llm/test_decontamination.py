@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, bag, corpus_folder, documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    bag,
+    corpus_folder,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 from tillwater.llm import decontamination
 from tillwater.llm.decontamination import Matching, PassageIndex
 

@@ -42,8 +42,9 @@ def test_labels_are_as_good_as_the_best_of_all_labellings():
         return scores[list(path), own].sum() - 1.5 * sum(a != b for a, b in pairwise(path))
 
     for first, end in pairwise(offsets):
-        best = max(value(path, symbols[first:end]) for path in product(range(3), repeat=end - first))
-        assert value(labels[first:end], symbols[first:end]) == pytest.approx(best)
+        own = symbols[first:end]
+        best = max(value(path, own) for path in product(range(3), repeat=len(own)))
+        assert value(labels[first:end], own) == pytest.approx(best)
 
 
 def test_spans_follow_passages_and_scripts_but_not_single_words(model):
@@ -58,7 +59,7 @@ def test_spans_follow_passages_and_scripts_but_not_single_words(model):
 
 def test_odd_rows_get_a_language_if_they_have_a_letter(spark, model):
     assert model.languages == sorted(SYLLABLES)
-    docs = with_clashes(documents(spark, [*odd_rows(), (50, "42 ́ ?")]), "score", "spans")
+    docs = with_clashes(documents(spark, [*odd_rows(), (50, "42 \u0301 ?")]), "score", "spans")
     rows = language.identify_languages(docs, model).collect()
     assert len(rows) == docs.count()
     for row in rows:
@@ -77,7 +78,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_held_out_accuracy_on_the_sample(spark):
     sample = sample_archive("sf0.01")
-    rows = language.language_predictions(spark, sample).join(read_documents(spark, sample), "doc_id")
+    predictions = language.language_predictions(spark, sample)
+    rows = predictions.join(read_documents(spark, sample), "doc_id")
     right = [row.lang == row.lang_pred for row in rows.where("held_out").collect()]
     assert len(right) > 200 and np.mean(right) >= 0.97
 

@@ -158,7 +158,7 @@ def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     joined = measured.join(renamed, same_group, "left")
     faults = F.array_compact(F.array([_fault(s, F.col(limits)[s.name]) for s in SIGNALS]))
     kept = ~F.col("base_failed") & (F.size(faults) == 0)
-    return joined.withColumns({"faults": faults, "kept": kept}).drop(limits)
+    return joined.withColumns({"faults": faults, "kept": kept}).drop(lang, source, limits)
 
 
 def keep_good_documents(docs: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -> DataFrame:
