@@ -19,6 +19,7 @@ from tillwater.streaming.runner import finish, read_state, start_append
 VISIT_GAP = timedelta(minutes=30)
 
 # Spark's state has the grouping columns and then the aggregates' buffers, two for a decimal sum.
+_STATE_BUFFERS = ["max", "count", "count", "sum", "sum", "isEmpty"]
 _STATE_LAYOUT = (
     "struct<user_id: string, session_window: struct<start: timestamp, end: timestamp>, "
     "ended_at: timestamp, events: long, orders: long, outsized: double, "
@@ -60,6 +61,9 @@ def current_visits(lake: Lake) -> DataFrame:
     final, state = table.read(), read_state(table)
     if state is None:
         return final
+    buffers = state.schema["value"].dataType.names[2:]
+    if buffers != _STATE_BUFFERS:
+        raise RuntimeError(f"this version of Spark keeps open visits in another form: {buffers}")
     sessions = state.select(F.col("value").cast(_STATE_LAYOUT)).select("value.*")
     return final.unionByName(materialize(_as_visits(sessions)))
 
