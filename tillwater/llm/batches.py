@@ -57,7 +57,10 @@ def arrow_function(compute: Callable[..., Values], result_type: str) -> Callable
     arrow_type = to_arrow_type(spark_type)
 
     def typed(*columns: pa.Array) -> pa.Array:
-        return _as_arrow(compute(*columns)).cast(arrow_type)
+        result = _as_arrow(compute(*columns)).cast(arrow_type)
+        # Workers outlive their task, and an idle one should not sit on its peak of memory.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(typed, spark_type)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillwater.llm.arrays import Ragged
-from tillwater.llm.batches import arrow_function, over_texts
+from tillwater.llm.batches import arrow_function, over_texts, with_fields
 from tillwater.llm.tables import read_documents
 from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
 from tillwater.llm.tokens.vocabulary import split_pre_tokens, vocabulary_path
@@ -119,15 +119,22 @@ class PieceCodec:
         return Ragged(ids.values, ids.offsets[offsets]).to_lists()
 
 
-def encode_texts(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
-    """Add `token_ids`, as tiktoken gives them without special tokens.
+def encode_texts(docs: DataFrame, ranks_file: str | Path, packed: bool = False) -> DataFrame:
+    """Add `token_ids`, as tiktoken gives them without special tokens, and `decoded`, their bytes.
 
+    The ids are a list, or if `packed` little-endian unsigned 32-bit integers. They are decoded at
+    once, as proof that nothing was lost, since a later step would take a second Python worker.
     A null or empty text has no ids. Rows are encoded one by one and whole, so `doc_id` may be
     null or repeated, and nothing is shuffled.
     """
     codec = _shared_codec(docs.sparkSession, ranks_file)
-    token_ids = over_texts(lambda texts: codec.value.encode(texts), "array<int>", PORTION_BYTES)
-    return docs.withColumn("token_ids", token_ids)
+
+    def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = codec.value.encode(texts)
+        return {"token_ids": _pack(ids) if packed else ids, "decoded": codec.value.decode(ids)}
+
+    columns = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return with_fields(docs, over_texts(there_and_back, columns, PORTION_BYTES))
 
 
 def decode_ids(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
@@ -139,26 +146,25 @@ def decode_ids(rows: DataFrame, ranks_file: str | Path) -> DataFrame:
 
 def packed_ids(token_ids: Column | str) -> Column:
     """A list of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(id_lists: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(id_lists)
-        return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
-
-    return arrow_function(pack, "binary")(token_ids)
+    return arrow_function(_pack, "binary")(token_ids)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the bytes that they decode to."""
-    ranks_file = vocabulary_path(RANKS_FILE)
-    coded = decode_ids(encode_texts(read_documents(spark, data_dir), ranks_file), ranks_file)
+    coded = encode_texts(read_documents(spark, data_dir), vocabulary_path(RANKS_FILE), packed=True)
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+def _pack(id_lists: pa.Array) -> pa.Array:
+    ids = Ragged.of_lists(id_lists)
+    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
+
+
 def _shared_codec(spark: SparkSession, ranks_file: str | Path) -> Broadcast:
     return spark.sparkContext.broadcast(PieceCodec(serialize_model(read_ranks(ranks_file))))
 
