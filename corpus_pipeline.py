@@ -13,7 +13,7 @@ from tillwater.llm.dedup.simhash import drop_near_duplicates
 from tillwater.llm.pii.detection import redact, train_detector
 from tillwater.llm.quality import keep_good_documents
 from tillwater.llm.tables import read_benchmark, read_documents
-from tillwater.llm.tokens.byte_bpe import RANKS_FILE, decode_ids, encode_texts
+from tillwater.llm.tokens.byte_bpe import RANKS_FILE, encode_texts
 from tillwater.llm.tokens.vocabulary import vocabulary_path
 from tillwater.storage.scratch import Stages
 
@@ -40,8 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `token_ids`, none for a null text, and whether they decode to its text."""
-    ranks_file = vocabulary_path(RANKS_FILE)
-    return decode_ids(encode_texts(docs, ranks_file), ranks_file).select(
+    return encode_texts(docs, vocabulary_path(RANKS_FILE)).select(
         "doc_id",
         "lang",
         "source",
