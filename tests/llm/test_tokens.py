@@ -28,7 +28,8 @@ from tillwater.llm.tokens import byte_bpe, counting, store, varbyte
 from tillwater.llm.tokens.memo import WordMemo
 from tillwater.llm.tokens.vocabulary import SPLIT_PATTERN, vocabulary_path
 
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "'s", "'", "a", "the", "7", "à", "<|endoftext|>"]
+FRAGMENTS = ["a", "the", "7", "à", "ΟΣ", "İ", "Éß", "?!"]
+FRAGMENTS += [" ", "  ", "\n", "\u00a0", "\u2003", "'s", "'", "<|endoftext|>"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join),
     min_size=1,
@@ -151,13 +152,20 @@ def test_documents_are_encoded_as_by_the_library(texts, by_words):
     assert encoder(by_words).encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+def test_a_tokenizer_that_keeps_case_and_spaces_gets_no_shortcut():
+    own = store.DocumentEncoder(vocabulary_path("byte_bpe_50k.json"), 2, by_words=True)
+    expected = [[*library_ids("byte_bpe_50k.json", text), 2] for text in ODD_TEXTS[1:]]
+    assert own.encode(pa.array(ODD_TEXTS[1:])).to_lists().to_pylist() == expected
+
+
 def test_token_store_round_trip(spark, corpus):
     rows, folder = corpus
     stored = sorted(store.token_store_round_trip(spark, folder).collect(), key=lambda r: r.start)
     lists = [(i, [*library_ids("word_bpe_49k.json", text), 2]) for i, text in rows]
     expected = [(doc_id, len(ids), zlib.crc32(packed(ids))) for doc_id, ids in lists]
     assert bag((row.doc_id, row.n_tokens, row.ids_crc32) for row in stored) == bag(expected)
-    assert [row.doc_id for row in stored] == sorted(i for i, _ in rows if i is not None) + [None] * 2
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*known_ids, None, None]
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
 
 

@@ -15,7 +15,7 @@ from tillwater.llm.arrays import Ragged, numbered, offsets_of, row_at, row_sums,
 from tillwater.llm.batches import over_texts, whole_text
 from tillwater.llm.tables import read_documents
 from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
-from tillwater.llm.tokens.vocabulary import split_pre_tokens, vocabulary_path
+from tillwater.llm.tokens.vocabulary import byte_signs, split_pre_tokens, vocabulary_path
 
 CONTEXT_TOKENS = 1024
 
@@ -28,7 +28,7 @@ class MergeCounter:
         _require_plain_byte_level(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self._byte_ids = np.array([vocabulary[sign] for sign in _byte_signs()])
+        self._byte_ids = np.array([vocabulary[sign] for sign in byte_signs()])
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self._no_merge = len(merges)
         pairs = [vocabulary[a] << 32 | vocabulary[b] for a, b in merges] + [np.iinfo(np.int64).max]
@@ -121,12 +121,6 @@ def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     return positions[(order - run_start) % 2 == 0]
 
 
-def _byte_signs() -> list[str]:
-    """How such vocabularies spell bytes: visible ones as in Latin-1, the others from U+0100."""
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
-
-
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -9,79 +9,31 @@ coding. A store is a folder of three Parquet tables, which Spark commits on any
 - `shards`: the `start` of each `shard` among all tokens. Written last, it marks a whole store.
 """
 
-import os
 from collections.abc import Iterator
-from functools import cached_property, partial
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwater.llm.arrays import Ragged, offsets_of, portions
 from tillwater.llm.batches import arrow_function, map_batches, over_texts, whole_text
 from tillwater.llm.tables import read_documents
 from tillwater.llm.tokens import varbyte
 from tillwater.llm.tokens.byte_bpe import packed_ids
-from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
+from tillwater.llm.tokens.encoder import DocumentEncoder
+from tillwater.llm.tokens.memo import PORTION_BYTES
 from tillwater.llm.tokens.vocabulary import vocabulary_path
 from tillwater.storage.scratch import cached, scratch_folder
 
 END_ID = 2
 
-_TEXTS_PER_CALL = 256
 _TOKENS_AT_ONCE = 1 << 20
 _DOCUMENTS = "shard int, doc_id long, offset long, n_tokens long, control binary, data binary"
 _SHARDS = "shard int, start long"
 
 
-class DocumentEncoder:
-    """A file of the tokenizers library, with the id that ends each document.
-
-    Set `by_words` if no token reaches over the end of a word and nothing is put before a text.
-    Each distinct word is then encoded once, which gives the same ids many times faster.
-    """
-
-    def __init__(self, tokenizer_file: str | Path, end_id: int, by_words: bool = False):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end_id = end_id
-        self._by_words = by_words
-
-    @cached_property
-    def id_type(self) -> np.dtype:
-        """The narrowest type that holds every id."""
-        return np.min_scalar_type(max(self._end_id, *self._tokenizer.get_vocab().values()))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        ids = self._memo.token_ids(texts) if self._by_words else self._encode(texts.to_pylist())
-        ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
-        return Ragged.of_lengths(ended, ids.lengths + 1)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core, so threads of the library's own would only contend.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: self._encode(words).to_lists())
-
-    def _encode(self, texts: list[str]) -> Ragged:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        lists = [encoding.ids for some in calls for encoding in encode(some)]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        return Ragged.of_lengths(ids, np.fromiter(map(len, lists), np.int64))
-
-
 def write_token_store(docs: DataFrame, encoder: DocumentEncoder, folder: str) -> None:
     """Write a store into a folder that holds none yet.
 

@@ -22,6 +22,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(require_setting("TOKENIZER_DIR", folder or os.environ.get("TOKENIZER_DIR")), name)
 
 
+def byte_signs() -> list[str]:
+    """How JSON vocabularies spell bytes: visible ones as in Latin-1, the others from U+0100."""
+    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
 def split_pre_tokens(texts: Iterable[str]) -> tuple[list[str], np.ndarray]:
     """The pre-tokens of all texts, and the offsets of each text's among them.
 
