@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,7 @@ def _ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
     package = Path(__file__).parents[1]
     folder = tempfile.TemporaryDirectory(prefix="tillwater-code-")
     if package.is_dir():
-        path = Path(folder.name, "tillwater-workers.zip")
+        path = Path(folder.name, f"tillwater-{uuid4().hex}.zip")
         with zipfile.ZipFile(path, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())

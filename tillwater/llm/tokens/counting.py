@@ -33,6 +33,10 @@ class MergeCounter:
         self._no_merge = len(merges)
         pairs = [vocabulary[a] << 32 | vocabulary[b] for a, b in merges] + [np.iinfo(np.int64).max]
         self._pairs, self._ranks = np.unique(pairs, return_index=True)
+        byte_of = {sign: byte for byte, sign in enumerate(byte_signs())}
+        self._may_join = np.zeros((256, 256), bool)
+        for a, b in merges:
+            self._may_join[byte_of[a[-1]], byte_of[b[0]]] = True
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
 
@@ -43,10 +47,21 @@ class MergeCounter:
     def count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         """The symbols of each pre-token that survive merging.
 
+        Pre-tokens are cut between bytes that no merge joins, so that a long one needs few steps.
+        """
+        data, offsets = Ragged.of_bytes(pre_tokens)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._may_join[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return row_sums(self._merge_in_step(Ragged(data, cuts)), np.searchsorted(cuts, offsets))
+
+    def _merge_in_step(self, data: Ragged) -> np.ndarray:
+        """How many symbols are left of each sequence of bytes.
+
         In one step every sequence merges all occurrences of its own lowest-ranked pair. Only
         the pairs beside a merge are ranked anew, and finished sequences leave the arrays.
         """
-        data = Ragged.of_bytes(pre_tokens)
         counts = data.lengths
         active = np.flatnonzero(counts)
         symbols = self._byte_ids[data.values]

@@ -72,7 +72,9 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
         return Ragged(id_of_rank.value[ranked.values], ranked.offsets).to_lists()
 
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
-    return documents.join(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), "shard").select(
+    # Twelve bytes for each task that wrote the store.
+    starts = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
+    return documents.join(starts, "shard").select(
         "doc_id",
         (F.col("start") + F.col("offset")).alias("start"),
         "n_tokens",
