@@ -4,6 +4,8 @@ Junk goes first, so that it can't be the copy that survives de-duplication. Pers
 masked only after the comparisons, which need the original text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillwater.llm.quality import keep_good_documents
 from tillwater.llm.tables import read_benchmark, read_documents
 from tillwater.llm.tokens.byte_bpe import RANKS_FILE, encode_texts
 from tillwater.llm.tokens.vocabulary import vocabulary_path
+from tillwater.session import build_session
 from tillwater.storage.scratch import Stages
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a folder for the token ids, which must not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
