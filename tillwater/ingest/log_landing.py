@@ -46,8 +46,7 @@ def start_log_landing(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = _landing_lines(batch).write.mode("append").partitionBy("date")
-        # Lines wait within the landing folder, which may lie on another file system than the lake.
-        add_once(spark, lines.text, landing, f"{landing}/_landing", batch_id)
+        add_once(spark, lines.text, landing, f"{deliveries.progress}/lines", batch_id)
         rows = {refused: dead_letters(batch).hint("rebalance"), counts: _delivery_counts(batch)}
         side_by_side(spark, lambda journal: journal.add(rows[journal], batch_id), list(rows))
 

@@ -53,9 +53,9 @@ def read_silver(table: Table) -> DataFrame:
     corrections = _read_corrections(table)
     if corrections is None:
         return stored
-    latest = top_per_key(corrections, ["event_id"], [F.desc("version")], 1).drop("version")
+    latest = top_per_key(corrections, ["event_id"], [F.desc("version")], 1)
     standing = join_null_safe(stored, corrections.select("event_id"), ["event_id"], "left_anti")
-    return union_all([standing, latest.where(F.col("change") != "removed")])
+    return union_all([standing, latest.where("change != 'removed'").drop("version", "position")])
 
 
 def merge_into_silver(bronze: DataFrame, table: Table) -> MergeCounts:

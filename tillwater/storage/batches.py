@@ -2,7 +2,8 @@
 
 Spark's file sink can do so too, but only for one output per stream, and its log then owns the
 folder, so that nothing in it can be backfilled, recalled or compacted. Here a batch is written
-aside, named in a note, and moved in. If it runs again, only the noted files are moved.
+to a hidden folder, named in a note with the stream's progress, and moved in. If it runs again,
+only the noted files are moved.
 """
 
 import json
@@ -19,9 +20,9 @@ def add_once(
     spark: SparkSession, write: Callable[[str], None], folder: str, progress: str, batch_id: int
 ) -> list[str]:
     """Add the files that `write` puts into an empty folder. Returns the partitions they lie in."""
-    note = SharedPath(spark, f"{progress}-batches/latest.json")
+    note = SharedPath(spark, f"{progress}/added.json")
     latest = json.loads((note.read_text() if note.exists() else "") or "{}")
-    aside = OwnFolder(spark, f"{progress}-batches", "aside")
+    aside = OwnFolder(spark, folder, "_aside")
     # Even a batch whose files exist is computed, since a stream's state advances only then.
     write(str(aside))
     if latest.get("batch_id") != batch_id:
