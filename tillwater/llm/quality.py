@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.llm.arrays import numbered, row_sums, rows_of
@@ -185,14 +185,20 @@ def _learn_thresholds(measured: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Merge the sketches of each key. A window holds one sketch: a few thousand rows at most."""
+    """Merge the sketches of each key. A sketch has a few thousand buckets at most."""
     merged = sketches.groupBy(*keys, "signal", "bucket").agg(F.sum("n").alias("n"))
-    sketch = Window.partitionBy(*keys, "signal")
-    share = F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch)
-    value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
-    q1, q3 = (F.min(F.when(F.col("share") >= quantile, value)) for quantile in (0.25, 0.75))
-    summary = F.struct(F.sum("n").alias("n"), q1.alias("q1"), q3.alias("q3")).alias(name)
-    return merged.withColumn("share", share).groupBy(*keys, "signal").agg(summary)
+    buckets, total = F.sort_array(F.collect_list(F.struct("bucket", "n"))), F.sum("n")
+
+    def quantile(share: float) -> Column:
+        def advance(so_far: Column, step: Column) -> Column:
+            further = step.withField("n", so_far.n + step.n)
+            return F.when(so_far.n >= share * total, so_far).otherwise(further)
+
+        start = F.struct(F.lit(0), F.lit(0)).cast("struct<bucket: long, n: long>")
+        return 2 * _GROWTH ** F.aggregate(buckets, start, advance).bucket / (1 + _GROWTH)
+
+    summary = F.struct(total.alias("n"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+    return merged.groupBy(*keys, "signal").agg(summary.alias(name))
 
 
 def _fault(signal: Signal, fences: Column) -> Column:
