@@ -25,7 +25,7 @@ from tests.llm.corpora import (
 )
 from tillwater.llm.arrays import Ragged
 from tillwater.llm.tokens import byte_bpe, counting, store, varbyte
-from tillwater.llm.tokens.memo import WordMemo
+from tillwater.llm.tokens.memo import Memo, by_words
 from tillwater.llm.tokens.vocabulary import SPLIT_PATTERN, vocabulary_path
 
 FRAGMENTS = ["a", "the", "7", "à", "ΟΣ", "İ", "Éß", "?!"]
@@ -125,9 +125,9 @@ def test_byte_bpe_round_trip(spark, corpus):
 
 
 def test_a_full_memo_forgets_words_but_stays_right():
-    memo = WordMemo(lambda words: pa.array(words, pa.string()), capacity=5)
+    memo = Memo(lambda words: pa.array(words, pa.string()), capacity=5)
     for text in [prose(seed, 40) for seed in range(5)] + ODD_TEXTS[1:]:
-        assert "".join(memo(pa.array([text]))[0].to_pylist()) == text
+        assert "".join(by_words(pa.array([text]), memo)[0].to_pylist()) == text
 
 
 @given(st.lists(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)))))

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tillwater.llm.arrays import Ragged
 from tillwater.llm.batches import arrow_function, over_texts, with_fields
 from tillwater.llm.tables import read_documents
-from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
+from tillwater.llm.tokens.memo import PORTION_BYTES, Memo, ids_by_words
 from tillwater.llm.tokens.vocabulary import split_pre_tokens, vocabulary_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -83,7 +83,7 @@ class PieceCodec:
         self._model = model
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._memo.token_ids(texts).to_lists()
+        return ids_by_words(texts, self._memo).to_lists()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = Ragged.of_lists(id_lists)
@@ -101,8 +101,8 @@ class PieceCodec:
         return pa.array(tokens, pa.large_binary())
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+    def _memo(self) -> Memo:
+        return Memo(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         pre_tokens, offsets = split_pre_tokens(words)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwater.llm.arrays import Ragged, numbered, offsets_of, row_at, row_sums, run_heads
 from tillwater.llm.batches import over_texts, whole_text
 from tillwater.llm.tables import read_documents
-from tillwater.llm.tokens.memo import PORTION_BYTES, WordMemo
+from tillwater.llm.tokens.memo import PORTION_BYTES, Memo, by_words
 from tillwater.llm.tokens.vocabulary import byte_signs, split_pre_tokens, vocabulary_path
 
 CONTEXT_TOKENS = 1024
@@ -41,7 +41,7 @@ class MergeCounter:
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
-        counts, offsets = self._memo(texts)
+        counts, offsets = by_words(texts, self._memo)
         return row_sums(counts.to_numpy(), offsets)
 
     def count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
@@ -89,8 +89,8 @@ class MergeCounter:
         return counts
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._count_words)
+    def _memo(self) -> Memo:
+        return Memo(self._count_words)
 
     def _count_words(self, words: list[str]) -> pa.Array:
         parts = [self._specials.split(word) for word in words]

@@ -3,23 +3,26 @@
 import os
 import re
 import string
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache, partial
+from collections.abc import Sequence
+from functools import cached_property, partial
 from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillwater.llm.arrays import Ragged
-from tillwater.llm.tokens.memo import WordMemo
+from tillwater.llm.arrays import Ragged, numbered
+from tillwater.llm.tokens.memo import Encoding, Memo, ids_by_words
 from tillwater.llm.tokens.vocabulary import byte_signs
 
 _TEXTS_PER_CALL = 256
 # Latin, Greek and Cyrillic letters that are composed and lower-case without regard to context.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΤ-ώЀ-џ]"
-_PLAIN_WORD = re.compile(rf"[ \t-\r]*+({_LETTER}*+)([{re.escape(string.punctuation)}]*+)")
+_SIGN = f"[{re.escape(string.punctuation)}]"
+_PLAIN_WORD = rf"^[ \t-\r]*(?P<letters>{_LETTER}*)(?P<signs>{_SIGN}*)$"
+_PRE_TOKEN = re.compile(f"{_LETTER}*+|{_SIGN}++")
 
 
 class DocumentEncoder:
@@ -41,7 +44,7 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_words:
-            ids = self._memo.token_ids(texts)
+            ids = ids_by_words(texts, self._word_encoding)
         else:
             ids = _ragged(self._encode_fully(texts.to_pylist()))
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
@@ -57,40 +60,45 @@ class DocumentEncoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        """Uses the shortcut if it agrees with the tokenizer on each letter and sign it handles."""
+    def _word_encoding(self) -> Encoding:
+        """The shortcut, if it agrees with the tokenizer on each letter and sign that it handles."""
         letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
         settings = zip(cycle(["", " ", "\n", " \t\r"]), letters, cycle(["", *string.punctuation]))
         probes = [f"{space}{x}n{x}{sign * n}" for space, x, sign in settings for n in (1, 3)]
-        agrees = self._encode_plainly(probes) == self._encode_fully(probes)
-        encode = self._encode_plainly if agrees else self._encode_fully
-        return WordMemo(lambda words: _ragged(encode(words)).to_lists())
-
-    @cached_property
-    def _merge(self) -> Callable[[str], list[int]]:
-        model, signs = self._tokenizer.model, byte_signs()
-
-        @lru_cache(maxsize=1 << 16)
-        def merge(pre_token: str) -> list[int]:
-            spelled = pre_token.encode().decode("latin-1").translate(signs)
-            return [token.id for token in model.tokenize(spelled)]
-
-        return merge
+        shortcut = partial(_by_pre_tokens, encode=Memo(self._encode_pre_tokens))
+        if shortcut(pa.array(probes, pa.large_string())).to_pylist() == self._encode_fully(probes):
+            return shortcut
+        return Memo(lambda words: _ragged(self._encode_fully(words)).to_lists())
 
     def _encode_fully(self, texts: list[str]) -> list[list[int]]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
         return [encoding.ids for some in calls for encoding in encode(some)]
 
-    def _encode_plainly(self, words: list[str]) -> list[list[int]]:
-        """Hand lower-cased letters and the signs after them straight to the tokenizer's model.
+    def _encode_pre_tokens(self, pieces: list[str]) -> pa.ListArray:
+        """Hand pre-tokens straight to the tokenizer's model, and other words to all of it.
 
         Its normalizer and splitter track the offset of every byte, which takes most of its time.
         """
-        matches = list(map(_PLAIN_WORD.fullmatch, words))
-        others = iter(self._encode_fully([word for word, x in zip(words, matches) if not x]))
-        merge = self._merge
-        return [merge(x[1].lower()) + merge(x[2]) if x else next(others) for x in matches]
+        tokenize, signs = self._tokenizer.model.tokenize, byte_signs()
+
+        def merge(pre_token: str) -> list[int]:
+            spelled = pre_token.encode().decode("latin-1").translate(signs)
+            return [token.id for token in tokenize(spelled)]
+
+        is_split = list(map(bool, map(_PRE_TOKEN.fullmatch, pieces)))
+        others = iter(self._encode_fully([x for x, split in zip(pieces, is_split) if not split]))
+        lists = [merge(x) if split else next(others) for x, split in zip(pieces, is_split)]
+        return _ragged(lists).to_lists()
+
+
+def _by_pre_tokens(words: pa.Array, encode: Encoding) -> pa.ListArray:
+    """Encode a plain word as its letters in lower case and the signs after them, others whole."""
+    letters, signs = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    pieces = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), signs.fill_null("")])
+    indices, distinct = numbered(pieces)
+    ids = Ragged.of_lists(encode(distinct).take(indices.reshape(2, -1).T.ravel()))
+    return Ragged(ids.values, ids.offsets[::2]).to_lists()
 
 
 def _ragged(lists: Sequence[list[int]]) -> Ragged:

@@ -12,6 +12,8 @@ from tillwater.llm.text import Words, is_space
 MEMO_WORDS = 600_000
 PORTION_BYTES = 5 << 20
 
+Encoding = Callable[[pa.Array], pa.Array]
+
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 # Whether two bytes can be the last of a text that ends in white space.
@@ -31,45 +33,44 @@ def cut_at_word_ends(texts: pa.Array) -> Words:
     return Words(Ragged(data, cuts).to_binary(), np.searchsorted(cuts, offsets))
 
 
-class WordMemo:
-    """What `encode` gave for the most recently used words, of which it keeps `capacity`.
+def by_words(texts: pa.Array, encode: Encoding) -> tuple[pa.Array, np.ndarray]:
+    """What `encode` gives for each word with the space before it, and where each text begins."""
+    words = cut_at_word_ends(texts)
+    indices, distinct = numbered(words.items)
+    return encode(distinct.cast(pa.large_string())).take(indices), words.offsets
+
+
+def ids_by_words(texts: pa.Array, encode: Encoding) -> Ragged:
+    """Each text's ids, where `encode` gives a list of ids for a word."""
+    lists, offsets = by_words(texts, encode)
+    ids = Ragged.of_lists(lists)
+    return Ragged(ids.values, ids.offsets[offsets])
 
-    `encode` maps a list of words, each with the white space before it, to an Arrow array.
-    """
+
+class Memo:
+    """`encode` for an array of distinct strings, remembering the `capacity` most recently used."""
 
     _LONGEST_KEPT = 64
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = MEMO_WORDS):
         self._encode = encode
         self._capacity = capacity
-        self._words = pa.array([], pa.large_binary())
+        self._known = pa.array([], pa.large_string())
         self._results = encode([])
 
-    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The result of each word of the texts, and the offsets of each text's words."""
-        words = cut_at_word_ends(texts)
-        indices, distinct = numbered(words.items)
-        return self._look_up(distinct).take(indices), words.offsets
-
-    def _look_up(self, wanted: pa.Array) -> pa.Array:
-        place = pc.index_in(self._words, value_set=wanted).fill_null(-1).to_numpy()
+    def __call__(self, wanted: pa.Array) -> pa.Array:
+        place = pc.index_in(self._known, value_set=wanted).fill_null(-1).to_numpy()
         unused = place < 0
         source = np.full(len(wanted), -1)
         source[place[~unused]] = np.flatnonzero(~unused)
         new = np.flatnonzero(source < 0)
-        source[new] = len(self._words) + np.arange(len(new))
-        encoded = self._encode(wanted.take(new).cast(pa.large_string()).to_pylist())
+        source[new] = len(self._known) + np.arange(len(new))
+        encoded = self._encode(wanted.take(new).to_numpy(zero_copy_only=False).tolist())
         results = pa.concat_arrays([self._results, encoded]).take(source)
 
         short = pc.less_equal(pc.binary_length(wanted), self._LONGEST_KEPT)
-        self._words, self._results = (
+        self._known, self._results = (
             pa.concat_arrays([recent.filter(short), older.filter(unused)])[: self._capacity]
-            for recent, older in ((wanted, self._words), (results, self._results))
+            for recent, older in ((wanted, self._known), (results, self._results))
         )
         return results
-
-    def token_ids(self, texts: pa.Array) -> Ragged:
-        """Each text's ids, where `encode` gives a list of ids for a word."""
-        results, offsets = self(texts)
-        ids = Ragged.of_lists(results)
-        return Ragged(ids.values, ids.offsets[offsets])
