@@ -16,6 +16,7 @@ from tests.llm.corpora import bag, corpus_folder, documents, odd_rows, prose, wi
 from tillwater.llm.pii import detection
 from tillwater.llm.pii.boosting import BoostedTrees, Calibration
 from tillwater.llm.pii.examples import planted_examples
+from tillwater.llm.pii.spans import candidate_spans
 
 CARD = "4111 1111 1111 1111"
 PLAIN_PATTERNS = {
@@ -90,6 +91,13 @@ def test_long_runs_take_linear_time_and_overflow_nothing(detector):
     assert strict == [[], [], [("ip", 0, 5006)], []]
 
 
+def test_a_table_of_figures_gives_few_candidates_but_a_card_in_it_is_one():
+    text = f"{' '.join(map(str, range(100, 400)))} {CARD} 17"
+    candidates = list(candidate_spans(text, 0, len(text)))
+    assert len(candidates) < 15
+    assert ("card", text.index(CARD), text.index(CARD) + len(CARD)) in candidates
+
+
 def test_personal_data_spans(spark, tmp_path):
     text = f"+49 30 1234567 é 10.0.0.1, {CARD}; a@b.co token = '{'0a1b' * 10}' 1.2.3.256"
     docs = with_clashes(documents(spark, [(1, text), (1, text), (None, None)]), "spans")

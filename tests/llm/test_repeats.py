@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -117,6 +118,15 @@ def test_the_queries_on_the_sample(name, spark, _folder):
     assert bag(byte_runs.repeated_byte_removal(spark, sample)) == bag(expected)
 
 
+def test_both_passes_share_one_shuffle_of_the_texts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = word_runs.repeated_word_removal(session, sample_archive("sf0.001"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[rank#\w+, tag#\w+, doc_id#\w+, text#", plan)
+
+
 def test_a_cover_that_misses_a_difference_is_refused():
     with pytest.raises(ValueError, match="every difference"):
         word_runs.WordWindows(20, 13, (0, 1, 3))
