@@ -70,6 +70,7 @@ def test_redaction(spark, detector):
         "paid by 4111111111111112 twice": "paid by [CARD] twice",
         "then password=49b0203a9cc466e6ee was set": "then password=[SECRET] was set",
         "pay to GB82 WEST 1234 5698 7654 32 soon": "pay to [IBAN] soon",
+        "the server at 192.0.2.7 is down": "the server at [IP] is down",
         "from 192.0.2.1@example.org on": "from [EMAIL] on",
     }
     harmless = [

@@ -68,8 +68,9 @@ _AT = r"(?: ?[(\[]at[)\]] ?| at | ?@ ?)"
 _DOT = r"(?: ?[(\[]dot[)\]] ?| dot |\.)"
 _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth\w{0,10}|credentials?)"
 _LABEL = r"[\w-]{1,63}+"
+_DOMAIN = rf"(?:{_LABEL}{_DOT}){{1,6}}[^\W\d_]{{2,24}}+"
 _LOOSE_PATTERNS = [
-    ("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}})"),
+    ("email", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}{_DOMAIN})"),
     ("ip", r"(?<![0-9])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])"),
     ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
