@@ -86,8 +86,10 @@ def train_detector(
     corpus gives one that knows formats and cue words only.
     """
     openings = docs.select(F.substring(whole_text(), 1, _CONTEXT_CHARS).alias("opening"))
-    chosen = openings.orderBy(F.xxhash64("opening")).limit(n_contexts).collect()
-    return Detector.fit(planted_examples(sorted({row.opening for row in chosen}), n_examples))
+    # Thinning first keeps every task from sending its own `n_contexts`.
+    lot, one_in = F.xxhash64("opening"), docs.count() // (2 * n_contexts) + 1
+    chosen = openings.where(lot % one_in == 0).distinct().orderBy(lot).limit(n_contexts)
+    return Detector.fit(planted_examples([row.opening for row in chosen.collect()], n_examples))
 
 
 def add_personal_spans(docs: DataFrame, detector: Detector) -> DataFrame:
