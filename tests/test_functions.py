@@ -173,6 +173,19 @@ def test_a_wrong_type_spoils_no_other_field(spark):
     assert tuples(parsed.drop("text")) == list(expected.values())
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    values = [
+        *("12345678901234567890.5", "12345678901234567891.5", "123456789012345678901234567890"),
+        *("1e999", "-1E+999", "1e-999", "1.50", "-0.0", "1e2"),
+        '[1.10,{"amount":2e400,"a\\"1.0":"3.10"},true]',
+    ]
+    others = {"note": 'a\\" 1.0 ' * 20_000, "user_id": '7.50 "-2e1\\', "amount": 2.5}
+    texts = [f'{json.dumps(others)[:-1]}, "event_id" : {value} }}' for value in values]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    parsed = with_json_fields(rows, "text", event_subschema("event_id", "user_id", "amount"))
+    assert tuples(parsed.drop("text")) == [(value, others["user_id"], 2.5) for value in values]
+
+
 @FEW_EXAMPLES
 @given(OBJECTS)
 def test_members_make_the_round_trip(spark, objects):

@@ -29,6 +29,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+_DIGITS = f"digits_{token_hex(8)}"
+# In valid JSON: all up to the next number that lies in no string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+# How `from_json` begins the text of a double, or of a value that may hold one.
+_MAY_BE_ROUNDED = r'^(?:[\[{]|-?[0-9]++\.|"-?Infinity)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -41,7 +46,8 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
     """Add the fields of `schema`, read from the column `text`.
 
     All are null unless the text is one JSON object. A value of the wrong type spoils no other
-    field: in a text field it becomes its JSON text, elsewhere null.
+    field: in a text field it becomes its JSON text, with numbers as they were written, and
+    elsewhere null.
     """
     parsed = _parse_with_marker(F.col(text), StructType([*schema.fields, _MARKER]))
     # A complaint is about a wrong type or about broken syntax. Only then is it worth a second
@@ -50,7 +56,12 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
     record = F.when(well_formed, _sole_object(F.col("_parsed")[_ITEMS]))
     records = evaluate_once(evaluate_once(rows, "_parsed", parsed), "_record", record)
     fields = {field.name: _field_value(F.col("_record"), field) for field in schema}
-    return records.withColumns(fields).drop("_parsed", "_record")
+    if names := [field.name for field in schema if isinstance(field.dataType, StringType)]:
+        exact = _exact_texts(F.col(text), F.col("_record"), names)
+        records = evaluate_once(records, "_exact", exact)
+        for place, name in enumerate(names):
+            fields[name] = F.coalesce(F.get("_exact", place), fields[name])
+    return records.withColumns(fields).drop("_parsed", "_record", "_exact")
 
 
 def json_members(text: Column) -> Column:
@@ -112,6 +123,25 @@ def _field_value(record: Column, field: StructField) -> Column:
     return value
 
 
+def _exact_texts(text: Column, record: Column, names: list[str]) -> Column:
+    """The named text fields, for the rare record in which one may have lost digits. Else null.
+
+    `from_json` reads a fraction or exponent as a double even where text is asked for. Such a
+    record is parsed again with each number inside a marked string, and the marks are removed.
+    """
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_DIGITS}$2"')
+    parsed = F.from_json(marked, StructType([StructField(name, StringType()) for name in names]))
+
+    def values(fields: Column) -> Column:
+        return F.array([fields[name] for name in names])
+
+    def unmarked(value: Column) -> Column:
+        return F.regexp_replace(value, f'^{_DIGITS}|"{_DIGITS}([^"]*+)"', "$1")
+
+    is_doubtful = F.exists(values(record), lambda value: value.rlike(_MAY_BE_ROUNDED))
+    return F.when(is_doubtful, F.transform(F.transform(F.array(parsed), values)[0], unmarked))
+
+
 def _described(is_present: Column, spaced: Column) -> dict[str, Column]:
     return {"json_type": F.when(is_present, _type_of_spaced(spaced)), "value": _unspaced(spaced)}
 
