@@ -47,6 +47,30 @@ def test_labels_are_as_good_as_the_best_of_all_labellings():
         assert value(labels[first:end], own) == pytest.approx(best)
 
 
+def labels_word_by_word(scores: np.ndarray, symbols: np.ndarray, penalty: float) -> list[int]:
+    totals, history, labels = np.zeros(len(scores)), [], []
+    for symbol in symbols:
+        totals = np.maximum(totals, totals.max() - penalty) + scores[:, symbol]
+        history.append(totals)
+    for totals in reversed(history):
+        stays = labels and totals[labels[-1]] >= totals.max() - penalty
+        labels.append(labels[-1] if stays else int(totals.argmax()))
+    return labels[::-1]
+
+
+@pytest.mark.parametrize("penalty", [0, 3, 40, 10_000])
+def test_long_sequences_get_the_labels_of_a_pass_word_by_word(penalty):
+    draw = np.random.default_rng(penalty)
+    scores = -draw.integers(0, 3, (4, 9)).astype(np.float32)
+    scores[:, 0] = 0
+    undecided = np.array([3, 3, *[0] * 2500, 5, *[0] * 1200])
+    sequences = [*(draw.integers(0, 9, n) for n in (0, 1, 499, 3000, 0, 1700)), undecided]
+    offsets = offsets_of(np.array([len(own) for own in sequences]))
+    labels = language.best_labels(scores, np.concatenate(sequences), offsets, penalty)
+    for own, found in zip(sequences, np.split(labels, offsets[1:-1]), strict=True):
+        assert found.tolist() == labels_word_by_word(scores, own, penalty)
+
+
 def test_spans_follow_passages_and_scripts_but_not_single_words(model):
     parts = [("aa", f"{said('aa', 20)} schung {said('aa', 20)}"), ("bb", said("bb", 12))]
     parts += [("ru", said("ru", 1)), ("hi", said("hi", 3))]

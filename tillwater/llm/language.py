@@ -7,7 +7,7 @@ finds the best labelling of all words, given that each change of language has a
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import Ragged, numbered, offsets_of, ranges, row_sums, rows_of, run_heads
+from tillwater.llm.arrays import Ragged, numbered, offsets_of, row_sums, rows_of, run_heads
 from tillwater.llm.batches import map_batches, over_texts, text_portions, whole_text, with_fields
 from tillwater.llm.tables import read_documents
 from tillwater.llm.text import (
@@ -67,6 +67,7 @@ _BACKGROUND_SHARE = 0.02
 # One word, perhaps a name, counts against a language for at most this much.
 _MAX_WORD_EVIDENCE = 6.0
 _PORTION_CELLS = 16 << 20
+_FRONT_DISTANCE = 500
 _RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
@@ -146,37 +147,25 @@ def best_labels(
 ) -> np.ndarray:
     """For sequences of symbols, the labels with the best sum of `scores[label, symbol]`.
 
-    Each change of label costs `penalty`. All sequences advance together, longest first, so that
-    those still running at any step are a prefix.
+    Each change of label costs `penalty`. Of equally good labellings, the one that ends in the
+    least label and changes earliest is taken.
     """
-    if len(symbols) == 0:
-        return np.zeros(0, np.int64)
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    bounds = offsets_of(running)
-    by_step = offsets[longest_first][ranges(0, running)] + rows_of(bounds)
-    steps = [slice(*pair) for pair in zip(bounds.tolist(), bounds[1:].tolist())]
 
     # How far the best path that ends in each label is behind the best of all.
-    behind = scores.take(symbols[by_step], axis=1)
-    before = np.zeros((len(scores), running[0]), scores.dtype)
-    for step in steps:
-        now = behind[:, step]
-        now += np.maximum(before[:, : now.shape[1]], -penalty)
-        now -= now.max(axis=0)
-        before = now
-
-    labels = behind.argmax(axis=0)
-    may_stay = behind >= -penalty
-    places = np.arange(len(labels))
-    for step, following in zip(steps[-2::-1], steps[::-1]):
-        later = labels[following]
-        here = slice(step.start, step.start + len(later))
-        np.copyto(labels[here], later, where=may_stay[later, places[here]])
-    in_order = np.empty_like(labels)
-    in_order[by_step] = labels
-    return in_order
+    def extend(at: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+        now = scores.take(symbols[at], axis=1)
+        if before is not None:
+            now += np.maximum(before, -penalty)
+        return now - now.max(axis=0)
+
+    behind = _sweep(extend, np.ones((len(scores), len(symbols)), scores.dtype), offsets)
+
+    def trace_back(from_end: np.ndarray, later: np.ndarray | None) -> np.ndarray:
+        at = len(symbols) - 1 - from_end
+        best = behind.take(at, axis=1).argmax(axis=0, keepdims=True)
+        return best if later is None else np.where(behind[later, at] >= -penalty, later, best)
+
+    return _sweep(trace_back, np.full((1, len(symbols)), -1), len(symbols) - offsets)[0, ::-1]
 
 
 def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
@@ -232,6 +221,26 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
+def _sweep(advance: Callable, states: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Fill each column of `states` from the one before, or from None where a sequence starts.
+
+    A long sequence is entered at many places at once, as if it started there. Each front runs on
+    over the guesses of the next until it computes a state that is already there, from where all
+    is the same (Maleki et al., 2014). So the result is exact, and as languages are decided within
+    a few words, the steps hardly grow with a text. `states` must come with impossible values.
+    """
+    is_start = np.zeros(states.shape[1] + 1, bool)
+    is_start[offsets] = True
+    at = np.union1d(np.flatnonzero(is_start[:-1]), np.arange(0, states.shape[1], _FRONT_DISTANCE))
+    before = None
+    while len(at):
+        now = advance(at, before)
+        runs_on = (now != states.take(at, axis=1)).any(axis=0) & ~is_start[at + 1]
+        states[:, at] = now
+        at, before = at[runs_on] + 1, now.compress(runs_on, axis=1)
+    return states
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, the n-grams of each bucket and then the letters of each script."""
     totals = defaultdict(lambda: np.zeros(_N_BUCKETS + _N_SCRIPTS))
