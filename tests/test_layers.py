@@ -15,6 +15,7 @@ from tillwater.layers.merge import (
     fold_corrections,
     merge_into_silver,
     read_silver,
+    recompute_events,
     store_silver,
 )
 from tillwater.layers.restatement import restate_daily_revenue, store_daily_revenue
@@ -195,3 +196,21 @@ def test_a_restatement_corrects_changed_days_and_removes_emptied_ones(spark, lak
     assert calm_files < files
     assert restate_daily_revenue(silver, bronze, table).isEmpty()
     assert data_files(table) == files
+
+
+def test_a_withdrawn_event_returns_when_a_valid_copy_takes_the_lead_again(spark, lake):
+    # So many other events keep the corrections from being folded in between.
+    silver, rows = lake.table("silver", "events"), [event(str(n)) for n in range(100)]
+    refresh_silver(as_frame(spark, "bronze_events", rows), silver)
+    steps = [
+        (event("0", event_ts="2026-05-30", user_id=None), MergeCounts(removed=1), []),
+        (event("0", event_ts="2026-05-29", user_id="back"), MergeCounts(inserted=1), [("back",)]),
+        (event("0"), MergeCounts(), [("back",)]),
+    ]
+    for copy, counts, users in steps:
+        rows.append(copy)
+        bronze = as_frame(spark, "bronze_events", rows)
+        assert recompute_events(bronze.where("event_id = '0'"), bronze, silver) == counts
+        assert tuples(read_silver(silver).where("event_id = '0'").select("user_id")) == users
+    fold_corrections(silver)
+    assert_same_rows(tuples(silver.read().select("event_id")), [(str(n),) for n in range(100)])

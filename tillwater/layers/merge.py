@@ -103,15 +103,31 @@ def _apply(events: DataFrame, table: Table) -> MergeCounts:
     changes = materialize(changes.drop("same").where(F.col("change").isNotNull()))
 
     counts = MergeCounts(**dict(changes.groupBy("change").count().collect()))
-    is_new = F.col("change") == "inserted"
+    new, corrections = _split_changes(changes, table)
     if counts.inserted:
-        table.append(changes.where(is_new), partition_by)
-    if counts.updated or counts.removed:
-        _add_corrections(changes.where(~is_new), table)
+        table.append(new, partition_by)
+    if not corrections.isEmpty():
+        _add_corrections(corrections, table)
     log.info("Merged into %s: %s", table.full_name, counts)
     return counts
 
 
+def _split_changes(changes: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows to append, and the corrections.
+
+    A withdrawal hides every stored row of its id, so an event can only return as a correction.
+    """
+    is_new = F.col("change") == "inserted"
+    new, corrections = changes.where(is_new), changes.where(~is_new)
+    if (earlier := _read_corrections(table)) is None:
+        return new, corrections
+    unseen, returning = (
+        join_null_safe(new, earlier.select("event_id"), ["event_id"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return unseen, corrections.unionByName(returning)
+
+
 def _add_corrections(rows: DataFrame, table: Table) -> None:
     earlier = _read_corrections(table)
     version = F.lit(0 if earlier is None else earlier.count()).cast("long")
