@@ -59,6 +59,17 @@ def test_a_recall_survives_a_crash_and_its_rows_never_come_back(spark, lake, inb
     assert load_bronze(inbox, bronze) == 3
 
 
+def test_a_file_that_is_recalled_before_its_load_stays_out(spark, lake, inbox):
+    bronze = lake.table("bronze", "events")
+    land(inbox, JUNE_1, event("loaded"))
+    load_bronze(inbox, bronze)
+    bad = land(inbox, JUNE_2, event("recalled"))
+    land(inbox, date(2026, 6, 3), event("later"))
+    file_recall.recall_files(spark.createDataFrame([(bad.as_uri(),)], "source_file string"), lake)
+    load_bronze(inbox, bronze)
+    assert_same_rows(tuples(bronze.read().select("event_id")), [("loaded",), ("later",)])
+
+
 @pytest.fixture
 def personal(spark, lake):
     """Bronze and Silver in which only Bronze ties the inactive user to their session."""
@@ -128,3 +139,21 @@ def test_the_dashboard_outlives_a_failed_refresh_and_runs_on(lake, inbox, tmp_pa
             time.sleep(0.5)
         assert revenue(job.own) == 15
     assert read_silver(job.silver).count() == 42
+
+
+def test_the_dashboard_forgets_erased_users_and_runs_on(lake, inbox, tmp_path):
+    job = realtime_dashboard.RealtimeDashboard(inbox, str(tmp_path / "landing"), lake)
+    inactive = log_record(1, order("old", 1, user_id="gone"), arrived_at=at("03-01"))
+    deliver(inbox, "log_records", [inactive, log_record(2, order("recent", 2))])
+    job.catch_up()
+    silver = lake.table("silver", "events")
+    refresh_silver(job.bronze.read(), silver)
+
+    user_erasure.erase_inactive_users([job.bronze], silver, lake, at("05-11"))
+    realtime_dashboard.rebuild_after_erasure(lake)
+    stored = str([pq.ParquetFile(x).read().to_pylist() for x in Path(lake.root).rglob("*.parquet")])
+    assert "'gone'" not in stored and revenue(job.own) == 2
+
+    deliver(inbox, "log_records", [log_record(3, order("new", 4))])
+    job.catch_up()
+    assert revenue(job.own) == 6

@@ -21,7 +21,12 @@ from tillwater.monitoring.latency import latency_report
 from tillwater.plans.batch_medallion import batch_report, check_layers, run_batch_medallion
 from tillwater.plans.file_recall import recall_files
 from tillwater.plans.quality_medallion import quality_report, run_quality_medallion
-from tillwater.plans.realtime_dashboard import REALTIME_LIMITS, REFRESH_INTERVAL, RealtimeDashboard
+from tillwater.plans.realtime_dashboard import (
+    REALTIME_LIMITS,
+    REFRESH_INTERVAL,
+    RealtimeDashboard,
+    rebuild_after_erasure,
+)
 from tillwater.plans.realtime_ingest import (
     Pace,
     realtime_bronze_table,
@@ -136,11 +141,12 @@ def _recall(options: argparse.Namespace) -> None:
 
 
 def _erase(options: argparse.Namespace) -> None:
-    """Erase inactive users from both Bronze tables and from the batch job's Silver and Gold."""
+    """Erase inactive users from Bronze, Silver and Gold of the batch job and of the dashboard."""
     lake = _lake(options)
     paths = (lake.table("bronze", "events"), realtime_bronze_table(lake))
     bronze, silver = [table for table in paths if table.has_files()], lake.table("silver", "events")
     erased = erase_inactive_users(bronze, silver, lake, options.inactive_since)
+    rebuild_after_erasure(lake)
     _show(erased.orderBy("table_name", "ingest_date"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwater.ingest.recalls import without_recalled
 from tillwater.monitoring.hop_times import timed
 from tillwater.schema import EVENT_SCHEMA
 from tillwater.sources import archive
@@ -38,15 +39,16 @@ def start_bronze_load(
     """Keep appending the files that land in `source`, read under `schema`.
 
     To add event fields, start again with a wider schema. The table gains the columns, earlier
-    rows read null in them, and files that were loaded are not read again. Each row keeps its
-    `source_file`, and each batch is recorded in `times`, if that is given.
+    rows read null in them, and files that were loaded are not read again. Recalled files stay
+    out. Each row keeps its `source_file`, and each batch is recorded in `times`, if that is given.
     """
     spark = bronze.spark
     lines = stream_landing(spark, source, batch_bytes or fitting_batch_bytes(spark, interval))
     bronze.ensure_for_changes(parse_lines(lines.drop("written_at"), schema).schema, "ingest_date")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bronze.append_batch(parse_lines(batch.drop("written_at"), schema), batch_id, "ingest_date")
+        events = parse_lines(without_recalled(batch.drop("written_at"), bronze), schema)
+        bronze.append_batch(events, batch_id, "ingest_date")
 
     return start_batches(lines, timed(write, times) if times else write, bronze, interval)
 

@@ -24,6 +24,7 @@ from tillwater.plans.realtime_ingest import (
 )
 from tillwater.sources import archive
 from tillwater.sources.replay import replay_log
+from tillwater.storage.files import SharedPath
 from tillwater.storage.lake import Lake, Table
 from tillwater.storage.scratch import temporary_folder
 from tillwater.streaming.runner import finish, start_batches, watch
@@ -33,6 +34,25 @@ REFRESH_INTERVAL = timedelta(minutes=1)
 CHECK_INTERVAL = timedelta(hours=1)
 
 
+def dashboard_lake(lake: Lake) -> Lake:
+    """The namespace of the dashboard's Silver, Gold and history, beside those of the batch job."""
+    return replace(lake, namespace=f"{lake.namespace}_realtime")
+
+
+def rebuild_after_erasure(lake: Lake) -> None:
+    """Build the dashboard's tables anew from what is left in Bronze, and keep no earlier version.
+
+    Refreshes follow only the rows that Bronze gains. A lake without a dashboard stays as it is.
+    """
+    own = dashboard_lake(lake)
+    silver = own.table("silver", "events")
+    if SharedPath(lake.spark, silver.location).exists():
+        refresh_silver(realtime_bronze_table(lake).read(), silver)
+        refresh_gold(silver.read(), own)
+        for table in (silver, *(kpi.table(own) for kpi in KPIS)):
+            table.clear_earlier_versions()
+
+
 @dataclass(frozen=True)
 class RealtimeDashboard:
     """The job from the log in `source`, through `landing`, to tables of its own in `lake`.
@@ -51,8 +71,7 @@ class RealtimeDashboard:
 
     @property
     def own(self) -> Lake:
-        """The namespace of this job's Silver, Gold and history, beside those of the batch job."""
-        return replace(self.lake, namespace=f"{self.lake.namespace}_realtime")
+        return dashboard_lake(self.lake)
 
     @property
     def bronze(self) -> Table:
