@@ -6,6 +6,8 @@ marker is found in second place only if the text was one whole object. The names
 of the marker are drawn at random by each process, so a sender can imitate neither.
 """
 
+from functools import reduce
+from operator import or_
 from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
@@ -49,19 +51,19 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
     field: in a text field it becomes its JSON text, with numbers as they were written, and
     elsewhere null.
     """
-    parsed = _parse_with_marker(F.col(text), StructType([*schema.fields, _MARKER]))
+    item = StructType([*schema.fields, _MARKER])
+    parsed, items = _parse_with_marker(F.col(text), item), F.col("_parsed")[_ITEMS]
     # A complaint is about a wrong type or about broken syntax. Only then is it worth a second
     # parse to find out which.
     well_formed = F.col("_parsed.complaint").isNull() | is_json_object(F.col(text))
-    record = F.when(well_formed, _sole_object(F.col("_parsed")[_ITEMS]))
-    records = evaluate_once(evaluate_once(rows, "_parsed", parsed), "_record", record)
+    is_object, first = well_formed & _sole_object(items).isNotNull(), F.get(items, 0)
+    records = evaluate_once(rows, "_parsed", parsed)
+    # As a column of its own this test is compiled; within the generator it would be interpreted.
+    records = records.withColumn("_rounded", _may_have_lost_digits(first, schema))
+    exact = F.when(F.col("_rounded"), _with_all_digits(first, item, F.col(text))).otherwise(first)
+    records = evaluate_once(records, "_record", F.when(is_object, exact))
     fields = {field.name: _field_value(F.col("_record"), field) for field in schema}
-    if names := [field.name for field in schema if isinstance(field.dataType, StringType)]:
-        exact = _exact_texts(F.col(text), F.col("_record"), names)
-        records = evaluate_once(records, "_exact", exact)
-        for place, name in enumerate(names):
-            fields[name] = F.coalesce(F.get("_exact", place), fields[name])
-    return records.withColumns(fields).drop("_parsed", "_record", "_exact")
+    return records.withColumns(fields).drop("_parsed", "_rounded", "_record")
 
 
 def json_members(text: Column) -> Column:
@@ -123,23 +125,27 @@ def _field_value(record: Column, field: StructField) -> Column:
     return value
 
 
-def _exact_texts(text: Column, record: Column, names: list[str]) -> Column:
-    """The named text fields, for the rare record in which one may have lost digits. Else null.
+def _with_all_digits(record: Column, schema: StructType, text: Column) -> Column:
+    """The record that was read from `text`, with the numbers in its text fields as written.
 
-    `from_json` reads a fraction or exponent as a double even where text is asked for. Such a
-    record is parsed again with each number inside a marked string, and the marks are removed.
+    `from_json` reads a fraction or exponent as a double even where text is asked for. The rare
+    record that may hold one is parsed again, with each number inside a marked string.
     """
-    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_DIGITS}$2"')
-    parsed = F.from_json(marked, StructType([StructField(name, StringType()) for name in names]))
+    texts = StructType([field for field in schema if isinstance(field.dataType, StringType)])
+    marked = F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_DIGITS}$2"'), texts)
+    marks = f'^{_DIGITS}|"{_DIGITS}([^"]*+)"'
 
-    def values(fields: Column) -> Column:
-        return F.array([fields[name] for name in names])
+    def unmarked(fields: Column) -> Column:
+        exact = {name: F.regexp_replace(fields[name], marks, "$1") for name in texts.names}
+        return F.struct([exact.get(name, record[name]).alias(name) for name in schema.names])
 
-    def unmarked(value: Column) -> Column:
-        return F.regexp_replace(value, f'^{_DIGITS}|"{_DIGITS}([^"]*+)"', "$1")
+    return F.transform(F.array(marked), unmarked)[0]
 
-    is_doubtful = F.exists(values(record), lambda value: value.rlike(_MAY_BE_ROUNDED))
-    return F.when(is_doubtful, F.transform(F.transform(F.array(parsed), values)[0], unmarked))
+
+def _may_have_lost_digits(record: Column, schema: StructType) -> Column:
+    texts = [record[field.name] for field in schema if isinstance(field.dataType, StringType)]
+    tests = [(x.contains(".") | x.contains("Infinity")) & x.rlike(_MAY_BE_ROUNDED) for x in texts]
+    return reduce(or_, tests, F.lit(False))
 
 
 def _described(is_present: Column, spaced: Column) -> dict[str, Column]:
