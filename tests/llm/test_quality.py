@@ -13,6 +13,16 @@ def with_symbols(seed: object, every: int) -> str:
     return " ".join(w + "#" * (at % every == 0) for at, w in enumerate(prose(seed, 80).split()))
 
 
+def junk(seed: object) -> str:
+    """Words littered with symbols, made up for the tests."""
+    return " ".join(f"{word}#$%" for word in prose(("junk", seed), 80).split())
+
+
+def kept_ids(spark, rows: list[tuple]) -> list[int]:
+    kept = quality.keep_good_documents(documents(spark, rows), min_documents=20)
+    return sorted(row.doc_id for row in kept.collect())
+
+
 def test_counts_and_base_rules(spark, tmp_path):
     by_hand = [
         (900, "a b c a b c d\n \n \na b c a b c d\r\n#é<\n#é<"),
@@ -50,6 +60,29 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_where_it_is_not(spark)
     )
 
 
+@pytest.mark.parametrize(
+    "flood",
+    [
+        pytest.param([(junk(0), n % 3) for n in range(60)], id="a third are copies"),
+        pytest.param([(junk(0), 0)] * 600, id="copies fill a source"),
+        pytest.param([(junk(0), n) for n in range(600)], id="a copy in each of many sources"),
+        pytest.param([(f"{junk(0)} {n}", n % 3) for n in range(60)], id="a third are near copies"),
+        pytest.param([(junk(n), 0) for n in range(60)], id="distinct junk is most of a source"),
+    ],
+)
+def test_junk_does_not_set_its_own_fences(spark, flood):
+    good = [(prose(n, 80), n % 3) for n in range(120)]
+    texts = [*good, (junk("single"), 0), *flood]
+    rows = [(n, text, "en", f"site {site}") for n, (text, site) in enumerate(texts)]
+    assert kept_ids(spark, rows) == [*range(120)]
+
+
+def test_a_language_that_lies_across_a_fence_of_the_corpus_keeps_its_own(spark):
+    rows = [(n, prose(n, 80), "en") for n in range(100)]
+    rows += [(100 + n, with_symbols(n, 8 + n % 9), "de") for n in range(27)]
+    assert kept_ids(spark, rows) == [*range(127)]
+
+
 def test_merged_sketches_give_the_quartiles_of_all_documents(spark):
     lengths = np.arange(3, 43)
     rows = [(int(n), " ".join(f"{at:0{n}}" for at in range(60))) for n in lengths]

@@ -3,6 +3,9 @@
 Each signal of each group is summarised in a mergeable quantile sketch: counts in logarithmic
 buckets, as in DDSketch (Masson et al., 2019). A document is rejected if a signal lies far outside
 its group's quartiles. A cut at a percentile would reject a share of even a spotless source.
+
+Junk must not set its own limits. So copies of a text count once, and a group in which outliers
+have taken over a quartile is held to the fences of its language, as a language is to the corpus's.
 """
 
 from dataclasses import dataclass
@@ -78,7 +81,7 @@ class Signal:
     """A ratio of two counts, and on which sides an unusual value is a fault.
 
     `least_spread` stands in for the distance between the quartiles where that is smaller, as
-    it is when most documents have no symbol at all, or when most are copies of one.
+    it is when most documents have no symbol at all, or when most are near copies of one.
     """
 
     name: str
@@ -103,7 +106,7 @@ SIGNALS = (
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the `COUNTS`, and `base_failed` for texts that are too short or mostly repetition.
+    """Add the `COUNTS`, `text_hash`, and `base_failed` for texts too short or mostly repetition.
 
     A null or empty text counts 0 throughout and fails. `n_dup_lines` are lines with a word that
     equal an earlier line; `n_repeat_words` lie in three-word windows that occur more than once.
@@ -111,40 +114,50 @@ def measure(docs: DataFrame) -> DataFrame:
     counted = with_fields(docs, over_texts(_count, ", ".join(f"{name} long" for name in COUNTS)))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return counted.withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
+    failed = (n_words < MIN_WORDS) | repetitive
+    return counted.withColumns({"text_hash": F.xxhash64("text"), "base_failed": failed})
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """Per `lang`, `source` and `signal`, the number `n` of documents in each `bucket`.
+    """Per `lang`, `source` and `signal`, the number `n` of distinct texts in each `bucket`.
 
-    Documents that failed the base rules are left out. The sketches of separate crawls merge
-    by union, so thresholds can be renewed without reading old text again.
+    `depth` is 2 for a group, 1 for a whole language and 0 for the corpus, so that a text which
+    many sources hold counts once there too. Documents that failed the base rules are left out.
+    The sketches of separate crawls merge by union, so thresholds can be renewed without reading
+    old text again; a text then counts once per crawl.
     """
     floor = F.lit(_SMALLEST_VALUE)
     buckets = [F.ceil(F.log(_GROWTH, F.greatest(s.value(), floor))).alias(s.name) for s in SIGNALS]
-    values = measured.where(~F.col("base_failed")).select(*_GROUP, *buckets)
-    by_signal = values.unpivot(_GROUP, None, "signal", "bucket")
-    return by_signal.groupBy(*_GROUP, "signal", "bucket").agg(F.count("*").alias("n"))
+    depths = F.explode(F.sequence(F.lit(0), F.lit(len(_GROUP)))).alias("depth")
+    values = measured.where(~F.col("base_failed")).select(*_GROUP, "text_hash", *buckets)
+    keys = {key: F.when(F.col("depth") > at, F.col(key)) for at, key in enumerate(_GROUP)}
+    texts = values.select("*", depths).withColumns(keys).distinct().drop("text_hash")
+    by_signal = texts.unpivot(["depth", *_GROUP], None, "signal", "bucket")
+    return by_signal.groupBy("depth", *_GROUP, "signal", "bucket").agg(F.count("*").alias("n"))
 
 
 def adaptive_thresholds(sketches: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -> DataFrame:
     """Per `lang` and `source`, the `limits`: a map from signal to its `low` and `high` fence.
 
-    A group of under `min_documents` takes the merged sketch of its language, and failing that
-    of the whole corpus. A null language or source is a group like any other.
+    A group takes the fences of its language if it has under `min_documents` distinct texts, or
+    if it mixes usual texts with so many outliers that one of its quartiles is an outlier. In the
+    same cases a language takes those of the corpus, and a mixed corpus those of the texts around
+    its median. A group with both quartiles beyond the same fence, such as a source of code, is
+    of its own kind and keeps its fences. A null language or source is a group like any other.
     """
     own = _quartiles(sketches, _GROUP, "own")
     language = _quartiles(sketches, ["lang"], "language")
     corpus = _quartiles(sketches, [], "corpus")
     levels = join_null_safe(own, language.hint("rebalance"), ["lang", "signal"])
-    large = [F.when(F.col(level).n >= min_documents, F.col(level)) for level in ("own", "language")]
-    chosen = F.coalesce(*large, "corpus")
+    levels = levels.join(F.broadcast(corpus), "signal")
 
-    least = F.create_map([F.lit(x) for s in SIGNALS for x in (s.name, s.least_spread)])
-    reach = FENCE_WIDTH * F.greatest(chosen.q3 - chosen.q1, least[F.col("signal")])
-    fences = F.struct((chosen.q1 - reach).alias("low"), (chosen.q3 + reach).alias("high"))
-    limits = F.map_from_entries(F.collect_list(F.struct("signal", fences))).alias("limits")
-    return levels.join(F.broadcast(corpus), "signal").groupBy(_GROUP).agg(limits)
+    median = F.col("corpus.median")
+    nearer = F.least(median - F.col("corpus.q1"), F.col("corpus.q3") - median)
+    levels = levels.withColumn("fences", _fences(median - nearer, median + nearer))
+    for level, fewest in (("corpus", 0), ("language", min_documents), ("own", min_documents)):
+        levels = levels.withColumn("fences", _bounded(F.col(level), F.col("fences"), fewest))
+    entry = F.struct("signal", F.struct("fences.low", "fences.high"))
+    return levels.groupBy(_GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
 
 
 def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -186,7 +199,8 @@ def _learn_thresholds(measured: DataFrame, min_documents: int) -> DataFrame:
 
 def _quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Merge the sketches of each key. A sketch has a few thousand buckets at most."""
-    merged = sketches.groupBy(*keys, "signal", "bucket").agg(F.sum("n").alias("n"))
+    level = sketches.where(F.col("depth") == len(keys))
+    merged = level.groupBy(*keys, "signal", "bucket").agg(F.sum("n").alias("n"))
     buckets, total = F.sort_array(F.collect_list(F.struct("bucket", "n"))), F.sum("n")
 
     def quantile(share: float) -> Column:
@@ -197,10 +211,25 @@ def _quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
         start = F.struct(F.lit(0), F.lit(0)).cast("struct<bucket: long, n: long>")
         return 2 * _GROWTH ** F.aggregate(buckets, start, advance).bucket / (1 + _GROWTH)
 
-    summary = F.struct(total.alias("n"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    summary = F.struct(total.alias("n"), *(quantile(at).alias(q) for q, at in shares.items()))
     return merged.groupBy(*keys, "signal").agg(summary.alias(name))
 
 
+def _fences(q1: Column, q3: Column) -> Column:
+    """The `low` and `high` fence of the row's signal, and their `reach` beyond the quartiles."""
+    least = F.create_map([F.lit(x) for s in SIGNALS for x in (s.name, s.least_spread)])
+    reach = FENCE_WIDTH * F.greatest(q3 - q1, least[F.col("signal")])
+    return F.struct((q1 - reach).alias("low"), (q3 + reach).alias("high"), reach.alias("reach"))
+
+
+def _bounded(own: Column, wider: Column, min_documents: int) -> Column:
+    """A level's own fences, or those of the wider level if its texts are too few or mixed."""
+    has_usual_texts = (own.q1 <= wider.high) & (own.q3 >= wider.low)
+    mixed = has_usual_texts & (own.q3 - own.q1 > wider.reach)
+    return F.when((own.n < min_documents) | mixed, wider).otherwise(_fences(own.q1, own.q3))
+
+
 def _fault(signal: Signal, fences: Column) -> Column:
     too_low = (signal.value() < fences.low) & signal.low_is_bad
     too_high = (signal.value() > fences.high) & signal.high_is_bad
