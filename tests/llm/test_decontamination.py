@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,12 @@ def fewest_edits(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+@cache
 def brute_force(text: str, matching: Matching) -> list[dict]:
     leaks = []
     for item_id, item in enumerate(map(plain, ITEMS)):
         size = min(len(item), matching.passage_chars)
-        starts = {*range(0, len(item) - size, matching.stride), len(item) - size}
+        starts = range(len(item) - size + 1)
         edits = [fewest_edits(item[at : at + size], plain(text)) for at in starts]
         edits = [n for n in edits if n <= matching.edit_budget(size)]
         if edits and size >= matching.min_chars:
@@ -60,7 +62,9 @@ def damaged_copies(count: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(4, 30, 7, 5, 12)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(q=4, passage_chars=30, max_edits=5, min_chars=12)]
+)
 @pytest.mark.parametrize("hits_at_once", [300, 500_000])
 def test_leaks_equal_brute_force(matching, hits_at_once, monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
@@ -72,6 +76,19 @@ def test_leaks_equal_brute_force(matching, hits_at_once, monkeypatch):
     assert index.leaks(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("n_edits", [0, 2, 4, 5])
+def test_an_excerpt_is_a_leak_wherever_in_the_item_it_starts(n_edits):
+    item = ITEMS[5].replace(" ", "")
+    excerpts = [list(item[at : at + 64]) for at in range(len(item) - 63)]
+    # The damage is made up for the test. No item has an x.
+    for letters in excerpts:
+        letters[10 : 11 * n_edits : 11] = "x" * n_edits
+    texts = [f"xxxxxxxx{''.join(letters)}xxxxxxxx" for letters in excerpts]
+    leaks = PassageIndex(pa.array([7]), pa.array([item]), Matching()).leaks(pa.array(texts))
+    found = [[(leak["item_id"], leak["edits"]) for leak in row] for row in leaks.to_pylist()]
+    assert found == [[(7, n_edits)] if n_edits <= 4 else []] * len(texts)
+
+
 def test_case_spacing_and_punctuation_do_not_hide_a_leak(spark, tmp_path):
     disguised = "Intro!! " + "!!\n ".join(ITEMS[4].upper().split())
     rows = odd_rows() + [(500, disguised), (None, f"{ITEMS[5]} and {ITEMS[4]}")]

@@ -42,15 +42,13 @@ _ALIGNMENTS_AT_ONCE = 50_000
 class Matching:
     """What counts as a leak: a passage of an item that a text holds within `max_edits`.
 
-    Items are cut into passages of `passage_chars`, one every `stride` and one at the end, so a
-    copy of any `passage_chars + stride` characters is found. A shorter item is one passage, with
+    Any `passage_chars` characters in a row are a passage. A shorter item is one passage, with
     proportionally fewer edits and no more than leave it a q-gram. Items under `min_chars`, such
     as "yes", would match by chance and are no evidence.
     """
 
     q: int = 11
     passage_chars: int = 64
-    stride: int = 16
     max_edits: int = 4
     min_chars: int = 24
 
@@ -63,7 +61,10 @@ class Matching:
 
 
 class PassageIndex:
-    """The q-grams and passages of some benchmark items, whose characters lie end to end."""
+    """The q-grams of some benchmark items, whose characters lie end to end.
+
+    A passage is known by the position at which it starts.
+    """
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, matching: Matching):
         self._matching = matching
@@ -75,11 +76,6 @@ class PassageIndex:
         self._length = np.minimum(items.lengths, matching.passage_chars)
         self._budget = matching.edit_budget(self._length)
         self._needed = self._length + 1 - matching.q * (self._budget + 1)
-        slack = items.lengths - self._length
-        counts = np.where(items.lengths > 0, -(-slack // matching.stride) + 1, 0)
-        self._owners = np.repeat(np.arange(len(counts)), counts)
-        within = np.minimum(ranges(0, counts) * matching.stride, slack[self._owners])
-        self._starts = self._offsets[self._owners] + within
 
         positions = window_starts(self._offsets, matching.q).values
         hashes = window_hashes(self._codes, matching.q)[positions]
@@ -97,16 +93,20 @@ class PassageIndex:
         codes = np.insert(plain.values, np.repeat(plain.offsets[1:], gap), _GAP)
         offsets = offsets_of(plain.lengths + gap)
 
-        found = [np.empty((0, 3), np.int64)]
+        # A copy matches at each of its characters, so text, passage and edits share one number.
+        shape = (len(texts) + 1, len(self._codes) + 1, self._matching.max_edits + 1)
+        found = [np.empty(0, np.int64)]
         for at, item_at in self._hits(codes):
             regions = self._regions(at, item_at)
             for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE):
                 passages, lowest = regions[first : first + _ALIGNMENTS_AT_ONCE].T
-                edits, middles = self._align(codes, passages, lowest)
-                matches = np.column_stack([row_at(offsets, middles), passages, edits])
-                within_budget = edits <= self._budget[self._owners[passages]]
-                found.append(np.unique(matches[within_budget], axis=0))
-        return self._per_item(np.unique(np.concatenate(found), axis=0), len(texts))
+                items = row_at(self._offsets, passages)
+                edits, middles = self._align(codes, passages, self._length[items], lowest)
+                matches = np.array([row_at(offsets, middles), passages, edits])
+                within_budget = edits <= self._budget[items]
+                found.append(np.unique(np.ravel_multi_index(matches[:, within_budget], shape)))
+        matches = np.unravel_index(np.unique(np.concatenate(found)), shape)
+        return self._per_item(*matches, len(texts))
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Shared q-grams as positions in text and items, in parts that overlap by a passage."""
@@ -137,25 +137,26 @@ class PassageIndex:
         leeway = self._length[items] - self._matching.q - spread
         keys, items, leeway = keys[leeway >= 0], items[leeway >= 0], leeway[leeway >= 0]
 
-        latest = keys & 0xFFFFFFFF
-        firsts = np.searchsorted(self._starts, np.maximum(latest - leeway, self._offsets[items]))
-        counts = np.searchsorted(self._starts, latest, "right") - firsts
-        regions = np.unique(np.repeat(keys >> 32, counts) << 32 | ranges(firsts, counts))
+        bands, latest = keys >> 32 << 32, keys & 0xFFFFFFFF
+        firsts = bands + np.maximum(latest - leeway, self._offsets[items])
+        ends = bands + np.minimum(latest, self._offsets[items + 1] - self._length[items]) + 1
+        # Both rise from hit to hit, so each adds only the passages beyond those of the one before.
+        firsts[1:] = np.maximum(firsts[1:], ends[:-1])
+        regions = ranges(firsts, np.maximum(ends - firsts, 0))
         return np.column_stack([regions & 0xFFFFFFFF, (regions >> 32) * step - shift])
 
     def _align(
-        self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lowest: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's edit distance to the best stretch of its band, and that one's middle."""
         width = 2 * (self._matching.max_edits + 1)
-        starts, lengths = self._starts[passages], self._length[self._owners[passages]]
         steps = np.arange(lengths.max() + width)[:, None]
         wanted = self._codes.take(starts + steps, mode="clip")
         # Positions before the first text wrap around, to the gap after the last.
         seen = codes.take(starts + lowest + steps, mode="wrap")
 
         diagonals = np.arange(width, dtype=np.int16)[:, None]
-        costs = np.zeros((width, len(passages)), np.int16)
+        costs = np.zeros((width, len(starts)), np.int16)
         for row in range(lengths.max()):
             matched = costs + (seen[row : row + width] != wanted[row])
             matched[:-1] = np.minimum(matched[:-1], costs[1:] + 1)
@@ -164,12 +165,15 @@ class PassageIndex:
         middles = starts + lowest + costs.argmin(axis=0) + lengths // 2
         return costs.min(axis=0), middles % len(codes)
 
-    def _per_item(self, matches: np.ndarray, n_texts: int) -> pa.ListArray:
-        """From sorted rows of text, passage and edits."""
-        texts, passages, edits = matches[run_heads(matches[:, 0], matches[:, 1])].T
-        firsts = np.flatnonzero(run_heads(texts, self._owners[passages]))
+    def _per_item(
+        self, texts: np.ndarray, passages: np.ndarray, edits: np.ndarray, n_texts: int
+    ) -> pa.ListArray:
+        """From matches sorted by text, passage and edits."""
+        best = run_heads(texts, passages)
+        texts, items, edits = texts[best], row_at(self._offsets, passages[best]), edits[best]
+        firsts = np.flatnonzero(run_heads(texts, items))
         fields = {
-            "item_id": self._item_ids.take(self._owners[passages[firsts]]),
+            "item_id": self._item_ids.take(items[firsts]),
             "n_passages": np.diff(firsts, append=len(texts)),
             "edits": np.minimum.reduceat(edits, firsts),
         }
