@@ -92,11 +92,38 @@ def test_long_runs_take_linear_time_and_overflow_nothing(detector):
     assert strict == [[], [], [("ip", 0, 5006)], []]
 
 
-def test_a_table_of_figures_gives_few_candidates_but_a_card_in_it_is_one():
+def test_a_table_of_figures_is_left_alone_but_a_card_in_it_is_found(detector):
     text = f"{' '.join(map(str, range(100, 400)))} {CARD} 17"
-    candidates = list(candidate_spans(text, 0, len(text)))
-    assert len(candidates) < 15
-    assert ("card", text.index(CARD), text.index(CARD) + len(CARD)) in candidates
+    card = ("card", text.index(CARD), text.index(CARD) + len(CARD))
+    assert card in candidate_spans(text, 0, len(text))
+    assert detector.find(pa.array([text])) == [[(card, False)]]
+
+
+def test_every_series_of_digit_groups_is_a_candidate():
+    text = " ".join(str(7**n % 10 ** (1 + n % 5)) for n in range(60))
+    groups = list(re.finditer(r"[0-9]+", text))
+    sizes = {"phone": range(7, 16), "national_id": [9], "card": range(13, 20)}
+    series = [(first.start(), last.end()) for first in groups for last in groups]
+    assert set(candidate_spans(text, 0, len(text))) == {
+        (kind, start, end)
+        for kind in sizes
+        for start, end in series
+        if len(text[start:end].replace(" ", "")) in sizes[kind]
+    }
+
+
+@pytest.mark.parametrize(
+    "lead, kind, values",
+    [
+        ("phone", "phone", ["020 7946 0958", "020 7946 0959"]),
+        ("amex 2024-03-17", "card", ["3782 822463 10005"]),
+        ("ssn 1985-03-17", "national_id", ["123 45 6789"]),
+    ],
+)
+def test_a_number_that_follows_another_is_found(detector, lead, kind, values):
+    text = " ".join([lead, *values])
+    expected = [(kind, text.index(value), text.index(value) + len(value)) for value in values]
+    assert [span for span, _ in detector.find(pa.array([text]))[0]] == expected
 
 
 def test_personal_data_spans(spark, tmp_path):

@@ -15,6 +15,7 @@ from tillwater.llm.pii.spans import KINDS, Span, digits_of, passes_luhn
 # In a format, `{9*4}` stands for four signs from the alphabet that is named 9.
 _ALPHABETS = {
     "9": string.digits,
+    "1": "123456789",
     "2": "23456789",
     "5": "012345",
     "x": "0123456789abcdef",
@@ -90,6 +91,14 @@ _HARMLESS = (
     *("{a*6}_{a*8}_v{9*1}", "{a*4}/{a*7}/20{5*2}/{a*6}", "{a*6} at {a*6}.{a*3} {2*1}"),
     *("key: {a*7}", "pass: {a*9}", "token = {a*4}.{a*6}()"),
 )
+# Harmless numbers that stand next to others, with only a space between them.
+_DATES = ("20{5*2}-0{2*1}-1{9*1}", "19{9*2}-0{2*1}-2{9*1}", "1{9*1}.0{2*1}.19{9*2}")
+_FIGURES = (
+    *("{9*1}", "{1*1}{9*1}", "{1*1}{9*2}", "{1*1}{9*2}", "{1*1}{9*3}", "{1*1}{9*4}", "{1*1}{9*5}"),
+    *("19{9*2}", "{1*2}.{9*2}"),
+)
+_NUMBER_KINDS = ("phone", "card", "national_id")
+_ROW_SHARE = 0.2
 _FIELD = re.compile(r"\{(.)\*(\d+)\}")
 _ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!", "*")
 
@@ -97,20 +106,19 @@ _ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!", "*")
 def planted_examples(
     contexts: Sequence[str], n_examples: int, seed: int = 0
 ) -> Iterator[tuple[str, list[Span]]]:
-    """Lines of words from `contexts` with one or two values among them, and the true spans."""
+    """Lines of words from `contexts` with some values among them, and the true spans."""
     draw = Random(seed)
     word_lists = [words for text in contexts if (words := _plain_words(text))] or [[]]
     for _ in range(n_examples):
         words = draw.choice(word_lists)
         at = draw.randint(0, len(words))
         text, spans = "".join(f"{word} " for word in words[max(at - 6, 0) : at]), []
-        for _ in range(draw.choice((1, 1, 1, 2))):
-            kind, lead, value, tail = _draw_value(draw)
+        for kind, lead, value, tail in _draw_values(draw):
             if draw.random() < 0.05 and kind != "email":
                 lead, value = lead.upper(), value if not lead else value.upper()
             if kind in KINDS:
                 spans.append(Span(kind, len(text + lead), len(text + lead + value)))
-            text += f"{lead}{value}{tail}{draw.choice(_ENDINGS)} "
+            text += f"{lead}{value}{tail} "
         yield (text + " ".join(words[at : at + draw.randint(0, 3)])).rstrip(), spans
 
 
@@ -119,9 +127,41 @@ def _plain_words(text: str) -> list[str]:
     return [word for word in text.split() if not re.search(r"[\d@=:]", word)]
 
 
-def _draw_value(draw: Random) -> tuple[str, str, str, str]:
+def _draw_values(draw: Random) -> Iterator[tuple[str, str, str, str]]:
+    """One or two values of any kind, or a row of numbers with only spaces between them."""
+    if draw.random() < _ROW_SHARE:
+        *others, last = _draw_row(draw)
+        yield from others
+        closed = [last]
+    else:
+        kinds = [*KINDS, "assigned", "referenced", *["harmless"] * 5]
+        closed = [_draw_value(draw.choice(kinds), draw) for _ in range(draw.choice((1, 1, 1, 2)))]
+    for kind, lead, value, tail in closed:
+        yield kind, lead, value, tail + draw.choice(_ENDINGS)
+
+
+def _draw_row(draw: Random) -> list[tuple[str, str, str, str]]:
+    """A table of figures, or personal numbers next to each other, to dates or to figures."""
+    formats = draw.sample(_FIGURES, draw.choice((1, 1, 2, 4)))
+    sizes = (0, 0, 1, 2, 5)
+
+    def figures(count: int) -> list[tuple[str, str, str, str]]:
+        return [("harmless", "", _fill(formats, draw), "") for _ in range(count)]
+
+    if draw.random() < 0.3:
+        return figures(draw.randint(4, 14))
+    if draw.random() < 0.4:
+        formats, sizes = _DATES, (0, 1)
+    kinds = draw.choices(_NUMBER_KINDS, k=2)
+    kinds = draw.choice((kinds[:1], kinds[:1], kinds[:1] * 2, kinds))
+    numbers = [(kind, "", _draw_value(kind, draw)[2], "") for kind in kinds]
+    row = [*figures(draw.choice(sizes)), *numbers, *figures(draw.choice(sizes))]
+    kind, _, value, tail = row[0]
+    return [(kind, _cue(kinds[0], draw) if draw.random() < 0.5 else "", value, tail), *row[1:]]
+
+
+def _draw_value(kind: str, draw: Random) -> tuple[str, str, str, str]:
     """A kind, or "harmless", with what leads up to the value, the value and what closes it."""
-    kind = draw.choice([*KINDS, "assigned", "referenced", *["harmless"] * 5])
     if kind == "assigned":
         quote, sign = draw.choice(("", "", '"', "'")), draw.choice(("=", " = ", ": "))
         return "secret", draw.choice(CUES["secret"]) + sign + quote, _fill(_ASSIGNED, draw), quote

@@ -27,6 +27,7 @@ _CUE_PATTERNS = [re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})\b") for words in
 _CONTEXT_CHARS = 32
 _DATE = re.compile(r"(?:19|20)\d\d[-./][01]\d[-./][0-3]\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d")
 _DIGITS = re.compile(r"[0-9]+")
+_NUMBERS = re.compile(r"[0-9 ./-]*")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{8,30}")
 _HEX = re.compile(r"[0-9A-Fa-f]+")
 _SIGNS = " -./:(+@_"
@@ -43,6 +44,7 @@ def describe(text: str, span: Span) -> list[float]:
         *_shape(found),
         *_checks(found),
         *map(_character_class, before[-2:] + after),
+        *_neighbours(found, before, text[span.end : span.end + _CONTEXT_CHARS]),
         *distances,
         distances[KINDS.index(span.kind)],
     ]
@@ -70,6 +72,17 @@ def _shape(found: str) -> list[float]:
     ]
 
 
+def _neighbours(found: str, before: str, after: str) -> list[float]:
+    """How the numbers on either side compare with the span's own, as those of a table do."""
+    sizes = {len(group) for group in _DIGITS.findall(found)}
+    features = [len(sizes)]
+    for side in (before[::-1], after):
+        groups = [len(group) for group in _DIGITS.findall(_NUMBERS.match(side)[0])]
+        alike = sum(size in sizes for size in groups)
+        features += [len(groups), groups[0], alike / len(groups)] if groups else [0, 0, 0]
+    return features
+
+
 def _checks(found: str) -> list[bool]:
     return [
         passes_luhn(digits_of(found)),

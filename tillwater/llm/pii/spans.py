@@ -112,21 +112,18 @@ def candidate_spans(text: str, start: int, end: int) -> Iterator[Span]:
 
 
 def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
-    """Series of adjacent digit groups, as each kind that has so many digits.
+    """Every series of adjacent digit groups, as each kind that has so many digits.
 
-    Amid other numbers, a series reaches over a space only if it opens like a phone number or
-    checks out as a card. A table of figures would else give several candidates for each.
+    No series grows beyond `_MOST_DIGITS`, which keeps their number linear in the text.
     """
     open_series, previous_end = [], start
     for group in _DIGIT_GROUP.finditer(text, start, end):
         if text[previous_end : group.start()] not in ("", " ", "-", ".", "/"):
             open_series = []
-        previous_end, digits = group.end(), group[0].strip("+()")
-        open_series.append((group.start(), "", not open_series or group[0][0] in "+("))
-        grown = ((first, so_far + digits, opens) for first, so_far, opens in open_series)
-        open_series = [series for series in grown if len(series[1]) <= _MOST_DIGITS]
-        for first, so_far, opens in open_series:
-            kinds = [kind for kind, counts in _DIGIT_COUNTS.items() if len(so_far) in counts]
-            if not opens and " " in text[first : group.end()]:
-                kinds = ["card"] if len(digits) == 4 and _is_card(so_far) else []
-            yield from (Span(kind, first, group.end()) for kind in kinds)
+        previous_end, size = group.end(), len(digits_of(group[0]))
+        grown = [(first, count + size) for first, count in [*open_series, (group.start(), 0)]]
+        open_series = [(first, count) for first, count in grown if count <= _MOST_DIGITS]
+        for first, count in open_series:
+            for kind, counts in _DIGIT_COUNTS.items():
+                if count in counts:
+                    yield Span(kind, first, group.end())
