@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.archives import at
 from tests.comparison import assert_same_rows, tuples
-from tillwater.operators import cooccurrence
+from tillwater.operators import cooccurrence, top_scores
 from tillwater.operators.cooccurrence import frequent_sets, top_partners
 from tillwater.operators.graphs import connected_components, page_rank, propagate, spread_links
 from tillwater.operators.joins import join_aggregate, join_null_safe
@@ -34,7 +34,7 @@ from tillwater.operators.ordered import (
 from tillwater.operators.quantiles import medians, nearest_rank, values_at_ranks
 from tillwater.operators.ranking import first_per_key
 from tillwater.operators.top_scores import best_new_targets
-from tillwater.storage.scratch import cached
+from tillwater.storage.scratch import cached, materialize
 
 KEYS = ("hot", "hot", "hot", None, None, "", "a", "b")
 
@@ -248,6 +248,52 @@ def test_best_targets_equal_a_ranking_over_all_links(spark, depth):
     assert_same_rows(tuples(best), expected)
 
 
+def test_targets_that_cannot_win_never_become_rows(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(top_scores, "materialize", store)
+    interests = spark.range(200).selectExpr("id AS chooser", "0L AS source", "1D AS interest")
+    links = spark.range(1, 101).selectExpr("0L AS source", "id AS target", "1 / id AS strength")
+    best = best_new_targets(interests, links, count=2)
+    assert_same_rows(tuples(best), [(a, b, 1 / b, b) for a in range(200) for b in (1, 2)])
+    assert max(rows.count() for rows in stored) <= 400
+
+
+def test_best_targets_are_exact_for_ties_and_choosers_too_wide_for_a_block(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "MOST_SOURCES", 20)
+    monkeypatch.setattr(top_scores, "BLOCK_LINKS", 256)
+    random, items = Random(5), ["", "é", *map(str, range(58))]
+    pairs = [(a, b) for a in items[5:] for b in random.sample(items, 40)]
+    links = [(a, b, 0.5 ** random.randrange(9)) for a, b in pairs]
+    interests = [
+        (chooser, source, float(random.randint(1, 2)))
+        for chooser, size in enumerate([1, 2, 3, 5, 18] * 6 + [30, 59, 60])
+        for source in random.sample(items, size)
+    ]
+    interests.append((-1, "unlinked", 1.0))
+    scores = Counter()
+    for chooser, source, interest in interests:
+        scores.update({(chooser, b): interest * link for a, b, link in links if a == source})
+    own = {(chooser, source) for chooser, source, _ in interests}
+    ranking = sorted((a, -score, b) for (a, b), score in scores.items() if (a, b) not in own)
+    expected = [
+        (chooser, target, -negated, position)
+        for group in grouped(ranking).values()
+        for position, (chooser, negated, target) in enumerate(group[:3], start=1)
+    ]
+    best = best_new_targets(
+        spark.createDataFrame(interests, "chooser int, source string, interest double"),
+        spark.createDataFrame(links, "source string, target string, strength double"),
+        count=3,
+        depth=16,
+    )
+    assert_same_rows(tuples(best), expected)
+
+
 def test_no_task_holds_all_links_of_a_hub(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": 8})
     source = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))

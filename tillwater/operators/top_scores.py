@@ -3,11 +3,24 @@
 This is the threshold algorithm of Fagin, Lotem and Naor (2001) in bulk. Each source's links are
 read strongest first, to some depth. What the unread ones could add to a chooser's scores is
 their *slack*. Once that is less than the score needed for a place, only targets already seen can
-win, and those within reach are looked up in the rest. All other choosers read on, much deeper.
+win, and those within reach are looked up in the rest, if that is cheaper than reading on. All
+other choosers read on, deeper.
+
+A chooser sees hundreds of targets for each one that wins, so these pairs never become rows.
+Choosers are hashed into blocks of bounded size, each block is sent the strongest links of its
+sources once, and only the contenders leave its task. A chooser with too many sources for a
+block, such as a crawler, is scored by a plain join that is spread over all tasks.
 """
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwater.functions.numbers import or_zero
 from tillwater.operators.joins import union_all
@@ -16,7 +29,14 @@ from tillwater.operators.ranking import top_per_key
 from tillwater.storage.scratch import materialize
 
 FIRST_DEPTH = 32
+# About the most links that the choosers of one block read between them.
+BLOCK_LINKS = 2**24
+MOST_SOURCES = 4096
 _DEEPER = 16
+# The step while the choosers who read on would fill more than a block.
+_A_LITTLE_DEEPER = 4
+# Looking up a link in a join is taken to cost as much as reading this many in a block.
+_LOOKUP_COST = 4
 # Bounds are compared with this much room for the error of adding doubles.
 _ROOM = 1 - 1e-9
 _PAIR = ["chooser", "target"]
@@ -31,43 +51,149 @@ def best_new_targets(
     `strength`. A target's `score` is the sum of interest times strength, both positive.
     `depth` is how many links are read at first, and changes no result.
     """
-    weakness = links.withColumn("weakness", -F.col("strength"))
+    weakness = materialize(links).withColumn("weakness", -F.col("strength"))
     ranked = along(weakness, ["source"], ["weakness", "target"], turn=SumSoFar(F.lit(1)))
     links = materialize(ranked.drop("weakness"))
-    scores = []
-    while not scores or not interests.isEmpty():
-        settled, interests = _read_to_depth(interests, links, count, depth)
-        scores.append(settled)
-        depth *= _DEEPER
-    return top_per_key(union_all(scores), ["chooser"], [F.desc("score"), "target"], count)
 
+    choices, wide = _split(interests)
+    parts = []
+    while waiting := choices.agg(F.sum(F.size("sources"))).first()[0]:
+        if parts:
+            depth *= _DEEPER if waiting * depth * _DEEPER <= BLOCK_LINKS else _A_LITTLE_DEEPER
+        fits = F.size("sources") <= BLOCK_LINKS // depth
+        wide = wide.unionByName(choices.where(~fits).select("chooser", F.inline("sources")))
+        blocks = math.ceil(waiting * depth / BLOCK_LINKS)
+        read = materialize(_read_to_depth(choices.where(fits), links, count, depth, blocks))
+        parts.append(read.where("settled").withColumn("depth", F.lit(depth)))
+        choices = read.where("NOT settled").select("chooser", "sources")
 
-def _read_to_depth(
-    interests: DataFrame, links: DataFrame, count: int, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The full scores of the settled choosers' contenders, and the other choosers' interests."""
-    turn, worth = F.col("turn"), F.col("interest") * F.col("strength")
-    sources = interests.join(links.where(turn == depth + 1), "source", "left")
-    sources = materialize(sources.select(*interests.columns, or_zero(worth).alias("slack")))
-    seen = materialize(
-        sources.join(links.where(turn <= depth), "source")
+    scores = _score_all_links(wide, links)
+    if parts:
+        scores = scores.union(_score_contenders(union_all(parts), links))
+    return top_per_key(scores, ["chooser"], [F.desc("score"), "target"], count)
+
+
+def _split(interests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row with the `sources` of each chooser who has few, and the interests of the others."""
+    sizes = interests.groupBy("chooser").count()
+    wide_ids = materialize(sizes.where(F.col("count") > MOST_SOURCES))
+    narrow, wide = (interests.join(wide_ids, "chooser", how) for how in ("left_anti", "left_semi"))
+    sources = F.sort_array(F.collect_list(F.struct("source", "interest"))).alias("sources")
+    choices = materialize(narrow.groupBy("chooser").agg(sources))
+    return choices, wide.select("chooser", "source", "interest")
+
+
+def _score_all_links(interests: DataFrame, links: DataFrame) -> DataFrame:
+    return (
+        interests.join(links, "source")
         .groupBy(_PAIR)
-        .agg(F.sum(worth).alias("score"), F.sum("slack").alias("spent_slack"))
+        .agg(F.sum(F.col("interest") * F.col("strength")).alias("score"))
         .join(interests.withColumnRenamed("source", "target"), _PAIR, "left_anti")
     )
 
-    leaders = top_per_key(seen, ["chooser"], [F.desc("score")], count)
-    bars = leaders.where(F.col("position") == count).select("chooser", F.col("score").alias("bar"))
-    slacks = sources.groupBy("chooser").agg(F.sum("slack").alias("slack"))
-    bounds = slacks.join(bars, "chooser", "left").withColumn("bar", or_zero("bar") * _ROOM)
-    settled = materialize(bounds.where("slack = 0 OR slack < bar"))
 
-    contenders = seen.join(settled, "chooser").where("score + slack - spent_slack >= bar")
-    contenders = materialize(contenders.select(*_PAIR, "score"))
+def _score_contenders(settled: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each contender what the links beyond its chooser's `depth` give it."""
+    contenders = settled.select("chooser", "sources", "depth", F.inline("contenders"))
     unread = (
-        contenders.join(sources.where("slack > 0"), "chooser")
-        .join(links.where(turn > depth), ["source", "target"])
-        .select(*_PAIR, worth)
+        contenders.select(*_PAIR, "depth", F.inline("sources"))
+        .join(links, ["source", "target"])
+        .where("turn > depth")
+        .select(*_PAIR, F.col("interest") * F.col("strength"))
+    )
+    scores = contenders.select(*_PAIR, "score").union(unread)
+    return scores.groupBy(_PAIR).agg(F.sum("score").alias("score"))
+
+
+def _read_to_depth(
+    choices: DataFrame, links: DataFrame, count: int, depth: int, blocks: int
+) -> DataFrame:
+    """Whether each chooser is `settled` at this depth, and if so their `contenders`.
+
+    A settled chooser keeps only the `sources` that have unread links.
+    """
+    turn = F.col("turn")
+    heads = (
+        links.where(turn <= depth + 1)
+        .groupBy("source")
+        .agg(
+            F.collect_list(F.when(turn <= depth, F.struct("target", "strength"))).alias("head"),
+            or_zero(F.max(F.when(turn > depth, F.col("strength")))).alias("next_strength"),
+        )
+        .select("source", "head.target", "head.strength", "next_strength")
     )
-    scores = contenders.union(unread).groupBy(_PAIR).agg(F.sum("score").alias("score"))
-    return scores, materialize(interests.join(settled, "chooser", "left_anti"))
+    blocks = max(blocks, choices.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.xxhash64("chooser"), F.lit(blocks))
+    wanted = choices.select(block.alias("block"), F.explode("sources.source").alias("source"))
+    sent = wanted.distinct().join(heads, "source")
+
+    contender = StructType().add("target", links.schema["target"].dataType).add("score", "double")
+    schema = StructType(list(choices.schema)).add("contenders", ArrayType(contender))
+    both = choices.withColumn("block", block).groupBy("block").cogroup(sent.groupBy("block"))
+    return both.applyInArrow(_block_reader(count), schema.add("settled", "boolean"))
+
+
+def _block_reader(count: int) -> Callable:
+    """The task that sums the links which were sent to a block, for each of its choosers.
+
+    Its helpers are nested so that Spark ships them, and executors need not have this package.
+    """
+
+    def places(values: pa.Array, among: pa.Array) -> np.ndarray:
+        """Where each value stands, or one past the end."""
+        return pc.index_in(values, among).fill_null(len(among)).to_numpy()
+
+    def as_lists(parts: list[np.ndarray], items: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), items)
+
+    def read_block(choices: pa.Table, heads: pa.Table) -> pa.Table:
+        names = pc.unique(pc.list_flatten(heads["target"]))
+        targets = places(pc.list_flatten(heads["target"]), names)
+        strengths = pc.list_flatten(heads["strength"]).to_numpy()
+        head_sizes = np.append(pc.list_value_length(heads["target"]).to_numpy(), 0)
+
+        sources = choices["sources"].combine_chunks().flatten()
+        head = places(sources.field("source"), heads["source"].combine_chunks())
+        own, interests = places(sources.field("source"), names), np.array(sources.field("interest"))
+        sizes, ends = head_sizes[head], head_sizes.cumsum()[head]
+        slacks = interests * np.append(heads["next_strength"].to_numpy(), 0)[head]
+        slots = np.zeros(len(names) + 1, np.intp)
+
+        def settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+            """One chooser's sources to keep, their contenders and scores, and if that is all."""
+            size, slack = sizes[rows], slacks[rows]
+            reads = np.arange(size.sum())
+            link = reads + (ends[rows] - size.cumsum()).repeat(size)
+            # A target is summed in the slot of one of its reads; own sources in a spare one.
+            target = targets[link].astype(np.intp)
+            slots[target], slots[own[rows]] = reads, len(reads)
+            slot = slots[target]
+            seen = np.flatnonzero(slot == reads)
+            score = np.bincount(slot, interests[rows].repeat(size) * strengths[link])[seen]
+            spent_slack, all_slack = np.bincount(slot, slack.repeat(size))[seen], slack.sum()
+
+            bar = np.partition(score, -count)[-count] * _ROOM if 0 < count <= len(seen) else 0
+            in_reach = np.flatnonzero(score + all_slack - spent_slack >= bar)
+            unread = rows[slack > 0]
+            is_cheap = len(in_reach) * len(unread) * _LOOKUP_COST <= len(reads)
+            if all_slack == 0 or (all_slack < bar and is_cheap):
+                return unread, target[seen[in_reach]], score[in_reach], True
+            return rows, np.empty(0, np.intp), np.empty(0), False
+
+        stops = pc.list_value_length(choices["sources"]).to_numpy().cumsum()
+        outcomes = map(settle, np.split(np.arange(len(sources)), stops[:-1]))
+        kept, found, scores, settled = zip(*outcomes, strict=True)
+        contenders = pa.StructArray.from_arrays(
+            [names.take(np.concatenate(found)), np.concatenate(scores, dtype=float)],
+            names=["target", "score"],
+        )
+        return pa.table(
+            {
+                "chooser": choices["chooser"],
+                "sources": as_lists(kept, sources.take(np.concatenate(kept))),
+                "contenders": as_lists(found, contenders),
+                "settled": pa.array(settled),
+            }
+        )
+
+    return read_block
