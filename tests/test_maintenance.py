@@ -7,13 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.archives import as_frame, at, deliver, event, land, log_record, silver_event
+from tests.cases import new_lake
 from tests.comparison import assert_same_rows, tuples
 from tests.failures import crash, data_files, restart_after_crash
 from tillwater.errors import ErasureIncomplete, StaleDataError
 from tillwater.ingest.backfill import backfill_bronze
 from tillwater.ingest.bronze import load_bronze
+from tillwater.ingest.recalls import only_recalled, record_recall, without_recalled
 from tillwater.layers.gold import CONVERSION, REVENUE, refresh_gold
 from tillwater.layers.merge import read_silver
 from tillwater.layers.silver import refresh_silver
@@ -70,6 +73,31 @@ def test_a_file_that_is_recalled_before_its_load_stays_out(spark, lake, inbox):
     assert_same_rows(tuples(bronze.read().select("event_id")), [("loaded",), ("later",)])
 
 
+def test_many_small_files_fill_few_bronze_files_and_stay_traceable(spark, lake, inbox):
+    bronze = lake.table("bronze", "events")
+    landed = [(f"e{n}", land(inbox, JUNE_1, event(f"e{n}")).name) for n in range(200)]
+    assert load_bronze(inbox, bronze) == 200
+    assert len(data_files(bronze)) <= spark.sparkContext.defaultParallelism + 1
+    origins = bronze.read().select("event_id", F.substring_index("source_file", "/", -1))
+    assert_same_rows(tuples(origins), landed)
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_recalled_rows_are_told_apart_without_a_shuffle(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    bronze = new_lake(session, tmp_path).table("bronze", "events")
+    listed, others = [("file:///a%20b",), ("file:/c+d",)], [("file:/a+b",), (None,)]
+    recalled = [("file:/a b",), ("file:/a%20b",), ("file:///c%2Bd",)]
+    record_recall(session.createDataFrame(listed, "source_file string"), bronze)
+    rows = session.createDataFrame(recalled + others, "source_file string")
+    for choose, expected in ((only_recalled, recalled), (without_recalled, others)):
+        chosen = choose(rows, bronze)
+        chosen.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert_same_rows(tuples(chosen), expected)
+
+
 @pytest.fixture
 def personal(spark, lake):
     """Bronze and Silver in which only Bronze ties the inactive user to their session."""

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from tillwater.ingest.recalls import without_recalled
 from tillwater.monitoring.hop_times import timed
 from tillwater.schema import EVENT_SCHEMA
+from tillwater.session import preferring
 from tillwater.sources import archive
-from tillwater.sources.folders import fitting_batch_bytes
+from tillwater.sources.folders import fitting_batch_bytes, small_file_settings
 from tillwater.sources.landing import parse_lines, stream_landing, write_landing
 from tillwater.sources.replay import delivery_periods, replay_landing
 from tillwater.storage.lake import Lake, Table
@@ -61,7 +62,9 @@ def load_bronze(
     times: Table | None = None,
 ) -> int:
     """Append the files that are new since the last run, stop, and return the table's row count."""
-    finish([start_bronze_load(source, bronze, schema, None, batch_bytes, times)])
+    # A file source consults the caller's session for every batch, not only as it starts.
+    with preferring(bronze.spark, small_file_settings(bronze.spark)):
+        finish([start_bronze_load(source, bronze, schema, None, batch_bytes, times)])
     rows = bronze.read().count()
     log.info("%s holds %d rows", bronze.full_name, rows)
     return rows

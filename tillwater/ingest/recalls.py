@@ -22,8 +22,9 @@ def without_recalled(rows: DataFrame, bronze: Table) -> DataFrame:
 
 
 def _match(rows: DataFrame, bronze: Table, how: str) -> DataFrame:
+    """The list is broadcast: it names files, which Spark's own listing of them holds as well."""
     is_listed = _comparable("source_file") == F.col("recalled_file")
-    return rows.join(_recall_table(bronze).read(), is_listed, how)
+    return rows.join(F.broadcast(_recall_table(bronze).read()), is_listed, how)
 
 
 def _recall_table(bronze: Table) -> Table:
@@ -32,5 +33,6 @@ def _recall_table(bronze: Table) -> Table:
 
 def _comparable(uri: str) -> Column:
     """A URI may escape more or fewer signs, and have one slash or three where it has no host."""
-    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    unescaped = F.when(F.col(uri).contains("%"), decoded).otherwise(F.col(uri))
     return F.replace(unescaped, F.lit(":///"), F.lit(":/"))
